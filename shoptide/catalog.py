@@ -1,35 +1,85 @@
 """The library's queries and streaming jobs by name."""
 
-import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from shoptide import plans, streaming
+from shoptide.plans import (
+    activity,
+    baskets,
+    changes,
+    customers,
+    dimensions,
+    documents,
+    estimates,
+    logs,
+    orders,
+    predictions,
+    quality,
+    sales,
+)
+from shoptide.streaming.activity import DayCloseJob, FirstLaunchJob, NewDeviceMonitor, SessionJob
+from shoptide.streaming.alerts import UnpaidAlertJob
+from shoptide.streaming.at_arrival import ArticleAtArrivalJob, OrderAtArrivalJob
+from shoptide.streaming.buyers import FirstArrivalJob
+from shoptide.streaming.chains import Chain, LogChain, OrderChain
+from shoptide.streaming.collector import LogCollector
+from shoptide.streaming.dimensions import ArticleJob, BrandJob, CategoryJob, ProductJob, ProvinceJob, UserJob
+from shoptide.streaming.job import StreamJob
+from shoptide.streaming.lines import BrandSalesJob, LineEnricher
+from shoptide.streaming.order_joins import ArrivalSplitJob, WideOrderJob, WindowJoinJob
+from shoptide.streaming.orders import OrderEnricher, OrderIndexJob
+from shoptide.streaming.routing import ChangeRouter, ResumedRouter
 
+_QUERY_MODULES = (
+    logs,
+    activity,
+    changes,
+    dimensions,
+    orders,
+    sales,
+    customers,
+    baskets,
+    quality,
+    documents,
+    estimates,
+    predictions,
+)
+_JOB_CLASSES = (
+    LogChain,
+    LogCollector,
+    FirstLaunchJob,
+    NewDeviceMonitor,
+    DayCloseJob,
+    SessionJob,
+    OrderChain,
+    ChangeRouter,
+    ResumedRouter,
+    ProvinceJob,
+    BrandJob,
+    CategoryJob,
+    ProductJob,
+    UserJob,
+    ArticleJob,
+    ArticleAtArrivalJob,
+    OrderEnricher,
+    LineEnricher,
+    WideOrderJob,
+    OrderIndexJob,
+    OrderAtArrivalJob,
+    FirstArrivalJob,
+    WindowJoinJob,
+    ArrivalSplitJob,
+    BrandSalesJob,
+    UnpaidAlertJob,
+)
 
-def queries() -> dict[str, Callable[..., DataFrame]]:
-    """The functions in ``plans`` that need only a session and a data folder."""
-    return {
-        name: function
-        for name, function in _defined_in(plans, inspect.isfunction)
-        if _required(function) == ["spark", "data_dir"] and not function.__module__.endswith(".records")
-    }
-
-
-def jobs() -> dict[str, type]:
-    """The jobs and chains in ``streaming``, under their command-line names."""
-    return {job.name: job for _, job in _defined_in(streaming, inspect.isclass) if "name" in vars(job)}
-
-
-def _defined_in(package, wanted: Callable[[object], bool]):
-    for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-        for name, member in inspect.getmembers(importlib.import_module(found.name), wanted):
-            if member.__module__ == found.name and not name.startswith("_"):
-                yield name, member
-
-
-def _required(function: Callable) -> list[str]:
-    return [name for name, parameter in inspect.signature(function).parameters.items() if parameter.default is parameter.empty]
+# Every public function of a query module is a query.
+QUERIES: dict[str, Callable[..., DataFrame]] = {
+    name: member
+    for module in _QUERY_MODULES
+    for name, member in vars(module).items()
+    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+}
+JOBS: dict[str, type[StreamJob] | type[Chain]] = {job.name: job for job in _JOB_CLASSES}

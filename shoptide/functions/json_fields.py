@@ -26,6 +26,12 @@ def with_document(messages: DataFrame, text: str = "body") -> DataFrame:
     return messages.selectExpr("*", f"explode_outer(transform(array({parsed}), {checked})) AS doc")
 
 
+def may_hold_text(text: str, word: str) -> Column:
+    """A cheap test on unparsed JSON that is false only if no string in it equals the plain ``word``."""
+    # Any character may also be written as an escape.
+    return F.col(text).contains(word) | F.col(text).contains("\\u00")
+
+
 def is_object(doc: str, path: str = "$") -> Column:
     """Whether the value is an object, even an empty one."""
     return F.expr(f"{_as(doc, path, 'struct<>')} IS NOT NULL")

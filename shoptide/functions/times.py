@@ -30,6 +30,19 @@ def midnight(day: date | str) -> datetime:
     return datetime.combine(as_date(day), time(), UTC)
 
 
+def midnight_millis(day: date | str) -> int:
+    """``midnight`` in epoch milliseconds."""
+    return int(midnight(day).timestamp()) * MS_PER_SECOND
+
+
+def instant(micros: int | None) -> Column:
+    """Epoch microseconds as a timestamp literal.
+
+    Times pass through Python as numbers, since as local times they are ambiguous when clocks go back.
+    """
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 def is_plausible(millis: str) -> Column:
     """Whether epoch milliseconds lie in the years 2000 to 2099; false for null."""
     return F.expr(f"{millis} IS NOT NULL AND {millis} >= {PLAUSIBLE_MS.start} AND {millis} < {PLAUSIBLE_MS.stop}")

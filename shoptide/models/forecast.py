@@ -30,14 +30,12 @@ class HourlyForecast:
         The logarithm of a day's devices is fitted by least squares, with one slope and a level per
         weekday. Days weigh by their devices, so a stray launch from a wrong clock bends nothing.
         """
-        history = hours.withColumn("day", F.datediff("dt", F.lit(first_day))).where(f"day BETWEEN -{HISTORY_DAYS} AND -1")
+        numbered = hours.withColumn("day", F.datediff("dt", F.lit(first_day)))
+        history = numbered.where(F.col("day").between(-HISTORY_DAYS, -1))
         days = history.groupBy("day").agg(F.expr("double(sum(actual)) AS n")).selectExpr("*", "ln(n) AS y")
-        means = {"day": "day", "y": "y", "square": "day * day", "product": "day * y"}
-        weekdays = (
-            days.groupBy(F.expr("pmod(day, 7) AS weekday"))
-            .agg(F.sum("n").alias("n"), *(F.expr(f"sum(n * {term}) / sum(n) AS {name}") for name, term in means.items()))
-            .take(7)
-        )
+        terms = {"day": "day", "y": "y", "square": "day * day", "product": "day * y"}
+        means = (F.expr(f"sum(n * {term}) / sum(n) AS {name}") for name, term in terms.items())
+        weekdays = days.groupBy(F.expr("pmod(day, 7) AS weekday")).agg(F.sum("n").alias("n"), *means).take(7)
         spread = sum(row.n * (row.square - row.day**2) for row in weekdays)
         growth = sum(row.n * (row.product - row.day * row.y) for row in weekdays) / (spread + _TREND_DAMPING)
         levels = {row.weekday: exp(row.y - growth * row.day) for row in weekdays}
@@ -61,4 +59,5 @@ def errors(curve: DataFrame, hours: DataFrame) -> dict:
     """The curve's mean absolute error, beside that of repeating the same hour of the week before."""
     week_before = hours.selectExpr("dt + 7 AS dt", "hr", "actual AS repeated")
     compared = curve.join(week_before, ["dt", "hr"], "left").fillna(0)
-    return compared.selectExpr("avg(abs(forecast - actual)) AS error", "avg(abs(repeated - actual)) AS naive_error").first().asDict()
+    means = compared.selectExpr("avg(abs(forecast - actual)) AS error", "avg(abs(repeated - actual)) AS naive_error")
+    return means.first().asDict()

@@ -29,24 +29,34 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
     popularity = purchases.groupBy("sku_id").agg((F.count("*") / max(purchases.count(), 1)).alias("popularity"))
     articles = sum_before(popularity.selectExpr("*", "-popularity AS rarity"), ["rarity", "sku_id"], "1", "rank")
     candidates = _by_taste(purchases, buyers).unionByName(_best_sellers(articles, buyers, count))
-    unowned = candidates.groupBy("user_id", "sku_id").agg(F.sum("taste").alias("taste")).join(purchases, ["user_id", "sku_id"], "left_anti")
-    scored = lookup(unowned, articles, "sku_id", "inner").selectExpr("*", f"{TASTE_WEIGHT} * taste + popularity AS score")
-    return top_per_group(scored, ["user_id"], [F.desc("score"), "sku_id"], count).select("user_id", "place", "sku_id", "score")
+    unowned = (
+        candidates.groupBy("user_id", "sku_id")
+        .agg(F.sum("taste").alias("taste"))
+        .join(purchases, ["user_id", "sku_id"], "left_anti")
+    )
+    score = TASTE_WEIGHT * F.col("taste") + F.col("popularity")
+    scored = lookup(unowned, articles, "sku_id", "inner").withColumn("score", score)
+    best = top_per_group(scored, ["user_id"], [F.desc("score"), "sku_id"], count)
+    return best.select("user_id", "place", "sku_id", "score")
 
 
 def hit_rate(advice: DataFrame, discoveries: DataFrame) -> dict:
     """Of the advised buyers who later bought articles new to them, how many bought a recommended one."""
     judged = lookup(discoveries, advice.where("place = 1").select("user_id"), "user_id", "left_semi")
-    outcomes = judged.join(advice, ["user_id", "sku_id"], "left").groupBy("user_id").agg(F.expr("count(place) > 0 AS hit"))
-    return outcomes.selectExpr("count(*) AS buyers", "count_if(hit) AS hits", "avg(int(hit)) AS hit_rate").first().asDict()
+    compared = judged.join(advice, ["user_id", "sku_id"], "left")
+    outcomes = compared.groupBy("user_id").agg(F.expr("count(place) > 0 AS hit"))
+    rate = outcomes.selectExpr("count(*) AS buyers", "count_if(hit) AS hits", "avg(int(hit)) AS hit_rate")
+    return rate.first().asDict()
 
 
 def _by_taste(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
     """How much of their spending the fans of each buyer's favourites gave to an article."""
     reach = purchases.groupBy("sku_id").agg(F.count("*").alias("reach"))
-    ranked = top_per_group(lookup(purchases, reach, "sku_id"), ["user_id"], [F.desc("times"), F.desc("reach"), "sku_id"], FAVOURITES)
+    preference = [F.desc("times"), F.desc("reach"), "sku_id"]
+    ranked = top_per_group(lookup(purchases, reach, "sku_id"), ["user_id"], preference, FAVOURITES)
     tastes = ranked.groupBy("user_id").agg(
-        F.expr("collect_list(struct(sku_id AS favourite, times AS devotion)) AS favourites"), F.sum("times").alias("devotions")
+        F.expr("collect_list(struct(sku_id AS favourite, times AS devotion)) AS favourites"),
+        F.sum("times").alias("devotions"),
     )
     tastes = materialize(tastes.join(buyers, "user_id"))
     fans = tastes.selectExpr("user_id", "devotions", "inline(favourites)")

@@ -6,6 +6,7 @@ from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
+from shoptide.session import warehouse_or_scratch
 from shoptide.sources.keyed import KeyedTable
 
 _log = logging.getLogger(__name__)
@@ -14,9 +15,9 @@ _log = logging.getLogger(__name__)
 class ModelRegistry:
     """Models are small dataclasses. Each is stored as JSON under its name, replacing the last in one step."""
 
-    def __init__(self, spark: SparkSession, warehouse: str):
+    def __init__(self, spark: SparkSession, warehouse: str | None = None):
         self.spark = spark
-        self.warehouse = warehouse
+        self.warehouse = warehouse_or_scratch(spark, warehouse)
 
     def save(self, name: str, model: object | None = None, quality: dict | None = None) -> None:
         """Store a model and report how it did on held-out data."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import utc_date
-from shoptide.session import materialize
+from shoptide.session import materialize_and_measure
 
 # An order's weight halves in this many days, which keeps histories of different lengths comparable.
 HALF_LIFE_DAYS = 21
@@ -29,7 +29,7 @@ def buyer_histories(orders: DataFrame, cut: date, horizon_days: int) -> DataFram
         F.expr(f"double(sum(if(age > 0, {weight}, 0))) AS activity"),
         F.expr(f"any(age <= 0 AND age > -{horizon_days}) AS ordered_again"),
     )
-    return materialize(buyers.where("past_orders > 0"))
+    return buyers.where("past_orders > 0")
 
 
 @dataclass(frozen=True)
@@ -42,8 +42,8 @@ class RepeatPurchaseModel:
     @classmethod
     def fit(cls, histories: DataFrame) -> Self:
         """Learn from buyers whose outcome is known. Equal buyers are counted, so the fit runs on few rows."""
-        cells = materialize(histories.groupBy(F.expr(f"{_FEATURE} AS x"), F.expr("double(ordered_again) AS label")).count())
-        again, buyers = cells.selectExpr("coalesce(sum(label * count), 0)", "coalesce(sum(count), 0)").first()
+        cells = histories.groupBy(F.expr(f"{_FEATURE} AS x"), F.expr("double(ordered_again) AS label")).count()
+        cells, (again, buyers) = materialize_and_measure(cells, "nvl(sum(label * count), 0)", "nvl(sum(count), 0)")
         if again in (0, buyers):
             return cls(log((again + 1) / (buyers - again + 1)), 0.0)
         examples = cells.withColumn("features", array_to_vector(F.array("x")))
@@ -58,7 +58,8 @@ class RepeatPurchaseModel:
 def prediction_quality(predictions: DataFrame) -> dict:
     """The predicted and the true share of repeat buyers and, given both outcomes, the area under the ROC curve."""
     outcomes = predictions.selectExpr("probability", "double(ordered_again) AS label")
-    quality = outcomes.selectExpr("count(*) AS buyers", "avg(probability) AS predicted", "avg(label) AS observed").first().asDict()
+    shares = outcomes.selectExpr("count(*) AS buyers", "avg(probability) AS predicted", "avg(label) AS observed")
+    quality = shares.first().asDict()
     if quality["observed"] not in (None, 0, 1):
         quality["auc"] = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(outcomes)
     return quality

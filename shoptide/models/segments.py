@@ -4,6 +4,7 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,24 +23,28 @@ class SegmentModel:
     @classmethod
     def fit(cls, buyers: DataFrame, count: int) -> Self:
         """Learn up to ``count`` segments, numbered from the lowest spending to the highest."""
-        moments = (F.struct(F.avg(x), F.when(F.min(x) < F.max(x), 1 / F.stddev_pop(x))) for x in map(_logarithm, FEATURES))
-        means, scales = zip(*buyers.agg(*moments).first())
+        logarithms = [_logarithm(name) for name in FEATURES]
+        moments = (F.struct(F.avg(x), F.when(F.min(x) < F.max(x), 1 / F.stddev_pop(x))) for x in logarithms)
+        means, scales = zip(*buyers.agg(*moments).first(), strict=True)
         scaling = cls([mean or 0.0 for mean in means], [scale or 0.0 for scale in scales], [[0.0] * len(FEATURES)])
         if not any(scaling.scales):
             return scaling
-        points = buyers.select(F.array(*scaling._point()).alias("features"))
+        points = buyers.select(array_to_vector(F.array(*scaling._point())).alias("features"))
         centres = KMeans(k=count, seed=SEED, maxIter=50, tol=0.02).fit(points).clusterCenters()
-        return replace(scaling, centres=sorted((c.tolist() for c in centres), key=lambda c: c[FEATURES.index("amount")]))
+        by_spending = sorted(centres, key=lambda centre: centre[FEATURES.index("amount")])
+        return replace(scaling, centres=[centre.tolist() for centre in by_spending])
 
     def assign(self, buyers: DataFrame) -> DataFrame:
         """Add each buyer's ``segment``, the one with the nearest centre."""
         squares = ([f"pow(_point[{axis}] - {at!r}D, 2)" for axis, at in enumerate(centre)] for centre in self.centres)
         distances = f"array({', '.join(' + '.join(terms) for terms in squares)}) AS _distances"
         placed = buyers.withColumn("_point", F.array(*self._point())).selectExpr("*", distances)
-        return placed.selectExpr(*buyers.columns, "int(array_position(_distances, array_min(_distances)) - 1) AS segment")
+        nearest = "int(array_position(_distances, array_min(_distances)) - 1) AS segment"
+        return placed.selectExpr(*buyers.columns, nearest)
 
     def _point(self) -> list[Column]:
-        return [(_logarithm(name) - mean) * scale for name, mean, scale in zip(FEATURES, self.means, self.scales)]
+        scalings = zip(FEATURES, self.means, self.scales, strict=True)
+        return [(_logarithm(name) - mean) * scale for name, mean, scale in scalings]
 
 
 def _logarithm(feature: str) -> Column:

@@ -1,13 +1,13 @@
 """What is bought together. A basket is the set of distinct articles of one order."""
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.operators.joins import BYTES_PER_FIELD, broadcast_within, lookup
+from shoptide.operators.frames import no_rows
+from shoptide.operators.joins import lookup
 from shoptide.operators.ordered import top_per_group
-from shoptide.session import materialize
-from shoptide.sources.inputs import no_rows
+from shoptide.session import materialize, materialize_and_measure
 
 BLOCK_ARTICLES = 128
 
@@ -15,26 +15,39 @@ BLOCK_ARTICLES = 128
 class Baskets:
     """Exact co-purchase statistics for baskets of any size.
 
-    A bulk basket, one of more than ``block`` articles, is never held in one row or one task, and no
-    article is paired off within its own largest bulk basket, its anchor. What the anchor adds to an
-    article's partners follows from its size and from membership tests. So an order that holds the
-    whole catalogue costs as much as its lines, and not their square.
+    ``regular`` holds one row per basket of up to ``block`` articles, so each of its lines meets a
+    bounded number of partners, and these meetings are counted before they are shuffled.
+
+    ``bulk`` holds the larger baskets, one row per article. Such a basket is never in one row or one
+    task, and no article is paired off within its own largest bulk basket, its anchor. What the anchor
+    adds to an article's partners follows from its size and from membership tests. So an order that
+    holds the whole catalogue costs as much as its lines, and not their square.
     """
 
     def __init__(self, lines: DataFrame, block: int = BLOCK_ARTICLES):
-        contents = lines.select("order_id", "sku_id").dropna().distinct()
+        contents = materialize(lines.select("order_id", "sku_id").dropna().distinct())
         sizes = contents.groupBy("order_id").agg(F.count("*").alias("size"))
-        self.members = materialize(lookup(contents, sizes, "order_id", "inner"))
+        is_bulk = F.col("size") > block
+        self.count, bulk_count = sizes.agg(F.count("*"), F.count_if(is_bulk)).first()
+        # Where there are no bulk baskets, saying so lets the optimizer drop all work on them.
+        bulk_sizes = materialize(sizes.where(is_bulk)) if bulk_count else sizes.limit(0)
+        self.contents = contents
+        self.bulk = lookup(contents, bulk_sizes, "order_id", "inner")
+        self.regular = (
+            lookup(contents, bulk_sizes, "order_id", "left_anti")
+            .groupBy("order_id")
+            .agg(F.collect_list("sku_id").alias("articles"))
+            .where("size(articles) > 1")
+        )
         self._block = block
 
     def top_partners(self, count: int = 5) -> DataFrame:
         """Each article's ``count`` most frequent partners that share at least two baskets with it."""
-        articles = self.members.groupBy("sku_id").agg(F.count("*").cast("double").alias("baskets"))
-        all_baskets = self.members.agg(F.countDistinct("order_id")).scalar()
+        articles = self.contents.groupBy("sku_id").agg(F.count("*").cast("double").alias("baskets"))
         pairs = self._pairs().selectExpr("sku_id", "other_sku_id", "outside + int(in_anchor) AS together")
         top = top_per_group(pairs.where("together >= 2"), ["sku_id"], [F.desc("together"), "other_sku_id"], count)
         top = lookup(lookup(top, articles, "sku_id"), articles.toDF("other_sku_id", "other_baskets"), "other_sku_id")
-        lift = F.expr("together / (baskets * other_baskets)") * all_baskets
+        lift = F.expr("together / (baskets * other_baskets)") * self.count
         return top.select("sku_id", "place", "other_sku_id", "together", lift.alias("lift"))
 
     def partner_counts(self) -> DataFrame:
@@ -43,80 +56,36 @@ class Baskets:
         outside = self._pairs().where("NOT in_anchor").selectExpr("sku_id", "1 AS partners")
         return inside.union(outside).groupBy("sku_id").agg(F.sum("partners").alias("partners"))
 
-    def centrality(self, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
-        """The PageRank ``score`` of each article with a partner, weighted by shared baskets.
-
-        With ``y = score / weight`` the scores solve a symmetric positive definite system, so conjugate
-        gradients need a fraction of the passes of power iteration; the form of Chronopoulos and Gear
-        (1989) takes one Spark job per pass. It stops once the residual proves every score right to
-        the relative ``tolerance``.
-        """
-        members = self.members.where("size > 1")
-        start = members.groupBy("sku_id").agg(F.expr("double(sum(size - 1)) AS weight"), F.expr("double(count(*)) AS baskets"))
-        state = materialize(start.selectExpr("*", "0D AS y", "1D AS residual", "0D AS direction", "0D AS effect"))
-        articles, baskets = members.agg(F.countDistinct("sku_id"), F.countDistinct("order_id")).first()
-        previous, step = float("inf"), 1.0
-        while articles:
-            sums = Observation()
-            measures = ("sum(residual * guess) AS energy", "sum(image * guess) AS curve", "max(abs(residual)) AS error")
-            product = _with_image(state, members, damping, articles, baskets)
-            state = materialize(product.observe(sums, *map(F.expr, measures)))
-            energy, curve, error = (sums.get[name] for name in ("energy", "curve", "error"))
-            if error <= tolerance:
-                break
-            turn = energy / previous
-            previous, step = energy, energy / (curve - turn * energy / step)
-            state = state.withColumns(
-                {"direction": F.expr(f"guess + {turn!r}D * direction"), "effect": F.expr(f"image + {turn!r}D * effect")}
-            ).withColumns({"y": F.expr(f"y + {step!r}D * direction"), "residual": F.expr(f"residual - {step!r}D * effect")})
-        scores = state.selectExpr("sku_id", "y * weight AS score")
-        return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
-
     def _anchors(self) -> DataFrame:
-        bulk = self.members.where(F.col("size") > self._block)
-        return bulk.groupBy("sku_id").agg(F.max(F.struct("size", "order_id")).alias("anchor"))
+        return self.bulk.groupBy("sku_id").agg(F.max(F.struct("size", "order_id")).alias("anchor"))
 
     def _pairs(self) -> DataFrame:
         """The partners that each article meets ``outside`` its anchor, how often, and if also ``in_anchor``."""
-        members = self.members.where("size > 1").withColumn("blocks", F.expr(f"(size - 1) div {self._block} + 1"))
+        pairs = (
+            self.regular.selectExpr("explode(articles) AS sku_id", "articles")
+            .unionByName(self._bulk_visits())
+            .selectExpr("sku_id", "explode(articles) AS other_sku_id")
+            .where("sku_id <> other_sku_id")
+            .groupBy("sku_id", "other_sku_id")
+            .agg(F.count("*").alias("outside"))
+        )
+        anchored = lookup(pairs, self._anchors(), "sku_id")
+        asked = anchored.selectExpr("*", "struct(anchor.order_id, other_sku_id AS sku_id) AS member")
+        members = self.bulk.selectExpr("struct(order_id, sku_id) AS member", "true AS in_anchor")
+        return lookup(asked, members, "member").fillna(False).select(*pairs.columns, "in_anchor")
+
+    def _bulk_visits(self) -> DataFrame:
+        """Each article beside the ``articles`` of its bulk baskets other than the anchor, a block at a time."""
+        members = self.bulk.withColumn("blocks", F.expr(f"(size - 1) div {self._block} + 1"))
         block = F.expr("struct(order_id, pmod(xxhash64(sku_id), blocks) AS number) AS block")
         blocks = members.groupBy(block).agg(F.collect_list("sku_id").alias("articles"))
         visits = (
-            lookup(members, self._anchors(), "sku_id")
-            .where("NOT order_id <=> anchor.order_id")
+            lookup(members, self._anchors(), "sku_id", "inner")
+            .where("order_id <> anchor.order_id")
             .selectExpr("*", "explode(sequence(0, blocks - 1)) AS number")
-            .selectExpr("sku_id", "anchor.order_id AS anchor_id", "struct(order_id, number) AS block")
+            .selectExpr("sku_id", "struct(order_id, number) AS block")
         )
-        pairs = (
-            lookup(visits, blocks, "block", "inner")
-            .selectExpr("sku_id", "anchor_id", "explode(articles) AS other_sku_id")
-            .where("sku_id <> other_sku_id")
-            .groupBy("sku_id", "anchor_id", "other_sku_id")
-            .agg(F.count("*").alias("outside"))
-            .selectExpr("*", "struct(anchor_id AS order_id, other_sku_id AS sku_id) AS member")
-        )
-        bulk = self.members.where(F.col("size") > self._block).selectExpr("struct(order_id, sku_id) AS member", "size")
-        return lookup(pairs, bulk, "member").selectExpr("sku_id", "other_sku_id", "outside", "size IS NOT NULL AS in_anchor")
-
-
-def _with_image(state: DataFrame, members: DataFrame, damping: float, articles: int, baskets: int) -> DataFrame:
-    """Add the scaled residual ``guess`` and its ``image`` under the PageRank system.
-
-    An article receives from its partners the sums of its baskets less its own part in them, so the
-    network's edges are never listed.
-    """
-    kept = ["weight", "baskets", "y", "residual", "direction", "effect"]
-    guesses = broadcast_within(state.selectExpr("sku_id", "residual / weight AS guess"), 2 * BYTES_PER_FIELD * articles)
-    sums = lookup(members, guesses, "sku_id", "inner").groupBy("order_id").agg(F.sum("guess").alias("received"))
-    received = lookup(members, broadcast_within(sums, 2 * BYTES_PER_FIELD * baskets), "order_id", "inner")
-    return (
-        state.select("sku_id", *kept)
-        .unionByName(received.select("sku_id", "received"), allowMissingColumns=True)
-        .groupBy("sku_id")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in [*kept, "received"]))
-        .selectExpr("*", "residual / weight AS guess")
-        .selectExpr("sku_id", *kept, "guess", f"residual - {damping!r}D * (received - baskets * guess) AS image")
-    )
+        return lookup(visits, blocks, "block", "inner").drop("block")
 
 
 def frequent_sets(lines: DataFrame, item: str, min_baskets: int, min_per_mille: int) -> DataFrame:
@@ -130,11 +99,10 @@ def frequent_sets(lines: DataFrame, item: str, min_baskets: int, min_per_mille:
     # Rare items are in no frequent set. Without them, the support threshold bounds a basket's size.
     common = contents.groupBy(item).count().where(F.col("count") >= needed).select(item)
     baskets = lookup(contents, common, item, "left_semi").groupBy("order_id").agg(F.collect_list(item).alias("items"))
-    baskets = materialize(baskets.where("size(items) > 1").select("items"))
-    candidates = baskets.count()
+    baskets, (candidates,) = materialize_and_measure(baskets.where("size(items) > 1").select("items"), "count(*)")
     if candidates < needed:
         return no_rows(lines.sparkSession, "items array<bigint>, baskets bigint, support double")
-    # FP-growth rounds its share up to a count; half a basket less keeps that clear of floating-point error.
+    # FP-growth takes the ceiling of its share; half a basket less keeps that clear of floating-point error.
     model = FPGrowth(minSupport=(needed - 0.5) / candidates).fit(baskets)
     sets = model.freqItemsets.where("size(items) > 1")
     return sets.selectExpr("sort_array(items) AS items", "freq AS baskets", f"freq / {orders} AS support")

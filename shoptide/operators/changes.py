@@ -14,11 +14,13 @@ from shoptide.functions.json_fields import (
     is_filled_object,
     is_object,
     is_present,
+    may_hold_text,
     string_at,
     typed_at,
+    whole_number_at,
     with_document,
 )
-from shoptide.schemas import OBJECT_FEED, SOURCE_TABLES, struct_of
+from shoptide.schemas import ENVELOPE, OBJECT_FEED, SOURCE_TABLES, key_of, names_of, struct_of
 
 # The change types that are passed on, as each feed spells them.
 ROUTED_OBJECT_TYPES = ("insert", "update", "bootstrap-insert")
@@ -40,32 +42,51 @@ def classify_changes(records: DataFrame) -> DataFrame:
         F.when(F.isnull("doc"), "bad_json")
         .when(F.expr("coalesce(source_table, '') = ''"), "no_table")
         .when(op.isNull() | ~passed_on, "type_dropped")
-        .when(F.expr("exists(images, image -> try_cast(image AS struct<>) IS NOT NULL)"), "routed")
+        .when(F.expr("array_max(try_cast(images AS array<struct<>>)) IS NOT NULL"), "routed")
         .otherwise("no_data")
     )
     return with_document(records).withColumns(parts).withColumn("outcome", outcome).drop("doc")
 
 
+def changes_to(table: str, records: DataFrame) -> DataFrame:
+    """The classified records of one source table, each once. Most others are not even parsed."""
+    candidates = records.where(may_hold_text("body", table)).distinct()
+    return classify_changes(candidates).where(F.col("source_table") == table)
+
+
 def row_images(classified: DataFrame) -> DataFrame:
     """One row per object in ``images``: the object as ``doc`` and its place as ``pos``."""
-    carried = ("origin", "seq", "received_at", "source_table", "op", "body")
-    return classified.selectExpr(*carried, "posexplode_outer(images) AS (pos, doc)").where(is_object("doc"))
+    return _elements(classified).where(is_object("doc"))
+
 
+def routed_images(classified: DataFrame) -> DataFrame:
+    """The row images that routing passes on."""
+    return row_images(classified).where("outcome = 'routed'")
 
-def routed_images(classified: DataFrame, table: str | None = None) -> DataFrame:
-    """The row images that routing passes on, for one source table or for all."""
-    records = classified.where(F.col("source_table") == table) if table else classified
-    return row_images(records.where("outcome = 'routed'"))
 
+def deliveries(classified: DataFrame) -> DataFrame:
+    """What a router writes: one row per routed row image and one per broken record.
 
-def routed_messages(classified: DataFrame) -> DataFrame:
-    """The routed row images as messages: ``topic``, ``op``, ``row_id`` and JSON ``payload``."""
+    An image has its ``topic``, ``op``, ``row_id`` and JSON ``payload``. ``reason`` is set on what
+    belongs in quarantine: an image that lacks its table's key, or a broken record, whose ``payload``
+    is its raw body and which has no topic.
+    """
+    is_broken = F.col("outcome") == "bad_json"
+    is_routed = (F.col("outcome") == "routed") & is_object("doc")
     message = {
         "topic": F.expr("concat('ods_', source_table)"),
         "row_id": identifier_at("doc", "$.id"),
-        "payload": F.to_json("doc"),
+        "payload": F.when(is_broken, F.col("body")).otherwise(F.to_json("doc")),
+        "reason": F.when(is_broken, "bad_json").when(_lacks_key(), "no_key"),
     }
-    return routed_images(classified).withColumns(message).drop("source_table", "body", "doc")
+    messages = _elements(classified).where(is_broken | is_routed).withColumns(message)
+    return messages.select(*names_of(ENVELOPE), "op", *message)
+
+
+def typed_rows(messages: DataFrame, table: str) -> DataFrame:
+    """A source table's routed messages as typed rows, without those that lack a key."""
+    rows = with_fields(with_document(messages, "payload"), table).where(F.isnotnull(key_of(table)))
+    return rows.select(*names_of(ENVELOPE), *names_of(SOURCE_TABLES[table]))
 
 
 def with_fields(images: DataFrame, table: str, names: Sequence[str] | None = None) -> DataFrame:
@@ -80,3 +101,19 @@ def fit_status(names: Sequence[str], required: Sequence[str]) -> Column:
     missing = (F.when(F.isnull(name), f"no_{name}") for name in required)
     unfit = (F.when(F.isnull(name) & is_present("doc", f"$.{name}"), "bad_field") for name in names)
     return F.coalesce(*missing, *unfit, F.lit("ok"))
+
+
+def _elements(classified: DataFrame) -> DataFrame:
+    carried = ("origin", "seq", "received_at", "source_table", "op", "outcome", "body")
+    return classified.selectExpr(*carried, "posexplode_outer(images) AS (pos, doc)").fillna(0, ["pos"])
+
+
+def _lacks_key() -> Column:
+    tables_by_key: dict[str, list[str]] = {}
+    for table in SOURCE_TABLES:
+        tables_by_key.setdefault(key_of(table), []).append(table)
+    checks = (
+        F.when(F.col("source_table").isin(tables), whole_number_at("doc", f"$.{key}").isNull())
+        for key, tables in tables_by_key.items()
+    )
+    return F.coalesce(*checks)

@@ -1,33 +1,32 @@
 """Connected components, and the groups of devices that they reveal."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.operators.joins import lookup
-from shoptide.session import materialize
+from shoptide.session import materialize, materialize_and_measure, materialize_as_table
+
+# A draw is kept for some passes: a hub takes the lowest of many draws, and next pulls in all its neighbours.
+_PASSES_PER_DRAW = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` on the edges ``a``-``b`` with one node of its ``component``. Loops are ignored.
 
     Each pass merges every node into the neighbour, or itself, that draws the lowest hash. On any
-    graph, a long chain included, this removes a constant share of the nodes on average, so passes
-    are logarithmic in number and shrink as they go (Bögeholz, Brand and Todor, "In-database
+    graph, a long chain included, a fresh draw removes a constant share of the nodes on average, so
+    passes are logarithmic in number and shrink as they go (Bögeholz, Brand and Todor, "In-database
     connected component analysis", 2020). All steps are aggregates and lookups, so hubs do no harm.
     """
-    links = materialize(_both_ways(edges))
+    both_ways = edges.where("a <> b").selectExpr("stack(2, a, b, b, a) AS (a, b)")
+    links, (remaining,) = materialize_and_measure(both_ways, "count(*)")
     merges = []
-    for seed in count():
-        if links.isEmpty():
-            break
-        candidate = f"least(struct(xxhash64(a, {seed}) AS draw, a AS node), struct(xxhash64(b, {seed}) AS draw, b AS node))"
-        merged = materialize(links.groupBy(F.col("a").alias("node")).agg(F.expr(f"min({candidate}).node AS component")))
+    while remaining:
+        merged = materialize_as_table(_merge_targets(links, seed=len(merges) // _PASSES_PER_DRAW))
         merges.append(merged)
         for end in ("a", "b"):
             links = lookup(links, merged.toDF(end, "merged"), end, "inner").drop(end).withColumnRenamed("merged", end)
-        links = materialize(links.where("a <> b").distinct())
+        links, (remaining,) = materialize_and_measure(links.where("a <> b").distinct(), "count(*)")
     labels = links.selectExpr("a AS node", "b AS component").limit(0)
     for merged in reversed(merges):
         labels = lookup(merged, labels.toDF("component", "later"), "component")
@@ -45,14 +44,20 @@ def identity_groups(start_logs: DataFrame) -> DataFrame:
     # A user's devices are linked to one of them, the home device, and not to each other.
     homes = signed_in.groupBy("uid").agg(F.min("mid").alias("home"))
     labels = connected_components(lookup(signed_in, homes, "uid", "inner").selectExpr("mid AS a", "home AS b"))
-    users_at_home = sightings.selectExpr("mid", "0 AS users").union(homes.selectExpr("home", "1"))
-    devices = users_at_home.groupBy("mid").agg(F.sum("users").alias("users")).join(labels.toDF("mid", "component"), "mid", "left")
-    devices = materialize(devices.withColumn("component", F.coalesce("component", "mid")))
+    facts = (
+        sightings.selectExpr("mid", "0 AS users", "NULL AS component")
+        .union(homes.selectExpr("home", "1", "NULL"))
+        .union(labels.selectExpr("node", "0", "component"))
+    )
+    component = F.coalesce(F.max("component"), "mid").alias("component")
+    devices = materialize(facts.groupBy("mid").agg(F.sum("users").alias("users"), component))
     groups = devices.groupBy("component").agg(
         F.min("mid").alias("group_id"), F.count("*").alias("group_devices"), F.sum("users").alias("group_users")
     )
     return lookup(devices, groups, "component", "inner").drop("component", "users")
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.where("a <> b").selectExpr("stack(2, a, b, b, a) AS (a, b)")
+def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
+    """The ``component`` that each ``node`` joins in this pass."""
+    draws = ", ".join(f"struct(xxhash64({end}, {seed}) AS draw, {end} AS node)" for end in ("a", "b"))
+    return links.groupBy(F.col("a").alias("node")).agg(F.expr(f"min(least({draws})).node AS component"))

@@ -14,9 +14,11 @@ ACTIVE_CAPTION, NEW_CAPTION = "新增日活", "新增设备"
 def day_totals(launches: DataFrame, day: date | str) -> DataFrame:
     """Two rows of ``id``, ``name`` and ``value``: the day's active devices, and the new ones among them."""
     day = as_date(day)
-    devices = launches.where(F.col("dt") <= day).groupBy("mid").agg(F.min("dt").alias("first"), F.max("dt").alias("last"))
+    so_far = launches.where(F.col("dt") <= day)
+    devices = so_far.groupBy("mid").agg(F.min("dt").alias("first"), F.max("dt").alias("last"))
     counts = devices.agg(F.count_if(F.col("last") == day).alias("dau"), F.count_if(F.col("first") == day).alias("new"))
-    return counts.selectExpr(f"stack(2, 'dau', '{ACTIVE_CAPTION}', dau, 'new_mid', '{NEW_CAPTION}', new) AS (id, name, value)")
+    tiles = f"stack(2, 'dau', '{ACTIVE_CAPTION}', dau, 'new_mid', '{NEW_CAPTION}', new) AS (id, name, value)"
+    return counts.selectExpr(tiles)
 
 
 def hourly_comparison(first_launches: DataFrame, day: date | str) -> DataFrame:

@@ -10,7 +10,7 @@ def value_periods(versions: DataFrame, key: str, value: str) -> DataFrame:
 
     Periods are numbered in ``version`` and last from ``valid_from`` to the next one's, ``valid_to``.
     """
-    groups = OrderedGroups(versions.select(key, "seq", "received_at", value).distinct(), [key], ["seq"], versions.select(key))
+    groups = OrderedGroups.of(versions.select(key, "seq", "received_at", value).distinct(), key, ["seq"], versions)
     rows = groups.preceding(groups.rows, _previous=running_last(f"struct({value})"))
     openings = groups.preceding(rows.where(f"NOT _previous <=> struct({value})"), _earlier=running_sum("1"))
     periods = openings.selectExpr(key, "int(coalesce(_earlier, 0) + 1) AS version", value, "received_at AS valid_from")

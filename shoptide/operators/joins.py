@@ -1,11 +1,10 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
-from collections.abc import Iterable
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from shoptide.functions.times import instant
+
 BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_FIELD = 16
 
@@ -14,40 +13,64 @@ def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> Dat
     """Join ``rows`` to a ``table`` that has one row per value of ``on``.
 
     Spark broadcasts the table if it measures small, and otherwise splits a hot key of ``rows`` over
-    many tasks. It can split only where both sides come straight from a shuffle, which a table just
-    aggregated by ``on`` does not. Recomputing the key hides that partitioning.
+    many tasks.
     """
-    return rows.join(table.withColumn(on, F.expr(f"greatest({on}, {on})")), on, how)
+    return rows.join(table.withColumn(on, splittable(on)), on, how)
 
 
-def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def splittable(key: str) -> Column:
+    """A join key, recomputed so that Spark forgets that its table is already partitioned by it.
+
+    Spark can split a hot key only where both sides of a join come straight from a shuffle, which a
+    table that was just aggregated by that key does not.
+    """
+    return F.expr(f"greatest({key}, {key})")
+
+
+def broadcast_within(table: DataFrame, size: int) -> DataFrame:
+    """Mark a table for broadcast if its measured ``size`` in bytes allows it."""
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+
+
+def having_keys(rows: DataFrame, keys: DataFrame, size: int | None = None) -> DataFrame:
     """The ``rows`` that equal some row of ``keys`` in its columns; null equals null.
 
-    Made for a few keys against a large stored table. The keys are measured first: their ranges
-    become scan filters, and if they are small they are broadcast, so the table is not shuffled.
+    ``size`` is that of the distinct keys in bytes, if it has been measured.
+    """
+    key = F.struct(*keys.columns).alias("_wanted")
+    wanted = keys.distinct().select(key)
+    if size is not None:
+        wanted = broadcast_within(wanted, size)
+    return lookup(rows.select("*", key), wanted, "_wanted", "left_semi").drop("_wanted")
+
+
+def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Like ``having_keys``, for a few keys against a large stored table.
+
+    The keys are measured first. Their days and ranges become filters that skip folders and row
+    groups, and if they are small they are broadcast, so the table is not shuffled.
     """
     ranged = {name: kind for name, kind in keys.dtypes if kind != "string"}
     text_bytes = [f"coalesce(octet_length({name}), 0)" for name in keys.columns if name not in ranged]
     row_bytes = " + ".join([str(BYTES_PER_FIELD * len(keys.columns)), *text_bytes])
-    # Times travel as numbers: in Python they would be local times, ambiguous when clocks go back.
-    values = (f"unix_micros({name})" if kind == "timestamp" else name for name, kind in ranged.items())
-    ranges = (f"struct(min({value}), max({value}), any({value} IS NULL))" for value in values)
-    size, *bounds = keys.selectExpr(f"sum({row_bytes})", *ranges).first()
+    measures = (_extent(name, kind) for name, kind in ranged.items())
+    size, *extents = keys.distinct().selectExpr(f"sum({row_bytes})", *measures).first()
     if size is None:
         return rows.limit(0)
-    for (name, kind), (*ends, has_null) in zip(ranged.items(), bounds):
-        within = F.col(name).between(*(F.timestamp_micros(F.lit(end)) if kind == "timestamp" else end for end in ends))
-        rows = rows.where(within | F.isnull(name) if has_null else within)
-    key = F.struct(*keys.columns).alias("_wanted")
-    wanted = broadcast_within(keys.select(key).distinct(), size)
-    return lookup(rows.select("*", key), wanted, "_wanted", "left_semi").drop("_wanted")
+    for (name, kind), extent in zip(ranged.items(), extents, strict=True):
+        within = _within(name, kind, extent)
+        rows = rows.where(within | F.isnull(name) if extent.has_null else within)
+    return having_keys(rows, keys, size)
 
 
-def broadcast_within(table: DataFrame, size: int) -> DataFrame:
-    """Mark a table for broadcast if its measured ``size`` in bytes allows it."""
-    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+def _extent(name: str, kind: str) -> str:
+    """SQL that sums up a key column: its days, of which the calendar has few, or else its range."""
+    value = f"unix_micros({name})" if kind == "timestamp" else name
+    bounds = f"collect_set({name})" if kind == "date" else f"array(min({value}), max({value}))"
+    return f"struct({bounds} AS bounds, any({name} IS NULL) AS has_null)"
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack DataFrames by column name; a column that one of them lacks is null there."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+def _within(name: str, kind: str, extent: Row) -> Column:
+    if kind == "date":
+        return F.col(name).isin(extent.bounds)
+    return F.col(name).between(*(instant(end) if kind == "timestamp" else end for end in extent.bounds))

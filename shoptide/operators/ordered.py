@@ -6,123 +6,116 @@ carries the result of the earlier slices forward. The answer is the same either
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoptide.operators.joins import lookup
-from shoptide.session import materialize
+from shoptide.operators.joins import BYTES_PER_FIELD, broadcast_within, lookup
+from shoptide.session import materialize, materialize_and_measure
 
 GROUP_LIMIT_SETTING = "spark.shoptide.maxGroupRows"
-DEFAULT_GROUP_LIMIT = 100_000
+DEFAULT_GROUP_LIMIT = 50_000
+# Group sizes are estimated from so small a share of the keys that a group at the limit shows about this many.
+_SIGHTINGS_AT_LIMIT = 200
 
 
 class Running(NamedTuple):
-    """An associative aggregate of ``value``; ``combine`` joins an earlier result to a later one."""
+    """An associative aggregate of ``value``, in the three forms that slicing needs."""
 
     value: Column
-    aggregate: Callable[[Column], Column]
+    # As a window function of the value.
+    over_window: Callable[[Column], Column]
+    # As an ordinary aggregate of the value and the row's position.
+    over_slice: Callable[[Column, Column], Column]
+    # Of an earlier and a later result, either of which may be null.
     combine: Callable[[Column, Column], Column]
 
 
 def running_sum(value: str) -> Running:
-    return Running(F.expr(value), F.sum, lambda earlier, later: F.coalesce(earlier + later, earlier, later))
+    """The sum of an SQL expression."""
+    return Running(
+        F.expr(value),
+        over_window=F.sum,
+        over_slice=lambda values, position: F.sum(values),
+        combine=lambda earlier, later: F.coalesce(earlier + later, earlier, later),
+    )
 
 
 def running_max(value: str) -> Running:
-    return Running(F.expr(value), F.max, F.greatest)
+    """The greatest value of an SQL expression."""
+    return Running(F.expr(value), over_window=F.max, over_slice=lambda values, _: F.max(values), combine=F.greatest)
 
 
 def running_last(value: str) -> Running:
-    """The nearest value that is not null."""
-    return Running(F.expr(value), partial(F.last, ignorenulls=True), lambda earlier, later: F.coalesce(later, earlier))
+    """The nearest value of an SQL expression that is not null."""
+    return Running(
+        F.expr(value),
+        over_window=lambda values: F.last(values, ignorenulls=True),
+        over_slice=lambda values, position: F.max_by(values, F.when(values.isNotNull(), position)),
+        combine=lambda earlier, later: F.coalesce(later, earlier),
+    )
 
 
 class OrderedGroups:
-    """``rows`` grouped by ``key`` and sorted by ``order``, which must tell a group's rows apart.
+    """``rows`` grouped by the column ``key`` and sorted by ``order``, which must tell a group's rows apart."""
 
-    Group sizes are counted at once. Where ``rows`` are costly, pass cheaper ``members``: a DataFrame
-    of some or all key columns with at least one row for each of ``rows``.
-    """
+    def __init__(self, rows: DataFrame, key: str, order: Sequence[str]):
+        self.rows = rows
+        self._key, self._order = key, list(order)
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        order: Sequence[str],
-        members: DataFrame | None = None,
-        limit: int | None = None,
-    ):
-        self._key, self._order = list(key), list(order)
-        if members is None:
-            members = rows.select(*key)
-        if limit is None:
-            limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-        large = members.groupBy(*members.columns).count().where(f"count > {limit}").drop("count")
-        self._sliced = not large.isEmpty()
-        self.rows = self._slice(rows, large) if self._sliced else rows
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, order: Sequence[str], keys: DataFrame | None = None) -> Self:
+        """Find the large groups, which runs a small job at once, and slice only those.
+
+        Where ``rows`` are costly, pass cheaper ``keys``: a DataFrame with the key column and at least
+        one row for each of ``rows``. The estimate only picks the method; every row is aggregated.
+        """
+        limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+        share = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
+        group = F.struct(key).alias("_group")
+        sightings = (rows if keys is None else keys).select(key).sample(share, seed=0).groupBy(key).count()
+        large = sightings.where(F.col("count") > limit * share)
+        if large.isEmpty():
+            return cls(rows, key, order)
+        large, (size,) = materialize_and_measure(large, f"sum({BYTES_PER_FIELD} + coalesce(octet_length({key}), 0))")
+        rows, large = rows.select("*", group), broadcast_within(large.select(group), size or 0)
+        whole = lookup(rows, large, "_group", "left_anti").withColumn("_slice", _slice_name(key, F.lit(-1)))
+        sliced = _slices(lookup(rows, large, "_group", "left_semi"), key, order)
+        return cls(whole.unionByName(sliced).drop("_group"), key, order)
+
+    @classmethod
+    def single(cls, rows: DataFrame, order: Sequence[str]) -> Self:
+        """All rows as one group, which is always sliced."""
+        return cls(_slices(rows.withColumn("_all", F.lit(0)), "_all", order), "_all", order)
 
     def preceding(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
         """Add each aggregate over the group's earlier rows; it is null where there are none.
 
         ``rows`` is ``self.rows``, possibly filtered or with more columns.
         """
-        window = _earlier(["_slice"] if self._sliced else self._key, self._order)
-        within = {name: running.aggregate(running.value).over(window) for name, running in aggregates.items()}
-        if not self._sliced:
+        is_sliced = "_slice" in rows.columns
+        window = _earlier("_slice" if is_sliced else self._key, self._order)
+        within = {name: running.over_window(running.value).over(window) for name, running in aggregates.items()}
+        if not is_sliced:
             return rows.withColumns(within)
         whole = {name: running.combine(F.col(f"_carry.{name}"), F.col(name)) for name, running in aggregates.items()}
         carries = self._carries(rows, aggregates)
         return rows.withColumns(within).join(carries, "_slice", "left").withColumns(whole).drop("_carry")
 
-    def _slice(self, rows: DataFrame, large: DataFrame) -> DataFrame:
-        group = F.struct(*large.columns).alias("_group")
-        rows, large = rows.select("*", group), large.select(group)
-        small = lookup(rows, large, "_group", "left_anti").withColumn("_number", F.lit(-1))
-        ranges = lookup(rows, large, "_group", "left_semi").repartitionByRange(*self._key, *self._order)
-        # Range borders are drawn at random, so the slice numbers are stored before anything uses them.
-        sliced = materialize(ranges.withColumn("_number", F.spark_partition_id()))
-        name = F.struct(F.struct(*self._key).alias("key"), F.col("_number").alias("number"))
-        return small.unionByName(sliced).withColumn("_slice", name).drop("_group", "_number")
-
     def _carries(self, rows: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
         """For each slice of a large group, the aggregates over the slices before it."""
-        whole_slice = Window.partitionBy("_slice").orderBy(*self._order)
-        to_the_end = whole_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        totals = rows.where("_slice.number >= 0").select(
-            "_slice",
-            F.row_number().over(whole_slice).alias("_place"),
-            *(running.aggregate(running.value).over(to_the_end).alias(name) for name, running in aggregates.items()),
-        )
-        earlier = _earlier(["_slice.key"], ["_slice.number"])
-        carried = (running.aggregate(F.col(name)).over(earlier).alias(name) for name, running in aggregates.items())
-        return materialize(totals.where("_place = 1").select("_slice", F.struct(*carried).alias("_carry")))
-
-
-def as_of_join(rows: DataFrame, versions: DataFrame, on: str, at: str, row_id: str) -> DataFrame:
-    """Give each row the greatest version of its key among those known at the row's time ``at``.
-
-    ``versions`` has three columns: ``on``, ``known_at`` and a struct whose leading fields rank it.
-    That struct is added to ``rows``, or null. Both sides are merged into one timeline per key, so
-    a key with many rows and many versions costs their sum and not their product.
-    """
-    (name,) = set(versions.columns) - {on, "known_at"}
-    known = (
-        versions.dropna(subset=[on, "known_at"])
-        .groupBy(on, F.col("known_at").alias("_time"))
-        .agg(F.max(name).alias("_version"), F.lit(False).alias("_asks"))
-    )
-    timeline = rows.selectExpr("*", f"{at} AS _time", "true AS _asks").unionByName(known, allowMissingColumns=True)
-    members = rows.select(on).union(versions.select(on).dropna())
-    groups = OrderedGroups(timeline, [on], ["_time", "_asks", row_id], members)
-    return groups.preceding(groups.rows, **{name: running_max("_version")}).where("_asks").select(*rows.columns, name)
+        position = F.struct(*self._order)
+        totals = (running.over_slice(running.value, position).alias(name) for name, running in aggregates.items())
+        slices = rows.where("_slice.number >= 0").groupBy("_slice").agg(*totals)
+        earlier = _earlier("_slice.key", ["_slice.number"])
+        carried = (running.over_window(F.col(name)).over(earlier).alias(name) for name, running in aggregates.items())
+        return materialize(slices.select("_slice", F.struct(*carried).alias("_carry")))
 
 
 def sum_before(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over all rows that sort earlier, computed slice by slice."""
-    groups = OrderedGroups(rows.withColumn("_all", F.lit(0)), ["_all"], order, limit=0)
+    groups = OrderedGroups.single(rows, order)
     summed = groups.preceding(groups.rows, _before=running_sum(value))
     return summed.selectExpr(*rows.columns, f"coalesce(_before, 0) AS {name}")
 
@@ -136,5 +129,15 @@ def top_per_group(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def _earlier(partition: Sequence[str], order: Sequence[str]):
-    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def _slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    # Range borders are drawn at random, so the slice numbers are stored before anything uses them.
+    ranges = rows.repartitionByRange(key, *order)
+    return materialize(ranges.withColumn("_slice", _slice_name(key, F.spark_partition_id())))
+
+
+def _slice_name(key: str, number: Column) -> Column:
+    return F.struct(F.col(key).alias("key"), number.alias("number"))
+
+
+def _earlier(partition: str, order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -3,5 +3,8 @@
 A query that stores tables takes an optional ``warehouse`` folder. Without it, it works in a fresh
 folder under ``spark.checkpoint.dir``; with it, a later call resumes where the last one stopped.
 
+The words *launch*, *order* and *line* mean the same in all queries; ``records`` defines them. Days
+and hours are UTC, text is compared exactly, and a missing amount or quantity adds 0 to a sum.
+
 Each ``*_sql`` module restates its neighbour's queries in DuckDB SQL for the tests.
 """

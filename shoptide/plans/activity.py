@@ -1,63 +1,91 @@
-"""Daily active devices: the stored table, the dashboard, and reports on devices and users."""
+"""Daily active devices: the stored table, the dashboard, and reports on devices and users.
+
+A device is active on the day of its own clock. Where a report needs one launch per device and day,
+it is the first to arrive.
+"""
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoptide.functions.times import MS_PER_DAY, as_date, midnight, utc_date
+from shoptide.functions.times import MS_PER_DAY, as_date, midnight_millis, utc_date
 from shoptide.operators.components import identity_groups
 from shoptide.operators.dashboard import day_totals, hourly_comparison
 from shoptide.operators.logs import first_launches, parse_logs
-from shoptide.operators.versions import first_per_key
 from shoptide.plans import records
 from shoptide.plans.records import REPORT_DAY
 from shoptide.schemas import HISTORY, RAW_LOG, with_position
-from shoptide.session import materialize, scratch_folder
+from shoptide.session import cached, warehouse_or_scratch
 from shoptide.sources.inputs import read_table
 from shoptide.sources.keyed import store
 from shoptide.streaming.activity import DayCloseJob, FirstLaunchJob, NewDeviceMonitor
 
 
 def dau_first_launch_table(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Keep each device's first launch of each day in a table stored by day."""
+    """Keep each device's first launch of each day in a table stored by day.
+
+    Returns that table: one row per ``dt`` and ``mid`` with the launch's user, area, channel, app
+    version and time. The dashboard's numbers are plain counts over it.
+    """
     return FirstLaunchJob(spark, warehouse).run(data_dir).read()
 
 
 def dau_new_per_interval(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Count, every three seconds, the devices that become active for the first time in their day."""
+    """Count, every three seconds, the devices that become active for the first time in their day.
+
+    One row per interval of arrival time that brought any. A gap shows that collection has stalled.
+    """
     return NewDeviceMonitor(spark, warehouse).run(data_dir).read()
 
 
 def stream_dau_day_close(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Keep hourly active-device counts that are final at midnight, and count late devices apart."""
+    """Keep hourly active-device counts that are final at midnight, and count late devices apart.
+
+    One row per ``dt`` and ``hr``. ``devices`` never changes once the day is over, so it can be
+    reported; what arrives after that goes into ``late_devices``.
+    """
     return DayCloseJob(spark, warehouse).run(data_dir).read()
 
 
 def dau_merge_raw_logs(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Merge newly collected raw logs, late ones included, into the stored first launches."""
+    """Merge newly collected raw logs, late ones included, into the stored first launches.
+
+    A stored launch always stays. Returns the merged table, with ``origin`` 'stored' or 'new'.
+    """
     job = FirstLaunchJob(spark, warehouse)
     job.merge(read_table(spark, data_dir, "start_log"))
     collected = parse_logs(with_position(read_table(spark, data_dir, "app_log"), RAW_LOG))
-    job.merge(materialize(collected.where("kind = 'start'").drop("body")))
+    with cached(collected.where("kind = 'start'").drop("body")) as start_logs:
+        job.merge(start_logs)
     return job.table.read().selectExpr("dt", "mid", "ch", "ts", f"if(origin = {HISTORY}, 'stored', 'new') AS origin")
 
 
 def dau_realtime_total(spark: SparkSession, data_dir: str, day: date | str = REPORT_DAY) -> DataFrame:
-    """The dashboard's totals for one day: active devices and new devices."""
-    return day_totals(records.launches(spark, data_dir), day)
+    """The dashboard's totals for one day: active devices, and those never seen on an earlier day.
+
+    Always two rows, 'dau' and 'new_mid', with 0 for a day without launches.
+    """
+    # A filter on `ts` itself reaches the files; one on the derived day would not.
+    so_far = records.launches(spark, data_dir).where(F.col("ts") < midnight_millis(day) + MS_PER_DAY)
+    return day_totals(so_far, day)
 
 
 def dau_realtime_hour(spark: SparkSession, data_dir: str, day: date | str = REPORT_DAY) -> DataFrame:
-    """The dashboard's curve: devices becoming active in each hour of a day and of the day before."""
-    start = int(midnight(as_date(day) - timedelta(1)).timestamp()) * 1000
-    # A filter on `ts` itself reaches the files; one on the derived day would not.
+    """The dashboard's curve: devices becoming active in each hour of a day and of the day before.
+
+    One row per ``day_label``, 'today' or 'yesterday', and hour that has any.
+    """
+    start = midnight_millis(as_date(day) - timedelta(1))
     both_days = records.launches(spark, data_dir).where(F.col("ts").between(start, start + 2 * MS_PER_DAY - 1))
     return hourly_comparison(first_launches(both_days), day)
 
 
 def dau_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every day's active devices, new devices and change from the day before."""
+    """Backfill the dashboard: every day's active devices, new devices and change from the day before.
+
+    A day without launches has no row and counts as 0 in the next day's change.
+    """
     days = (
         _device_days(spark, data_dir)
         .withColumn("is_new", F.row_number().over(_days_of_device()) == 1)
@@ -70,7 +98,11 @@ def dau_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dau_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily active devices by the channel, the app version and the area of their first launch."""
+    """Daily active devices by the channel, the app version and the area of their first launch.
+
+    One row per ``dt``, ``attribute`` ('ch', 'vc' or 'ar') and ``label``. Null is a label too, so each
+    attribute's rows add up to the day's active devices.
+    """
     return (
         first_launches(records.launches(spark, data_dir))
         .unpivot("dt", ["ch", "vc", "ar"], "attribute", "label")
@@ -82,13 +114,18 @@ def dau_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_devices_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of devices active on each day, in the 7 days up to it and in the 30.
 
+    ``stickiness`` is the day's share of the 30 days' devices.
+
     A device counts in a period through its last active day there. So it is enough to know how many
     devices stay away for how long after each day, and only that small table is spread over 30 days.
     """
     away = F.least(F.datediff(F.lead("dt").over(_days_of_device()), "dt"), F.lit(30))
-    absences = _device_days(spark, data_dir).withColumn("away", away).groupBy("dt", "away").agg(F.count("*").alias("devices"))
     return (
-        absences.selectExpr("dt", "devices", "explode(sequence(0, away - 1)) AS age")
+        _device_days(spark, data_dir)
+        .withColumn("away", away)
+        .groupBy("dt", "away")
+        .agg(F.count("*").alias("devices"))
+        .selectExpr("dt", "devices", "explode(sequence(0, away - 1)) AS age")
         .groupBy(F.expr("dt + age AS dt"))
         .agg(
             F.expr("sum(if(age = 0, devices, 0)) AS dau"),
@@ -101,19 +138,26 @@ def active_devices_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_retention_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each day's new devices come back after 1, 7 and 30 days, per install channel."""
-    days = first_per_key(records.launches(spark, data_dir), ["dt", "mid"])
+    """How many of each day's new devices come back exactly 1, 7 and 30 days later, per install channel.
+
+    A device belongs to the day and the channel of its very first launch, and may return through any.
+    """
     cohort = {"cohort_date": F.first("dt").over(_days_of_device()), "ch": F.first("ch").over(_days_of_device())}
     ages = {"devices": 0, "day1": 1, "day7": 7, "day30": 30}
     return (
-        days.withColumns(cohort)
+        first_launches(records.launches(spark, data_dir))
+        .withColumns(cohort)
         .groupBy("cohort_date", "ch")
         .agg(*(F.expr(f"count_if(datediff(dt, cohort_date) = {age}) AS {name}") for name, age in ages.items()))
     )
 
 
 def device_profile_table(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Store the known devices with their first and last day, activity and current app version."""
+    """Store the table of known devices, against which new ones are recognised.
+
+    One row per ``mid``: its first and last day, its active days and launches, its longest run of
+    consecutive active days, and the app version of its latest launch.
+    """
     days = (
         records.launches(spark, data_dir)
         .select("mid", "dt", "seq", "ts", "vc")
@@ -122,29 +166,32 @@ def device_profile_table(spark: SparkSession, data_dir: str, warehouse: str | No
         .agg(F.count("*").alias("launches"), F.max(F.struct("ts", "seq", "vc")).alias("latest"))
     )
     # Within a run of consecutive days, a day minus its number is constant.
-    streaks = (
+    devices = (
         days.withColumn("streak", F.date_sub("dt", F.row_number().over(_days_of_device())))
         .withColumn("streak_days", F.count("*").over(Window.partitionBy("mid", "streak")))
+        .groupBy("mid")
+        .agg(
+            F.min("dt").alias("first_dt"),
+            F.max("dt").alias("last_dt"),
+            F.count("*").alias("active_days"),
+            F.sum("launches").alias("launches"),
+            F.max("streak_days").alias("longest_streak"),
+            F.max("latest")["vc"].alias("last_vc"),
+        )
     )
-    devices = streaks.groupBy("mid").agg(
-        F.min("dt").alias("first_dt"),
-        F.max("dt").alias("last_dt"),
-        F.count("*").alias("active_days"),
-        F.sum("launches").alias("launches"),
-        F.max("streak_days").alias("longest_streak"),
-        F.max("latest")["vc"].alias("last_vc"),
-    )
-    return store(devices, f"{warehouse or scratch_folder(spark)}/dim/device", ["mid"])
+    return store(devices, f"{warehouse_or_scratch(spark, warehouse)}/dim/device", ["mid"])
 
 
 def active_user_order_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the share of signed-in active users who placed an order."""
-    active = records.launches(spark, data_dir).where("uid <> ''").selectExpr("dt", "uid", "true AS active", "false AS bought")
-    buying = records.dated_orders(spark, data_dir).select(
-        utc_date("create_time"), F.col("user_id").cast("string"), F.lit(False), F.lit(True)
-    )
+    """Per day, the share of signed-in active users who created an order on that day.
+
+    A user counts once, however many devices or orders they have.
+    """
+    signed_in = records.launches(spark, data_dir).where("uid <> ''")
+    buying = records.dated_orders(spark, data_dir).select(utc_date("create_time").alias("dt"), "user_id")
     return (
-        active.union(buying)
+        signed_in.selectExpr("dt", "uid", "true AS active", "false AS bought")
+        .union(buying.selectExpr("dt", "string(user_id) AS uid", "false AS active", "true AS bought"))
         .groupBy("dt", "uid")
         .agg(F.bool_or("active").alias("active"), F.bool_or("bought").alias("bought"))
         .where("active")
@@ -155,7 +202,11 @@ def active_user_order_conversion(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def late_launch_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many active devices would fall under the wrong day if launches were filed by arrival date."""
+    """How many active devices would fall under the wrong day if launches were filed by arrival date.
+
+    One row per ``dt`` and ``arrival_date``, with its ``share`` of the day's devices. ``days_late`` is
+    negative for clocks that run ahead.
+    """
     return (
         first_launches(records.launches(spark, data_dir))
         .withColumn("arrival_date", utc_date("received_at"))
@@ -166,7 +217,10 @@ def late_launch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_user_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link devices that share signed-in users into groups, to count activity by person or household."""
+    """Link devices that share signed-in users into groups, to count activity by person or household.
+
+    One row per ``mid``. Chains of any length count, and a device that nobody signs in on is a group alone.
+    """
     return identity_groups(read_table(spark, data_dir, "start_log"))
 
 
@@ -174,6 +228,6 @@ def _device_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.launches(spark, data_dir).select("mid", "dt").distinct()
 
 
-def _days_of_device():
+def _days_of_device() -> WindowSpec:
     """A window over rows already reduced to one per device and day, so the calendar bounds its size."""
     return Window.partitionBy("mid").orderBy("dt")

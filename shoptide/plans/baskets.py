@@ -1,24 +1,39 @@
-"""Articles and categories that are bought together."""
+"""Articles and categories that are bought together. Quantities and repeats within an order don't matter."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptide.operators.baskets import Baskets, frequent_sets
+from shoptide.operators.centrality import centrality
 from shoptide.plans import records
 
 
 def sku_copurchase_top(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """For each article, the articles most often bought in the same order, with their lift."""
+    """For each article, the ``count`` articles most often bought in the same order.
+
+    A partner must share at least two orders with it, and ties go to the lower id. ``lift`` says how
+    much more often the two meet than chance would have it.
+    """
     return Baskets(records.lines(spark, data_dir)).top_partners(count)
 
 
 def sku_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score articles by how central they are in the network of articles bought together."""
+    """Score articles by how central they are in the network of articles bought together.
+
+    One row per article that has ``partners``. ``score`` is its PageRank, with two articles linked as
+    strongly as the number of orders that they share.
+    """
     baskets = Baskets(records.lines(spark, data_dir))
-    return baskets.partner_counts().join(baskets.centrality(), "sku_id")
+    return baskets.partner_counts().join(centrality(baskets), "sku_id")
+
 
+def frequent_category_sets(
+    spark: SparkSession, data_dir: str, min_baskets: int = 3, min_per_mille: int = 5
+) -> DataFrame:
+    """All combinations of two or more categories that are often bought in one order.
 
-def frequent_category_sets(spark: SparkSession, data_dir: str, min_baskets: int = 3, min_per_mille: int = 5) -> DataFrame:
-    """All combinations of categories that are often bought in one order."""
+    A set must be in ``min_baskets`` orders and in ``min_per_mille`` of all orders that have a line of
+    a known category. ``category_ids`` lists it in ascending order.
+    """
     lines = records.with_dimension(records.lines(spark, data_dir), data_dir, "sku_info", "sku_id", "category3_id")
     return frequent_sets(lines, "category3_id", min_baskets, min_per_mille).selectExpr(
         "array_join(cast(items AS array<string>), ',') AS category_ids", "size(items) AS set_size", "baskets", "support"

@@ -7,29 +7,51 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.json_fields import whole_number_at
 from shoptide.functions.times import midnight
-from shoptide.operators.changes import classify_changes, fit_status, routed_images, with_fields
-from shoptide.operators.joins import union_all
+from shoptide.operators.changes import changes_to, classify_changes, fit_status, routed_images, with_fields
+from shoptide.operators.frames import union_all
 from shoptide.schemas import ARRAY_FEED, FEED_ORIGINS, OBJECT_FEED
-from shoptide.session import scratch_folder
+from shoptide.session import warehouse_or_scratch
 from shoptide.sources.inputs import read_feed, read_table
 from shoptide.sources.topics import store_validated
 from shoptide.streaming.routing import ChangeRouter, ResumedRouter
 
 _FEED_NAME = f"if(origin = {OBJECT_FEED}, 'object', 'array')"
+_ORDER_FIELDS = (
+    "id",
+    "province_id",
+    "user_id",
+    "order_status",
+    "final_total_amount",
+    "original_total_amount",
+    "create_time",
+)
+_LINE_FIELDS = ("id", "order_id", "sku_id", "order_price", "sku_num", "sku_name", "create_time")
 
 
 def cdc_route_object_feed(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Route the one-row feed's inserts, updates and reloads to one topic per source table."""
-    return ChangeRouter(spark, warehouse, ["change_feed_object"]).run(data_dir).read().drop("origin", "pos")
+    """Route the one-row feed's inserts, updates and reloads to one topic per source table.
+
+    Returns what the topics hold: one row per routed record, with its row image as JSON ``payload``.
+    Deletes, and records without a table or without data, are left out.
+    """
+    routed = ChangeRouter(spark, warehouse, ["change_feed_object"]).run(data_dir).read()
+    return routed.where(F.col("origin") == OBJECT_FEED).drop("origin", "pos")
 
 
 def cdc_route_array_feed(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Split the multi-row feed's inserts into single rows and route them to one topic per source table."""
-    return ChangeRouter(spark, warehouse, ["change_feed_array"]).run(data_dir).read().drop("origin", "op")
+    """Split the multi-row feed's inserts into single rows and route them to one topic per source table.
+
+    Returns what the topics hold: one row per inserted row, with ``pos`` as its place in the record.
+    """
+    routed = ChangeRouter(spark, warehouse, ["change_feed_array"]).run(data_dir).read()
+    return routed.where(F.col("origin") == ARRAY_FEED).drop("origin", "op")
 
 
 def cdc_merge_both_feeds(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Route both feeds into the same topics and report what each topic received from which."""
+    """Route both feeds into the same topics and report what each topic received from which.
+
+    A change that both feeds carry is delivered twice; ``distinct_ids`` counts the rows behind them.
+    """
     routed = ChangeRouter(spark, warehouse).run(data_dir).read()
     return routed.groupBy("topic").agg(
         F.count_if(F.col("origin") == OBJECT_FEED).alias("object_rows"),
@@ -48,6 +70,7 @@ def stream_resume_from_position(
     """Route only the backlog after an earlier system's position, and report the positions covered.
 
     Unless given, the position is that of the last record to arrive before the day ``handed_over``.
+    One row per topic that received records; ``new_position`` is where the next system would start.
     """
     if position is None:
         handled = read_table(spark, data_dir, "change_feed_object").where(F.col("received_at") < midnight(handed_over))
@@ -56,39 +79,54 @@ def stream_resume_from_position(
 
 
 def cdc_parse_orders(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Parse the object feed's order changes into typed rows, and quarantine those that don't fit."""
-    fields = ["id", "province_id", "user_id", "order_status", "final_total_amount", "original_total_amount", "create_time"]
-    records = classify_changes(read_feed(spark, data_dir, "change_feed_object").distinct())
-    orders = with_fields(routed_images(records, "order_info"), "order_info", fields)
-    checked = orders.withColumn("status", fit_status(fields, ["id", "create_time"])).drop("doc")
-    stored = store_validated(checked, fields, warehouse or scratch_folder(spark), "order_info")
-    return stored.select("seq", "status", *fields)
+    """Parse the object feed's order changes into typed rows, and quarantine those that don't fit.
+
+    One row per routed record. A field that does not fit its type is null, and ``status`` is the first
+    that applies of 'no_id', 'no_create_time', 'bad_field' and 'ok'.
+    """
+    images = routed_images(changes_to("order_info", read_feed(spark, data_dir, "change_feed_object")))
+    orders = with_fields(images, "order_info", _ORDER_FIELDS)
+    checked = orders.withColumn("status", fit_status(_ORDER_FIELDS, ["id", "create_time"]))
+    stored = store_validated(checked, _ORDER_FIELDS, warehouse_or_scratch(spark, warehouse), "order_info")
+    return stored.select("seq", "status", *_ORDER_FIELDS)
 
 
 def cdc_parse_order_lines(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Parse the array feed's order lines, all text, into typed rows, and quarantine those that don't fit."""
-    fields = ["id", "order_id", "sku_id", "order_price", "sku_num", "sku_name", "create_time"]
-    records = classify_changes(read_feed(spark, data_dir, "change_feed_array").distinct())
-    lines = with_fields(routed_images(records, "order_detail"), "order_detail", fields)
-    checked = lines.withColumns({"status": fit_status(fields, ["id"]), "body": F.to_json("doc")}).drop("doc")
-    stored = store_validated(checked, fields, warehouse or scratch_folder(spark), "order_detail")
-    return stored.select("seq", "pos", "status", *fields)
+    """Parse the array feed's order lines, all text, into typed rows, and quarantine those that don't fit.
+
+    One row per inserted line, with ``status`` 'no_id', 'bad_field' or 'ok'. A bad line does not harm
+    the others of its record.
+    """
+    images = routed_images(changes_to("order_detail", read_feed(spark, data_dir, "change_feed_array")))
+    lines = with_fields(images, "order_detail", _LINE_FIELDS)
+    checked = lines.withColumns({"status": fit_status(_LINE_FIELDS, ["id"]), "body": F.to_json("doc")})
+    stored = store_validated(checked, _LINE_FIELDS, warehouse_or_scratch(spark, warehouse), "order_detail")
+    return stored.select("seq", "pos", "status", *_LINE_FIELDS)
 
 
 def cdc_feed_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the inserted rows that only one of the two feeds carried."""
+    """List the inserted rows that only one of the two feeds carried, which shows what each one loses.
+
+    One row per ``source_table`` and numeric ``row_id``, with the feed that has it in ``only_in``.
+    """
     inserts = routed_images(_both_feeds(spark, data_dir).where("op IN ('insert', 'INSERT')"))
     return (
-        inserts.select("source_table", "origin", "received_at", whole_number_at("doc", "$.id").alias("row_id"))
-        .groupBy("source_table", "row_id")
-        .agg(F.min("origin").alias("origin"), F.max("origin").alias("other"), F.min("received_at").alias("first_received"))
-        .where("row_id IS NOT NULL AND origin = other")
+        inserts.groupBy("source_table", whole_number_at("doc", "$.id").alias("row_id"))
+        .agg(
+            F.min("origin").alias("origin"),
+            F.max("origin").alias("other_origin"),
+            F.min("received_at").alias("first_received"),
+        )
+        .where("row_id IS NOT NULL AND origin = other_origin")
         .selectExpr("source_table", "row_id", f"{_FEED_NAME} AS only_in", "first_received")
     )
 
 
 def cdc_dropped_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every change record: routed or dropped and why, per feed, table and type."""
+    """Account for every change record: routed or dropped and why, per feed, table and type.
+
+    ``outcome`` is the first that applies of 'bad_json', 'no_table', 'type_dropped', 'no_data' and 'routed'.
+    """
     return (
         _both_feeds(spark, data_dir)
         .groupBy(F.expr(_FEED_NAME).alias("feed"), "source_table", "op", "outcome")

@@ -6,24 +6,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptide.functions.money import total
-from shoptide.functions.times import as_date, utc_date
+from shoptide.functions.times import utc_date
 from shoptide.operators.joins import lookup
 from shoptide.operators.ordered import sum_before
 from shoptide.plans import records
 from shoptide.plans.records import AS_OF
-from shoptide.session import materialize
+from shoptide.session import materialize_and_measure
 from shoptide.sources.inputs import read_table
 
 
 def user_order_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every known user, whether any version of an order names them, and how many orders do."""
+    """For every known user, whether any version of an order names them, and how many orders do (0 if none)."""
     counts = read_table(spark, data_dir, "order_info").groupBy("user_id").agg(F.countDistinct("id").alias("orders"))
     users = read_table(spark, data_dir, "user_info").selectExpr("id AS user_id").distinct()
     return users.join(counts, "user_id", "left").fillna(0).selectExpr("user_id", "orders > 0 AS has_order", "orders")
 
 
 def customer_cohort_repurchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group buyers by the week of their first order and follow their orders and spending in later weeks."""
+    """Group buyers by the week of their first order and follow their orders and spending in later weeks.
+
+    One row per ``cohort_week``, a Monday, and ``week_number`` in which the cohort ordered. In week 0
+    all its buyers do.
+    """
     weeks = (
         records.dated_orders(spark, data_dir)
         .where("user_id IS NOT NULL")
@@ -41,22 +45,12 @@ def customer_cohort_repurchase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_value_summary(spark: SparkSession, data_dir: str, as_of: date | str = AS_OF) -> DataFrame:
-    """Summarise each buyer's recency, frequency and spending, and place them in an exact spending fifth."""
-    buyers = buyer_summaries(spark, data_dir, as_of)
+    """Summarise each buyer's recency, frequency and spending, and place them in a spending fifth.
+
+    ``amount_fifth`` runs from 1 for the lowest spenders to 5. It is exact, and equal amounts share a
+    fifth, because it goes by the number of buyers who spent strictly less.
+    """
+    buyers, (everyone,) = materialize_and_measure(records.buyers(spark, data_dir, as_of), "count(*)")
     amounts = sum_before(buyers.groupBy("amount").count(), ["amount"], "count", "poorer")
-    fifths = amounts.selectExpr("amount", f"int(1 + 5 * poorer div {max(buyers.count(), 1)}) AS amount_fifth")
+    fifths = amounts.selectExpr("amount", f"int(1 + 5 * poorer div {max(everyone, 1)}) AS amount_fifth")
     return lookup(buyers, fifths, "amount", "inner").select(*buyers.columns, "amount_fifth")
-
-
-def buyer_summaries(spark: SparkSession, data_dir: str, as_of: date | str) -> DataFrame:
-    """Each buyer's ``orders``, ``amount`` and ``recency_days``, computed once for repeated use."""
-    return materialize(
-        records.dated_orders(spark, data_dir)
-        .where("user_id IS NOT NULL")
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("orders"),
-            total("final_total_amount").alias("amount"),
-            F.datediff(F.lit(as_date(as_of)), F.max(utc_date("create_time"))).alias("recency_days"),
-        )
-    )

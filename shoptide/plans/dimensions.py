@@ -1,15 +1,19 @@
-"""The dimension tables: keeping them, merging raw changes into them and tracing their history."""
+"""The dimension tables: keeping them, merging raw changes into them and tracing their history.
+
+In each table a key's latest message replaces the earlier ones whole, nulls included, and text is
+stored as it came. The ``dim_*`` queries return the stored table.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.operators.changes import classify_changes, routed_images, row_images, with_fields
+from shoptide.operators.changes import changes_to, routed_images, row_images, with_fields
 from shoptide.operators.history import value_periods
 from shoptide.plans.records import AS_OF
 from shoptide.schemas import HISTORY
-from shoptide.session import materialize, scratch_folder, together
+from shoptide.session import cached, together, warehouse_or_scratch
 from shoptide.sources.inputs import read_feed, read_table
 from shoptide.sources.keyed import store
 from shoptide.sources.topics import Quarantine
@@ -18,78 +22,104 @@ from shoptide.streaming.dimensions import ArticleJob, BrandJob, CategoryJob, Pro
 
 
 def dim_province(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Keep the province table up to date from its change stream."""
+    """Keep the province table, from which orders get their province's name and codes, up to date."""
     return ProvinceJob(spark, warehouse).run(data_dir).read()
 
 
 def dim_trademark(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Keep the brand table up to date from its change stream."""
+    """Keep the brand table, from which articles get their brand's name, up to date."""
     return BrandJob(spark, warehouse).run(data_dir).read()
 
 
 def dim_category3(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Keep the category table up to date from its change stream."""
+    """Keep the table of lowest-level categories, each with its name and parent, up to date."""
     return CategoryJob(spark, warehouse).run(data_dir).read()
 
 
 def dim_spu(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Keep the product table up to date from its change stream."""
+    """Keep the table of products, each of which groups articles, up to date."""
     return ProductJob(spark, warehouse).run(data_dir).read()
 
 
 def dim_user(spark: SparkSession, data_dir: str, warehouse: str | None = None, as_of: date | str = AS_OF) -> DataFrame:
-    """Keep the user table up to date, with each user's age group on ``as_of`` and gender label."""
+    """Keep the user table up to date, with each user's age group on ``as_of`` and gender label.
+
+    A user whose birthday is not a real yyyy-MM-dd date is kept, without an age group.
+    """
     return UserJob(spark, warehouse, as_of).run(data_dir).read()
 
 
 def dim_sku(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Keep the article table up to date, with the names of each article's brand, category and product."""
+    """Keep the article table up to date, with the names of each article's brand, category and product.
+
+    Those three tables are loaded first. An unknown brand, category or product leaves only its name null.
+    """
     return ArticleJob(spark, warehouse).load_names(data_dir).run(data_dir).read()
 
 
 def stream_dim_sku_at_arrival(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Keep each article with the names known when it arrived, and mark those that have gone stale."""
+    """Keep each article with the names known when it arrived, and mark those that have gone stale.
+
+    A rename does not reach articles that came before it. ``is_stale`` shows which would need a refresh.
+    """
     return ArticleAtArrivalJob(spark, warehouse).run(data_dir).read()
 
 
 def dim_user_merge_feed(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Merge the object feed's user changes into the stored user table and tell what happened to each user."""
+    """Merge the object feed's user changes into the stored user table and tell what happened to each user.
+
+    ``action`` is 'kept' where no change came, else 'inserted', 'updated' or 'unchanged'. Deletes are
+    ignored, and changes without a usable id go to quarantine.
+    """
     users = UserJob(spark, warehouse).load(data_dir)
-    fields = "struct(user_level, birthday, gender)"
-    before = users.table.read().selectExpr("id", f"{fields} AS before")
-    images = routed_images(classify_changes(read_feed(spark, data_dir, "change_feed_object")), "user_info")
-    changes = materialize(with_fields(images, "user_info").drop("doc"))
-    together(
-        lambda: users.merge(changes.where("id IS NOT NULL")),
-        lambda: Quarantine(spark, users.warehouse, users.name).reject(changes.where("id IS NULL"), "'no_key'"),
-    )
+    fields = ("user_level", "birthday", "gender")
+    before = users.stored().select("id", F.struct(*fields).alias("before"))
+    images = routed_images(changes_to("user_info", read_feed(spark, data_dir, "change_feed_object")))
+    with cached(with_fields(images, "user_info").drop("doc")) as changes:
+        together(
+            spark,
+            lambda: users.merge(changes.where("id IS NOT NULL")),
+            lambda: Quarantine(spark, users.warehouse, users.name).reject(changes.where("id IS NULL"), "'no_key'"),
+        )
     action = (
         F.when(F.col("origin") == HISTORY, "kept")
         .when(F.isnull("before"), "inserted")
-        .when(F.expr(f"before = {fields}"), "unchanged")
+        .when(F.col("before") == F.struct(*fields), "unchanged")
         .otherwise("updated")
     )
-    return users.table.read().join(before, "id", "left").select("id", "user_level", "birthday", "gender", action.alias("action"))
+    return users.stored().join(before, "id", "left").select("id", *fields, action.alias("action"))
 
 
 def sku_snapshot_with_deletes(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Bring the stored article table up to date from the array feed, with the updates and deletes that routing drops."""
-    records = classify_changes(read_feed(spark, data_dir, "change_feed_array"))
-    images = row_images(records.where("source_table = 'sku_info' AND op IN ('INSERT', 'UPDATE', 'DELETE')"))
-    changes = materialize(with_fields(images, "sku_info").where("id IS NOT NULL").drop("doc", "body"))
-    articles = ArticleJob(spark, warehouse).load(data_dir).merge(changes, deleted="op = 'DELETE'")
+    """Apply the array feed's inserts, and the updates and deletes that routing drops, to the article table.
+
+    An article's last change decides. Returns the remaining articles, with ``origin`` 'stored' or 'feed'.
+    """
+    records = changes_to("sku_info", read_feed(spark, data_dir, "change_feed_array"))
+    images = row_images(records.where("op IN ('INSERT', 'UPDATE', 'DELETE')"))
+    articles = ArticleJob(spark, warehouse).load(data_dir)
+    with cached(with_fields(images, "sku_info").where("id IS NOT NULL").drop("doc", "body")) as changes:
+        articles.merge(changes, deleted="op = 'DELETE'")
     origin = f"if(origin = {HISTORY}, 'stored', 'feed') AS origin"
-    return articles.table.read().selectExpr("id", "price", "sku_name", "tm_id", origin)
+    return articles.stored().selectExpr("id", "price", "sku_name", "tm_id", origin)
 
 
 def user_age_group_refresh(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, as_of: date | str = "2025-01-01"
 ) -> DataFrame:
-    """Refresh the stored age groups, frozen when each row was written, and list the users who moved."""
+    """Refresh the stored age groups, which are frozen when a user's row is written.
+
+    Only the users who are in another group on ``as_of`` are rewritten, and only they are listed.
+    """
     return UserJob(spark, warehouse).load(data_dir).refresh_age_groups(as_of)
 
 
 def sku_price_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Turn the article change stream into a stored price history with validity periods."""
-    history = value_periods(read_table(spark, data_dir, "sku_info").withColumnRenamed("id", "sku_id"), "sku_id", "price")
-    return store(history, f"{warehouse or scratch_folder(spark)}/dim/sku_price_history", ["sku_id", "version"])
+    """Turn the article change stream into a stored price history.
+
+    One row per article and period of unchanged price, valid from the arrival of the message that set
+    it until that of the next change. Messages that change only other columns open no period.
+    """
+    versions = read_table(spark, data_dir, "sku_info").withColumnRenamed("id", "sku_id")
+    path = f"{warehouse_or_scratch(spark, warehouse)}/dim/sku_price_history"
+    return store(value_periods(versions, "sku_id", "price"), path, ["sku_id", "version"])

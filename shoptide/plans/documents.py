@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.words import has_word, highlight
-from shoptide.session import materialize
+from shoptide.session import materialize_and_measure
 from shoptide.sources.inputs import read_table
 
 # A page must end within this many hits. Whoever needs more wants `doc_filter_query`, which has no limit.
@@ -19,7 +19,7 @@ def doc_lookup(spark: SparkSession, data_dir: str, doc_id: int = 2) -> DataFrame
 def doc_filter_query(
     spark: SparkSession, data_dir: str, condition: Column | str = "lang = 'en' AND n_chars BETWEEN 1000 AND 5000"
 ) -> DataFrame:
-    """Return all documents that meet the caller's condition."""
+    """Return all documents that meet the caller's condition, a Column or SQL text; there is no limit."""
     return read_table(spark, data_dir, "documents").where(condition)
 
 
@@ -31,18 +31,23 @@ def doc_search_page(
     offset: int = 0,
     page_size: int = 20,
 ) -> DataFrame:
-    """Return one page of the documents that hold a word, shortest first, with the word highlighted."""
+    """Return one page of the documents that meet a condition and hold a whole word, shortest first.
+
+    ``highlight`` is the whole text with the word in ``<em>`` tags, and ``total_hits`` counts all pages.
+    """
     if offset < 0 or page_size < 1 or offset + page_size > MAX_PAGE_END:
         raise ValueError(f"a page must lie within the first {MAX_PAGE_END} hits")
     documents = doc_filter_query(spark, data_dir, condition)
     # Texts are searched once; only the page's own are read again.
-    hits = materialize(documents.where(has_word("text", word)).select("doc_id", "n_chars"))
+    found = documents.where(has_word("text", word)).select("doc_id", "n_chars")
+    hits, (total_hits,) = materialize_and_measure(found, "count(*)")
     page = [row.doc_id for row in hits.orderBy(F.asc_nulls_last("n_chars"), "doc_id").take(offset + page_size)[offset:]]
     rank = F.array_position(F.lit(page).cast("array<bigint>"), F.col("doc_id")) + offset
-    return documents.where(F.col("doc_id").isin(page)).select(
+    shown = documents.where(F.col("doc_id").isin(page)).select(
         "doc_id",
         rank.cast("int").alias("hit_rank"),
         "n_chars",
         highlight("text", word).alias("highlight"),
-        F.lit(hits.count()).cast("bigint").alias("total_hits"),
-    ).orderBy("hit_rank").limit(page_size)
+        F.lit(total_hits).cast("bigint").alias("total_hits"),
+    )
+    return shown.orderBy("hit_rank").limit(page_size)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptide.functions.times import utc_date
 from shoptide.operators.wide import JOIN_SECONDS
 from shoptide.plans import records
-from shoptide.session import scratch_folder
+from shoptide.session import warehouse_or_scratch
 from shoptide.sources.inputs import read_table
 from shoptide.sources.keyed import store_days
 
@@ -20,30 +20,29 @@ SUMMARY_GROUPS = 256
 
 
 def approx_dau_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct devices per day and channel."""
+    """Estimate the distinct devices per day and channel, to about 1%, for a live dashboard.
+
+    A device counts under every channel through which it launched that day.
+    """
     summaries = records.launches(spark, data_dir).groupBy("dt", "ch").agg(_device_summary())
     return summaries.select("dt", "ch", _devices_in("summary"))
 
 
 def approx_active_devices_by_period(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Store a small summary of each day's devices, and answer days, weeks and months from those alone."""
-    days = records.launches(spark, data_dir).groupBy("dt").agg(_device_summary())
-    return devices_by_period(store_days(days, f"{warehouse or scratch_folder(spark)}/ads/device_summary", ["dt"]))
+    """Store a small summary of each day's devices, and answer days, weeks and months from those alone.
 
-
-def devices_by_period(summaries: DataFrame) -> DataFrame:
-    """Active days and estimated devices per day, week and month, from daily summaries."""
-    periods = "stack(3, 'day', dt, 'week', trunc(dt, 'week'), 'month', trunc(dt, 'month')) AS (grain, period_start)"
-    return (
-        summaries.selectExpr("dt", "summary", periods)
-        .groupBy("grain", "period_start")
-        .agg(F.countDistinct("dt").alias("active_days"), F.hll_union_agg("summary").alias("summary"))
-        .select("grain", "period_start", "active_days", _devices_in("summary"))
-    )
+    One row per ``grain`` and ``period_start``; weeks begin on Monday. Summaries merge without counting
+    a device twice, so a month's answer needs 31 stored rows and none of the logs.
+    """
+    days = records.launches(spark, data_dir).groupBy("dt").agg(_device_summary())
+    return _by_period(store_days(days, f"{warehouse_or_scratch(spark, warehouse)}/ads/device_summary", ["dt"]))
 
 
 def approx_order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the upper quantiles of the order amount in each province."""
+    """Estimate the median and the upper quantiles of the order amount in each province.
+
+    Each quantile is an amount that occurs there. Orders without an amount are left out.
+    """
     return (
         records.orders(spark, data_dir)
         .where("final_total_amount IS NOT NULL")
@@ -53,7 +52,10 @@ def approx_order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_join_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per day how far apart orders and their lines arrive, in order to size the join window."""
+    """Estimate per day how far apart orders and their lines arrive, in order to size the join window.
+
+    ``over_20s`` is exact: the pairs that a window of 20 seconds cannot hold.
+    """
     return (
         records.lines_with_order(spark, data_dir, "received_at AS ordered_at")
         .selectExpr("ordered_at", "abs(unix_micros(received_at) - unix_micros(ordered_at)) div 1000 AS gap_ms")
@@ -67,7 +69,10 @@ def approx_join_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_skus(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
-    """Find the articles on at least ``share`` of all order-line messages, and none on less than half that."""
+    """Find the articles on at least ``share`` of all order-line messages, and none on less than half that.
+
+    Messages count as delivered, copies included, since that is the load that a hot key puts on a job.
+    """
     tracked = max(TRACKED_ARTICLES, int(20 / share))
     # Summaries are merged in two steps, so that no task receives one from every input split.
     parts = (
@@ -86,6 +91,17 @@ def approx_hot_skus(spark: SparkSession, data_dir: str, share: float = 0.005) ->
     )
 
 
+def _by_period(summaries: DataFrame) -> DataFrame:
+    """Active days and estimated devices per day, week and month, from daily summaries."""
+    periods = "stack(3, 'day', dt, 'week', trunc(dt, 'week'), 'month', trunc(dt, 'month')) AS (grain, period_start)"
+    return (
+        summaries.selectExpr("dt", "summary", periods)
+        .groupBy("grain", "period_start")
+        .agg(F.countDistinct("dt").alias("active_days"), F.hll_union_agg("summary").alias("summary"))
+        .select("grain", "period_start", "active_days", _devices_in("summary"))
+    )
+
+
 def _device_summary() -> Column:
     # The sketch would skip the empty string, which is a device too.
     return F.hll_sketch_agg(F.xxhash64("mid"), SKETCH_BITS).alias("summary")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.operators.logs import COMMON_FIELDS, parse_logs, route_logs
-from shoptide.session import scratch_folder
+from shoptide.session import warehouse_or_scratch
 from shoptide.sources.archive import LogArchive
 from shoptide.sources.inputs import read_table
 from shoptide.sources.topics import store_validated
@@ -14,26 +14,40 @@ from shoptide.streaming.collector import LogCollector
 
 
 def log_collect_route(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Archive and route every raw log; list what the start topic, event topic and quarantine hold."""
+    """Archive every raw log and route it: launches to 'start', other logs to 'event', junk to 'rejected'.
+
+    Returns what the three topics hold: one row per log, with its body unchanged.
+    """
     return LogCollector(spark, warehouse).run(data_dir).read()
 
 
 def log_to_dau_report(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Run the whole log chain and report the active devices by day and hour."""
+    """Run the whole log chain, from raw logs to stored first launches, and report from the stored table.
+
+    One row per ``dt`` and ``hr``: the ``devices`` that became active then, beside the ``day_total``.
+    """
     return LogChain(spark, warehouse).run(data_dir).read()
 
 
 def log_parse_validate(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Parse each raw log into a typed row and say why it can or cannot be used."""
+    """Parse each raw log into a typed row and say why it can or cannot be used.
+
+    ``status`` is 'bad_json', 'no_device', 'bad_time' or 'ok'. Usable logs go to a typed table and the
+    others to quarantine; one bad field does not blank its neighbours.
+    """
     parsed = parse_logs(read_table(spark, data_dir, "app_log").distinct())
     fields = ["kind", *COMMON_FIELDS, "ts"]
-    return store_validated(parsed, fields, warehouse or scratch_folder(spark), "app_log").select("seq", "status", *fields)
+    stored = store_validated(parsed, fields, warehouse_or_scratch(spark, warehouse), "app_log")
+    return stored.select("seq", "status", *fields)
 
 
 def log_archive_replay(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Write the text archive, then recount each day's routing from its files alone, as after a lost stream."""
-    archive = LogArchive(spark, f"{warehouse or scratch_folder(spark)}/archive/app_log")
-    archive.write(read_table(spark, data_dir, "app_log"))
+    """Write the text archive, then recount each day's routing from its files alone, as after a lost stream.
+
+    One row per arrival day. ``body_chars`` lets the archive be checked against its source.
+    """
+    archive = LogArchive(spark, warehouse_or_scratch(spark, warehouse))
+    archive.replace_days(read_table(spark, data_dir, "app_log").where("body IS NOT NULL").distinct())
     return (
         route_logs(archive.read())
         .groupBy("archive_date")
@@ -48,5 +62,8 @@ def log_archive_replay(spark: SparkSession, data_dir: str, warehouse: str | None
 
 
 def stream_device_sessions(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Cut each device's logs into visits separated by more than 30 idle minutes."""
+    """Cut each device's logs into visits separated by more than 30 idle minutes.
+
+    One row per visit, open ones included, with its first and last time and its logs and launches.
+    """
     return SessionJob(spark, warehouse).run(data_dir).read()

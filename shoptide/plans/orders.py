@@ -6,50 +6,94 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.money import cent_share, total
-from shoptide.functions.times import midnight
+from shoptide.functions.times import midnight, utc_date
+from shoptide.operators.first_orders import buyer_status, flag_first_orders
 from shoptide.operators.messages import from_messages, to_messages
+from shoptide.operators.versions import first_per_key
+from shoptide.operators.wide import LINE_RENAMES, wide_rows
 from shoptide.plans import records
 from shoptide.plans.records import AS_OF, REPORT_DAY
 from shoptide.schemas import SOURCE_TABLES
-from shoptide.session import scratch_folder, together
+from shoptide.session import materialize, together, warehouse_or_scratch
 from shoptide.sources.inputs import read_table
 from shoptide.sources.jdbc import DatabaseTable, embedded_database
-from shoptide.sources.topics import Topic
+from shoptide.sources.topics import Arrivals, Topic
+from shoptide.streaming.alerts import UnpaidAlertJob
 from shoptide.streaming.at_arrival import OrderAtArrivalJob
+from shoptide.streaming.buyers import BuyerStatus, FirstArrivalJob
 from shoptide.streaming.chains import OrderChain
-from shoptide.streaming.dimensions import ProvinceJob, UserJob
+from shoptide.streaming.dimensions import UserJob, load_all
 from shoptide.streaming.lines import LineEnricher
 from shoptide.streaming.order_joins import ArrivalSplitJob, WideOrderJob, WindowJoinJob
-from shoptide.streaming.orders import BuyerStatus, FirstArrivalJob, OrderEnricher, OrderIndexJob, UnpaidAlertJob
+from shoptide.streaming.orders import OrderEnricher, OrderIndexJob
 
 
 def order_info_enrich(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, as_of: date | str = AS_OF
 ) -> DataFrame:
-    """Add time parts, the first-order flag, province and user to each order message, and publish it."""
+    """Add time parts, the first-order flag, province and user to each order message, and publish it.
+
+    Every version of an order passes. All versions of a user's earliest order are flagged '1'. A failed
+    lookup leaves its columns null. ``create_hour`` holds the whole time of day, as consumers expect.
+    """
     return _enrich_orders(OrderEnricher(spark, warehouse), data_dir, as_of).read()
 
 
-def order_detail_enrich(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Add the article's product, brand and category to each order-line message, and publish it."""
-    return _enrich_lines(LineEnricher(spark, warehouse), data_dir).read()
+def order_detail_enrich(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, echo: bool = False
+) -> DataFrame:
+    """Add the article's product, brand and category to each order-line message, and publish it.
+
+    Every version of a line passes. For an unknown article the added ids and names are null, never 0.
+    """
+    return _enrich_lines(LineEnricher(spark, warehouse, echo), data_dir).read()
+
 
+def order_wide(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, as_of: date | str = AS_OF
+) -> DataFrame:
+    """Enrich orders and lines, join the two streams and split each paid amount over the lines.
 
-def order_wide(spark: SparkSession, data_dir: str, warehouse: str | None = None, as_of: date | str = AS_OF) -> DataFrame:
-    """Enrich orders and lines, join the two streams and split each paid amount over the lines."""
+    Returns the wide table: one row per line that was created within 20 seconds of its order, both in
+    their first version, with everything that sales reports group by.
+    """
     wide = WideOrderJob(spark, warehouse)
     together(
+        spark,
         lambda: _enrich_orders(OrderEnricher(spark, wide.warehouse), data_dir, as_of),
         lambda: _enrich_lines(LineEnricher(spark, wide.warehouse), data_dir),
     )
     return wide.run(wide.warehouse).read()
 
 
+def order_wide_backfill(spark: SparkSession, data_dir: str, as_of: date | str = AS_OF) -> DataFrame:
+    """The rows of ``order_wide`` in one batch query, straight from the history.
+
+    It writes no topics and keeps no state, which makes it the cheap way to rebuild years of wide rows
+    or to audit what the streaming jobs have stored.
+    """
+    versions = read_table(spark, data_dir, "order_info").where("create_time IS NOT NULL")
+    province = ("name AS province_name", "area_code AS province_area_code")
+    orders = flag_first_orders(first_per_key(versions), buyer_status(versions))
+    orders = records.with_customer_group(orders, data_dir, as_of)
+    orders = records.with_dimension(orders, data_dir, "base_province", "province_id", *province)
+    lines = first_per_key(read_table(spark, data_dir, "order_detail")).withColumnsRenamed(LINE_RENAMES)
+    return wide_rows(
+        orders.withColumns({"order_id": F.col("id"), "dt": utc_date("create_time")}),
+        records.with_article(lines, data_dir),
+        records.order_ids_of_lines(spark, data_dir),
+    )
+
+
 def feed_to_order_wide(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, as_of: date | str = AS_OF
 ) -> DataFrame:
-    """Run the whole order chain on the history and the object feed; list the wide rows of the feed's new lines."""
-    wide = OrderChain(spark, warehouse, as_of, ("change_feed_object",)).run(data_dir).read()
+    """Run the whole order chain on the history and the object feed, stage by stage.
+
+    Returns the wide rows of the lines that only the feed brought. They see the dimensions in their
+    final state, and the history counts towards their first-order flags.
+    """
+    wide = OrderChain(spark, warehouse, as_of, ["change_feed_object"]).run(data_dir).read()
     known = read_table(spark, data_dir, "order_detail").selectExpr("id AS order_detail_id").distinct()
     return wide.join(known, "order_detail_id", "left_anti")
 
@@ -59,21 +103,26 @@ def warehouse_live_run(
 ) -> DataFrame:
     """Run all order jobs side by side on both feeds until these run dry, and return the wide table.
 
-    The dimensions' history is loaded first. After that each lookup sees whatever has been stored so
-    far, so the names on a row depend on timing; its keys and amounts do not.
+    Each job looks for new input ``every`` so often, and each lookup sees whatever has been stored so
+    far. So the names on a row depend on timing; its keys and amounts do not.
     """
-    return OrderChain(spark, warehouse, as_of).load_dimensions(data_dir).run_live(data_dir, every).read()
+    chain = OrderChain(spark, warehouse, as_of)
+    with chain.live(data_dir, every) as queries:
+        for query in queries:
+            query.processAllAvailable()
+    return chain.read()
 
 
 def order_wide_database_append(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, url: str | None = None, table: str = "order_wide"
+    spark: SparkSession, data_dir: str, url: str | None = None, table: str = "order_wide"
 ) -> DataFrame:
     """Load the wide rows into the ``table`` of the JDBC database at ``url``, and confirm per day what arrived.
 
+    The totals are read back from the database, and a repeated load adds no second copy of a line.
     Without a ``url``, a local session tries the load out on a database inside its own process.
     """
     target = DatabaseTable(spark, url or embedded_database(spark), table)
-    target.append_once(order_wide(spark, data_dir, warehouse), "order_detail_id")
+    target.append_once(materialize(order_wide_backfill(spark, data_dir)), "order_detail_id")
     return (
         target.read("order_detail_id")
         .groupBy("dt")
@@ -87,8 +136,11 @@ def order_wide_database_append(
 
 
 def first_order_users(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Rebuild the buyer status table from the whole order history."""
-    status = BuyerStatus(spark, warehouse or scratch_folder(spark))
+    """Rebuild the buyer status table from the whole order history, replacing the old one in one step.
+
+    One row per user whom any version of an order names, with the earliest such order.
+    """
+    status = BuyerStatus(spark, warehouse_or_scratch(spark, warehouse))
     status.rebuild(read_table(spark, data_dir, "order_info"))
     return status.read().drop("received_at")
 
@@ -96,70 +148,99 @@ def first_order_users(spark: SparkSession, data_dir: str, warehouse: str | None
 def first_order_incremental(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, cut: date | str = REPORT_DAY
 ) -> DataFrame:
-    """Flag first orders in the load that arrived from ``cut`` on against the status stored before it."""
-    orders, is_history = records.dated_orders(spark, data_dir), F.col("received_at") < midnight(cut)
-    status = BuyerStatus(spark, warehouse or scratch_folder(spark))
+    """Flag first orders in the load that arrived from ``cut`` on, and add its new buyers to the status.
+
+    One row per order of the load. A ``known_user``, one who had ordered before the cut, never gets the
+    flag; a new buyer gets it on their earliest order of the load.
+    """
+    orders = materialize(records.dated_orders(spark, data_dir).select("id", "user_id", "create_time", "received_at"))
+    is_history = F.col("received_at") < midnight(cut)
+    status = BuyerStatus(spark, warehouse_or_scratch(spark, warehouse))
     if status.is_new():
         status.rebuild(orders.where(is_history))
     return status.add_load(orders.where(~is_history), cut)
 
 
 def order_amount_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each order's paid amount over all its lines in whole units, with the rest on the closing line."""
+    """Split each order's paid amount over all its lines, whatever their times.
+
+    Lines get their proportion cut to whole units, and the line that completes the order's original
+    total, marked ``is_closing``, gets the rest. Orders whose lines don't add up are not corrected.
+    """
     split = records.paid_lines(spark, data_dir)
     return split.select("order_detail_id", "order_id", "line_value", "is_closing", "final_detail_amount")
 
 
 def order_amount_split_cents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each order's paid amount over all its lines to the cent."""
+    """Like ``order_amount_split``, but to the cent, for accounts that need proportional shares."""
     return records.paid_lines(spark, data_dir, cent_share).select("order_detail_id", "order_id", "final_detail_amount")
 
 
 def order_daily_index(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Keep the latest version of every order in a store divided by day."""
+    """Keep the latest version of every order in a store divided by creation day.
+
+    An update reaches its order however old that is, and moves it if it names another day. Versions
+    without a creation time are ignored.
+    """
     return OrderIndexJob(spark, warehouse).run(data_dir).read()
 
 
 def order_line_json_publish(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Publish order lines as JSON messages keyed by order, and read them back as a consumer does."""
-    lines = read_table(spark, data_dir, "order_detail").distinct()
-    outbox = Topic(spark, f"{warehouse or scratch_folder(spark)}/outbox/order_detail", "key string, value string")
-    outbox.publish(to_messages(lines, "order_id", [name for name in lines.columns if name != "received_at"]))
-    messages = outbox.read().selectExpr("key AS msg_key", "value")
-    received = from_messages(messages, f"seq bigint, {SOURCE_TABLES['order_detail']}")
-    return received.select("seq", *(name for name in received.columns if name != "seq"))
+    """Publish order lines as JSON messages keyed by order, and read them back as a consumer does.
+
+    Ids, cents, nulls and text survive exactly; times lose only fractions of a second.
+    """
+    lines = read_table(spark, data_dir, "order_detail")
+    fields = [name for name in lines.columns if name != "received_at"]
+    outbox = Topic(spark, f"{warehouse_or_scratch(spark, warehouse)}/outbox/order_detail", "key string, value string")
+    outbox.publish(to_messages(lines.distinct(), "order_id", fields), Arrivals.of(lines))
+    received = from_messages(outbox.read().select("key", "value"), f"seq bigint, {SOURCE_TABLES['order_detail']}")
+    return received.select("seq", F.col("key").alias("msg_key"), *fields[1:])
 
 
 def stream_order_window_join(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Pair orders and lines by arrival time in windows of 20 seconds every 8, each pair once."""
+    """Pair orders and lines by arrival time in windows of 20 seconds every 8.
+
+    Messages up to 12 seconds apart always meet, and any version counts. One row per pair, from the
+    first window that holds both halves.
+    """
     return WindowJoinJob(spark, warehouse).run(data_dir).read()
 
 
 def stream_order_split_expiry(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Split paid amounts as lines arrive, with running sums that expire after 600 idle seconds."""
+    """Split paid amounts as lines arrive, with running sums that expire after 600 idle seconds.
+
+    One row per line that has an order. ``expired`` marks the lines that found their order's sums gone.
+    """
     return ArrivalSplitJob(spark, warehouse).run(data_dir).read()
 
 
 def stream_first_order_by_arrival(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Flag first orders as they arrive, and show where a late order makes the flag wrong."""
+    """Flag first orders as they arrive, without ever taking a flag back.
+
+    One row per order. Where ``is_earliest`` disagrees with the flag, a late order has made it wrong.
+    """
     return FirstArrivalJob(spark, warehouse).run(data_dir).read()
 
 
 def stream_order_lookup_at_arrival(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Enrich each order with its user and province as they were known when it arrived."""
+    """Enrich each order with its user and province as they were known when it arrived.
+
+    One row per order. Later changes never reach it, and ``user_known`` is false if it outran its user.
+    """
     return OrderAtArrivalJob(spark, warehouse).run(data_dir).read()
 
 
 def stream_unpaid_order_alerts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Raise an alert for each order that reaches its payment deadline neither paid nor cancelled."""
+    """Raise an alert for each order that reaches its payment deadline neither paid nor cancelled.
+
+    One row per such order. ``outcome`` follows it further: 'open', 'paid_late' or 'cancelled_late'.
+    """
     return UnpaidAlertJob(spark, warehouse).run(data_dir).read()
 
 
 def _enrich_orders(job: OrderEnricher, data_dir: str, as_of: date | str) -> OrderEnricher:
-    together(
-        lambda: ProvinceJob(job.spark, job.warehouse).load(data_dir),
-        lambda: UserJob(job.spark, job.warehouse, as_of).load(data_dir),
-    )
+    load_all(data_dir, job.provinces, UserJob(job.spark, job.warehouse, as_of))
     return job.run(data_dir)
 
 

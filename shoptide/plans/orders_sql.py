@@ -74,6 +74,8 @@ SELECT order_detail_id, order_id, order_status, create_time, user_id, sku_id, or
 FROM {split_line_by_line(_JOINED, WHOLE_UNIT_SHARE)}
 """
 
+ORDER_WIDE_BACKFILL = ORDER_WIDE
+
 FEED_TO_ORDER_WIDE = f"""
 WITH images AS {OBJECT_IMAGES}, {", ".join(map(_extended, SOURCE_TABLES))}
 SELECT * FROM ({ORDER_WIDE}) WHERE order_detail_id NOT IN (SELECT id FROM stored_order_detail)

@@ -12,59 +12,81 @@ from shoptide.models.repeat_purchase import RepeatPurchaseModel, buyer_histories
 from shoptide.models.segments import SegmentModel
 from shoptide.operators.logs import first_launches
 from shoptide.plans import records
-from shoptide.plans.customers import buyer_summaries
 from shoptide.plans.records import AS_OF, REPORT_DAY
-from shoptide.session import materialize, scratch_folder
+from shoptide.session import materialize
 from shoptide.sources.keyed import store
 
 
 def customer_segments(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, as_of: date | str = AS_OF, count: int = 5
 ) -> DataFrame:
-    """Learn customer segments from recency, order count and spending."""
-    buyers = buyer_summaries(spark, data_dir, as_of)
+    """Learn ``count`` customer segments from recency, order count and spending.
+
+    One row per buyer; segments are numbered from 0 by rising spending. The stored model can place new
+    buyers without learning again.
+    """
+    buyers = materialize(records.buyers(spark, data_dir, as_of))
     model = SegmentModel.fit(buyers, count)
-    ModelRegistry(spark, warehouse or scratch_folder(spark)).save("customer_segments", model)
+    ModelRegistry(spark, warehouse).save("customer_segments", model)
     return model.assign(buyers)
 
 
 def repeat_purchase_model(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, cut: date | str = REPORT_DAY, horizon_days: int = 13
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    cut: date | str = REPORT_DAY,
+    horizon_days: int = 13,
 ) -> DataFrame:
-    """Predict from the orders before ``cut`` each buyer's chance of ordering again within the horizon."""
+    """Predict from the orders before ``cut`` each buyer's chance of ordering again within the horizon.
+
+    One row per buyer, with ``ordered_again`` as the outcome that the ``probability`` is judged by.
+    Nothing from the cut on reaches the model.
+    """
     cut = as_date(cut)
-    orders = records.dated_orders(spark, data_dir)
+    orders = materialize(records.dated_orders(spark, data_dir).select("user_id", "create_time"))
     # The model learns from the same question asked one horizon earlier, whose answers are known by the cut.
     model = RepeatPurchaseModel.fit(buyer_histories(orders, cut - timedelta(horizon_days), horizon_days))
-    predictions = model.predict(buyer_histories(orders, cut, horizon_days))
-    ModelRegistry(spark, warehouse or scratch_folder(spark)).save("repeat_purchase", model, prediction_quality(predictions))
+    predictions = materialize(model.predict(buyer_histories(orders, cut, horizon_days)))
+    ModelRegistry(spark, warehouse).save("repeat_purchase", model, prediction_quality(predictions))
     return predictions.select("user_id", "past_orders", "ordered_again", "probability")
 
 
 def sku_recommendations(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, cut: date | str = REPORT_DAY, count: int = 10
 ) -> DataFrame:
-    """Learn from the orders before ``cut`` which articles to recommend to each buyer."""
-    warehouse = warehouse or scratch_folder(spark)
-    lines = records.lines_with_order(spark, data_dir, "user_id", "create_time AS order_time")
+    """Learn from the orders before ``cut`` which ``count`` articles to recommend to each buyer.
+
+    Buyers are offered only what they have not bought yet. The recommendations are stored, and so is
+    how often buyers went on to buy one of them after the cut.
+    """
+    registry = ModelRegistry(spark, warehouse)
     purchases = materialize(
-        lines.dropna(subset=["user_id", "sku_id", "order_time"])
+        records.lines_with_order(spark, data_dir, "user_id", "create_time AS order_time")
+        .dropna(subset=["user_id", "sku_id", "order_time"])
         .groupBy("user_id", "sku_id")
         .agg(F.count_if(F.col("order_time") < midnight(cut)).alias("times"))
     )
     advice = recommendations.recommend(purchases.where("times > 0"), count)
-    stored = store(advice, f"{warehouse}/ads/recommendation", ["user_id", "place"])
-    ModelRegistry(spark, warehouse).save("recommendations", quality=recommendations.hit_rate(stored, purchases.where("times = 0")))
+    stored = store(advice, f"{registry.warehouse}/ads/recommendation", ["user_id", "place"])
+    registry.save("recommendations", quality=recommendations.hit_rate(stored, purchases.where("times = 0")))
     return stored
 
 
 def dau_hourly_forecast(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, first_day: date | str = "2024-03-07", days: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    first_day: date | str = "2024-03-07",
+    days: int = 7,
 ) -> DataFrame:
-    """Forecast the hourly active devices from ``first_day`` on, beside what was actually counted."""
-    first_day = as_date(first_day)
-    hours = materialize(first_launches(records.launches(spark, data_dir)).groupBy("dt", "hr").agg(F.count("*").alias("actual")))
-    model = forecast.HourlyForecast.fit(hours, first_day)
-    curve = model.predict(spark, days).join(hours, ["dt", "hr"], "left").fillna(0).select("dt", "hr", "actual", "forecast")
-    ModelRegistry(spark, warehouse or scratch_folder(spark)).save("hourly_forecast", model, forecast.errors(curve, hours))
-    return curve
+    """Forecast the devices that become active in each hour from ``first_day`` on: the dashboard's expected line.
+
+    One row per hour, with the ``actual`` count beside a ``forecast`` learned from earlier days alone.
+    """
+    counted = first_launches(records.launches(spark, data_dir))
+    hours = materialize(counted.groupBy("dt", "hr").agg(F.count("*").alias("actual")))
+    model = forecast.HourlyForecast.fit(hours, as_date(first_day))
+    curve = model.predict(spark, days).join(hours, ["dt", "hr"], "left").fillna(0)
+    ModelRegistry(spark, warehouse).save("hourly_forecast", model, forecast.errors(curve, hours))
+    return curve.select("dt", "hr", "actual", "forecast")

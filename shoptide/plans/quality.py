@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.money import total
 from shoptide.functions.times import utc_date
-from shoptide.operators.joins import lookup, union_all
-from shoptide.operators.ordered import as_of_join
+from shoptide.operators.as_of import as_of_join
+from shoptide.operators.frames import union_all
+from shoptide.operators.joins import lookup
 from shoptide.operators.versions import first_per_key
 from shoptide.operators.wide import created_together
 from shoptide.plans import records
@@ -23,7 +24,11 @@ MEASURED_STREAMS = ("start_log", "order_info", "order_detail")
 
 
 def order_total_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the orders whose lines or totals don't add up, since their paid amount cannot be split correctly."""
+    """List the orders whose lines or totals don't add up, since their paid amount cannot be split correctly.
+
+    ``line_gap`` is the part of the original total that no line explains, and ``pay_gap`` the part of
+    the final total that discount and freight don't. Orders without lines are listed too.
+    """
     sums = (
         records.lines(spark, data_dir)
         .groupBy("order_id")
@@ -47,10 +52,17 @@ def order_total_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the lines that the 20-second join leaves out of the wide table, and why, for backfilling."""
+    """List the lines that the 20-second join leaves out of the wide table, and why, for backfilling.
+
+    ``reason`` is 'no_order', 'no_time' or 'too_far'; for the last, ``gap_ms`` is line time minus order time.
+    """
     orders = first_per_key(read_table(spark, data_dir, "order_info").where("create_time IS NOT NULL"))
     lines = records.lines(spark, data_dir).withColumnRenamed("create_time", "line_time")
-    reason = F.when(F.isnull("create_time"), "no_order").when(F.isnull("line_time"), "no_time").when(~created_together(), "too_far")
+    reason = (
+        F.when(F.isnull("create_time"), "no_order")
+        .when(F.isnull("line_time"), "no_time")
+        .when(~created_together(), "too_far")
+    )
     gap = "unix_millis(line_time) - unix_millis(create_time) AS gap_ms"
     return (
         lookup(lines, orders.selectExpr("id AS order_id", "create_time"), "order_id")
@@ -61,7 +73,11 @@ def order_join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the dimension keys that were missing when a message used them, for good or because they came late."""
+    """Find the dimension keys that were missing when a message used them, for good or because they came late.
+
+    One row per foreign-key column ``ref`` and ``key_id``. ``known_at`` is when the key finally
+    arrived, or null, and ``misses`` counts the messages that came before it.
+    """
     return union_all(
         _misses(read_table(spark, data_dir, table), column, read_table(spark, data_dir, dimension), key_of(dimension))
         for table, columns in FOREIGN_KEYS.items()
@@ -70,7 +86,10 @@ def dimension_lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_line_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the price charged on each line with the article's list price at that moment."""
+    """Compare the price charged on each line with the article's list price at that moment.
+
+    One row per line. ``list_price`` is null where no version of the article had arrived by then.
+    """
     lines = records.lines(spark, data_dir).select("order_detail_id", "sku_id", "order_price", "create_time")
     prices = read_table(spark, data_dir, "sku_info").selectExpr(
         "id AS sku_id", "received_at AS known_at", "struct(seq, price) AS listed"
@@ -85,7 +104,11 @@ def order_line_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_repeats_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure at-least-once delivery: exact replays and re-sent content per stream and arrival day."""
+    """Measure at-least-once delivery: exact replays and re-sent content per stream and arrival day.
+
+    Of ``rows_in``, the ``replayed`` repeat a position, the ``resent`` repeat earlier content under a new
+    position, and the rest are ``fresh``.
+    """
     return union_all(_repeats(read_table(spark, data_dir, name), name) for name in MEASURED_STREAMS)
 
 
@@ -106,6 +129,5 @@ def _repeats(messages: DataFrame, source: str) -> DataFrame:
     delivered = messages.groupBy(day).agg(F.count("*").alias("rows_in"), F.countDistinct("seq").alias("sent"))
     fresh = first_per_key(messages, content).groupBy(day).agg(F.count("*").alias("fresh"))
     days = delivered.join(fresh, "arrival_date", "left").fillna(0)
-    return days.selectExpr(
-        f"'{source}' AS source", "arrival_date", "rows_in", "rows_in - sent AS replayed", "sent - fresh AS resent", "fresh"
-    )
+    counts = ("rows_in", "rows_in - sent AS replayed", "sent - fresh AS resent", "fresh")
+    return days.selectExpr(f"'{source}' AS source", "arrival_date", *counts)

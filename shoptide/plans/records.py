@@ -1,8 +1,13 @@
 """The records that reports count, cleaned of repeated delivery and later versions."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoptide.functions.money import Share, line_value, whole_unit_share
+from shoptide.functions.money import Share, line_value, total, whole_unit_share
+from shoptide.functions.people import age_group, gender_name
+from shoptide.functions.times import as_date, utc_date
 from shoptide.operators.joins import lookup
 from shoptide.operators.logs import valid_launches
 from shoptide.operators.split import split_paid_amount
@@ -16,12 +21,12 @@ AS_OF = "2024-03-14"
 
 
 def launches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivery of a valid app launch, with its day ``dt``."""
+    """Every delivery of a start log that has a device and a believable time, with its day ``dt``."""
     return valid_launches(read_table(spark, data_dir, "start_log"))
 
 
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order as it was placed: its first version."""
+    """Each order as it was placed: its first version, whatever became of it."""
     return first_per_key(read_table(spark, data_dir, "order_info"))
 
 
@@ -30,6 +35,20 @@ def dated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders(spark, data_dir).where("create_time IS NOT NULL")
 
 
+def buyers(spark: SparkSession, data_dir: str, as_of: date | str) -> DataFrame:
+    """Each buyer's ``orders``, their ``amount``, and the ``recency_days`` from the latest to ``as_of``."""
+    return (
+        dated_orders(spark, data_dir)
+        .where("user_id IS NOT NULL")
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("orders"),
+            total("final_total_amount").alias("amount"),
+            F.datediff(F.lit(as_date(as_of)), F.max(utc_date("create_time"))).alias("recency_days"),
+        )
+    )
+
+
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line's first version, keyed by ``order_detail_id``, with its ``line_value``."""
     first = first_per_key(read_table(spark, data_dir, "order_detail"))
@@ -38,13 +57,19 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lines_with_order(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The lines that have an order, with ``columns`` (SQL expressions) of that order."""
-    return lookup(lines(spark, data_dir), orders(spark, data_dir).selectExpr("id AS order_id", *columns), "order_id", "inner")
+    placed = orders(spark, data_dir).selectExpr("id AS order_id", *columns)
+    return lookup(lines(spark, data_dir), placed, "order_id", "inner")
+
+
+def order_ids_of_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``order_id`` of every line message: the cheapest way to see which orders are huge."""
+    return read_table(spark, data_dir, "order_detail").select("order_id").dropna()
 
 
 def paid_lines(spark: SparkSession, data_dir: str, share: Share = whole_unit_share) -> DataFrame:
     """The lines that have an order, with its ``order_time`` and their part of its paid amount."""
-    joined = lines_with_order(spark, data_dir, "original_total_amount", "final_total_amount", "create_time AS order_time")
-    return split_paid_amount(joined, share, members=read_table(spark, data_dir, "order_detail").select("order_id").dropna())
+    columns = ("original_total_amount", "final_total_amount", "create_time AS order_time")
+    return split_paid_amount(lines_with_order(spark, data_dir, *columns), share, order_ids_of_lines(spark, data_dir))
 
 
 def with_dimension(rows: DataFrame, data_dir: str, table: str, on: str, *columns: str) -> DataFrame:
@@ -52,3 +77,23 @@ def with_dimension(rows: DataFrame, data_dir: str, table: str, on: str, *columns
     key = key_of(table)
     current = latest_per_key(read_table(rows.sparkSession, data_dir, table), [key])
     return lookup(rows, current.selectExpr(f"{key} AS {on}", *columns), on)
+
+
+def with_customer_group(rows: DataFrame, data_dir: str, as_of: date | str) -> DataFrame:
+    """Add ``user_age_group`` on the date ``as_of`` and ``user_gender``; both are null for an unknown user."""
+    groups = latest_per_key(read_table(rows.sparkSession, data_dir, "user_info")).select(
+        F.col("id").alias("user_id"),
+        age_group("birthday", F.lit(as_date(as_of))).alias("user_age_group"),
+        gender_name("gender").alias("user_gender"),
+    )
+    return lookup(rows, groups, "user_id")
+
+
+def with_article(rows: DataFrame, data_dir: str) -> DataFrame:
+    """Add the ids and names of the product, brand and category of the article ``sku_id``."""
+    articles = latest_per_key(read_table(rows.sparkSession, data_dir, "sku_info"))
+    articles = articles.selectExpr("id AS sku_id", "spu_id", "tm_id", "category3_id")
+    articles = with_dimension(articles, data_dir, "spu_info", "spu_id", "spu_name")
+    articles = with_dimension(articles, data_dir, "base_trademark", "tm_id", "tm_name")
+    articles = with_dimension(articles, data_dir, "base_category3", "category3_id", "name AS category3_name")
+    return lookup(rows, articles, "sku_id")

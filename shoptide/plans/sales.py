@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptide.functions.money import total, total_units
-from shoptide.functions.people import age_group, gender_name
 from shoptide.functions.times import MS_PER_HOUR, as_date, day_label, hour_of, utc_date
+from shoptide.operators.as_of import timeline_join
 from shoptide.operators.first_orders import buyer_status, flag_first_orders
-from shoptide.operators.ordered import as_of_join, top_per_group
+from shoptide.operators.ordered import top_per_group
 from shoptide.plans import records
 from shoptide.plans.records import AS_OF, REPORT_DAY, with_dimension
-from shoptide.session import scratch_folder
+from shoptide.session import warehouse_or_scratch
 from shoptide.sources.inputs import read_table
 from shoptide.sources.keyed import store_days
 from shoptide.streaming.lines import BrandSalesJob
@@ -22,7 +22,10 @@ LATER_STATUSES = ("paid", "cancelled", "done", "refunded")
 
 
 def brand_revenue_daily(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Store each day's revenue per brand from the split paid amounts, so discounts and freight are included."""
+    """Store each day's revenue per brand from the split paid amounts, so discounts and freight are included.
+
+    One row per order day and brand, with one row for all unknown brands. A rerun replaces its days.
+    """
     lines = records.paid_lines(spark, data_dir).where("order_time IS NOT NULL")
     days = (
         with_dimension(lines, data_dir, "sku_info", "sku_id", "tm_id")
@@ -31,18 +34,25 @@ def brand_revenue_daily(spark: SparkSession, data_dir: str, warehouse: str | Non
     )
     named = with_dimension(days, data_dir, "base_trademark", "tm_id", "tm_name")
     report = named.select("dt", "tm_id", "tm_name", "lines", "units", "amount")
-    return store_days(report, f"{warehouse or scratch_folder(spark)}/ads/brand_revenue", ["dt", "tm_id"])
+    return store_days(report, f"{warehouse_or_scratch(spark, warehouse)}/ads/brand_revenue", ["dt", "tm_id"])
 
 
 def stream_brand_sales_windows(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Keep live sales per brand for the last hour, refreshed every 15 minutes."""
+    """Keep live sales per brand for the last hour, refreshed every 15 minutes.
+
+    One row per ``window_start`` and brand, at the prices charged. Each line is in four windows.
+    """
     job = BrandSalesJob(spark, warehouse)
     job.articles.load(data_dir)
     return job.run(data_dir).read()
 
 
 def category_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales per category, with subtotals per parent category and a grand total."""
+    """Sales per category, with subtotals per parent category and a grand total.
+
+    ``grain`` tells the three apart, since a null id also stands for an unknown category. An order
+    counts in every group in which it has a line, so ``orders`` does not add up as amounts do.
+    """
     lines = with_dimension(records.lines(spark, data_dir), data_dir, "sku_info", "sku_id", "category3_id")
     return (
         with_dimension(lines, data_dir, "base_category3", "category3_id", "category2_id")
@@ -58,7 +68,10 @@ def category_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def province_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, buyers and amounts per province and day, with the codes that a map needs."""
+    """Orders, buyers and amounts per province and day, with the codes that a map needs.
+
+    Orders of an unknown province are kept, without a name or a code.
+    """
     sums = {"amount": "final_total_amount", "discount": "benefit_reduce_amount", "freight": "feight_fee"}
     days = (
         records.dated_orders(spark, data_dir)
@@ -73,21 +86,31 @@ def province_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("dt", "province_id", "province_name", "iso_code", "orders", "buyers", *sums)
 
 
-def spu_top_by_customer_group(spark: SparkSession, data_dir: str, as_of: date | str = AS_OF, count: int = 10) -> DataFrame:
-    """The best-selling products for each age group and gender; unknown users form groups of their own."""
-    lines = with_dimension(records.lines_with_order(spark, data_dir, "user_id"), data_dir, "sku_info", "sku_id", "spu_id")
-    lines = with_dimension(lines, data_dir, "user_info", "user_id", "birthday", "gender", "true AS known")
-    group = {
-        "user_age_group": age_group("birthday", F.lit(as_date(as_of))),
-        "user_gender": F.when(F.col("known"), gender_name("gender")),
-    }
-    sales = lines.where("spu_id IS NOT NULL").withColumns(group).groupBy(*group, "spu_id").agg(total("line_value").alias("amount"))
-    top = top_per_group(sales, list(group), [F.desc("amount"), "spu_id"], count)
-    return with_dimension(top, data_dir, "spu_info", "spu_id", "spu_name").select(*group, "place", "spu_id", "spu_name", "amount")
+def spu_top_by_customer_group(
+    spark: SparkSession, data_dir: str, as_of: date | str = AS_OF, count: int = 10
+) -> DataFrame:
+    """The ``count`` products on which each age group and gender spent the most.
+
+    Unknown users and unknown ages form groups of their own. Ties go to the lower product id.
+    """
+    group = ["user_age_group", "user_gender"]
+    lines = records.with_customer_group(records.lines_with_order(spark, data_dir, "user_id"), data_dir, as_of)
+    sales = (
+        with_dimension(lines, data_dir, "sku_info", "sku_id", "spu_id")
+        .where("spu_id IS NOT NULL")
+        .groupBy(*group, "spu_id")
+        .agg(total("line_value").alias("amount"))
+    )
+    top = top_per_group(sales, group, [F.desc("amount"), "spu_id"], count)
+    named = with_dimension(top, data_dir, "spu_info", "spu_id", "spu_name")
+    return named.select(*group, "place", "spu_id", "spu_name", "amount")
 
 
 def first_vs_repeat_orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each day's first orders with its repeat orders in number, amount and discount."""
+    """Compare each day's first orders with its repeat orders in number, amount and discount.
+
+    A first order is its user's earliest ever. Orders without a user count as repeat orders.
+    """
     orders = records.dated_orders(spark, data_dir)
     return (
         flag_first_orders(orders, buyer_status(orders))
@@ -102,7 +125,10 @@ def first_vs_repeat_orders_daily(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def order_amount_hourly_compare(spark: SparkSession, data_dir: str, day: date | str = REPORT_DAY) -> DataFrame:
-    """Orders and amounts per hour of a day and of the day before, with running totals."""
+    """Orders and amounts per hour of a day and of the day before, with running totals.
+
+    One row per ``day_label``, 'today' or 'yesterday', and hour that has orders.
+    """
     return (
         records.dated_orders(spark, data_dir)
         .withColumn("dt", utc_date("create_time"))
@@ -115,7 +141,10 @@ def order_amount_hourly_compare(spark: SparkSession, data_dir: str, day: date |
 
 
 def order_status_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each day's orders were paid, cancelled, done or refunded, and how fast they were paid."""
+    """How many of each day's orders were paid, cancelled, done or refunded, and how fast they were paid.
+
+    An order counts once under every status that any of its versions had.
+    """
     orders = (
         read_table(spark, data_dir, "order_info")
         .groupBy("id")
@@ -137,7 +166,10 @@ def order_status_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_channel_attribution(spark: SparkSession, data_dir: str, lookback_hours: int = 24) -> DataFrame:
-    """Credit each order to the device and channel of its user's last app launch shortly before it."""
+    """Credit each order to the device and channel of its user's last app launch shortly before it.
+
+    One row per order. The launch's columns are null if there was none within ``lookback_hours``.
+    """
     orders = records.dated_orders(spark, data_dir).selectExpr(
         "id", "final_total_amount", "create_time", "string(user_id) AS uid"
     )
@@ -145,7 +177,7 @@ def order_channel_attribution(spark: SparkSession, data_dir: str, lookback_hours
     versions = launches.selectExpr("uid", "ts AS known_at", "struct(ts, seq, mid, ch) AS launch")
     is_recent = f"launch.ts >= unix_micros(create_time) * 0.001 - {lookback_hours * MS_PER_HOUR}"
     return (
-        as_of_join(orders, versions, "uid", "unix_millis(create_time)", "id")
+        timeline_join(orders, versions, "uid", "unix_millis(create_time)", "id")
         .withColumn("launch", F.expr(f"if({is_recent}, launch, NULL)"))
         .selectExpr("id AS order_id", "final_total_amount", "launch.mid", "launch.ch", "launch.ts AS launch_ts")
     )

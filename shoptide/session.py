@@ -3,10 +3,12 @@
 import tempfile
 import uuid
 import weakref
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 SETTINGS = {
@@ -31,6 +33,8 @@ def build_session(name: str, master: str | None = None, settings: dict | None =
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A chain of jobs runs several hundred generated classes again in every batch.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.enabled": "false",
     }
     builder = SparkSession.builder.appName(name).config(map=defaults | (settings or {}))
@@ -52,9 +56,9 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Name a new folder that every executor can reach."""
-    return f"{_shared_folder(spark).rstrip('/')}/shoptide-{uuid.uuid4().hex}"
+def warehouse_or_scratch(spark: SparkSession, warehouse: str | None) -> str:
+    """The given warehouse folder or, without one, the name of a new folder that every executor can reach."""
+    return str(warehouse or f"{_shared_folder(spark).rstrip('/')}/shoptide-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -65,10 +69,38 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def together(*actions: Callable[[], object]) -> None:
+def materialize_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, tuple]:
+    """Like ``materialize``, and compute SQL ``aggregates`` over the rows in the same pass."""
+    observation = Observation()
+    measures = {f"measure_{number}": F.expr(aggregate) for number, aggregate in enumerate(aggregates)}
+    stored = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    values = observation.get
+    return stored, tuple(values[name] for name in measures)
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, through a Parquet table, so that Spark plans on with the rows' true size.
+
+    A checkpoint keeps the estimated size, which a loop of self-joins would raise to a higher power in every pass.
+    """
+    path = warehouse_or_scratch(rows.sparkSession, None)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that feed several actions until the block ends."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions side by side. All have ended before an error is raised."""
     with ThreadPoolExecutor(len(actions)) as threads:
-        results = [threads.submit(inheritable_thread_target(action)) for action in actions]
+        results = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for result in results:
         result.result()
 

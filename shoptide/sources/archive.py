@@ -1,51 +1,58 @@
 """The long-term archive of raw logs: UTF-8 text files that any tool can read."""
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import utc_date
+from shoptide.operators.frames import no_rows
 from shoptide.sources.files import Folder
-from shoptide.sources.inputs import no_rows
 
 _SCHEMA = "seq bigint, body string, archive_date date, load string"
+# A load either adds to the days that it holds or replaces them.
+_ADDS, _REPLACES = "adds", "replaces"
 
 
 class LogArchive:
     """One folder per arrival day and one JSON line per log, so line breaks in a body survive.
 
-    Every write is a numbered load. A day is read from its newest finished load alone, so writing a
-    day again replaces it while a failed write leaves it as it was.
+    Every write is a load with a subfolder in each of its days. A load counts once it is marked as
+    finished, so a failed write leaves the archive as it was. One job writes at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, warehouse: str):
         self.spark = spark
-        self.folder = Folder(spark, path)
-
-    def write(self, logs: DataFrame) -> None:
-        """Replace the days that occur in ``logs``. Copies and logs without a body are left out."""
-        number = max((int(load.partition("-")[0]) for load in self._finished()), default=0) + 1
-        load = f"{number:010d}-{uuid.uuid4().hex[:8]}"
-        lines = (
-            logs.where("body IS NOT NULL")
-            .select("seq", "body", utc_date("received_at").alias("archive_date"))
-            .distinct()
-            .hint("rebalance", "archive_date")
-            .withColumn("load", F.lit(load))
-        )
-        lines.write.mode("append").partitionBy("archive_date", "load").json(self.folder.path)
-        self.folder.create(f"_finished/{load}")
+        self.folder = Folder(spark, f"{warehouse}/archive/app_log")
+
+    def append(self, logs: DataFrame, token: str) -> None:
+        """Add logs to their days, unless a load with the same ``token`` has already done so."""
+        if not self.folder.find(f"_finished/{token}/*"):
+            self._load(logs, _ADDS, token)
+
+    def replace_days(self, logs: DataFrame) -> None:
+        """Make ``logs`` the whole content of the days on which they arrived."""
+        self._load(logs, _REPLACES, uuid.uuid4().hex)
 
     def read(self) -> DataFrame:
         """The archived logs: ``seq``, ``body`` and ``archive_date``."""
-        finished = self._finished()
-        loads = (name.split("/load=") for name in self.folder.find("archive_date=*/load=*"))
-        newest = {day: f"{self.folder.path}/{day}/load={load}" for day, load in loads if load in finished}
-        if not newest:
+        finished = {name.rpartition("/")[2] for name in self.folder.find("_finished/*/*")}
+        days: dict[str, list[str]] = {}
+        for name in self.folder.find("archive_date=*/load=*"):
+            day, load = name.split("/load=")
+            if load in finished:
+                if load.endswith(_REPLACES):
+                    days.pop(day, None)
+                days.setdefault(day, []).append(f"{self.folder.path}/{name}")
+        if not days:
             return no_rows(self.spark, _SCHEMA).drop("load")
         reader = self.spark.read.schema(_SCHEMA).option("basePath", self.folder.path)
-        return reader.json(list(newest.values())).drop("load")
-
-    def _finished(self) -> set[str]:
-        return {name.removeprefix("_finished/") for name in self.folder.find("_finished/*")}
+        return reader.json([path for paths in days.values() for path in paths]).drop("load")
+
+    def _load(self, logs: DataFrame, effect: str, token: str) -> None:
+        load = f"{time.time_ns()}-{effect}"
+        lines = logs.select("seq", "body", utc_date("received_at").alias("archive_date"), F.lit(load).alias("load"))
+        writer = lines.hint("rebalance", "archive_date").write.mode("append")
+        writer.partitionBy("archive_date", "load").json(self.folder.path)
+        self.folder.create(f"_finished/{token}/{load}")

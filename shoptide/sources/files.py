@@ -8,21 +8,28 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
         self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def create(self, name: str = "") -> None:
+    def create(self, name: str) -> None:
+        """Make an empty subfolder."""
         self._files.mkdirs(self._at(name))
 
-    def find(self, pattern: str) -> list[str]:
-        """The sorted names that match a glob pattern."""
-        depth = pattern.count("/") + 1
-        found = self._files.globStatus(self._at(pattern)) or []
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+    def has(self, name: str) -> bool:
+        """Whether a file or folder exists."""
+        return self._files.exists(self._at(name))
 
-    def holds(self, pattern: str) -> bool:
-        """Whether any name matches a glob pattern."""
-        return bool(self._files.globStatus(self._at(pattern)))
+    def find(self, pattern: str) -> list[str]:
+        """The sorted names that match a glob pattern. They must not contain commas."""
+        found = self._files.globStatus(self._at(pattern))
+        if not found:
+            return []
+        # The paths cross into Python as one text, "{a,b}", since calls per path would take seconds for a long list.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        root = self._files.makeQualified(self._at("")).toString()
+        return sorted(listing[1:-1].replace(f"{root}/", "").split(","))
 
     def size(self, name: str) -> int:
         """The bytes stored under a name."""
@@ -30,3 +37,6 @@ class Folder:
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+    def _java(self, class_name: str):
+        return getattr(self._jvm, class_name)

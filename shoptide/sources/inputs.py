@@ -29,8 +29,3 @@ def stream_reader(spark: SparkSession, schema: str, files_per_batch: int | None)
     # By default a file would be skipped if it were a week older than the newest one seen.
     reader = reader.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
-    return spark.sql(f"SELECT inline(cast(NULL AS array<struct<{schema}>>)) LIMIT 0")

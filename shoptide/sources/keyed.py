@@ -2,21 +2,25 @@
 
 import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
+from functools import lru_cache
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.operators.joins import restrict
+from shoptide.operators.frames import no_rows
+from shoptide.operators.joins import having_keys, restrict
 from shoptide.operators.versions import latest_per_key
 from shoptide.schemas import names_of, struct_of
 from shoptide.session import configure
 from shoptide.sources.files import Folder
-from shoptide.sources.inputs import no_rows
 
 MAX_COMMITS = 16
 # Compaction leaves a commit alone while it is this many times larger than all newer ones together.
 SIZE_RATIO = 4
+# Up to this size, reading a table whole is cheaper than working out which parts of it are needed.
+SMALL_TABLE_SETTING = "spark.shoptide.smallTableBytes"
+DEFAULT_SMALL_TABLE_BYTES = 8 * 2**20
 
 
 class Commit(NamedTuple):
@@ -28,7 +32,7 @@ class Commit(NamedTuple):
     attempt: str
 
     @classmethod
-    def parse(cls, folder: str) -> "Commit":
+    def parse(cls, folder: str) -> Self:
         last, first, token, attempt = folder.removeprefix("commit=").split("_")
         return cls(int(last), int(first), token, attempt)
 
@@ -57,48 +61,62 @@ class KeyedTable:
         self.columns = names_of(schema)
         self.key = list(key)
         self.partition_by = self._within_key(partition_by)
+        # Commits never change, so a running job lists and measures the large oldest one only once.
+        self._scan = lru_cache(maxsize=4)(self._scan)
+        self._size = lru_cache(maxsize=2 * MAX_COMMITS)(self.folder.size)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        commits = self._commits()
-        oldest = self._scan(commits[-1:]).select(*self.columns)
-        if len(commits) < 2:
-            return oldest
+        *newer, oldest = commits_in(self.folder) or [None]
+        if oldest is None:
+            return no_rows(self.spark, self.schema)
+        rows = self._scan(oldest).select(*self.columns)
+        if not newer:
+            return rows
         # The oldest commit holds most of the table and is already unique, so it is not regrouped.
-        changes = self._scan(commits[:-1])
-        changed = changes.select(F.struct(*self.key).alias("_key"))
-        kept = oldest.join(changed, F.struct(*self.key) == F.col("_key"), "left_anti")
-        return kept.unionByName(self._current(changes))
+        changed = self._scan(*newer).select(F.struct(*self.key).alias("_key"))
+        kept = rows.join(changed, F.struct(*self.key) == F.col("_key"), "left_anti")
+        return kept.unionByName(self._current(self._scan(*newer)))
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The current rows that equal a row of ``keys``, which has some or all of the key columns."""
         self._within_key(keys.columns)
-        commits = self._commits()
+        commits = commits_in(self.folder)
         if not commits:
             return no_rows(self.spark, self.schema)
-        rows = restrict(self._scan(commits), keys)
+        rows = (having_keys if self._is_small(commits) else restrict)(self._history(commits), keys)
         return self._current(rows) if len(commits) > 1 else rows.select(*self.columns)
 
+    def covering(self, keys: DataFrame) -> DataFrame:
+        """At least the rows ``matching`` the keys, for a join that picks them out anyway."""
+        return self.read() if self._is_small(commits_in(self.folder)) else self.matching(keys)
+
     def where(self, condition: Column) -> DataFrame:
         """The current rows that meet a selective condition, which is pushed down to the files."""
-        return self.matching(self._scan(self._commits()).where(condition).select(*self.key)).where(condition)
+        commits = commits_in(self.folder)
+        if self._is_small(commits):
+            return self.read().where(condition)
+        return self.matching(self._history(commits).where(condition).select(*self.key)).where(condition)
 
     def is_new(self) -> bool:
         """Whether the table has never been written."""
-        return not self._commits()
+        return not commits_in(self.folder)
 
     def has_applied(self, token: str) -> bool:
         """Whether the latest write carried ``token``."""
-        return any(commit.token == token for commit in self._commits()[:1])
+        return any(commit.token == token for commit in commits_in(self.folder)[:1])
+
+    def upsert(self, rows: DataFrame) -> None:
+        """In one step, store ``rows``, one per key, in place of any stored rows with their keys."""
+        self._commit(self._inserts(rows), "")
 
     def replace(self, old: DataFrame, new: DataFrame, token: str = "") -> None:
         """In one step, remove the stored rows ``old`` and store ``new``; rows in both stay as they are.
 
         A write that must not be repeated passes a ``token`` of letters, digits and dashes.
         """
-        commits = self._commits()
-        if not commits:
-            self._write(self._inserts(new), 1, 1, token)
+        if self.is_new():
+            self._commit(self._inserts(new), token)
             return
         changes = (
             self._packed(new, "_new")
@@ -107,55 +125,51 @@ class KeyedTable:
             .selectExpr("coalesce(_new, _old) AS _row", "_new IS NULL AS _deleted")
             .select("_row.*", "_deleted")
         )
-        number = commits[0].last + 1
-        self._write(changes, number, number, token)
-        if len(commits) >= MAX_COMMITS:
-            self._compact()
+        self._commit(changes, token)
 
     def overwrite(self, rows: DataFrame) -> None:
         """In one step, make ``rows`` the whole table."""
-        number = max((commit.last for commit in self._commits()), default=0) + 1
+        number = max((commit.last for commit in commits_in(self.folder)), default=0) + 1
         self._write(self._inserts(rows), number, 1, "")
 
-    def superseded(self) -> list[str]:
-        """The folders that new readers no longer use, for the storage's own housekeeping."""
-        unused = set(self._finished()) - set(self._commits())
-        return sorted(f"{self.folder.path}/{commit.folder}" for commit in unused)
+    def _commit(self, changes: DataFrame, token: str) -> None:
+        commits = commits_in(self.folder)
+        number = commits[0].last + 1 if commits else 1
+        self._write(changes, number, number, token)
+        if len(commits) >= MAX_COMMITS:
+            self._compact()
 
     def _compact(self) -> None:
-        commits = self._commits()
-        sizes = [self.folder.size(commit.folder) for commit in commits]
+        commits = commits_in(self.folder)
+        sizes = [self._size(commit.folder) for commit in commits]
         count = next((n for n in range(2, len(sizes)) if sizes[n] > SIZE_RATIO * sum(sizes[:n])), len(sizes))
-        rows = self._newest(self._scan(commits[:count]))
+        rows = self._newest(self._scan(*commits[:count]))
         if count == len(commits):
             rows = rows.where("NOT _deleted")
         self._write(rows, commits[0].last, commits[count - 1].first, commits[0].token)
 
-    def _finished(self) -> list[Commit]:
-        return [Commit.parse(name.partition("/")[0]) for name in self.folder.find("commit=*/_SUCCESS")]
-
-    def _commits(self) -> list[Commit]:
-        """The commits in force, newest first."""
-        commits: list[Commit] = []
-        for commit in sorted(self._finished(), key=lambda commit: (-commit.last, commit.first)):
-            if not commits or commit.last < commits[-1].first:
-                commits.append(commit)
-        return commits
-
-    def _scan(self, commits: list[Commit]) -> DataFrame:
-        schema = f"{self.schema}, _deleted boolean, commit string"
-        if not commits:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*(f"{self.folder.path}/{commit.folder}" for commit in commits))
-
     def _write(self, rows: DataFrame, last: int, first: int, token: str) -> None:
         commit = Commit(last, first, token, uuid.uuid4().hex[:8])
-        order = dict.fromkeys(self.partition_by + self.key)
-        writer = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*order).write
+        if self.partition_by:
+            # Each task then writes to few folders, while a large folder still gets many tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.sortWithinPartitions(*dict.fromkeys(self.partition_by + self.key)).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.partitionBy(*self.partition_by).parquet(f"{self.folder.path}/{commit.folder}")
 
+    def _scan(self, *commits: Commit) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, commit string")
+        paths = (f"{self.folder.path}/{commit.folder}" for commit in commits)
+        return reader.option("basePath", self.folder.path).parquet(*paths)
+
+    def _history(self, commits: list[Commit]) -> DataFrame:
+        *newer, oldest = commits
+        return self._scan(oldest).unionByName(self._scan(*newer)) if newer else self._scan(oldest)
+
+    def _is_small(self, commits: list[Commit]) -> bool:
+        limit = int(self.spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
+        return sum(self._size(commit.folder) for commit in commits) <= limit
+
     def _newest(self, scanned: DataFrame) -> DataFrame:
         return latest_per_key(scanned, self.key, ["commit"]).select(*self.columns, "_deleted")
 
@@ -174,6 +188,28 @@ class KeyedTable:
         return list(columns)
 
 
+def commits_in(folder: Folder) -> list[Commit]:
+    """The finished commits that make up a table, newest first."""
+    candidates = sorted(map(Commit.parse, folder.find("commit=*")), key=lambda commit: (-commit.last, commit.first))
+    commits: list[Commit] = []
+    for commit in candidates:
+        if (not commits or commit.last < commits[-1].first) and folder.has(f"{commit.folder}/_SUCCESS"):
+            commits.append(commit)
+    return commits
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table that new readers no longer use, for the storage's own housekeeping.
+
+    Only folders older than the latest write are named, so a write in progress is never among them.
+    """
+    folder = Folder(spark, path)
+    in_force = commits_in(folder)
+    latest = in_force[0].last if in_force else 0
+    unused = set(map(Commit.parse, folder.find("commit=*"))) - set(in_force)
+    return sorted(f"{folder.path}/{commit.folder}" for commit in unused if commit.last < latest)
+
+
 def store(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
     """Make ``rows`` the whole table at ``path`` in one step, and return the stored table."""
     table = KeyedTable(rows.sparkSession, path, rows.schema.toNullable().toDDL(), key)

@@ -1,29 +1,53 @@
 """Topics: append-only Parquet folders through which one job hands messages to the next."""
 
+import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.functions.times import utc_date
+from shoptide.operators.frames import no_rows, union_all
 from shoptide.schemas import ENVELOPE, POSITION, names_of, with_position
-from shoptide.session import configure, materialize, together
+from shoptide.session import cached, configure, together
 from shoptide.sources.files import Folder
-from shoptide.sources.inputs import no_rows, stream_reader
+from shoptide.sources.inputs import stream_reader
 
 # Topic names come from the data. One that would make a poor folder name is stored under its digest.
 _STREAM_FOLDER = r"if(topic RLIKE r'\A[a-z][a-z0-9_]{0,99}\z', topic, concat('sha-', sha1(topic)))"
 
 
+class Arrivals(NamedTuple):
+    """The period in which some messages arrived, in whole epoch seconds with both ends included."""
+
+    first: int
+    last: int
+
+    @classmethod
+    def of(cls, messages: DataFrame) -> Self | None:
+        """The period of these messages, or None if there are none."""
+        first, last = messages.selectExpr("unix_seconds(min(received_at))", "unix_seconds(max(received_at))").first()
+        return None if first is None else cls(first, last)
+
+    def widened(self, seconds: int) -> "Arrivals":
+        return Arrivals(self.first - seconds, self.last + seconds)
+
+    def overlaps(self, other: "Arrivals") -> bool:
+        return self.first <= other.last and other.first <= self.last
+
+
 class Topic:
-    """Messages in one folder per arrival day, each position stored once.
+    """Messages with the given ``columns``, each position stored once.
 
-    Copies of a message share their position and arrival time, so ``publish`` finds them by reading
-    only the days and the ``seq`` range that it is about to write. That makes redelivery, a replayed
-    batch and a half-finished write harmless without any growing state. One job writes at a time.
-    """
+    Every write makes a folder of its own, ``<day>/<first>_<last>_<id>``, named after the period in
+    which its messages arrived. Copies of a message share their arrival time, so ``unseen`` finds
+    them by reading only the folders that overlap the batch, which are usually none or one. That
+    makes redelivery, a replayed batch and a half-finished write harmless without any growing state.
 
-    partitions = "arrival_date date"
+    Methods take the ``arrivals`` of their messages, or any period that includes them, so that a job
+    measures its batch only once. None stands for an empty batch.
+    """
 
     def __init__(self, spark: SparkSession, path: str, columns: str = ""):
         self.spark = configure(spark)
@@ -31,65 +55,66 @@ class Topic:
         self.schema = f"{ENVELOPE}, {columns}" if columns else ENVELOPE
 
     def read(self) -> DataFrame:
-        """All messages so far, with their ``arrival_date``."""
-        return self._read([""] if self.folder.holds("*=*") else [])
+        """All messages so far."""
+        return self._read(self._days())
+
+    def during(self, arrivals: Arrivals | None) -> DataFrame:
+        """The stored messages that arrived in a period."""
+        if arrivals is None:
+            return self._read([])
+        days = (day for day in self._days() if day >= _day_of(arrivals.first))
+        writes = (name for day in days for name in self.folder.find(f"{day}/*_*_*"))
+        stored = self._read([name for name in writes if _arrivals_in(name).overlaps(arrivals)])
+        start, end = f"timestamp_seconds({arrivals.first})", f"timestamp_seconds({arrivals.last + 1})"
+        return stored.where(f"received_at >= {start} AND received_at < {end}")
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The messages as a stream."""
-        return self._stream("", files_per_batch)
+        """The messages as a stream; the topic need not have received anything yet."""
+        return self._stream("*/*", files_per_batch)
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, arrivals: Arrivals | None) -> None:
         """Store those of the distinct ``messages`` that are not stored yet."""
-        self.append(self.unseen(messages))
+        self.append(self.unseen(messages, arrivals), arrivals)
 
-    def unseen(self, messages: DataFrame) -> DataFrame:
+    def unseen(self, messages: DataFrame, arrivals: Arrivals | None) -> DataFrame:
         """The messages whose position is not stored yet."""
-        messages = with_position(messages)
-        if not self.folder.holds("*=*"):
-            return messages
-        low, high, days = messages.agg(F.min("seq"), F.max("seq"), F.collect_set(utc_date("received_at"))).first()
-        if not days:
-            return messages
-        outer = "".join(f"{name}=*/" for name in names_of(self.partitions)[:-1])
-        stored = self._read(self.folder.find(f"{outer}arrival_date={{{','.join(map(str, days))}}}"))
-        return messages.join(stored.where(F.col("seq").between(low, high)), list(POSITION), "left_anti")
-
-    def append(self, messages: DataFrame) -> None:
+        return with_position(messages).join(self.during(arrivals), list(POSITION), "left_anti")
+
+    def append(self, messages: DataFrame, arrivals: Arrivals | None) -> None:
         """Store messages without looking for earlier copies."""
-        partitions = names_of(self.partitions)
-        rows = self._with_partitions(with_position(messages)).select(*names_of(self.schema), *partitions)
-        rows.hint("rebalance", *partitions).write.mode("append").partitionBy(*partitions).parquet(self.folder.path)
+        if arrivals is not None:
+            name = f"{_day_of(arrivals.last)}/{arrivals.first}_{arrivals.last}_{uuid.uuid4().hex[:8]}"
+            self._write(with_position(messages).select(*names_of(self.schema)), f"{self.folder.path}/{name}")
+
+    def _write(self, messages: DataFrame, path: str) -> None:
+        messages.write.parquet(path)
 
-    def _with_partitions(self, messages: DataFrame) -> DataFrame:
-        return messages.withColumn("arrival_date", utc_date("received_at"))
+    def _days(self) -> list[str]:
+        return self.folder.find("????-??-??")
 
     def _read(self, names: list[str]) -> DataFrame:
-        schema = f"{self.schema}, {self.partitions}"
         if not names:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{self.folder.path}/{name}" for name in names))
 
-    def _stream(self, name: str, files_per_batch: int | None) -> DataFrame:
-        self.folder.create(name)
+    def _stream(self, pattern: str, files_per_batch: int | None) -> DataFrame:
         reader = stream_reader(self.spark, self.schema, files_per_batch).option("recursiveFileLookup", True)
-        return reader.parquet(f"{self.folder.path}/{name}")
+        return reader.parquet(f"{self.folder.path}/{pattern}")
 
 
 class TopicSet(Topic):
     """Many topics written in one pass. The ``topic`` column picks the folder, new or not."""
 
-    partitions = "stream string, arrival_date date"
-
     def __init__(self, spark: SparkSession, path: str, columns: str):
         super().__init__(spark, path, f"topic string, {columns}")
 
     def subscribe(self, topic: str, files_per_batch: int | None = None) -> DataFrame:
-        """One plainly named topic as a stream; it need not have received anything yet."""
-        return self._stream(f"stream={topic}", files_per_batch)
+        """One plainly named topic as a stream, which touches no file of the others."""
+        return self._stream(f"*/*/stream={topic}", files_per_batch)
 
-    def _with_partitions(self, messages: DataFrame) -> DataFrame:
-        return super()._with_partitions(messages).withColumn("stream", F.expr(_STREAM_FOLDER))
+    def _write(self, messages: DataFrame, path: str) -> None:
+        messages.withColumn("stream", F.expr(_STREAM_FOLDER)).write.partitionBy("stream").parquet(path)
 
 
 class Quarantine(Topic):
@@ -101,17 +126,36 @@ class Quarantine(Topic):
     def reject(self, messages: DataFrame, reason: str) -> None:
         """Keep messages under ``reason``, an SQL expression. A typed row is kept as JSON."""
         body = "body" if "body" in messages.columns else "to_json(struct(*)) AS body"
-        rejected = with_position(messages).selectExpr(*POSITION, "received_at", f"{reason} AS reason", body)
-        self.publish(rejected.distinct())
+        notes = with_position(messages).selectExpr(*POSITION, "received_at", f"{reason} AS reason", body)
+        with cached(notes.distinct()) as rejected:
+            self.publish(rejected, Arrivals.of(rejected))
 
 
 def store_validated(rows: DataFrame, fields: Sequence[str], warehouse: str, name: str) -> DataFrame:
-    """Store the ``fields`` of rows whose ``status`` is 'ok', quarantine the ``body`` of the rest, and return all."""
+    """Store parsed rows and return them as stored.
+
+    Those whose ``status`` is 'ok' go to the table ``typed/<name>``. The others go to
+    ``quarantine/parse-<name>``, where they keep their raw ``body`` beside the ``fields`` that did fit.
+    """
     spark = rows.sparkSession
-    checked = materialize(rows.withColumn("body", F.expr("if(status = 'ok', NULL, body)")))
-    typed = Topic(spark, f"{warehouse}/typed/{name}", rows.select(*fields).schema.toDDL())
-    together(
-        lambda: typed.publish(checked.where("status = 'ok'")),
-        lambda: Quarantine(spark, warehouse, f"parse-{name}").reject(checked.where("status <> 'ok'"), "status"),
-    )
-    return checked
+    columns = rows.select("status", *fields).schema.toNullable().toDDL()
+    typed = Topic(spark, f"{warehouse}/typed/{name}", columns)
+    quarantine = Topic(spark, f"{warehouse}/quarantine/parse-{name}", f"{columns}, body string")
+    lean = with_position(rows).withColumn("body", F.expr("if(status = 'ok', NULL, body)"))
+    with cached(lean.select(*names_of(quarantine.schema))) as checked:
+        arrivals = Arrivals.of(checked)
+        together(
+            spark,
+            lambda: typed.publish(checked.where("status = 'ok'"), arrivals),
+            lambda: quarantine.publish(checked.where("status <> 'ok'"), arrivals),
+        )
+    return union_all([typed.read(), quarantine.read()])
+
+
+def _day_of(seconds: int) -> str:
+    return datetime.fromtimestamp(seconds, UTC).date().isoformat()
+
+
+def _arrivals_in(name: str) -> Arrivals:
+    first, last, _ = name.rpartition("/")[2].split("_")
+    return Arrivals(int(first), int(last))

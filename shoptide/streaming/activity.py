@@ -11,7 +11,7 @@ from shoptide.operators.sessions import SPAN, merge_spans, spans_of
 from shoptide.schemas import ENVELOPE, POSITION, names_of, with_position
 from shoptide.session import together
 from shoptide.sources.keyed import KeyedTable
-from shoptide.sources.topics import Quarantine, Topic
+from shoptide.sources.topics import Arrivals, Quarantine, Topic
 from shoptide.streaming.job import Batch, StreamJob
 from shoptide.streaming.upserts import Upsert, keep_first, update_totals
 
@@ -25,6 +25,7 @@ class FirstLaunchJob(StreamJob):
 
     The first launch to arrive wins. It is filed under the day of its own clock, however late it
     comes, so no watermark is used: one device with a clock years ahead would expire all others.
+    Launches without a device or a believable time go to quarantine.
     """
 
     name = "first-launches"
@@ -39,6 +40,7 @@ class FirstLaunchJob(StreamJob):
 
     def process(self, batch: Batch) -> None:
         together(
+            self.spark,
             lambda: self.merge(batch.rows),
             lambda: self.quarantine.reject(invalid_launches(batch.rows), "if(mid IS NULL, 'no_device', 'bad_time')"),
         )
@@ -57,21 +59,22 @@ class DeviceCountJob(StreamJob):
     """A job that counts devices, and so remembers which it has seen on each day."""
 
     inputs = ("start_log",)
+    used_columns = {"start_log": ("seq", "received_at", "mid", "ts")}
 
     def __init__(self, spark: SparkSession, warehouse: str | None = None):
         super().__init__(spark, warehouse)
         self.seen = KeyedTable(spark, f"{self.warehouse}/state/{self.name}", _SIGHTING, ["dt", "mid"], ["dt"])
 
-    def open(self, source: str, files_per_batch: int | None = None) -> list[DataFrame]:
-        return [logs.select("seq", "received_at", "mid", "ts") for logs in super().open(source, files_per_batch)]
-
     def sightings(self, batch: Batch) -> Upsert:
         """The batch's launches that are their device's first of the day."""
         return keep_first(self.seen, valid_launches(batch.rows).select(*self.seen.columns), self.seen.key, batch=batch)
 
 
 class NewDeviceMonitor(DeviceCountJob):
-    """Count, per interval of arrival time, the devices that become active for the first time in their day."""
+    """Count, per interval of arrival time, the devices that become active for the first time in their day.
+
+    The counts are stored after every batch, and the batch's total is logged.
+    """
 
     name = "new-devices"
 
@@ -113,6 +116,7 @@ class DayCloseJob(DeviceCountJob):
     def process(self, batch: Batch) -> None:
         sightings = self.sightings(batch)
         together(
+            self.spark,
             lambda: update_totals(self.hours, sightings, self._measure, batch.token),
             lambda: self.late.replace(sightings.old.where(self._is_late), sightings.new.where(self._is_late)),
         )
@@ -142,12 +146,14 @@ class SessionJob(StreamJob):
         self.counted = Topic(spark, f"{self.warehouse}/state/{self.name}")
 
     def process(self, batch: Batch) -> None:
-        usable = parse_logs(self.counted.unseen(batch.rows)).where("status = 'ok'")
-        logs = batch.cache(usable.select(*POSITION, "received_at", "mid", "ts", "kind").distinct())
+        usable = parse_logs(batch.rows).where("status = 'ok'")
+        logs = batch.cache(usable.select("seq", "received_at", "mid", "ts", "kind").distinct())
+        arrivals = Arrivals.of(logs)
+        fresh = self.counted.unseen(logs, arrivals)
         if not self.sessions.has_applied(batch.token):
             before = self.sessions.matching(logs.select("mid"))
-            self.sessions.replace(before, merge_spans(before.unionByName(spans_of(logs))), batch.token)
-        self.counted.append(logs)
+            self.sessions.replace(before, merge_spans(before.unionByName(spans_of(fresh))), batch.token)
+        self.counted.append(fresh, arrivals)
 
     def read(self) -> DataFrame:
         return self.sessions.read()

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.people import gender_name
+from shoptide.functions.times import instant
+from shoptide.operators.as_of import as_of_join
+from shoptide.operators.frames import union_all
 from shoptide.operators.joins import lookup
-from shoptide.operators.ordered import as_of_join
 from shoptide.operators.versions import latest_per_key
 from shoptide.schemas import key_of
 from shoptide.session import together
@@ -67,10 +69,9 @@ class AtArrivalJob(StreamJob):
         for dim, upsert in versions.items():
             known = upsert.preview(rows.select(dim.on))
             known = known.select(dim.on, "known_at", F.struct("seq", *dim.columns).alias(dim.table))
-            found = as_of_join(rows.select("id", "received_at", dim.on), known, dim.on, "received_at", "id")
-            enriched = enriched.join(found.select("id", dim.table), "id")
+            enriched = as_of_join(enriched, known, dim.on, "received_at", "id")
         self.table.replace(before, enriched)
-        together(*(upsert.apply for upsert in versions.values()))
+        together(self.spark, *(upsert.apply for upsert in versions.values()))
 
     def _new_versions(self, dim: Dimension, rows: DataFrame, batch: Batch) -> Upsert:
         versions = rows.selectExpr(f"{key_of(dim.table)} AS {dim.on}", "received_at AS known_at", "seq", *dim.columns)
@@ -78,9 +79,9 @@ class AtArrivalJob(StreamJob):
 
     def _overtaken(self, versions: dict[Dimension, Upsert]) -> DataFrame:
         """The stored rows that arrived no earlier than the oldest new version; usually there are none."""
-        oldest = (upsert.new.selectExpr("min(unix_micros(known_at))").first()[0] for upsert in versions.values())
-        since = min((micros for micros in oldest if micros is not None), default=None)
-        return self.table.where(F.col("received_at") >= F.timestamp_micros(F.lit(since).cast("bigint")))
+        times = union_all(upsert.new.select("known_at") for upsert in versions.values())
+        (since,) = times.selectExpr("unix_micros(min(known_at))").first()
+        return self.table.where(F.col("received_at") >= instant(since))
 
 
 class OrderAtArrivalJob(AtArrivalJob):
@@ -92,6 +93,7 @@ class OrderAtArrivalJob(AtArrivalJob):
         Dimension("base_province", "province_id", ("name",)),
     )
     inputs = ("order_info", *(dim.table for dim in dimensions))
+    used_columns = {"order_info": ("id", "seq", "received_at", *(dim.on for dim in dimensions))}
 
     def read(self) -> DataFrame:
         known = F.isnotnull("user_info")
@@ -117,6 +119,7 @@ class ArticleAtArrivalJob(AtArrivalJob):
         Dimension("spu_info", "spu_id", ("spu_name",)),
     )
     inputs = ("sku_info", *(dim.table for dim in dimensions))
+    used_columns = {"sku_info": ("id", "seq", "received_at", *(dim.on for dim in dimensions))}
     keep = staticmethod(keep_latest)
 
     def read(self) -> DataFrame:

@@ -1,28 +1,30 @@
 """Whole chains of jobs, from raw messages to finished tables. Every stage saves its own position."""
 
-from contextlib import ExitStack
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import date
-from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptide.operators.changes import typed_rows
 from shoptide.operators.dashboard import hourly_report
 from shoptide.operators.logs import parse_logs
 from shoptide.schemas import RAW_LOG, with_position
-from shoptide.session import scratch_folder, together
+from shoptide.session import warehouse_or_scratch
 from shoptide.streaming.activity import FirstLaunchJob
 from shoptide.streaming.collector import LogCollector
-from shoptide.streaming.dimensions import ArticleJob, BrandJob, CategoryJob, ProductJob, ProvinceJob, UserJob
+from shoptide.streaming.dimensions import ArticleJob, ProvinceJob, UserJob
 from shoptide.streaming.job import StreamJob, finish
 from shoptide.streaming.lines import LineEnricher
 from shoptide.streaming.order_joins import WideOrderJob
 from shoptide.streaming.orders import OrderEnricher
-from shoptide.streaming.routing import ChangeRouter
+from shoptide.streaming.routing import BOTH_FEEDS, ChangeRouter
 
 
-class Chain:
+class Chain(ABC):
     """Jobs in ``stages``; a job reads only what jobs of earlier stages write."""
 
     name: str
@@ -30,46 +32,54 @@ class Chain:
 
     def __init__(self, spark: SparkSession, warehouse: str | None = None):
         self.spark = spark
-        self.warehouse = str(warehouse or scratch_folder(spark))
+        self.warehouse = warehouse_or_scratch(spark, warehouse)
 
+    @abstractmethod
     def open(self, job: StreamJob, source: str, files_per_batch: int | None) -> list[DataFrame]:
         """The input streams of one of the chain's jobs."""
-        return job.open(source, files_per_batch)
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The chain's final output as it stands."""
 
     def run(self, source: str, checkpoint: str | None = None, files_per_batch: int | None = None) -> Self:
-        """Catch up stage by stage, so that every lookup sees its dimension in the final state."""
+        """Catch up stage by stage and end, so that every lookup sees its dimension in the final state."""
         for stage in self.stages:
-            finish(*self.start(source, checkpoint, files_per_batch, jobs=stage))
+            with ExitStack() as running:
+                finish(*(self._start(job, running, source, checkpoint, files_per_batch, None) for job in stage))
         return self
 
-    def start(
+    @contextmanager
+    def live(
+        self, source: str, every: str, checkpoint: str | None = None, files_per_batch: int | None = None
+    ) -> Iterator[list[StreamingQuery]]:
+        """Keep all jobs running side by side during a ``with`` block, which gets their queries in stage order.
+
+        A stage starts once the one before it has finished its first batch, so that the first orders do
+        not meet empty dimensions. From then on each job sees whatever the others have stored so far.
+        """
+        queries: list[StreamingQuery] = []
+        with ExitStack() as running:
+            for stage in self.stages:
+                started = [self._start(job, running, source, checkpoint, files_per_batch, every) for job in stage]
+                for query in started:
+                    _await_first_trigger(query)
+                queries += started
+            yield queries
+
+    def _start(
         self,
+        job: StreamJob,
+        running: ExitStack,
         source: str,
-        checkpoint: str | None = None,
-        files_per_batch: int | None = None,
-        every: str | None = None,
-        jobs: list[StreamJob] | None = None,
-    ) -> list[StreamingQuery]:
-        """Start all jobs, or the given ones, side by side. Each sees what the others have stored so far."""
-        queries = []
-        with ExitStack() as on_failure:
-            for job in jobs or [job for stage in self.stages for job in stage]:
-                position = f"{checkpoint}/{job.name}" if checkpoint else None
-                queries.append(job.start(*self.open(job, source, files_per_batch), checkpoint=position, every=every))
-                on_failure.callback(queries[-1].stop)
-            on_failure.pop_all()
-        return queries
-
-    def run_live(self, source: str, every: str, checkpoint: str | None = None, files_per_batch: int | None = None) -> Self:
-        """Run all jobs side by side until the feeds have run dry."""
-        queries = self.start(source, checkpoint, files_per_batch, every)
-        try:
-            for query in queries:
-                query.processAllAvailable()
-        finally:
-            for query in queries:
-                query.stop()
-        return self
+        checkpoint: str | None,
+        files_per_batch: int | None,
+        every: str | None,
+    ) -> StreamingQuery:
+        position = f"{checkpoint}/{job.name}" if checkpoint else None
+        query = job.start(*self.open(job, source, files_per_batch), checkpoint=position, every=every)
+        running.callback(query.stop)
+        return query
 
 
 class LogChain(Chain):
@@ -107,19 +117,18 @@ class OrderChain(Chain):
         spark: SparkSession,
         warehouse: str | None = None,
         as_of: date | str | None = None,
-        feeds: tuple[str, ...] = ChangeRouter.inputs,
+        feeds: Sequence[str] = BOTH_FEEDS,
     ):
         super().__init__(spark, warehouse)
-        place = (spark, self.warehouse)
-        self.router = ChangeRouter(*place, feeds)
-        self.wide = WideOrderJob(*place)
-        self.dimensions = [ProvinceJob(*place), UserJob(*place, as_of), BrandJob(*place), CategoryJob(*place), ProductJob(*place)]
-        self.articles = ArticleJob(*place)
+        self.router = ChangeRouter(spark, self.warehouse, feeds)
+        self.wide = WideOrderJob(spark, self.warehouse)
+        articles = ArticleJob(spark, self.warehouse)
+        people = [ProvinceJob(spark, self.warehouse), UserJob(spark, self.warehouse, as_of)]
         self.stages = [
             [self.router],
-            self.dimensions,
-            [self.articles],
-            [OrderEnricher(*place), LineEnricher(*place)],
+            [*people, articles.brands, articles.categories, articles.products],
+            [articles],
+            [OrderEnricher(spark, self.warehouse), LineEnricher(spark, self.warehouse)],
             [self.wide],
         ]
 
@@ -128,15 +137,17 @@ class OrderChain(Chain):
             return job.open(source, files_per_batch)
         if job is self.wide:
             return job.open(self.warehouse, files_per_batch)
-        (history,) = job.open(source, files_per_batch)
-        return [with_position(history).unionByName(self.router.typed_stream(job.inputs[0], files_per_batch))]
-
-    def load_dimensions(self, source: str) -> Self:
-        """Load the dimensions' history, so that a live run does not begin on empty tables."""
-        together(*(partial(job.load, source) for job in self.dimensions))
-        self.articles.load(source)
-        return self
+        (table,), (history,) = job.inputs, job.open(source, files_per_batch)
+        routed = self.router.topics.subscribe(f"ods_{table}", files_per_batch)
+        return [with_position(history).unionByName(typed_rows(routed, table))]
 
     def read(self) -> DataFrame:
         """The wide table."""
         return self.wide.read()
+
+
+def _await_first_trigger(query: StreamingQuery) -> None:
+    """Wait until a query has finished a batch or found nothing to do; raise its error if it fails first."""
+    while query.lastProgress is None and not query.status["message"].startswith("Waiting"):
+        if query.awaitTermination(0.1):
+            return

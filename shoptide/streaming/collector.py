@@ -1,19 +1,18 @@
 """The collector: where raw app logs enter the warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shoptide.operators.joins import union_all
+from shoptide.functions.times import utc_date
 from shoptide.operators.logs import route_logs
-from shoptide.session import together
-from shoptide.sources.topics import Quarantine, Topic, TopicSet
+from shoptide.sources.archive import LogArchive
+from shoptide.sources.topics import Arrivals, TopicSet
 from shoptide.streaming.job import Batch, StreamJob
 
 
 class LogCollector(StreamJob):
     """Archive every raw app log by arrival day and route it to the start or the event topic.
 
-    Bodies pass unchanged. Those that are not one JSON object go to quarantine.
+    Bodies pass unchanged. Those that are not one JSON object are quarantined in the topic ``rejected``.
     """
 
     name = "collect-logs"
@@ -21,18 +20,15 @@ class LogCollector(StreamJob):
 
     def __init__(self, spark: SparkSession, warehouse: str | None = None):
         super().__init__(spark, warehouse)
-        self.archive = Topic(spark, f"{self.warehouse}/raw/app_log", "body string")
+        self.archive = LogArchive(spark, self.warehouse)
         self.topics = TopicSet(spark, f"{self.warehouse}/ods/logs", "body string")
-        self.quarantine = Quarantine(spark, self.warehouse, self.name)
 
     def process(self, batch: Batch) -> None:
-        logs = batch.cache(route_logs(batch.rows.distinct()).drop("doc"))
-        together(
-            lambda: self.archive.publish(logs),
-            lambda: self.topics.publish(logs.where("topic <> 'rejected'")),
-            lambda: self.quarantine.reject(logs.where("topic = 'rejected'"), "'bad_json'"),
-        )
+        logs = batch.cache(batch.rows.distinct())
+        arrivals = Arrivals.of(logs)
+        fresh = self.topics.unseen(logs, arrivals)
+        self.archive.append(fresh, batch.token)
+        self.topics.append(route_logs(fresh), arrivals)
 
     def read(self) -> DataFrame:
-        logs = union_all([self.topics.read(), self.quarantine.read().withColumn("topic", F.lit("rejected"))])
-        return logs.selectExpr("seq", "topic", "arrival_date AS archive_date", "body")
+        return self.topics.read().select("seq", "topic", utc_date("received_at").alias("archive_date"), "body")

@@ -19,48 +19,54 @@ from shoptide.streaming.upserts import keep_latest
 
 
 class DimensionJob(StreamJob):
-    """Upsert one source table's stream into a stored table, with the ``derived`` columns of ``complete``."""
+    """Upsert one source table's stream into a stored table, with the ``derived`` columns of ``complete``.
+
+    Each row is stored with its position in the stream, so a stale version that arrives late, or a
+    replayed batch, changes nothing. For the same reason a deleted key stays as a hidden row.
+    """
 
     derived: tuple[str, ...] = ()
-    grows = True
 
     def __init__(self, spark: SparkSession, warehouse: str | None = None):
         super().__init__(spark, warehouse)
         (self.source_table,) = self.inputs
         self.key = key_of(self.source_table)
-        schema = ", ".join([SOURCE_TABLES[self.source_table], *self.derived, ENVELOPE])
+        schema = ", ".join([SOURCE_TABLES[self.source_table], *self.derived, ENVELOPE, "deleted boolean"])
         self.table = KeyedTable(spark, f"{self.warehouse}/dim/{self.source_table}", schema, [self.key])
 
-    def complete(self, rows: DataFrame) -> DataFrame:
-        """Add the derived columns to rows that are about to be stored."""
+    def complete(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """Add the derived columns to rows that are about to be stored. For ``keys``, see ``enrich``."""
         return rows
 
     def process(self, batch: Batch) -> None:
         self.merge(batch.rows)
 
     def merge(self, rows: DataFrame, deleted: str = "false") -> Self:
-        """Merge versions into the table. A key whose latest version meets the condition ``deleted`` is removed."""
+        """Merge versions into the table. Those that meet the SQL condition ``deleted`` remove their key."""
         columns = names_of(f"{SOURCE_TABLES[self.source_table]}, {ENVELOPE}")
         versions = with_position(rows).selectExpr(*columns, f"{deleted} AS deleted")
-        upsert = keep_latest(self.table, versions, [self.key], POSITION)
-        upsert.apply(lambda winners: self.complete(winners.where("NOT deleted")))
+        keep_latest(self.table, versions, [self.key], POSITION).apply(partial(self.complete, keys=versions))
         return self
 
     def load(self, source: str) -> Self:
         """Merge everything that the folder ``source`` holds, as one batch."""
         return self.merge(read_table(self.spark, source, self.source_table))
 
+    def stored(self) -> DataFrame:
+        """The current rows with the position of the message that wrote each."""
+        return self.table.read().where("NOT deleted").drop("deleted")
+
     def read(self) -> DataFrame:
-        return self.table.read().drop(*names_of(ENVELOPE))
+        return self.stored().drop(*names_of(ENVELOPE))
 
     def enrich(self, rows: DataFrame, on: str, *columns: str, keys: DataFrame | None = None) -> DataFrame:
         """Add ``columns`` (SQL expressions) from the table as it stands; null where ``on`` finds nothing.
 
-        Of a table that grows, only the needed keys are read. They are taken from ``keys``, a cheaper
+        Of a large table, only the needed keys are read. They are taken from ``keys``, a cheaper
         DataFrame with the same column, if that is given.
         """
         needed = (rows if keys is None else keys).selectExpr(f"{on} AS {self.key}")
-        stored = self.table.matching(needed) if self.grows else self.table.read()
+        stored = self.table.covering(needed).where("NOT deleted")
         return lookup(rows, stored.selectExpr(f"{self.key} AS {on}", *columns), on)
 
 
@@ -69,7 +75,6 @@ class ProvinceJob(DimensionJob):
 
     name = "dim-province"
     inputs = ("base_province",)
-    grows = False
 
 
 class BrandJob(DimensionJob):
@@ -77,7 +82,6 @@ class BrandJob(DimensionJob):
 
     name = "dim-brand"
     inputs = ("base_trademark",)
-    grows = False
 
     def read(self) -> DataFrame:
         return super().read().withColumnRenamed("tm_id", "id")
@@ -88,7 +92,6 @@ class CategoryJob(DimensionJob):
 
     name = "dim-category"
     inputs = ("base_category3",)
-    grows = False
 
 
 class ProductJob(DimensionJob):
@@ -112,14 +115,14 @@ class UserJob(DimensionJob):
         super().__init__(spark, warehouse)
         self._on = utc_date("received_at") if as_of is None else F.lit(as_date(as_of))
 
-    def complete(self, rows: DataFrame) -> DataFrame:
+    def complete(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         return rows.withColumns({"age_group": age_group("birthday", self._on), "gender_name": gender_name("gender")})
 
     def refresh_age_groups(self, as_of: date | str) -> DataFrame:
         """Rewrite the users whose age group has moved by ``as_of``, and return their old and new group."""
         group = age_group("birthday", F.lit(as_date(as_of)))
-        moved = self.table.read().where(F.col("age_group") != group)
-        self.table.replace(moved, moved.withColumn("age_group", group))
+        moved = self.table.read().where(~F.col("deleted") & (F.col("age_group") != group))
+        self.table.upsert(moved.withColumn("age_group", group))
         return moved.select("id", F.col("age_group").alias("old_group"), group.alias("new_group"))
 
 
@@ -130,12 +133,23 @@ class ArticleJob(DimensionJob):
     inputs = ("sku_info",)
     derived = ("category3_name string", "spu_name string", "tm_name string")
 
-    def complete(self, rows: DataFrame) -> DataFrame:
-        rows = ProductJob(self.spark, self.warehouse).enrich(rows, "spu_id", "spu_name")
-        rows = BrandJob(self.spark, self.warehouse).enrich(rows, "tm_id", "tm_name")
-        return CategoryJob(self.spark, self.warehouse).enrich(rows, "category3_id", "name AS category3_name")
+    def __init__(self, spark: SparkSession, warehouse: str | None = None):
+        super().__init__(spark, warehouse)
+        self.products = ProductJob(spark, self.warehouse)
+        self.brands = BrandJob(spark, self.warehouse)
+        self.categories = CategoryJob(spark, self.warehouse)
+
+    def complete(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        rows = self.products.enrich(rows, "spu_id", "spu_name", keys=keys)
+        rows = self.brands.enrich(rows, "tm_id", "tm_name", keys=keys)
+        return self.categories.enrich(rows, "category3_id", "name AS category3_name", keys=keys)
 
     def load_names(self, source: str) -> Self:
         """Load the three dimensions that articles take their names from."""
-        together(*(partial(job(self.spark, self.warehouse).load, source) for job in (ProductJob, BrandJob, CategoryJob)))
+        load_all(source, self.products, self.brands, self.categories)
         return self
+
+
+def load_all(source: str, *jobs: DimensionJob) -> None:
+    """Load dimensions that do not depend on each other, side by side."""
+    together(jobs[0].spark, *(partial(job.load, source) for job in jobs))

@@ -2,24 +2,28 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import ExitStack
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptide.operators.joins import union_all
-from shoptide.session import configure, scratch_folder
+from shoptide.operators.frames import union_all
+from shoptide.session import cached, configure, warehouse_or_scratch
 from shoptide.sources.inputs import read_stream
 
+# How many rows of each batch a job prints when asked to echo its output.
+PRINTED_ROWS = 100
 
-class Batch:
+
+class Batch(ExitStack):
     """One micro-batch: a DataFrame per input, and a ``token`` that is the same when it is replayed."""
 
     def __init__(self, inputs: Sequence[DataFrame], token: str):
+        super().__init__()
         self.inputs = list(inputs)
         self.token = token
-        self._cached: list[DataFrame] = []
 
     @property
     def rows(self) -> DataFrame:
@@ -29,15 +33,7 @@ class Batch:
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows that feed several outputs until the batch ends."""
-        self._cached.append(rows.persist())
-        return rows
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *error) -> None:
-        for rows in reversed(self._cached):
-            rows.unpersist()
+        return self.enter_context(cached(rows))
 
 
 class StreamJob(ABC):
@@ -50,10 +46,13 @@ class StreamJob(ABC):
 
     name: str
     inputs: tuple[str, ...]
+    # The columns used from each input, if not all. Spark cannot prune them once a batch has been handed over.
+    used_columns: dict[str, tuple[str, ...]] = {}
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, warehouse: str | None = None):
         self.spark = configure(spark)
-        self.warehouse = str(warehouse or scratch_folder(spark))
+        self.warehouse = warehouse_or_scratch(spark, warehouse)
 
     @abstractmethod
     def process(self, batch: Batch) -> None:
@@ -65,7 +64,10 @@ class StreamJob(ABC):
 
     def open(self, source: str, files_per_batch: int | None = None) -> list[DataFrame]:
         """The job's input streams from the folder ``source``."""
-        return [read_stream(self.spark, source, name, files_per_batch) for name in self.inputs]
+        return [
+            read_stream(self.spark, source, name, files_per_batch).select(*self.used_columns.get(name, ["*"]))
+            for name in self.inputs
+        ]
 
     def start(self, *streams: DataFrame, checkpoint: str | None = None, every: str | None = None) -> StreamingQuery:
         """Start on one stream per input, from the position saved in ``checkpoint``.
@@ -83,8 +85,12 @@ class StreamJob(ABC):
 
         # Several inputs run as one query, so that their positions are saved together.
         tagged = (rows.select(F.struct("*").alias(name)) for name, rows in zip(self.inputs, streams, strict=True))
-        writer = (union_all(tagged) if several else streams[0]).writeStream.foreachBatch(handle)
-        writer = writer.option("checkpointLocation", str(checkpoint or f"{self.warehouse}/positions/{self.name}"))
+        writer = (
+            (union_all(tagged) if several else streams[0])
+            .writeStream.foreachBatch(handle)
+            .outputMode(self.output_mode)
+            .option("checkpointLocation", str(checkpoint or f"{self.warehouse}/positions/{self.name}"))
+        )
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def run(self, source: str, checkpoint: str | None = None, files_per_batch: int | None = None) -> Self:
@@ -94,10 +100,11 @@ class StreamJob(ABC):
 
 
 def finish(*queries: StreamingQuery) -> None:
-    """Wait for queries that end by themselves. If one fails, the rest are stopped and it raises."""
+    """Wait until all queries have ended. If any fails, the rest are stopped and its error is raised."""
+    running = list(queries)
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
-        for query in queries:
+        for query in running:
             query.stop()

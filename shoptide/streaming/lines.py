@@ -6,18 +6,25 @@ from pyspark.sql import functions as F
 from shoptide.functions.money import line_value, total, total_units
 from shoptide.schemas import SOURCE_TABLES, TOTAL, names_of
 from shoptide.sources.keyed import KeyedTable
-from shoptide.sources.topics import Topic
+from shoptide.sources.topics import Arrivals, Topic
 from shoptide.streaming.dimensions import ArticleJob
-from shoptide.streaming.job import Batch, StreamJob
-from shoptide.streaming.orders import PRINTED_ROWS
+from shoptide.streaming.job import PRINTED_ROWS, Batch, StreamJob
 from shoptide.streaming.upserts import keep_first, update_totals
 
 _ARTICLE = "spu_id bigint, tm_id bigint, category3_id bigint, spu_name string, tm_name string, category3_name string"
 ENRICHED_LINE = f"{SOURCE_TABLES['order_detail']}, {_ARTICLE}"
 
 
+def enriched_lines(spark: SparkSession, warehouse: str) -> Topic:
+    """The topic in which ``LineEnricher`` publishes."""
+    return Topic(spark, f"{warehouse}/dwd/order_detail", ENRICHED_LINE)
+
+
 class LineEnricher(StreamJob):
-    """Add the article's product, brand and category to each order-line message, and publish it."""
+    """Add the article's product, brand and category to each order-line message, and publish it.
+
+    Each batch looks at the newest stored article table. With ``echo``, its first rows are printed.
+    """
 
     name = "enrich-lines"
     inputs = ("order_detail",)
@@ -25,25 +32,30 @@ class LineEnricher(StreamJob):
     def __init__(self, spark: SparkSession, warehouse: str | None = None, echo: bool = False):
         super().__init__(spark, warehouse)
         self.articles = ArticleJob(spark, self.warehouse)
-        self.published = Topic(spark, f"{self.warehouse}/dwd/order_detail", ENRICHED_LINE)
+        self.published = enriched_lines(spark, self.warehouse)
         self._echo = echo
 
     def process(self, batch: Batch) -> None:
-        lines = self.published.unseen(batch.rows).distinct()
+        arrivals = Arrivals.of(batch.rows)
+        lines = self.published.unseen(batch.rows.distinct(), arrivals)
         enriched = self.articles.enrich(lines, "sku_id", *names_of(_ARTICLE), keys=batch.rows)
         if self._echo:
             enriched.show(PRINTED_ROWS, truncate=False)
-        self.published.append(enriched)
+        self.published.append(enriched, arrivals)
 
     def read(self) -> DataFrame:
         return self.published.read().select("seq", *names_of(ENRICHED_LINE))
 
 
 class BrandSalesJob(StreamJob):
-    """Keep sales per brand in sliding windows of creation time. A line counts however late it comes."""
+    """Keep sales per brand in sliding windows of creation time.
+
+    A line counts once, in its first version and under the brand stored when it arrives, however late that is.
+    """
 
     name = "brand-sales"
     inputs = ("order_detail",)
+    used_columns = {"order_detail": ("id", "seq", "create_time", "sku_id", "order_price", "sku_num")}
 
     def __init__(
         self, spark: SparkSession, warehouse: str | None = None, length: str = "60 minutes", slide: str = "15 minutes"

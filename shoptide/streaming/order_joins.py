@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.money import line_value
-from shoptide.operators.joins import lookup, union_all
+from shoptide.operators.frames import union_all
+from shoptide.operators.joins import lookup
 from shoptide.operators.split import EXPIRY_SECONDS, split_as_handled
-from shoptide.operators.wide import LINE_HALF, ORDER_HALF, WIDE_ROW, wide_rows
-from shoptide.schemas import ENVELOPE, MONEY, POSITION, TOTAL, names_of
+from shoptide.operators.versions import first_per_key
+from shoptide.operators.wide import LINE_HALF, LINE_RENAMES, ORDER_HALF, WIDE_ROW, wide_rows
+from shoptide.schemas import ENVELOPE, MONEY, POSITION, TOTAL
 from shoptide.session import together
 from shoptide.sources.keyed import KeyedTable
+from shoptide.sources.topics import Arrivals, Topic
 from shoptide.streaming.job import Batch, StreamJob
-from shoptide.streaming.lines import LineEnricher
-from shoptide.streaming.orders import OrderEnricher
+from shoptide.streaming.lines import enriched_lines
+from shoptide.streaming.orders import enriched_orders
 from shoptide.streaming.upserts import Upsert, keep_first
 
 
@@ -39,14 +42,18 @@ class OrderLineJob(StreamJob):
         """Write the output rows that a batch adds, changes or removes, and then the batch itself."""
         touched = union_all(rows.select("order_id") for rows in (orders.new, lines.new, lines.old)).dropna()
         self.output.replace(self.output.matching(touched), self.derive(orders.preview(touched), lines.preview(touched)))
-        together(orders.apply, lines.apply)
+        together(self.spark, orders.apply, lines.apply)
 
     def read(self) -> DataFrame:
         return self.output.read()
 
 
 class WideOrderJob(OrderLineJob):
-    """Join the enriched orders and lines, split the paid amounts and keep the wide table by day."""
+    """Join the enriched orders and lines, split the paid amounts and keep the wide table by day.
+
+    The input is the warehouse in which the two enrichment jobs publish. A line that arrives after
+    others of its order may change their shares; their rows are then corrected in the same step.
+    """
 
     name = "wide-orders"
 
@@ -60,19 +67,19 @@ class WideOrderJob(OrderLineJob):
 
     def open(self, source: str, files_per_batch: int | None = None) -> list[DataFrame]:
         """The enriched orders and lines that were published in the warehouse folder ``source``."""
-        return [job(self.spark, source).published.stream(files_per_batch) for job in (OrderEnricher, LineEnricher)]
+        return [topic(self.spark, source).stream(files_per_batch) for topic in (enriched_orders, enriched_lines)]
 
     def process(self, batch: Batch) -> None:
         orders, lines = batch.inputs
         orders = orders.withColumnsRenamed({"id": "order_id", "create_date": "dt"})
-        lines = lines.withColumnsRenamed({"id": "order_detail_id", "order_price": "sku_price", "create_time": "line_time"})
+        lines = lines.withColumnsRenamed(LINE_RENAMES)
         self.refresh(
             _first(self.orders, orders, ["order_id"], batch, [*POSITION, "-revision"]),
             _first(self.lines, lines, ["order_detail_id"], batch, POSITION),
         )
 
     def derive(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
-        return wide_rows(orders.select(*names_of(ORDER_HALF)), lines.select(*names_of(LINE_HALF)))
+        return wide_rows(orders, lines, lines.select("order_id").dropna())
 
 
 class ArrivalSplitJob(OrderLineJob):
@@ -83,6 +90,10 @@ class ArrivalSplitJob(OrderLineJob):
     """
 
     name = "arrival-split"
+    used_columns = {
+        "order_info": ("id", "seq", "received_at", "original_total_amount", "final_total_amount"),
+        "order_detail": ("id", "seq", "received_at", "order_id", "order_price", "sku_num"),
+    }
 
     def __init__(self, spark: SparkSession, warehouse: str | None = None, expiry_seconds: int = EXPIRY_SECONDS):
         super().__init__(spark, warehouse)
@@ -113,42 +124,64 @@ class ArrivalSplitJob(OrderLineJob):
 class WindowJoinJob(StreamJob):
     """Pair orders and lines whose arrivals share a sliding window, and keep each pair's first meeting.
 
-    Each side is reduced to one version per window before the join, so an order with many versions
-    and many lines costs their sum and not their product.
+    A batch looks only at the earlier messages that arrived within one window length of it. Orders are
+    reduced to one version per window before the join, so an order with many versions and many lines
+    costs their sum and not their product.
     """
 
     name = "window-join"
     inputs = ("order_info", "order_detail")
+    used_columns = {
+        "order_info": ("seq", "received_at", "id", "order_status"),
+        "order_detail": ("seq", "received_at", "id", "order_id", "sku_num"),
+    }
 
     def __init__(
-        self, spark: SparkSession, warehouse: str | None = None, length: str = "20 seconds", slide: str = "8 seconds"
+        self, spark: SparkSession, warehouse: str | None = None, length_seconds: int = 20, slide_seconds: int = 8
     ):
         super().__init__(spark, warehouse)
         state = f"{self.warehouse}/state/{self.name}"
-        slot, pair = ["window_end", "order_id"], ["order_id", "order_detail_id"]
-        order = "order_status string, order_seq bigint"
-        line = "order_detail_id bigint, sku_num bigint, line_seq bigint"
-        where = "window_end timestamp, order_id bigint"
-        self.orders = KeyedTable(spark, f"{state}/orders", f"{where}, {order}", slot)
-        self.lines = KeyedTable(spark, f"{state}/lines", f"{where}, {line}", [*slot, "order_detail_id"])
-        self.pairs = KeyedTable(spark, f"{self.warehouse}/dws/window_pair", f"{where}, {order}, {line}", pair)
-        self._window = F.window("received_at", length, slide)
+        meeting = (
+            "order_id bigint, order_detail_id bigint, window_end timestamp, order_status string, sku_num bigint, "
+            "order_seq bigint, line_seq bigint"
+        )
+        self.orders = Topic(spark, f"{state}/orders", "id bigint, order_status string")
+        self.lines = Topic(spark, f"{state}/lines", "id bigint, order_id bigint, sku_num bigint")
+        self.pairs = KeyedTable(spark, f"{self.warehouse}/dws/window_pair", meeting, ["order_id", "order_detail_id"])
+        self._length_seconds = length_seconds
+        self._window = F.window("received_at", f"{length_seconds} seconds", f"{slide_seconds} seconds")
 
     def process(self, batch: Batch) -> None:
-        orders, lines = (rows.withColumn("window_end", self._window["end"]) for rows in batch.inputs)
-        orders = orders.withColumnsRenamed({"id": "order_id", "seq": "order_seq"})
-        lines = lines.withColumnsRenamed({"id": "order_detail_id", "seq": "line_seq"}).where("order_id IS NOT NULL")
-        orders = _first(self.orders, orders, self.orders.key, batch, ["order_seq"])
-        lines = _first(self.lines, lines, self.lines.key, batch, ["line_seq"])
-        touched = union_all(half.new.select(*self.orders.key) for half in (orders, lines))
-        slot = F.struct(*self.orders.key).alias("slot")
-        waiting = orders.preview(touched).select(slot, "order_status", "order_seq")
-        meetings = lookup(lines.preview(touched).select("*", slot), waiting, "slot", "inner")
-        _first(self.pairs, meetings, self.pairs.key, None, ["window_end", "order_seq", "line_seq"]).apply()
-        together(orders.apply, lines.apply)
+        orders, lines = batch.inputs
+        arrivals = Arrivals.of(union_all(batch.inputs))
+        if arrivals is None:
+            return
+        nearby = arrivals.widened(self._length_seconds)
+        meetings = self._meetings(
+            union_all([orders, self.orders.during(nearby)]), union_all([lines, self.lines.during(nearby)])
+        )
+        # Copies cannot change a first meeting, so a replayed batch may remember its messages twice.
+        together(
+            self.spark,
+            keep_first(self.pairs, meetings, self.pairs.key, ["window_end", "order_seq", "line_seq"]).apply,
+            lambda: self.orders.append(orders, arrivals),
+            lambda: self.lines.append(lines, arrivals),
+        )
 
     def read(self) -> DataFrame:
-        return self.pairs.read().select("order_id", "order_detail_id", "window_end", "order_status", "sku_num")
+        return self.pairs.read().drop("order_seq", "line_seq")
+
+    def _meetings(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
+        orders = self._in_slots(orders, "id").selectExpr("slot", "order_status", "seq AS order_seq")
+        lines = self._in_slots(lines.where("order_id IS NOT NULL"), "order_id")
+        return lookup(lines, first_per_key(orders, ["slot"], ["order_seq"]), "slot", "inner").selectExpr(
+            "slot.*", "id AS order_detail_id", "order_status", "sku_num", "order_seq", "seq AS line_seq"
+        )
+
+    def _in_slots(self, messages: DataFrame, order_id: str) -> DataFrame:
+        """Each message once for each window that holds it. A ``slot`` is one order's part of a window."""
+        slot = f"struct({order_id} AS order_id, window.end AS window_end) AS slot"
+        return messages.withColumn("window", self._window).selectExpr("*", slot)
 
 
 def _first(

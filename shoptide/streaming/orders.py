@@ -1,26 +1,20 @@
-"""Jobs on the order stream: enrichment, first orders, the daily index and payment alerts."""
+"""Jobs on the order stream: enrichment and the daily index."""
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.functions.times import interval_start, midnight, utc_clock, utc_date
-from shoptide.operators.first_orders import (
-    BUYER_STATUS,
-    EARLIEST_FIRST,
-    buyer_status,
-    flag_first_orders,
-    status_claims,
-)
-from shoptide.operators.joins import lookup, restrict, union_all
+from shoptide.functions.times import utc_clock, utc_date
+from shoptide.operators.first_orders import EARLIEST_FIRST, flag_first_orders, status_claims
+from shoptide.operators.frames import union_all
+from shoptide.operators.joins import restrict
 from shoptide.operators.versions import latest_per_key
 from shoptide.schemas import MONEY, POSITION, SOURCE_TABLES, names_of, with_position
 from shoptide.session import together
 from shoptide.sources.keyed import KeyedTable
-from shoptide.sources.topics import Quarantine, Topic
+from shoptide.sources.topics import Arrivals, Quarantine, Topic
+from shoptide.streaming.buyers import BuyerStatus
 from shoptide.streaming.dimensions import ProvinceJob, UserJob
-from shoptide.streaming.job import Batch, StreamJob
+from shoptide.streaming.job import PRINTED_ROWS, Batch, StreamJob
 from shoptide.streaming.upserts import Upsert, keep_first, keep_latest
 
 ENRICHED_ORDER = (
@@ -28,37 +22,19 @@ ENRICHED_ORDER = (
     "province_name string, province_area_code string, province_iso_code string, "
     "user_age_group string, user_gender string"
 )
-PRINTED_ROWS = 100
-
-
-class BuyerStatus(KeyedTable):
-    """The stored table that says who has ordered before, and which order was their first."""
-
-    def __init__(self, spark: SparkSession, warehouse: str):
-        super().__init__(spark, f"{warehouse}/dwd/buyer_status", BUYER_STATUS, ["user_id"])
 
-    def rebuild(self, orders: DataFrame) -> None:
-        """Replace the table by what ``orders`` say."""
-        self.overwrite(buyer_status(orders))
 
-    def add_load(self, load: DataFrame, since: date | str) -> DataFrame:
-        """Add the new buyers of ``load``, the orders that arrived from ``since`` on, and flag it.
-
-        Only buyers known before ``since`` count as known, so a second run gives the same flags.
-        """
-        stored = self.matching(load.select("user_id"))
-        known = stored.where(F.col("received_at") < midnight(since)).selectExpr("user_id", "true AS known_user")
-        newcomers = buyer_status(load).join(known, "user_id", "left_anti")
-        keep_first(self, newcomers, ["user_id"], EARLIEST_FIRST).apply()
-        flagged = lookup(flag_first_orders(load, newcomers), known, "user_id")
-        return flagged.selectExpr("id", "user_id", "coalesce(known_user, false) AS known_user", "if_first_order")
+def enriched_orders(spark: SparkSession, warehouse: str) -> Topic:
+    """The topic in which ``OrderEnricher`` publishes."""
+    return Topic(spark, f"{warehouse}/dwd/order_info", f"revision int, {ENRICHED_ORDER}")
 
 
 class OrderEnricher(StreamJob):
     """Add time parts, the first-order flag, province and user to each order message, and publish it.
 
-    When a late order turns out to be its user's first, the messages whose flag it makes wrong are
-    published again with a higher ``revision``.
+    Each batch looks at the newest stored dimensions, and messages without a creation time go to
+    quarantine. When a late order turns out to be its user's first, the messages whose flag it makes
+    wrong are published again with a higher ``revision``. With ``echo``, each batch's first rows are printed.
     """
 
     name = "enrich-orders"
@@ -66,20 +42,24 @@ class OrderEnricher(StreamJob):
 
     def __init__(self, spark: SparkSession, warehouse: str | None = None, echo: bool = False):
         super().__init__(spark, warehouse)
+        self.users = UserJob(spark, self.warehouse)
+        self.provinces = ProvinceJob(spark, self.warehouse)
         self.status = BuyerStatus(spark, self.warehouse)
-        self.published = Topic(spark, f"{self.warehouse}/dwd/order_info", f"revision int, {ENRICHED_ORDER}")
+        self.published = enriched_orders(spark, self.warehouse)
         self.quarantine = Quarantine(spark, self.warehouse, self.name)
         self._echo = echo
 
     def process(self, batch: Batch) -> None:
         messages = batch.cache(with_position(batch.rows).distinct())
+        arrivals = Arrivals.of(messages)
         orders = messages.where("create_time IS NOT NULL")
         firsts = keep_first(self.status, status_claims(orders), ["user_id"], EARLIEST_FIRST, batch)
-        enriched = self._enrich(self.published.unseen(orders), firsts.new.unionByName(firsts.kept), orders)
+        enriched = self._enrich(self.published.unseen(orders, arrivals), firsts.new.unionByName(firsts.kept), orders)
         if self._echo:
             enriched.show(PRINTED_ROWS, truncate=False)
         together(
-            lambda: self.published.append(union_all([enriched, *self._corrections(firsts)])),
+            self.spark,
+            lambda: self.published.append(union_all([enriched, *self._corrections(firsts)]), arrivals),
             lambda: self.quarantine.reject(messages.where("create_time IS NULL"), "'no_create_time'"),
         )
         firsts.apply()
@@ -94,12 +74,13 @@ class OrderEnricher(StreamJob):
         province = ("name AS province_name", "area_code AS province_area_code", "iso_code AS province_iso_code")
         user = ("age_group AS user_age_group", "gender_name AS user_gender")
         orders = flag_first_orders(orders, status)
-        orders = UserJob(self.spark, self.warehouse).enrich(orders, "user_id", *user, keys=keys)
-        orders = ProvinceJob(self.spark, self.warehouse).enrich(orders, "province_id", *province)
+        orders = self.users.enrich(orders, "user_id", *user, keys=keys)
+        orders = self.provinces.enrich(orders, "province_id", *province, keys=keys)
         parts = {"create_date": utc_date("create_time"), "create_hour": utc_clock("create_time")}
         return orders.withColumns({**parts, "revision": F.lit(0)})
 
     def _corrections(self, firsts: Upsert) -> list[DataFrame]:
+        """New revisions of the published messages whose flag the batch makes wrong, if there may be any."""
         if self.status.is_new() or firsts.old.isEmpty():
             return []
         published = restrict(self.published.read(), firsts.old.select("user_id"))
@@ -128,117 +109,3 @@ class OrderIndexJob(StreamJob):
 
     def read(self) -> DataFrame:
         return self.index.read().drop("seq")
-
-
-class FirstArrivalJob(StreamJob):
-    """Flag first orders as they arrive, never taking a flag back, beside the truly earliest order.
-
-    A buyer's flag goes to their earliest order in the first interval that brings any.
-    """
-
-    name = "first-arrivals"
-    inputs = ("order_info",)
-
-    def __init__(self, spark: SparkSession, warehouse: str | None = None, interval_seconds: int = 3):
-        super().__init__(spark, warehouse)
-        order = "id bigint, user_id bigint, seq bigint, received_at timestamp, create_time timestamp"
-        buyer = (
-            "user_id bigint, flagged struct<arrived timestamp, create_time timestamp, id bigint>, "
-            "earliest struct<create_time timestamp, id bigint>"
-        )
-        self.orders = KeyedTable(spark, f"{self.warehouse}/state/{self.name}/orders", order, ["id", "user_id"])
-        self.buyers = KeyedTable(spark, f"{self.warehouse}/state/{self.name}/buyers", buyer, ["user_id"])
-        self._arrived = interval_start("received_at", interval_seconds).alias("arrived")
-
-    def process(self, batch: Batch) -> None:
-        orders = keep_first(self.orders, batch.rows.select(*self.orders.columns), ["id"], batch=batch)
-        # A displaced version may have held its buyer's flag, so those buyers are worked out afresh.
-        unsure = orders.old.select("user_id").dropna().distinct()
-        before = self.buyers.matching(orders.new.select("user_id").union(unsure))
-        remaining = self.orders.matching(unsure).join(orders.old.select("id"), "id", "left_anti")
-        claims = before.join(unsure, "user_id", "left_anti").unionByName(self._claims(remaining.unionByName(orders.new)))
-        after = claims.groupBy("user_id").agg(F.min("flagged").alias("flagged"), F.min("earliest").alias("earliest"))
-        self.buyers.replace(before, after)
-        orders.apply()
-
-    def read(self) -> DataFrame:
-        orders = lookup(self.orders.read().where("create_time IS NOT NULL"), self.buyers.read(), "user_id")
-        return orders.selectExpr(
-            "id", "user_id", "if(id = flagged.id, '1', '0') AS if_first_order", "id <=> earliest.id AS is_earliest"
-        )
-
-    def _claims(self, orders: DataFrame) -> DataFrame:
-        return orders.dropna(subset=["user_id", "create_time"]).select(
-            "user_id",
-            F.struct(self._arrived, "create_time", "id").alias("flagged"),
-            F.struct("create_time", "id").alias("earliest"),
-        )
-
-
-class UnpaidAlertJob(StreamJob):
-    """Raise an alert for each order that reaches its payment deadline neither paid nor cancelled.
-
-    The job's clock is the latest arrival that it has seen. A late message that proves an order was
-    settled in time withdraws its alert.
-    """
-
-    name = "unpaid-alerts"
-    inputs = ("order_info",)
-
-    def __init__(self, spark: SparkSession, warehouse: str | None = None):
-        super().__init__(spark, warehouse)
-        order = f"id bigint, user_id bigint, expire_time timestamp, final_total_amount {MONEY}"
-        progress = f"{order}, seq bigint, settled_at timestamp, paid boolean, cancelled boolean"
-        self.alerts = KeyedTable(spark, f"{self.warehouse}/ads/unpaid_alert", f"{order}, outcome string", ["id"])
-        self.orders = KeyedTable(spark, f"{self.warehouse}/state/{self.name}/orders", progress, ["id"])
-        self.clock = KeyedTable(spark, f"{self.warehouse}/state/{self.name}/clock", "micros bigint", ["micros"])
-
-    def process(self, batch: Batch) -> None:
-        then, now = self._advance(batch.rows)
-        before = self.orders.matching(batch.rows.select("id"))
-        after = batch.cache(_fold_progress(before.unionByName(_progress_of(batch.rows))))
-        due = after
-        if then is not None:
-            ran_out = self.orders.where(F.col("expire_time").between(_instant(then), _instant(now)))
-            due = after.unionByName(ran_out.join(after.select("id"), "id", "left_anti"))
-        unsettled = due.where(F.col("expire_time") < _instant(now)).where("settled_at IS NULL OR settled_at > expire_time")
-        outcome = F.when(F.col("paid"), "paid_late").when(F.col("cancelled"), "cancelled_late").otherwise("open")
-        self.alerts.replace(self.alerts.matching(due.select("id")), unsettled.withColumn("outcome", outcome))
-        together(
-            lambda: self.orders.replace(before, after),
-            lambda: self.clock.overwrite(self.spark.sql("SELECT bigint(:now) AS micros", {"now": now})),
-        )
-
-    def read(self) -> DataFrame:
-        return self.alerts.read()
-
-    def _advance(self, messages: DataFrame) -> tuple[int | None, int | None]:
-        """The clock before and after these messages, in epoch microseconds."""
-        times = union_all([self.clock.read(), messages.selectExpr("unix_micros(received_at) AS arrival")])
-        return tuple(times.selectExpr("max(micros)", "max(coalesce(micros, arrival))").first())
-
-
-def _instant(micros: int | None) -> Column:
-    return F.timestamp_micros(F.lit(micros).cast("bigint"))
-
-
-def _progress_of(messages: DataFrame) -> DataFrame:
-    return messages.selectExpr(
-        "id",
-        "user_id",
-        "expire_time",
-        "final_total_amount",
-        "seq",
-        "if(order_status IN ('paid', 'cancelled'), operate_time, NULL) AS settled_at",
-        "order_status <=> 'paid' AS paid",
-        "order_status <=> 'cancelled' AS cancelled",
-    )
-
-
-def _fold_progress(progress: DataFrame) -> DataFrame:
-    """One row per order. Folding a row in twice, or in another order, changes nothing."""
-    return progress.groupBy("id").agg(
-        *(F.min_by(name, "seq").alias(name) for name in ("user_id", "expire_time", "final_total_amount")),
-        *(F.min(name).alias(name) for name in ("seq", "settled_at")),
-        *(F.bool_or(name).alias(name) for name in ("paid", "cancelled")),
-    )

@@ -5,53 +5,53 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.functions.json_fields import whole_number_at, with_document
-from shoptide.operators.changes import classify_changes, routed_images, routed_messages, with_fields
-from shoptide.operators.joins import union_all
-from shoptide.schemas import FEED_ORIGINS, POSITION, SOURCE_TABLES, key_of, names_of, with_position
+from shoptide.operators.changes import classify_changes, deliveries
+from shoptide.operators.frames import union_all
+from shoptide.schemas import FEED_ORIGINS, POSITION, with_position
 from shoptide.session import together
 from shoptide.sources.inputs import read_table
 from shoptide.sources.keyed import KeyedTable
-from shoptide.sources.topics import Quarantine, TopicSet
+from shoptide.sources.topics import Arrivals, Quarantine, TopicSet
 from shoptide.streaming.job import Batch, StreamJob
 
+BOTH_FEEDS = ("change_feed_object", "change_feed_array")
+
 
 class ChangeRouter(StreamJob):
     """Send the row images of one or both change feeds to the topic ``ods_<table>``.
 
     The object feed passes on inserts, updates and reloads, the array feed only inserts. A table not
-    seen before gets a new topic. Broken bodies go to quarantine, and so does a note of each routed
-    row that the typed streams will have to skip for lack of a key.
+    seen before gets a new topic. Broken bodies go to quarantine, and so does a copy of each routed
+    row that the typed streams will have to skip for lack of a key. A router for each feed may run on
+    the same warehouse at the same time.
     """
 
     name = "route-changes"
-    inputs = ("change_feed_object", "change_feed_array")
 
-    def __init__(self, spark: SparkSession, warehouse: str | None = None, feeds: Sequence[str] = inputs):
+    def __init__(self, spark: SparkSession, warehouse: str | None = None, feeds: Sequence[str] = BOTH_FEEDS):
+        if not feeds or not set(feeds) <= set(BOTH_FEEDS):
+            raise ValueError(f"expected one or both of {BOTH_FEEDS}, got {feeds}")
         super().__init__(spark, warehouse)
         self.topics = TopicSet(spark, f"{self.warehouse}/ods/changes", "op string, row_id string, payload string")
         self.quarantine = Quarantine(spark, self.warehouse, ChangeRouter.name)
         self.inputs = tuple(feeds)
+        # Each choice of feeds saves a position of its own.
         self.name = "+".join([self.name, *feeds])
 
     def process(self, batch: Batch) -> None:
-        feeds = (with_position(rows, FEED_ORIGINS[feed]) for feed, rows in zip(self.inputs, batch.inputs))
-        records = batch.cache(classify_changes(union_all(feeds).distinct()))
-        broken = records.where("outcome = 'bad_json'").drop("images")
+        feeds = (with_position(rows, FEED_ORIGINS[feed]) for feed, rows in zip(self.inputs, batch.inputs, strict=True))
+        messages = batch.cache(deliveries(classify_changes(union_all(feeds).distinct())))
+        arrivals = Arrivals.of(messages)
+        rejected = messages.where("reason IS NOT NULL").withColumnRenamed("payload", "body")
         together(
-            lambda: self.topics.publish(routed_messages(records)),
-            lambda: self.quarantine.reject(union_all([broken, _keyless_images(records)]), "outcome"),
+            self.spark,
+            lambda: self.topics.publish(messages.where("topic IS NOT NULL"), arrivals),
+            lambda: self.quarantine.publish(rejected, Arrivals.of(rejected)),
         )
 
     def read(self) -> DataFrame:
         return self.topics.read().select(*POSITION, "topic", "op", "row_id", "payload")
 
-    def typed_stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """A source table's topic as a stream of typed rows."""
-        messages = self.topics.subscribe(f"ods_{table}", files_per_batch)
-        rows = with_fields(with_document(messages, "payload"), table).where(F.isnotnull(key_of(table)))
-        return rows.select(*POSITION, "received_at", *names_of(SOURCE_TABLES[table]))
-
 
 class ResumedRouter(ChangeRouter):
     """Take over routing of the object feed after ``position``, the last ``seq`` that another system handled.
@@ -69,14 +69,7 @@ class ResumedRouter(ChangeRouter):
         self._position = position
 
     def open(self, source: str, files_per_batch: int | None = None) -> list[DataFrame]:
-        (feed,) = self.inputs
-        if self.progress.is_new():
-            start = self._position
-            if start is None:
-                (start,) = read_table(self.spark, source, feed).agg(F.max("seq")).first()
-            row = "SELECT :feed AS feed, bigint(:start) AS started_after, bigint(:start) AS position"
-            self.progress.overwrite(self.spark.sql(row, {"feed": feed, "start": start}))
-        start = self.progress.read().first().started_after
+        start = self._take_over(source) if self.progress.is_new() else self.progress.read().first().started_after
         (stream,) = super().open(source, files_per_batch)
         return [stream if start is None else stream.where(F.col("seq") > start)]
 
@@ -98,13 +91,11 @@ class ResumedRouter(ChangeRouter):
             F.lit(progress.position).cast("bigint").alias("new_position"),
         )
 
-
-def _keyless_images(records: DataFrame) -> DataFrame:
-    keys = {key_of(table) for table in SOURCE_TABLES}
-    tables_keyed_by = {key: [table for table in SOURCE_TABLES if key_of(table) == key] for key in sorted(keys)}
-    lacks_key = (
-        F.when(F.col("source_table").isin(tables), whole_number_at("doc", f"$.{key}").isNull())
-        for key, tables in tables_keyed_by.items()
-    )
-    keyless = routed_images(records).where(F.coalesce(*lacks_key))
-    return keyless.selectExpr(*POSITION, "received_at", "'no_key' AS outcome", "to_json(doc) AS body")
+    def _take_over(self, source: str) -> int | None:
+        (feed,) = self.inputs
+        start = self._position
+        if start is None:
+            (start,) = read_table(self.spark, source, feed).agg(F.max("seq")).first()
+        row = "SELECT :feed AS feed, bigint(:start) AS started_after, bigint(:start) AS position"
+        self.progress.overwrite(self.spark.sql(row, {"feed": feed, "start": start}))
+        return start

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.operators.frames import no_rows
 from shoptide.operators.versions import first_per_key, latest_per_key
 from shoptide.sources.keyed import KeyedTable
 from shoptide.streaming.job import Batch
@@ -13,62 +14,43 @@ from shoptide.streaming.job import Batch
 class Upsert:
     """What a batch would change in a table that keeps one version per value of ``by``.
 
-    ``new`` holds the batch's rows that win, and ``old`` the stored rows that they displace. Both are
-    empty once the batch has been applied, so whatever is derived from them is safe to replay.
+    ``new`` holds the batch's rows that win, ``old`` the stored rows that they displace, and ``kept``
+    the stored rows that the batch contested in vain. ``new`` and ``old`` are empty once the batch has
+    been applied, so whatever is derived from them is safe to replay.
     """
 
-    def __init__(
-        self,
-        table: KeyedTable,
-        rows: DataFrame,
-        by: Sequence[str],
-        order: Sequence[str],
-        latest: bool,
-        batch: Batch | None,
-    ):
+    def __init__(self, table: KeyedTable, by: Sequence[str], new: DataFrame, old: DataFrame, kept: DataFrame):
         self.table, self._by = table, list(by)
-        best = (latest_per_key if latest else first_per_key)(rows, by, order)
-        rank = f"struct({', '.join(order)})"
-        stored = table.matching(rows.select(*by)).selectExpr(*by, "struct(*) AS _stored", f"{rank} AS _stored_rank")
-        wins = f"coalesce({rank} {'>' if latest else '<'} _stored_rank, true) AS _wins"
-        contest = best.join(stored, self._by, "left").selectExpr(*best.columns, "_stored", wins)
-        self._contest = batch.cache(contest) if batch else contest
-
-    @property
-    def new(self) -> DataFrame:
-        return self._contest.where("_wins").drop("_stored", "_wins")
-
-    @property
-    def old(self) -> DataFrame:
-        return self._contest.where("_wins AND _stored IS NOT NULL").select("_stored.*")
-
-    @property
-    def kept(self) -> DataFrame:
-        """The stored rows that the batch contested in vain."""
-        return self._contest.where("NOT _wins").select("_stored.*")
+        self.new, self.old, self.kept = new, old, kept
 
     def preview(self, keys: DataFrame) -> DataFrame:
-        """What ``table.matching(keys)`` will hold after ``apply``; ``keys`` must cover ``new``."""
+        """All ``new`` rows, and the stored rows matching ``keys`` that they leave in place."""
+        if self.table.is_new():
+            return self.new
         unchanged = self.table.matching(keys).join(self.new.select(*self._by), self._by, "left_anti")
         return unchanged.unionByName(self.new)
 
     def apply(self, complete: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Store the winners, after ``complete`` has added any derived columns."""
-        self.table.replace(self.old, complete(self.new) if complete else self.new)
+        rows = complete(self.new) if complete else self.new
+        if set(self._by) == set(self.table.key):
+            self.table.upsert(rows)
+        else:
+            self.table.replace(self.old, rows)
 
 
 def keep_first(
     table: KeyedTable, rows: DataFrame, by: Sequence[str], order: Sequence[str] = ("seq",), batch: Batch | None = None
 ) -> Upsert:
     """The row that sorts first by ``order`` wins. Given a ``batch``, the outcome is cached for it."""
-    return Upsert(table, rows, by, order, False, batch)
+    return _contest(table, rows, first_per_key(rows, by, order), by, order, "<", batch)
 
 
 def keep_latest(
     table: KeyedTable, rows: DataFrame, by: Sequence[str], order: Sequence[str] = ("seq",), batch: Batch | None = None
 ) -> Upsert:
     """The row that sorts last by ``order`` wins, and replaces the stored one whole."""
-    return Upsert(table, rows, by, order, True, batch)
+    return _contest(table, rows, latest_per_key(rows, by, order), by, order, ">", batch)
 
 
 def update_totals(totals: KeyedTable, upsert: Upsert, measure: Callable[[DataFrame], DataFrame], token: str) -> None:
@@ -85,3 +67,31 @@ def update_totals(totals: KeyedTable, upsert: Upsert, measure: Callable[[DataFra
     before = totals.matching(difference.select(*totals.key))
     after = before.unionByName(difference).groupBy(*totals.key).agg(*(F.sum(name).alias(name) for name in sums))
     totals.replace(before, after.where(F.col(sums[0]) > 0), token)
+
+
+def _contest(
+    table: KeyedTable,
+    rows: DataFrame,
+    best: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    beats: str,
+    batch: Batch | None,
+) -> Upsert:
+    """Set the ``best`` of each key's ``rows`` against the stored version."""
+    if table.is_new():
+        nothing = no_rows(table.spark, table.schema)
+        return Upsert(table, by, batch.cache(best) if batch else best, old=nothing, kept=nothing)
+    rank = f"struct({', '.join(order)})"
+    stored = table.covering(rows.select(*by)).selectExpr(*by, "struct(*) AS _stored", f"{rank} AS _stored_rank")
+    wins = f"coalesce({rank} {beats} _stored_rank, true) AS _wins"
+    outcome = best.join(stored, list(by), "left").selectExpr(*best.columns, "_stored", wins)
+    if batch:
+        batch.cache(outcome)
+    return Upsert(
+        table,
+        by,
+        new=outcome.where("_wins").drop("_stored", "_wins"),
+        old=outcome.where("_wins AND _stored IS NOT NULL").select("_stored.*"),
+        kept=outcome.where("NOT _wins").select("_stored.*"),
+    )

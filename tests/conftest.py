@@ -1,22 +1,83 @@
-"""The Spark session and the sample tables that all tests share."""
+"""The Spark sessions and the tables that all tests share."""
 
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from shoptide.session import build_session
+from shoptide.operators.ordered import GROUP_LIMIT_SETTING
+from shoptide.session import build_session, configure
+from shoptide.sources.keyed import SMALL_TABLE_SETTING
+from tests.awkward import awkward_tables
+from tests.support import land
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+        # On small tables the time goes into planning and compiling, not into running.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+    }
     session = build_session("shoptide-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(scope="session")
+def strained_spark(spark):
+    """A session far from UTC, in which small tables and groups take the paths meant for huge ones."""
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    session.conf.set(GROUP_LIMIT_SETTING, "10")
+    session.conf.set(SMALL_TABLE_SETTING, "0")
+    return session
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at several scales."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> Path:
+    """A folder of small input tables full of nulls, copies, hot keys and borderline values."""
+    folder = tmp_path_factory.mktemp("awkward")
+    for name, rows in awkward_tables().items():
+        land(folder, name, rows)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def started_cases():
+    """The threads of ``side_by_side``, and the outcome of each case that has been handed to them."""
+    threads = ThreadPoolExecutor(min(6, os.cpu_count() or 1))
+    outcomes: dict[str, Future] = {}
+    yield threads, outcomes
+    threads.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, started_cases) -> Callable:
+    """Lets a parametrized test check all its selected cases at once, since one small query leaves most cores idle.
+
+    The first case starts ``check`` for every case; each then waits for its own outcome.
+    """
+    threads, outcomes = started_cases
+
+    def run(check: Callable) -> None:
+        for case in request.session.items:
+            if case.function is request.function and case.nodeid not in outcomes:
+                outcomes[case.nodeid] = threads.submit(check, **case.callspec.params)
+        outcomes[request.node.nodeid].result()
+
+    return run

@@ -15,10 +15,9 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shoptide import catalog
+from shoptide.catalog import QUERIES
 from shoptide.schemas import INPUTS, struct_of
 
-QUERIES = catalog.queries()
 NOON = datetime(2024, 3, 1, 12, tzinfo=UTC)
 NOON_MS = int(NOON.timestamp()) * 1000
 
@@ -38,7 +37,7 @@ def sql_of(name: str) -> str | None:
 
 def duck(data_dir: Path):
     """A DuckDB connection with a view of each input table in the folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for name in INPUTS:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
@@ -74,7 +73,7 @@ def assert_matches_sql(result: DataFrame, data_dir: Path, sql: str) -> None:
     assert result.dtypes == [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in columns]
     actual, expected = rows_of(result), _ordered(connection.sql(sql).fetchall(), result.columns)
     if "double" in dict(result.dtypes).values():
-        assert actual == [tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in row) for row in expected]
+        assert actual == [tuple(map(_roughly, row)) for row in expected]
         return
     extra, missing = Counter(actual) - Counter(expected), Counter(expected) - Counter(actual)
     assert not extra and not missing, f"extra: {list(extra)[:3]}; missing: {list(missing)[:3]}"
@@ -95,7 +94,12 @@ def settings(spark: SparkSession, values: dict[str, object]):
 
 def _arrow_table(schema: str, rows: list) -> pa.Table:
     fields = to_arrow_schema(struct_of(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
+
+
+def _roughly(value):
+    return pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
 
 
 def _ordered(rows, columns: list[str]) -> list[tuple]:

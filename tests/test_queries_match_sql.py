@@ -2,12 +2,18 @@
 
 import pytest
 
-from tests.support import QUERIES, assert_matches_sql, sql_of
+from shoptide.catalog import QUERIES
+from tests.support import assert_matches_sql, sql_of
 
 RESTATED = [name for name in QUERIES if sql_of(name)]
 
 
 @pytest.mark.parametrize("name", RESTATED)
-def test_on_sample_tables(spark, samples, name):
+def test_on_sample_tables(spark, samples, side_by_side, name):
     data_dir = samples / "sf0.01"
-    assert_matches_sql(QUERIES[name](spark, str(data_dir)), data_dir, sql_of(name))
+    side_by_side(lambda name: assert_matches_sql(QUERIES[name](spark, str(data_dir)), data_dir, sql_of(name)))
+
+
+@pytest.mark.parametrize("name", RESTATED)
+def test_on_awkward_rows(strained_spark, awkward, side_by_side, name):
+    side_by_side(lambda name: assert_matches_sql(QUERIES[name](strained_spark, str(awkward)), awkward, sql_of(name)))
