@@ -57,6 +57,12 @@ def awkward(spark, tmp_path_factory) -> Path:
     return folder
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request, samples, awkward) -> Path:
+    """Runs a test once on sample tables and once on awkward rows."""
+    return samples / "sf0.01" if request.param == "sample" else awkward
+
+
 @pytest.fixture(scope="session")
 def started_cases():
     """The threads of ``side_by_side``, and the outcome of each case that has been handed to them."""
