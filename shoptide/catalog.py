@@ -19,7 +19,7 @@ from shoptide.plans import (
     quality,
     sales,
 )
-from shoptide.streaming.activity import DayCloseJob, FirstLaunchJob, NewDeviceMonitor, SessionJob
+from shoptide.streaming.activity import ArrivalDayJob, DayCloseJob, FirstLaunchJob, NewDeviceMonitor, SessionJob
 from shoptide.streaming.alerts import UnpaidAlertJob
 from shoptide.streaming.at_arrival import ArticleAtArrivalJob, OrderAtArrivalJob
 from shoptide.streaming.buyers import FirstArrivalJob
@@ -50,6 +50,7 @@ _JOB_CLASSES = (
     LogChain,
     LogCollector,
     FirstLaunchJob,
+    ArrivalDayJob,
     NewDeviceMonitor,
     DayCloseJob,
     SessionJob,

@@ -17,13 +17,12 @@ def with_document(messages: DataFrame, text: str = "body") -> DataFrame:
     """Add ``doc``: the parsed text, or null unless it is exactly one well-formed JSON object."""
     # Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
     # array [text, its hash]; the hash comes second only if the text was a single value.
-    parsed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
-    checked = (
-        f"pair -> if({_as('pair', '$[1]', 'bigint')} = xxhash64({text}) "
-        f"AND {_as('pair', '$[0]', 'struct<>')} IS NOT NULL, variant_get(pair, '$[0]'), NULL)"
-    )
+    pair = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+    is_single = f"{_as('_pair', '$[1]', 'bigint')} = xxhash64({text})"
+    doc = f"if({is_single} AND {_as('_pair', '$[0]', 'struct<>')} IS NOT NULL, variant_get(_pair, '$[0]'), NULL)"
     # Filters cannot be pushed below a generator, which keeps each of them from parsing again.
-    return messages.selectExpr("*", f"explode_outer(transform(array({parsed}), {checked})) AS doc")
+    parsed = messages.selectExpr("*", f"explode_outer(array({pair})) AS _pair")
+    return parsed.selectExpr(*messages.columns, f"explode_outer(array({doc})) AS doc")
 
 
 def may_hold_text(text: str, word: str) -> Column:

@@ -8,8 +8,9 @@ leading fields rank it. The greatest struct known at or before the row's time ``
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptide.operators.joins import lookup, splittable
-from shoptide.operators.ordered import OrderedGroups, running_max
+from shoptide.operators.hot_keys import HotKeys
+from shoptide.operators.joins import broadcast_if_small, lookup, splittable
+from shoptide.operators.ordered import OrderedGroups, over_groups, running_max
 from shoptide.session import materialize
 
 # A row is compared with every version of its key only where the key has at most this many.
@@ -26,7 +27,7 @@ def as_of_join(rows: DataFrame, versions: DataFrame, on: str, at: str, row_id: s
     busy = versions.groupBy(on).count().where(F.col("count") > SHORT_HISTORY).select(on)
     if busy.isEmpty():
         return _period_join(rows, versions, on, at)
-    busy = materialize(busy)
+    busy = broadcast_if_small(busy)
     calm_sides, busy_sides = ([lookup(side, busy, on, how) for side in (rows, versions)] for how in ("anti", "semi"))
     return _period_join(*calm_sides, on, at).unionByName(materialize(timeline_join(*busy_sides, on, at, row_id)))
 
@@ -41,8 +42,12 @@ def timeline_join(rows: DataFrame, versions: DataFrame, on: str, at: str, row_id
     versions = versions.dropna(subset=[on, "known_at"])
     known = _one_per_instant(versions, on).selectExpr(on, "known_at AS _time", f"{name} AS _version", "false AS _asks")
     timeline = rows.selectExpr("*", f"{at} AS _time", "true AS _asks").unionByName(known, allowMissingColumns=True)
-    groups = OrderedGroups.of(timeline, on, ["_time", "_asks", row_id], rows.select(on).union(versions.select(on)))
-    return groups.preceding(groups.rows, **{name: running_max("_version")}).where("_asks").select(*rows.columns, name)
+    parts = HotKeys(rows.select(on).union(versions.select(on)), on).divide(timeline)
+
+    def answer(groups: OrderedGroups) -> DataFrame:
+        return groups.preceding(groups.rows, **{name: running_max("_version")}).where("_asks")
+
+    return over_groups(parts, on, ["_time", "_asks", row_id], answer).select(*rows.columns, name)
 
 
 def _period_join(rows: DataFrame, versions: DataFrame, on: str, at: str) -> DataFrame:

@@ -20,6 +20,7 @@ from shoptide.functions.json_fields import (
     whole_number_at,
     with_document,
 )
+from shoptide.operators.frames import with_columns_once
 from shoptide.schemas import ENVELOPE, OBJECT_FEED, SOURCE_TABLES, key_of, names_of, struct_of
 
 # The change types that are passed on, as each feed spells them.
@@ -45,7 +46,7 @@ def classify_changes(records: DataFrame) -> DataFrame:
         .when(F.expr("array_max(try_cast(images AS array<struct<>>)) IS NOT NULL"), "routed")
         .otherwise("no_data")
     )
-    return with_document(records).withColumns(parts).withColumn("outcome", outcome).drop("doc")
+    return with_columns_once(with_document(records), parts).withColumn("outcome", outcome).drop("doc")
 
 
 def changes_to(table: str, records: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def with_fields(images: DataFrame, table: str, names: Sequence[str] | None = Non
     """Add a source table's columns, or the named ones, from ``doc``. What doesn't fit is null."""
     schema = struct_of(SOURCE_TABLES[table])
     names = names or schema.fieldNames()
-    return images.withColumns({name: typed_at("doc", f"$.{name}", schema[name].dataType) for name in names})
+    return with_columns_once(images, {name: typed_at("doc", f"$.{name}", schema[name].dataType) for name in names})
 
 
 def fit_status(names: Sequence[str], required: Sequence[str]) -> Column:

@@ -1,9 +1,10 @@
 """Small builders of DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -14,3 +15,13 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that one of them lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns so that each is computed once per row.
+
+    Spark pushes a filter below a projection by repeating the projection's expressions in it. It
+    cannot push one below a generator, and this generator yields exactly one row.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline_outer(F.array(values)))

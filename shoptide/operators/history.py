@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from shoptide.operators.ordered import OrderedGroups, running_last, running_sum
+from shoptide.operators.hot_keys import HotKeys
+from shoptide.operators.ordered import OrderedGroups, over_groups, running_last, running_sum
 
 
 def value_periods(versions: DataFrame, key: str, value: str) -> DataFrame:
@@ -10,9 +11,13 @@ def value_periods(versions: DataFrame, key: str, value: str) -> DataFrame:
 
     Periods are numbered in ``version`` and last from ``valid_from`` to the next one's, ``valid_to``.
     """
-    groups = OrderedGroups.of(versions.select(key, "seq", "received_at", value).distinct(), key, ["seq"], versions)
-    rows = groups.preceding(groups.rows, _previous=running_last(f"struct({value})"))
-    openings = groups.preceding(rows.where(f"NOT _previous <=> struct({value})"), _earlier=running_sum("1"))
+
+    def numbered_changes(groups: OrderedGroups) -> DataFrame:
+        rows = groups.preceding(groups.rows, _previous=running_last(f"struct({value})"))
+        return groups.preceding(rows.where(f"NOT _previous <=> struct({value})"), _earlier=running_sum("1"))
+
+    parts = HotKeys(versions, key).divide(versions.select(key, "seq", "received_at", value).distinct())
+    openings = over_groups(parts, key, ["seq"], numbered_changes)
     periods = openings.selectExpr(key, "int(coalesce(_earlier, 0) + 1) AS version", value, "received_at AS valid_from")
     ends = periods.selectExpr(key, "version - 1 AS version", "valid_from AS valid_to")
     return periods.join(ends, [key, "version"], "left").selectExpr("*", "valid_to IS NULL AS is_current")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import instant
+from shoptide.session import materialize_and_measure
 
 BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_FIELD = 16
@@ -32,6 +33,12 @@ def broadcast_within(table: DataFrame, size: int) -> DataFrame:
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute a table once, measuring it on the way, and mark it for broadcast if it fits."""
+    stored, (size,) = materialize_and_measure(table, _total_bytes(table))
+    return broadcast_within(stored, size)
+
+
 def having_keys(rows: DataFrame, keys: DataFrame, size: int | None = None) -> DataFrame:
     """The ``rows`` that equal some row of ``keys`` in its columns; null equals null.
 
@@ -51,11 +58,9 @@ def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
     groups, and if they are small they are broadcast, so the table is not shuffled.
     """
     ranged = {name: kind for name, kind in keys.dtypes if kind != "string"}
-    text_bytes = [f"coalesce(octet_length({name}), 0)" for name in keys.columns if name not in ranged]
-    row_bytes = " + ".join([str(BYTES_PER_FIELD * len(keys.columns)), *text_bytes])
     measures = (_extent(name, kind) for name, kind in ranged.items())
-    size, *extents = keys.distinct().selectExpr(f"sum({row_bytes})", *measures).first()
-    if size is None:
+    size, *extents = keys.distinct().selectExpr(_total_bytes(keys), *measures).first()
+    if not size:
         return rows.limit(0)
     for (name, kind), extent in zip(ranged.items(), extents, strict=True):
         within = _within(name, kind, extent)
@@ -63,6 +68,13 @@ def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return having_keys(rows, keys, size)
 
 
+def _total_bytes(table: DataFrame) -> str:
+    """An SQL aggregate of a table's size in memory. Text and nested values count with their length as text."""
+    varying = [name for name, kind in table.dtypes if kind == "string" or "<" in kind]
+    texts = [f"coalesce(octet_length(string({name})), 0)" for name in varying]
+    return f"coalesce(sum({' + '.join([str(BYTES_PER_FIELD * len(table.columns)), *texts])}), 0)"
+
+
 def _extent(name: str, kind: str) -> str:
     """SQL that sums up a key column: its days, of which the calendar has few, or else its range."""
     value = f"unix_micros({name})" if kind == "timestamp" else name

@@ -1,10 +1,11 @@
 """Raw app logs, and the launches among them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.json_fields import is_object, string_at, whole_number_at, with_document
 from shoptide.functions.times import date_of, hour_of, is_plausible
+from shoptide.operators.frames import with_columns_once
 from shoptide.operators.versions import first_per_key
 
 # The fields of a log's `common` object: device, user, area, install channel and app version.
@@ -17,18 +18,21 @@ def route_logs(logs: DataFrame) -> DataFrame:
     return with_document(logs).withColumn("topic", topic)
 
 
-def parse_logs(logs: DataFrame) -> DataFrame:
-    """Add each log's ``kind``, common fields and ``ts``, and a ``status`` that says if it is usable."""
+def parse_logs(logs: DataFrame, **more_fields: Column) -> DataFrame:
+    """Add each log's ``kind``, common fields and ``ts``, and a ``status`` that says if it is usable.
+
+    ``more_fields`` are further columns to read from the parsed ``doc``.
+    """
     fields = {name: string_at("doc", f"$.common.{name}") for name in COMMON_FIELDS}
+    fields |= {"ts": whole_number_at("doc", "$.ts"), **more_fields}
     status = (
         "CASE WHEN kind IS NULL THEN 'bad_json' WHEN mid IS NULL THEN 'no_device' "
         "WHEN ts IS NULL THEN 'bad_time' ELSE 'ok' END AS status"
     )
     return (
-        route_logs(logs)
-        .withColumns({"kind": F.expr("nullif(topic, 'rejected')"), **fields, "ts": whole_number_at("doc", "$.ts")})
+        with_columns_once(route_logs(logs), {"kind": F.expr("nullif(topic, 'rejected')"), **fields})
         .withColumn("ts", F.when(is_plausible("ts"), F.col("ts")))
-        .selectExpr(*logs.columns, status, "kind", *COMMON_FIELDS, "ts")
+        .selectExpr(*logs.columns, status, "kind", *fields)
     )
 
 

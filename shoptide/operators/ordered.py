@@ -1,23 +1,19 @@
 """Running aggregates over ordered groups of any size.
 
-A window function hands each group to one task. Here a group above a size limit is cut into
-consecutive slices instead. Each slice runs its own window, and a small table of slice totals
-carries the result of the earlier slices forward. The answer is the same either way.
+A window function hands each group to one task. Here the group of a hot key is cut into consecutive
+slices instead. Each slice runs its own window, and a small table of slice totals carries the result
+of the earlier slices forward. The answer is the same either way.
 """
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoptide.operators.joins import BYTES_PER_FIELD, broadcast_within, lookup
-from shoptide.session import materialize, materialize_and_measure
-
-GROUP_LIMIT_SETTING = "spark.shoptide.maxGroupRows"
-DEFAULT_GROUP_LIMIT = 50_000
-# Group sizes are estimated from so small a share of the keys that a group at the limit shows about this many.
-_SIGHTINGS_AT_LIMIT = 200
+from shoptide.operators.hot_keys import Parts
+from shoptide.operators.joins import broadcast_if_small, lookup
+from shoptide.session import materialize
 
 
 class Running(NamedTuple):
@@ -58,64 +54,61 @@ def running_last(value: str) -> Running:
 
 
 class OrderedGroups:
-    """``rows`` grouped by the column ``key`` and sorted by ``order``, which must tell a group's rows apart."""
+    """``rows`` in groups of bounded size by the column ``key``; ``order`` must tell a group's rows apart."""
 
     def __init__(self, rows: DataFrame, key: str, order: Sequence[str]):
         self.rows = rows
         self._key, self._order = key, list(order)
 
-    @classmethod
-    def of(cls, rows: DataFrame, key: str, order: Sequence[str], keys: DataFrame | None = None) -> Self:
-        """Find the large groups, which runs a small job at once, and slice only those.
-
-        Where ``rows`` are costly, pass cheaper ``keys``: a DataFrame with the key column and at least
-        one row for each of ``rows``. The estimate only picks the method; every row is aggregated.
-        """
-        limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-        share = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
-        group = F.struct(key).alias("_group")
-        sightings = (rows if keys is None else keys).select(key).sample(share, seed=0).groupBy(key).count()
-        large = sightings.where(F.col("count") > limit * share)
-        if large.isEmpty():
-            return cls(rows, key, order)
-        large, (size,) = materialize_and_measure(large, f"sum({BYTES_PER_FIELD} + coalesce(octet_length({key}), 0))")
-        rows, large = rows.select("*", group), broadcast_within(large.select(group), size or 0)
-        whole = lookup(rows, large, "_group", "left_anti").withColumn("_slice", _slice_name(key, F.lit(-1)))
-        sliced = _slices(lookup(rows, large, "_group", "left_semi"), key, order)
-        return cls(whole.unionByName(sliced).drop("_group"), key, order)
-
-    @classmethod
-    def single(cls, rows: DataFrame, order: Sequence[str]) -> Self:
-        """All rows as one group, which is always sliced."""
-        return cls(_slices(rows.withColumn("_all", F.lit(0)), "_all", order), "_all", order)
-
     def preceding(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
         """Add each aggregate over the group's earlier rows; it is null where there are none.
 
         ``rows`` is ``self.rows``, possibly filtered or with more columns.
         """
-        is_sliced = "_slice" in rows.columns
-        window = _earlier("_slice" if is_sliced else self._key, self._order)
-        within = {name: running.over_window(running.value).over(window) for name, running in aggregates.items()}
-        if not is_sliced:
-            return rows.withColumns(within)
-        whole = {name: running.combine(F.col(f"_carry.{name}"), F.col(name)) for name, running in aggregates.items()}
-        carries = self._carries(rows, aggregates)
-        return rows.withColumns(within).join(carries, "_slice", "left").withColumns(whole).drop("_carry")
+        window = _earlier([self._key], self._order)
+        return rows.withColumns({name: each.over_window(each.value).over(window) for name, each in aggregates.items()})
+
+
+class SlicedGroups(OrderedGroups):
+    """Groups of any size. Each ``_slice`` is one range partition's part of a group."""
+
+    def __init__(self, rows: DataFrame, key: str, order: Sequence[str]):
+        # Range borders are drawn at random, so the slice numbers are stored before anything uses them.
+        numbered = materialize(rows.repartitionByRange(key, *order).withColumn("_number", F.spark_partition_id()))
+        super().__init__(numbered.withColumn("_slice", F.struct(key, "_number")), key, order)
+
+    def preceding(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
+        window = _earlier(["_number", self._key], self._order)
+        whole = {
+            name: each.combine(F.col(f"_carry.{name}"), each.over_window(each.value).over(window))
+            for name, each in aggregates.items()
+        }
+        return lookup(rows, self._carries(rows, aggregates), "_slice").withColumns(whole).drop("_carry")
 
     def _carries(self, rows: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
-        """For each slice of a large group, the aggregates over the slices before it."""
+        """For each slice, the aggregates over its group's earlier slices."""
         position = F.struct(*self._order)
-        totals = (running.over_slice(running.value, position).alias(name) for name, running in aggregates.items())
-        slices = rows.where("_slice.number >= 0").groupBy("_slice").agg(*totals)
-        earlier = _earlier("_slice.key", ["_slice.number"])
-        carried = (running.over_window(F.col(name)).over(earlier).alias(name) for name, running in aggregates.items())
-        return materialize(slices.select("_slice", F.struct(*carried).alias("_carry")))
+        totals = (each.over_slice(each.value, position).alias(name) for name, each in aggregates.items())
+        slices = rows.groupBy("_number", self._key).agg(*totals)
+        earlier = _earlier([self._key], ["_number"])
+        carried = (each.over_window(F.col(name)).over(earlier).alias(name) for name, each in aggregates.items())
+        carries = slices.select(F.struct(self._key, "_number").alias("_slice"), F.struct(*carried).alias("_carry"))
+        return broadcast_if_small(carries)
+
+
+def over_groups(
+    parts: Parts, key: str, order: Sequence[str], compute: Callable[[OrderedGroups], DataFrame]
+) -> DataFrame:
+    """Run ``compute`` on the ordinary groups whole and on the hot ones in slices, and stack the results."""
+    result = compute(OrderedGroups(parts.ordinary, key, order))
+    if parts.hot is None:
+        return result
+    return result.union(compute(SlicedGroups(parts.hot, key, order)).select(*result.columns))
 
 
 def sum_before(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over all rows that sort earlier, computed slice by slice."""
-    groups = OrderedGroups.single(rows, order)
+    groups = SlicedGroups(rows.withColumn("_all", F.lit(0)), "_all", order)
     summed = groups.preceding(groups.rows, _before=running_sum(value))
     return summed.selectExpr(*rows.columns, f"coalesce(_before, 0) AS {name}")
 
@@ -129,15 +122,5 @@ def top_per_group(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def _slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    # Range borders are drawn at random, so the slice numbers are stored before anything uses them.
-    ranges = rows.repartitionByRange(key, *order)
-    return materialize(ranges.withColumn("_slice", _slice_name(key, F.spark_partition_id())))
-
-
-def _slice_name(key: str, number: Column) -> Column:
-    return F.struct(F.col(key).alias("key"), number.alias("number"))
-
-
-def _earlier(partition: str, order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def _earlier(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoptide.functions.times import MS_PER_DAY, as_date, midnight_millis, utc_date
+from shoptide.functions.times import MS_PER_DAY, MS_PER_MINUTE, as_date, midnight_millis, utc_date
 from shoptide.operators.components import identity_groups
 from shoptide.operators.dashboard import day_totals, hourly_comparison
 from shoptide.operators.logs import first_launches, parse_logs
@@ -19,7 +19,7 @@ from shoptide.schemas import HISTORY, RAW_LOG, with_position
 from shoptide.session import cached, warehouse_or_scratch
 from shoptide.sources.inputs import read_table
 from shoptide.sources.keyed import store
-from shoptide.streaming.activity import DayCloseJob, FirstLaunchJob, NewDeviceMonitor
+from shoptide.streaming.activity import ArrivalDayJob, DayCloseJob, FirstLaunchJob, NewDeviceMonitor
 
 
 def dau_first_launch_table(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -31,6 +31,17 @@ def dau_first_launch_table(spark: SparkSession, data_dir: str, warehouse: str |
     return FirstLaunchJob(spark, warehouse).run(data_dir).read()
 
 
+def stream_dau_by_arrival_day(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, lateness: str = "1 day"
+) -> DataFrame:
+    """Keep each device's first launch under the day on which it arrived, with state that expires.
+
+    One row per ``arrival_date`` and ``mid``. A past day never changes, at the price that launches
+    from offline phones count late; ``late_launch_report`` shows how many those are.
+    """
+    return ArrivalDayJob(spark, warehouse, lateness).run(data_dir).read()
+
+
 def dau_new_per_interval(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Count, every three seconds, the devices that become active for the first time in their day.
 
@@ -216,6 +227,27 @@ def late_launch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def app_version_health(spark: SparkSession, data_dir: str, slow_ms: int = 3000) -> DataFrame:
+    """How well each app version starts, per day, to catch a bad release while it is rolling out.
+
+    ``restarts`` counts a device's launches beyond the first within one minute, the mark of a crashing
+    app. ``slow_launches`` took more than ``slow_ms`` to load; negative load times are ignored.
+    """
+    loading = "if(start_info.loading_ms >= 0, start_info.loading_ms, NULL) AS loading_ms"
+    return (
+        records.launches(spark, data_dir)
+        .selectExpr("seq", "dt", "vc", "mid", f"ts div {MS_PER_MINUTE} AS minute", loading)
+        .distinct()
+        .groupBy("dt", "vc")
+        .agg(
+            F.count("*").alias("launches"),
+            (F.count("*") - F.countDistinct("mid", "minute")).alias("restarts"),
+            F.count_if(F.col("loading_ms") > slow_ms).alias("slow_launches"),
+            F.avg("loading_ms").alias("avg_loading_ms"),
+        )
+    )
+
+
 def device_user_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link devices that share signed-in users into groups, to count activity by person or household.
 

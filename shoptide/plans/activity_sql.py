@@ -1,7 +1,7 @@
 """The daily-active queries in DuckDB SQL."""
 
 from shoptide.plans.logs_sql import RAW_FIRST_LAUNCHES
-from shoptide.plans.records_sql import DATED_ORDERS, FIRST_LAUNCHES, LAUNCHES, REPORT_DAY, utc_date
+from shoptide.plans.records_sql import DATED_ORDERS, FIRST_LAUNCHES, LAUNCHES, REPORT_DAY, first_versions, utc_date
 
 _FIRST_DAYS = f"(SELECT mid, min(dt) AS first_dt FROM {LAUNCHES} GROUP BY mid)"
 
@@ -10,6 +10,11 @@ SELECT dt, mid, uid, ar, ch, vc, hr, strftime(epoch_ms(ts), '%M') AS min, strfti
 FROM {FIRST_LAUNCHES}
 """
 
+STREAM_DAU_BY_ARRIVAL_DAY = f"""
+SELECT {utc_date("received_at")} AS arrival_date, mid, uid, ar, ch, vc, ts FROM {LAUNCHES}
+QUALIFY row_number() OVER (PARTITION BY arrival_date, mid ORDER BY seq) = 1
+"""
+
 DAU_NEW_PER_INTERVAL = f"""
 SELECT epoch_ms(epoch_us(received_at) // 3000000 * 3000) AS interval_start, count(*) AS new_devices
 FROM {FIRST_LAUNCHES} GROUP BY interval_start
@@ -89,3 +94,11 @@ SELECT dt, arrival_date, (arrival_date - dt)::INT AS days_late, count(*) AS devi
     count(*) / sum(count(*)) OVER (PARTITION BY dt) AS share
 FROM (SELECT dt, {utc_date("received_at")} AS arrival_date FROM {FIRST_LAUNCHES}) GROUP BY dt, arrival_date
 """
+
+APP_VERSION_HEALTH = f"""
+SELECT dt, vc, count(*) AS launches, count(*) FILTER (place > 1) AS restarts,
+    count(*) FILTER (start_info.loading_ms > 3000) AS slow_launches,
+    avg(start_info.loading_ms) FILTER (start_info.loading_ms >= 0) AS avg_loading_ms
+FROM (SELECT *, row_number() OVER (PARTITION BY vc, mid, ts // 60000) AS place FROM {first_versions(LAUNCHES, "seq")})
+GROUP BY dt, vc
+"""

@@ -1,8 +1,10 @@
-"""Raw app logs: collecting, validating and archiving them."""
+"""Raw app logs: collecting, validating and archiving them, and what they say about visits and pages."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.functions.json_fields import string_at, whole_number_at
+from shoptide.functions.times import date_of
 from shoptide.operators.logs import COMMON_FIELDS, parse_logs, route_logs
 from shoptide.session import warehouse_or_scratch
 from shoptide.sources.archive import LogArchive
@@ -67,3 +69,23 @@ def stream_device_sessions(spark: SparkSession, data_dir: str, warehouse: str |
     One row per visit, open ones included, with its first and last time and its logs and launches.
     """
     return SessionJob(spark, warehouse).run(data_dir).read()
+
+
+def page_traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's views, devices and mean stay per app page, from the event logs.
+
+    A view is a usable event log that names its page. Missing and negative stays are not averaged.
+    """
+    page = {"page_id": string_at("doc", "$.page.page_id"), "stay_ms": whole_number_at("doc", "$.page.stay_ms")}
+    return (
+        parse_logs(read_table(spark, data_dir, "app_log"), **page)
+        .where("status = 'ok' AND kind = 'event' AND page_id IS NOT NULL")
+        .select("seq", date_of("ts").alias("dt"), "mid", *page)
+        .distinct()
+        .groupBy("dt", "page_id")
+        .agg(
+            F.count("*").alias("views"),
+            F.countDistinct("mid").alias("devices"),
+            F.expr("avg(stay_ms) FILTER (WHERE stay_ms >= 0) AS avg_stay_ms"),
+        )
+    )

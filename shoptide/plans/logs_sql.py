@@ -49,3 +49,14 @@ WITH marked AS (
 SELECT mid, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS logs, count(*) FILTER (kind = 'start') AS start_logs
 FROM numbered GROUP BY mid, visit
 """
+
+PAGE_TRAFFIC_DAILY = f"""
+WITH shown AS (
+    SELECT seq, {string_at("doc", "page.page_id")} AS page_id, {whole_number_at("doc", "page.stay_ms")} AS stay_ms
+    FROM {documents("app_log")}
+)
+SELECT epoch_ms(ts)::DATE AS dt, page_id, count(*) AS views, count(DISTINCT mid) AS devices,
+    avg(stay_ms) FILTER (stay_ms >= 0) AS avg_stay_ms
+FROM ({LOG_PARSE_VALIDATE}) JOIN shown USING (seq)
+WHERE status = 'ok' AND kind = 'event' AND page_id IS NOT NULL GROUP BY dt, page_id
+"""

@@ -81,7 +81,7 @@ def order_wide_backfill(spark: SparkSession, data_dir: str, as_of: date | str =
     return wide_rows(
         orders.withColumns({"order_id": F.col("id"), "dt": utc_date("create_time")}),
         records.with_article(lines, data_dir),
-        records.order_ids_of_lines(spark, data_dir),
+        records.huge_orders(spark, data_dir),
     )
 
 

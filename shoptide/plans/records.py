@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptide.functions.money import Share, line_value, total, whole_unit_share
 from shoptide.functions.people import age_group, gender_name
 from shoptide.functions.times import as_date, utc_date
+from shoptide.operators.hot_keys import HotKeys
 from shoptide.operators.joins import lookup
 from shoptide.operators.logs import valid_launches
 from shoptide.operators.split import split_paid_amount
@@ -61,15 +62,18 @@ def lines_with_order(spark: SparkSession, data_dir: str, *columns: str) -> DataF
     return lookup(lines(spark, data_dir), placed, "order_id", "inner")
 
 
-def order_ids_of_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``order_id`` of every line message: the cheapest way to see which orders are huge."""
-    return read_table(spark, data_dir, "order_detail").select("order_id").dropna()
+def huge_orders(spark: SparkSession, data_dir: str) -> HotKeys:
+    """The orders that have too many lines for one task."""
+    return HotKeys(read_table(spark, data_dir, "order_detail").where("order_id IS NOT NULL"), "order_id")
 
 
 def paid_lines(spark: SparkSession, data_dir: str, share: Share = whole_unit_share) -> DataFrame:
     """The lines that have an order, with its ``order_time`` and their part of its paid amount."""
-    columns = ("original_total_amount", "final_total_amount", "create_time AS order_time")
-    return split_paid_amount(lines_with_order(spark, data_dir, *columns), share, order_ids_of_lines(spark, data_dir))
+    values = lines(spark, data_dir).select("order_detail_id", "order_id", "sku_id", "sku_num", "line_value")
+    totals = orders(spark, data_dir).selectExpr(
+        "id AS order_id", "original_total_amount", "final_total_amount", "create_time AS order_time"
+    )
+    return split_paid_amount(huge_orders(spark, data_dir).join(values, totals), share)
 
 
 def with_dimension(rows: DataFrame, data_dir: str, table: str, on: str, *columns: str) -> DataFrame:

@@ -20,9 +20,20 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streaming state lives on disk and not in the heap, and a batch uploads only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A JSON object that repeats a key is well-formed; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
+# One machine has little data and few cores, so even tasks matter more than large files, and folders list quickly.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
 
 _configured: weakref.WeakSet[SparkSession] = weakref.WeakSet()
 
@@ -42,9 +53,10 @@ def build_session(name: str, master: str | None = None, settings: dict | None =
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply those of ``SETTINGS`` that the session's owner has not set."""
+    """Apply those of the settings above that the session's owner has not set."""
     if spark not in _configured:
-        for key, value in SETTINGS.items():
+        on_one_machine = spark.sparkContext.master.startswith("local")
+        for key, value in (SETTINGS | SINGLE_MACHINE_SETTINGS if on_one_machine else SETTINGS).items():
             if spark.conf.get(key, None) is None:
                 spark.conf.set(key, value)
         _configured.add(spark)

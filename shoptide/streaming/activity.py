@@ -55,6 +55,43 @@ class FirstLaunchJob(StreamJob):
         return self.table.read().drop(*names_of(ENVELOPE))
 
 
+class ArrivalDayJob(StreamJob):
+    """Keep each device's first launch of each arrival day, remembering only the days that are still open.
+
+    This is the light form of ``FirstLaunchJob``. It goes by the collector's clock, which can be
+    trusted, so a watermark is safe: the seen devices live in Spark's state store, expire ``lateness``
+    after their day has ended, and no batch reads the stored table. In return the input must be read
+    in order of arrival; a launch that is read after its day has expired is not counted.
+    """
+
+    name = "arrival-days"
+    inputs = ("start_log",)
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, warehouse: str | None = None, lateness: str = "1 day"):
+        super().__init__(spark, warehouse)
+        texts = ", ".join(f"{name} string" for name in COMMON_FIELDS)
+        schema, key = f"arrival_date date, {texts}, ts bigint", ["arrival_date", "mid"]
+        self.table = KeyedTable(spark, f"{self.warehouse}/dwd/arrival_day_launch", schema, key, ["arrival_date"])
+        self._lateness = lateness
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        values = [name for name in self.table.columns if name not in self.table.key]
+        return (
+            valid_launches(stream)
+            .withWatermark("received_at", self._lateness)
+            .groupBy(F.window("received_at", "1 day"), "mid")
+            .agg(F.min_by(F.struct(*values), "seq").alias("launch"))
+            .select(utc_date("window.start").alias("arrival_date"), "mid", "launch.*")
+        )
+
+    def process(self, batch: Batch) -> None:
+        self.table.upsert(batch.rows)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
 class DeviceCountJob(StreamJob):
     """A job that counts devices, and so remembers which it has seen on each day."""
 

@@ -48,6 +48,7 @@ class StreamJob(ABC):
     inputs: tuple[str, ...]
     # The columns used from each input, if not all. Spark cannot prune them once a batch has been handed over.
     used_columns: dict[str, tuple[str, ...]] = {}
+    # What ``prepare`` hands over: 'append' for new rows, 'update' for the changed rows of an aggregate.
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, warehouse: str | None = None):
@@ -69,6 +70,10 @@ class StreamJob(ABC):
             for name in self.inputs
         ]
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Streaming steps before ``process``, such as an aggregate whose state Spark keeps."""
+        return stream
+
     def start(self, *streams: DataFrame, checkpoint: str | None = None, every: str | None = None) -> StreamingQuery:
         """Start on one stream per input, from the position saved in ``checkpoint``.
 
@@ -86,7 +91,7 @@ class StreamJob(ABC):
         # Several inputs run as one query, so that their positions are saved together.
         tagged = (rows.select(F.struct("*").alias(name)) for name, rows in zip(self.inputs, streams, strict=True))
         writer = (
-            (union_all(tagged) if several else streams[0])
+            self.prepare(union_all(tagged) if several else streams[0])
             .writeStream.foreachBatch(handle)
             .outputMode(self.output_mode)
             .option("checkpointLocation", str(checkpoint or f"{self.warehouse}/positions/{self.name}"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.money import line_value
 from shoptide.operators.frames import union_all
+from shoptide.operators.hot_keys import HotKeys
 from shoptide.operators.joins import lookup
 from shoptide.operators.split import EXPIRY_SECONDS, split_as_handled
 from shoptide.operators.versions import first_per_key
@@ -35,13 +36,15 @@ class OrderLineJob(StreamJob):
     output: KeyedTable
 
     @abstractmethod
-    def derive(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    def derive(self, orders: DataFrame, lines: DataFrame, huge_orders: HotKeys) -> DataFrame:
         """The output rows of some orders, given all their lines."""
 
     def refresh(self, orders: Upsert, lines: Upsert) -> None:
         """Write the output rows that a batch adds, changes or removes, and then the batch itself."""
         touched = union_all(rows.select("order_id") for rows in (orders.new, lines.new, lines.old)).dropna()
-        self.output.replace(self.output.matching(touched), self.derive(orders.preview(touched), lines.preview(touched)))
+        their_lines = lines.preview(touched).where("order_id IS NOT NULL")
+        rows = self.derive(orders.preview(touched), their_lines, HotKeys(their_lines, "order_id"))
+        self.output.replace(self.output.matching(touched), rows)
         together(self.spark, orders.apply, lines.apply)
 
     def read(self) -> DataFrame:
@@ -78,8 +81,8 @@ class WideOrderJob(OrderLineJob):
             _first(self.lines, lines, ["order_detail_id"], batch, POSITION),
         )
 
-    def derive(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
-        return wide_rows(orders, lines, lines.select("order_id").dropna())
+    def derive(self, orders: DataFrame, lines: DataFrame, huge_orders: HotKeys) -> DataFrame:
+        return wide_rows(orders, lines, huge_orders)
 
 
 class ArrivalSplitJob(OrderLineJob):
@@ -115,10 +118,10 @@ class ArrivalSplitJob(OrderLineJob):
             _first(self.lines, lines, ["order_detail_id"], batch),
         )
 
-    def derive(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
-        joined = lookup(lines, orders.drop("seq").withColumnRenamed("received_at", "ordered_at"), "order_id", "inner")
-        handled = joined.withColumn("handled_at", F.greatest("received_at", "ordered_at"))
-        return split_as_handled(handled, self._expiry_seconds, lines.select("order_id").dropna())
+    def derive(self, orders: DataFrame, lines: DataFrame, huge_orders: HotKeys) -> DataFrame:
+        joined = huge_orders.join(lines, orders.drop("seq").withColumnRenamed("received_at", "ordered_at"))
+        handled = joined.map(lambda rows: rows.withColumn("handled_at", F.greatest("received_at", "ordered_at")))
+        return split_as_handled(handled, self._expiry_seconds)
 
 
 class WindowJoinJob(StreamJob):

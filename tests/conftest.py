@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from shoptide.operators.ordered import GROUP_LIMIT_SETTING
+from shoptide.operators.hot_keys import GROUP_LIMIT_SETTING
 from shoptide.session import build_session, configure
 from shoptide.sources.keyed import SMALL_TABLE_SETTING
 from tests.awkward import awkward_tables

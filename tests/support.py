@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shoptide.catalog import QUERIES
@@ -50,6 +50,12 @@ def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
     return spark.createDataFrame(_arrow_table(schema, rows), struct_of(schema))
 
 
+def evaluate(spark: SparkSession, schema: str, cases: list[tuple], expression: Column) -> list:
+    """The value of an expression for each of some rows, in their order."""
+    numbered = frame(spark, f"number int, {schema}", [(number, *case) for number, case in enumerate(cases)])
+    return [value for _, value in rows_of(numbered.select("number", expression.alias("value")))]
+
+
 def land(data_dir: Path, name: str, rows: list[dict] | pa.Table) -> None:
     """Add a file to an input table. Unless given, ``seq`` counts on and ``received_at`` follows it."""
     folder = data_dir / f"{name}.parquet"

@@ -77,8 +77,9 @@ def test_identity_groups(spark, data_dir):
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = [(node, node + 1) for node in range(600)]
     hub = [(1000, leaf) for leaf in range(1001, 1400)]
+    edges = frame(spark, "a bigint, b bigint", [*chain, *hub, (5000, 5000)])
     members = defaultdict(list)
-    for node, component in rows_of(connected_components(frame(spark, "a bigint, b bigint", [*chain, *hub, (5000, 5000)]))):
+    for node, component in rows_of(connected_components(edges)):
         members[component].append(node)
     assert sorted(members.values()) == [list(range(601)), list(range(1000, 1400))]
 

@@ -36,7 +36,8 @@ def purchases_by_user(data_dir, condition: str) -> dict[int, set]:
 
 def test_segments_are_tight_and_the_stored_model_repeats_them(spark, data_dir, tmp_path):
     result = predictions.customer_segments(spark, str(data_dir), str(tmp_path))
-    assert_matches_sql(result.drop("segment"), data_dir, f"SELECT * EXCLUDE amount_fifth FROM ({CUSTOMER_VALUE_SUMMARY})")
+    summaries = f"SELECT * EXCLUDE amount_fifth FROM ({CUSTOMER_VALUE_SUMMARY})"
+    assert_matches_sql(result.drop("segment"), data_dir, summaries)
     buyers = result.toPandas()
     points = np.log1p(buyers[["orders", "amount", "recency_days"]].astype(float).clip(lower=0))
     points = (points - points.mean()) / points.std(ddof=0)
@@ -69,7 +70,8 @@ def test_repeat_purchase_ranks_and_is_calibrated_without_seeing_the_future(spark
     assert buyers.probability.mean() == pytest.approx(buyers.ordered_again.mean(), abs=0.15)
     assert ModelRegistry(spark, str(tmp_path / "out")).quality("repeat_purchase")["auc"] == pytest.approx(auc)
     earlier = f"id IN (SELECT id FROM {DATED_ORDERS} WHERE dt < {REPORT_DAY})"
-    blind = predictions.repeat_purchase_model(spark, copy_without_future(samples / scale, tmp_path, "order_info", earlier))
+    past = copy_without_future(samples / scale, tmp_path, "order_info", earlier)
+    blind = predictions.repeat_purchase_model(spark, past)
     assert rows_of(blind.drop("ordered_again")) == rows_of(result.drop("ordered_again"))
 
 
