@@ -142,7 +142,7 @@ def first_order_users(spark: SparkSession, data_dir: str, warehouse: str | None
     """
     status = BuyerStatus(spark, warehouse_or_scratch(spark, warehouse))
     status.rebuild(read_table(spark, data_dir, "order_info"))
-    return status.read().drop("received_at")
+    return status.read().drop("known_since")
 
 
 def first_order_incremental(

@@ -146,6 +146,9 @@ class KeyedTable:
         rows = self._newest(self._scan(*commits[:count]))
         if count == len(commits):
             rows = rows.where("NOT _deleted")
+        if not self.partition_by:
+            # With a key range per file, a lookup skips whole files.
+            rows = rows.repartitionByRange(*self.key)
         self._write(rows, commits[0].last, commits[count - 1].first, commits[0].token)
 
     def _write(self, rows: DataFrame, last: int, first: int, token: str) -> None:

@@ -16,6 +16,7 @@ from shoptide.sources.inputs import stream_reader
 
 # Topic names come from the data. One that would make a poor folder name is stored under its digest.
 _STREAM_FOLDER = r"if(topic RLIKE r'\A[a-z][a-z0-9_]{0,99}\z', topic, concat('sha-', sha1(topic)))"
+_LAST_SECOND = int(datetime(9999, 12, 31, tzinfo=UTC).timestamp())
 
 
 class Arrivals(NamedTuple):
@@ -30,6 +31,11 @@ class Arrivals(NamedTuple):
         first, last = messages.selectExpr("unix_seconds(min(received_at))", "unix_seconds(max(received_at))").first()
         return None if first is None else cls(first, last)
 
+    @classmethod
+    def since(cls, first: int) -> Self:
+        """The period without an end."""
+        return cls(first, _LAST_SECOND)
+
     def widened(self, seconds: int) -> "Arrivals":
         return Arrivals(self.first - seconds, self.last + seconds)
 

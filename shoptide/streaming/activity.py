@@ -188,7 +188,7 @@ class SessionJob(StreamJob):
         arrivals = Arrivals.of(logs)
         fresh = self.counted.unseen(logs, arrivals)
         if not self.sessions.has_applied(batch.token):
-            before = self.sessions.matching(logs.select("mid"))
+            before = batch.stored(self.sessions, logs.select("mid"))
             self.sessions.replace(before, merge_spans(before.unionByName(spans_of(fresh))), batch.token)
         self.counted.append(fresh, arrivals)
 

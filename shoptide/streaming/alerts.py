@@ -31,7 +31,7 @@ class UnpaidAlertJob(StreamJob):
 
     def process(self, batch: Batch) -> None:
         then, now = self._advance(batch.rows)
-        before = self.orders.matching(batch.rows.select("id"))
+        before = batch.stored(self.orders, batch.rows.select("id"))
         after = batch.cache(_fold_progress(before.unionByName(_progress_of(batch.rows))))
         due = after
         if then is not None:

@@ -67,7 +67,7 @@ class AtArrivalJob(StreamJob):
             before, rows = before.unionByName(overtaken), rows.unionByName(overtaken.select(*columns))
         enriched = rows
         for dim, upsert in versions.items():
-            known = upsert.preview(rows.select(dim.on))
+            known = upsert.preview(upsert.table.covering(rows.select(dim.on)))
             known = known.select(dim.on, "known_at", F.struct("seq", *dim.columns).alias(dim.table))
             enriched = as_of_join(enriched, known, dim.on, "received_at", "id")
         self.table.replace(before, enriched)

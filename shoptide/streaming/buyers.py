@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import interval_start, midnight
-from shoptide.operators.first_orders import BUYER_STATUS, EARLIEST_FIRST, buyer_status
+from shoptide.operators.first_orders import BUYER_STATUS, buyer_status
 from shoptide.operators.joins import lookup
 from shoptide.sources.keyed import KeyedTable
 from shoptide.streaming.job import Batch, StreamJob
@@ -28,9 +28,8 @@ class BuyerStatus(KeyedTable):
 
         Only buyers known before ``since`` count as known, so a second run gives the same flags.
         """
-        users, is_known = load.select("user_id"), F.col("received_at") < midnight(since)
-        newcomers = buyer_status(load).join(self.covering(users).where(is_known), "user_id", "left_anti")
-        keep_first(self, newcomers, ["user_id"], EARLIEST_FIRST).apply()
+        users, is_known = load.select("user_id"), F.col("known_since") < midnight(since)
+        self.upsert(buyer_status(load, self.matching(users)).where(~is_known))
         status = self.covering(users).select("user_id", "first_order_id", is_known.alias("known"))
         return lookup(load, status, "user_id").selectExpr(
             "id",
@@ -66,7 +65,7 @@ class FirstArrivalJob(StreamJob):
         orders = keep_first(self.orders, batch.rows.select(*self.orders.columns), ["id"], batch=batch)
         # A displaced version may have held its buyer's flag, so those buyers are worked out afresh.
         unsure = orders.old.select("user_id").dropna().distinct()
-        before = self.buyers.matching(orders.new.select("user_id").union(unsure))
+        before = batch.stored(self.buyers, orders.new.select("user_id").union(unsure))
         remaining = self.orders.matching(unsure).join(orders.old.select("id"), "id", "left_anti")
         settled = before.join(unsure, "user_id", "left_anti")
         claims = settled.unionByName(self._claims(remaining.unionByName(orders.new)))

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptide.operators.frames import union_all
 from shoptide.session import cached, configure, warehouse_or_scratch
 from shoptide.sources.inputs import read_stream
+from shoptide.sources.keyed import KeyedTable
 
 # How many rows of each batch a job prints when asked to echo its output.
 PRINTED_ROWS = 100
@@ -35,6 +36,10 @@ class Batch(ExitStack):
         """Keep rows that feed several outputs until the batch ends."""
         return self.enter_context(cached(rows))
 
+    def stored(self, table: KeyedTable, keys: DataFrame) -> DataFrame:
+        """A table's rows that match ``keys``, read from storage once however often the batch uses them."""
+        return table.read() if table.is_new() else self.cache(table.matching(keys))
+
 
 class StreamJob(ABC):
     """A job that reads the streams named in ``inputs`` and keeps tables in the ``warehouse`` folder.

@@ -39,12 +39,15 @@ class OrderLineJob(StreamJob):
     def derive(self, orders: DataFrame, lines: DataFrame, huge_orders: HotKeys) -> DataFrame:
         """The output rows of some orders, given all their lines."""
 
-    def refresh(self, orders: Upsert, lines: Upsert) -> None:
+    def refresh(self, batch: Batch, orders: Upsert, lines: Upsert) -> None:
         """Write the output rows that a batch adds, changes or removes, and then the batch itself."""
         touched = union_all(rows.select("order_id") for rows in (orders.new, lines.new, lines.old)).dropna()
-        their_lines = lines.preview(touched).where("order_id IS NOT NULL")
-        rows = self.derive(orders.preview(touched), their_lines, HotKeys(their_lines, "order_id"))
-        self.output.replace(self.output.matching(touched), rows)
+        stored_orders, stored_lines = (batch.stored(table, touched) for table in (self.orders, self.lines))
+        all_lines = lines.preview(stored_lines).where("order_id IS NOT NULL")
+        rows = self.derive(orders.preview(stored_orders), all_lines, HotKeys(all_lines, "order_id"))
+        # Only stored orders can have output rows, and they tell under which day to look, if there are days.
+        places = stored_orders.select(*(name for name in self.output.key if name in self.orders.columns))
+        self.output.replace(self.output.matching(places), rows)
         together(self.spark, orders.apply, lines.apply)
 
     def read(self) -> DataFrame:
@@ -77,6 +80,7 @@ class WideOrderJob(OrderLineJob):
         orders = orders.withColumnsRenamed({"id": "order_id", "create_date": "dt"})
         lines = lines.withColumnsRenamed(LINE_RENAMES)
         self.refresh(
+            batch,
             _first(self.orders, orders, ["order_id"], batch, [*POSITION, "-revision"]),
             _first(self.lines, lines, ["order_detail_id"], batch, POSITION),
         )
@@ -114,6 +118,7 @@ class ArrivalSplitJob(OrderLineJob):
         orders, lines = batch.inputs
         lines = lines.withColumnRenamed("id", "order_detail_id").withColumn("line_value", line_value())
         self.refresh(
+            batch,
             _first(self.orders, orders.withColumnRenamed("id", "order_id"), ["order_id"], batch),
             _first(self.lines, lines, ["order_detail_id"], batch),
         )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import utc_clock, utc_date
-from shoptide.operators.first_orders import EARLIEST_FIRST, flag_first_orders, status_claims
+from shoptide.operators.first_orders import buyer_status, flag_first_orders
 from shoptide.operators.frames import union_all
 from shoptide.operators.joins import restrict
 from shoptide.operators.versions import latest_per_key
@@ -15,7 +15,7 @@ from shoptide.sources.topics import Arrivals, Quarantine, Topic
 from shoptide.streaming.buyers import BuyerStatus
 from shoptide.streaming.dimensions import ProvinceJob, UserJob
 from shoptide.streaming.job import PRINTED_ROWS, Batch, StreamJob
-from shoptide.streaming.upserts import Upsert, keep_first, keep_latest
+from shoptide.streaming.upserts import keep_latest
 
 ENRICHED_ORDER = (
     f"{SOURCE_TABLES['order_info']}, create_date date, create_hour string, if_first_order string, "
@@ -53,16 +53,17 @@ class OrderEnricher(StreamJob):
         messages = batch.cache(with_position(batch.rows).distinct())
         arrivals = Arrivals.of(messages)
         orders = messages.where("create_time IS NOT NULL")
-        firsts = keep_first(self.status, status_claims(orders), ["user_id"], EARLIEST_FIRST, batch)
-        enriched = self._enrich(self.published.unseen(orders, arrivals), firsts.new.unionByName(firsts.kept), orders)
+        before = batch.stored(self.status, orders.select("user_id"))
+        after = batch.cache(buyer_status(orders, before))
+        enriched = self._enrich(self.published.unseen(orders, arrivals), after, orders)
         if self._echo:
             enriched.show(PRINTED_ROWS, truncate=False)
         together(
             self.spark,
-            lambda: self.published.append(union_all([enriched, *self._corrections(firsts)]), arrivals),
+            lambda: self.published.append(union_all([enriched, *self._corrections(before, after)]), arrivals),
             lambda: self.quarantine.reject(messages.where("create_time IS NULL"), "'no_create_time'"),
         )
-        firsts.apply()
+        self.status.replace(before, after)
 
     def read(self) -> DataFrame:
         messages = self.published.read()
@@ -79,13 +80,18 @@ class OrderEnricher(StreamJob):
         parts = {"create_date": utc_date("create_time"), "create_hour": utc_clock("create_time")}
         return orders.withColumns({**parts, "revision": F.lit(0)})
 
-    def _corrections(self, firsts: Upsert) -> list[DataFrame]:
-        """New revisions of the published messages whose flag the batch makes wrong, if there may be any."""
-        if self.status.is_new() or firsts.old.isEmpty():
+    def _corrections(self, before: DataFrame, after: DataFrame) -> list[DataFrame]:
+        """New revisions of the published messages whose flag a change of status makes wrong, if there are any."""
+        if self.status.is_new():
             return []
-        published = restrict(self.published.read(), firsts.old.select("user_id"))
+        former = before.selectExpr("user_id", "first_order_id AS former_id")
+        changed = after.join(former, "user_id").where("first_order_id <> former_id")
+        (since,) = changed.selectExpr("unix_seconds(min(known_since))").first()
+        if since is None:
+            return []
+        published = restrict(self.published.during(Arrivals.since(since)), changed.select("user_id"))
         current = latest_per_key(published, POSITION, ["revision"]).withColumnRenamed("if_first_order", "was")
-        wrong = flag_first_orders(current, firsts.new).where("if_first_order <> was")
+        wrong = flag_first_orders(current, changed).where("if_first_order <> was")
         return [wrong.withColumn("revision", F.col("revision") + 1)]
 
 

@@ -5,7 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.operators.frames import no_rows
 from shoptide.operators.versions import first_per_key, latest_per_key
 from shoptide.sources.keyed import KeyedTable
 from shoptide.streaming.job import Batch
@@ -14,21 +13,19 @@ from shoptide.streaming.job import Batch
 class Upsert:
     """What a batch would change in a table that keeps one version per value of ``by``.
 
-    ``new`` holds the batch's rows that win, ``old`` the stored rows that they displace, and ``kept``
-    the stored rows that the batch contested in vain. ``new`` and ``old`` are empty once the batch has
-    been applied, so whatever is derived from them is safe to replay.
+    ``new`` holds the batch's rows that win, and ``old`` the stored rows that they displace. Both are
+    empty once the batch has been applied, so whatever is derived from them is safe to replay.
     """
 
-    def __init__(self, table: KeyedTable, by: Sequence[str], new: DataFrame, old: DataFrame, kept: DataFrame):
+    def __init__(self, table: KeyedTable, by: Sequence[str], new: DataFrame, old: DataFrame):
         self.table, self._by = table, list(by)
-        self.new, self.old, self.kept = new, old, kept
+        self.new, self.old = new, old
 
-    def preview(self, keys: DataFrame) -> DataFrame:
-        """All ``new`` rows, and the stored rows matching ``keys`` that they leave in place."""
+    def preview(self, stored: DataFrame) -> DataFrame:
+        """All ``new`` rows, and those of some ``stored`` rows that they leave in place."""
         if self.table.is_new():
             return self.new
-        unchanged = self.table.matching(keys).join(self.new.select(*self._by), self._by, "left_anti")
-        return unchanged.unionByName(self.new)
+        return stored.join(self.old.select(*self._by), self._by, "left_anti").unionByName(self.new)
 
     def apply(self, complete: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Store the winners, after ``complete`` has added any derived columns."""
@@ -80,18 +77,12 @@ def _contest(
 ) -> Upsert:
     """Set the ``best`` of each key's ``rows`` against the stored version."""
     if table.is_new():
-        nothing = no_rows(table.spark, table.schema)
-        return Upsert(table, by, batch.cache(best) if batch else best, old=nothing, kept=nothing)
+        return Upsert(table, by, new=batch.cache(best) if batch else best, old=table.read())
     rank = f"struct({', '.join(order)})"
     stored = table.covering(rows.select(*by)).selectExpr(*by, "struct(*) AS _stored", f"{rank} AS _stored_rank")
-    wins = f"coalesce({rank} {beats} _stored_rank, true) AS _wins"
-    outcome = best.join(stored, list(by), "left").selectExpr(*best.columns, "_stored", wins)
+    wins = f"_stored IS NULL OR {rank} {beats} _stored_rank"
+    winners = best.join(stored, list(by), "left").where(wins).drop("_stored_rank")
     if batch:
-        batch.cache(outcome)
-    return Upsert(
-        table,
-        by,
-        new=outcome.where("_wins").drop("_stored", "_wins"),
-        old=outcome.where("_wins AND _stored IS NOT NULL").select("_stored.*"),
-        kept=outcome.where("NOT _wins").select("_stored.*"),
-    )
+        batch.cache(winners)
+    displaced = winners.where("_stored IS NOT NULL").select("_stored.*")
+    return Upsert(table, by, new=winners.drop("_stored"), old=displaced)
