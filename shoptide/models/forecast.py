@@ -1,57 +1,53 @@
-"""The expected hourly curve of active devices: a trend, times a weekday factor, times an hourly profile."""
+"""The expected hourly curve of active devices: a trend, times a weekday level, times an hourly profile."""
 
 from dataclasses import dataclass
 from datetime import date
-from math import exp
 from typing import Self
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-HISTORY_DAYS = 28
-HOURS = 24
+HISTORY_WEEKS = 4
+WEEKDAYS, HOURS = 7, 24
 # A prior that daily growth lies within about 1%; it matters only where devices are few.
 _TREND_DAMPING = 1 / 0.01**2
+# A weekday's own hourly profile weighs as much as the common one once it rests on this many devices.
+_PROFILE_DAMPING = 15_000
 
 
 @dataclass(frozen=True)
 class HourlyForecast:
-    """``levels`` holds each weekday's devices as of ``first_day``, starting with that day's own weekday."""
+    """``week`` holds the devices in each of the 168 hours from ``first_day`` on, before any growth."""
 
     first_day: str
-    levels: list[float]
+    week: list[float]
     daily_growth: float
-    hour_shares: list[float]
 
     @classmethod
     def fit(cls, hours: DataFrame, first_day: date) -> Self:
         """Learn from the ``actual`` devices per ``dt`` and ``hr`` in the four weeks before ``first_day``.
 
-        The logarithm of a day's devices is fitted by least squares, with one slope and a level per
-        weekday. Days weigh by their devices, so a stray launch from a wrong clock bends nothing.
+        These are 672 numbers however many logs lie behind them, so the fit itself is done in NumPy.
         """
-        numbered = hours.withColumn("day", F.datediff("dt", F.lit(first_day)))
-        history = numbered.where(F.col("day").between(-HISTORY_DAYS, -1))
-        days = history.groupBy("day").agg(F.expr("double(sum(actual)) AS n")).selectExpr("*", "ln(n) AS y")
-        terms = {"day": "day", "y": "y", "square": "day * day", "product": "day * y"}
-        means = (F.expr(f"sum(n * {term}) / sum(n) AS {name}") for name, term in terms.items())
-        weekdays = days.groupBy(F.expr("pmod(day, 7) AS weekday")).agg(F.sum("n").alias("n"), *means).take(7)
-        spread = sum(row.n * (row.square - row.day**2) for row in weekdays)
-        growth = sum(row.n * (row.product - row.day * row.y) for row in weekdays) / (spread + _TREND_DAMPING)
-        levels = {row.weekday: exp(row.y - growth * row.day) for row in weekdays}
-        by_hour = dict(history.groupBy(F.expr("int(hr)")).sum("actual").take(HOURS))
-        shares = [by_hour.get(hour, 0) / max(sum(by_hour.values()), 1) for hour in range(HOURS)]
-        typical = sum(levels.values()) / max(len(levels), 1)
-        return cls(str(first_day), [round(levels.get(day, typical), 6) for day in range(7)], round(growth, 9), shares)
+        counts = np.zeros((HISTORY_WEEKS * WEEKDAYS, HOURS))
+        numbered = hours.select(F.datediff("dt", F.lit(first_day)).alias("day"), F.col("hr").cast("int"), "actual")
+        for day, hour, devices in numbered.where(F.col("day").between(-len(counts), -1)).take(counts.size):
+            counts[day, hour] = devices
+        counts = counts.reshape(HISTORY_WEEKS, WEEKDAYS, HOURS)
+        if not counts.any():
+            return cls(str(first_day), [0.0] * (WEEKDAYS * HOURS), 0.0)
+        levels, growth = _trend(counts.sum(axis=2))
+        week = levels[:, None] * _hour_shares(counts.sum(axis=0))
+        return cls(str(first_day), week.ravel().tolist(), growth)
 
     def predict(self, spark: SparkSession, days: int) -> DataFrame:
         """One ``forecast`` per ``dt`` and ``hr`` of the next ``days``."""
-        hours = spark.range(days * HOURS).selectExpr(f"int(id div {HOURS}) AS day", f"int(id % {HOURS}) AS hour")
-        devices = F.lit(self.levels)[F.col("day") % 7] * F.exp(self.daily_growth * F.col("day"))
-        return hours.select(
-            F.date_add(F.lit(date.fromisoformat(self.first_day)), "day").alias("dt"),
-            F.format_string("%02d", "hour").alias("hr"),
-            (devices * F.lit(self.hour_shares)[F.col("hour")]).alias("forecast"),
+        week = f"array({', '.join(f'{devices!r}D' for devices in self.week)})"
+        return spark.range(days * HOURS, numPartitions=1).selectExpr(
+            f"date_add(DATE '{self.first_day}', int(id div {HOURS})) AS dt",
+            f"format_string('%02d', id % {HOURS}) AS hr",
+            f"{week}[int(id % {len(self.week)})] * exp({self.daily_growth!r}D * (id div {HOURS})) AS forecast",
         )
 
 
@@ -61,3 +57,24 @@ def errors(curve: DataFrame, hours: DataFrame) -> dict:
     compared = curve.join(week_before, ["dt", "hr"], "left").fillna(0)
     means = compared.selectExpr("avg(abs(forecast - actual)) AS error", "avg(abs(repeated - actual)) AS naive_error")
     return means.first().asDict()
+
+
+def _trend(devices: np.ndarray) -> tuple[np.ndarray, float]:
+    """Each weekday's level at the end of the history, and the daily growth, from devices by week and weekday.
+
+    The logarithm of a day's devices is fitted by least squares, with one slope and a level per
+    weekday. Days weigh by their devices, so a stray launch from a wrong clock bends nothing.
+    """
+    days, logs = np.arange(-devices.size, 0).reshape(devices.shape), np.log(np.maximum(devices, 1))
+    weights = devices / np.maximum(devices.sum(axis=0), 1)
+    mean_day, mean_log = (weights * days).sum(axis=0), (weights * logs).sum(axis=0)
+    spread = (devices * (days - mean_day) ** 2).sum()
+    growth = (devices * (days - mean_day) * (logs - mean_log)).sum() / (spread + _TREND_DAMPING)
+    levels, is_seen = np.exp(mean_log - growth * mean_day), devices.any(axis=0)
+    return np.where(is_seen, levels, levels[is_seen].mean()), float(growth)
+
+
+def _hour_shares(devices: np.ndarray) -> np.ndarray:
+    """How each weekday's devices spread over its hours, from devices by weekday and hour."""
+    blended = devices + _PROFILE_DAMPING * devices.sum(axis=0) / devices.sum()
+    return blended / blended.sum(axis=1, keepdims=True)

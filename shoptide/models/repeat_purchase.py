@@ -47,7 +47,7 @@ class RepeatPurchaseModel:
         if again in (0, buyers):
             return cls(log((again + 1) / (buyers - again + 1)), 0.0)
         examples = cells.withColumn("features", array_to_vector(F.array("x")))
-        fitted = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-9).fit(examples)
+        fitted = LogisticRegression(weightCol="count", regParam=0.001).fit(examples)
         return cls(round(fitted.intercept, 4), round(float(fitted.coefficients[0]), 4))
 
     def predict(self, histories: DataFrame) -> DataFrame:

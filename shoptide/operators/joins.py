@@ -14,7 +14,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> Dat
     """Join ``rows`` to a ``table`` that has one row per value of ``on``.
 
     Spark broadcasts the table if it measures small, and otherwise splits a hot key of ``rows`` over
-    many tasks.
+    many tasks. Remove exact copies from ``rows`` first: they compress so well that Spark, which goes
+    by bytes, would not see them as hot.
     """
     return rows.join(table.withColumn(on, splittable(on)), on, how)
 

@@ -1,6 +1,6 @@
 """Checks on the data: what doesn't add up, doesn't join, came too early or came twice."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.money import total
@@ -78,10 +78,17 @@ def dimension_lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per foreign-key column ``ref`` and ``key_id``. ``known_at`` is when the key finally
     arrived, or null, and ``misses`` counts the messages that came before it.
     """
-    return union_all(
-        _misses(read_table(spark, data_dir, table), column, read_table(spark, data_dir, dimension), key_of(dimension))
-        for table, columns in FOREIGN_KEYS.items()
-        for column, dimension in columns.items()
+    uses = union_all(_key_uses(read_table(spark, data_dir, table), list(refs)) for table, refs in FOREIGN_KEYS.items())
+    arrivals = union_all(
+        read_table(spark, data_dir, dimension).select(_key(ref, key_of(dimension)), "received_at")
+        for refs in FOREIGN_KEYS.values()
+        for ref, dimension in refs.items()
+    )
+    return (
+        lookup(uses, arrivals.groupBy("key").agg(F.min("received_at").alias("known_at")), "key")
+        .where("known_at IS NULL OR known_at > received_at")
+        .groupBy("key.ref", "key.key_id", "known_at")
+        .agg(F.count("*").alias("misses"), F.min("received_at").alias("first_miss"))
     )
 
 
@@ -112,15 +119,16 @@ def delivery_repeats_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(_repeats(read_table(spark, data_dir, name), name) for name in MEASURED_STREAMS)
 
 
-def _misses(messages: DataFrame, column: str, dimension: DataFrame, key: str) -> DataFrame:
-    uses = messages.selectExpr("seq", "received_at", f"{column} AS key_id").dropna()
-    known = dimension.groupBy(F.col(key).alias("key_id")).agg(F.min("received_at").alias("known_at"))
-    return (
-        lookup(uses, known, "key_id")
-        .where("known_at IS NULL OR known_at > received_at")
-        .groupBy(F.lit(column).alias("ref"), "key_id", "known_at")
-        .agg(F.countDistinct("seq").alias("misses"), F.min("received_at").alias("first_miss"))
-    )
+def _key(ref: str, column: str) -> Column:
+    """A dimension key together with the foreign-key column that it is for, so one join checks them all."""
+    return F.expr(f"struct({column} AS key_id, '{ref}' AS ref)").alias("key")
+
+
+def _key_uses(messages: DataFrame, refs: list[str]) -> DataFrame:
+    """One row per distinct message and foreign key that it fills."""
+    keys = F.explode(F.array(*(_key(ref, ref) for ref in refs))).alias("key")
+    distinct = messages.select("seq", "received_at", *refs).distinct()
+    return distinct.select(keys, "received_at").where("key.key_id IS NOT NULL")
 
 
 def _repeats(messages: DataFrame, source: str) -> DataFrame:

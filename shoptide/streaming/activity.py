@@ -5,14 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.functions.times import hour_of, interval_start, minute_of, second_of, utc_date
+from shoptide.functions.times import hour_of, interval_start, minute_of, second_of, utc_date, utc_text
 from shoptide.operators.logs import COMMON_FIELDS, invalid_launches, parse_logs, valid_launches
 from shoptide.operators.sessions import SPAN, merge_spans, spans_of
 from shoptide.schemas import ENVELOPE, POSITION, names_of, with_position
 from shoptide.session import together
 from shoptide.sources.keyed import KeyedTable
 from shoptide.sources.topics import Arrivals, Quarantine, Topic
-from shoptide.streaming.job import Batch, StreamJob
+from shoptide.streaming.job import PRINTED_ROWS, Batch, StreamJob
 from shoptide.streaming.upserts import Upsert, keep_first, update_totals
 
 _log = logging.getLogger(__name__)
@@ -110,7 +110,7 @@ class DeviceCountJob(StreamJob):
 class NewDeviceMonitor(DeviceCountJob):
     """Count, per interval of arrival time, the devices that become active for the first time in their day.
 
-    The counts are stored after every batch, and the batch's total is logged.
+    The counts are stored after every batch, and what the batch adds to its newest intervals is logged.
     """
 
     name = "new-devices"
@@ -126,7 +126,9 @@ class NewDeviceMonitor(DeviceCountJob):
         update_totals(self.counts, sightings, self._measure, batch.token)
         sightings.apply()
         if _log.isEnabledFor(logging.INFO):
-            _log.info("%d devices became active", sightings.new.count() - sightings.old.count())
+            added = self._measure(sightings.new).groupBy(utc_text("interval_start").alias("start")).count()
+            for start, devices in reversed(added.orderBy(F.desc("start")).take(PRINTED_ROWS)):
+                _log.info("%s UTC: %d devices became active", start, devices)
 
     def read(self) -> DataFrame:
         return self.counts.read()

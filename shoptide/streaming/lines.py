@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.money import line_value, total, total_units
+from shoptide.operators.versions import first_per_key
 from shoptide.schemas import SOURCE_TABLES, TOTAL, names_of
 from shoptide.sources.keyed import KeyedTable
 from shoptide.sources.topics import Arrivals, Topic
@@ -69,7 +70,8 @@ class BrandSalesJob(StreamJob):
         self._window = F.window("create_time", length, slide)
 
     def process(self, batch: Batch) -> None:
-        branded = self.articles.enrich(batch.rows, "sku_id", "tm_id").withColumn("line_value", line_value())
+        valued = first_per_key(batch.rows).withColumn("line_value", line_value())
+        branded = self.articles.enrich(valued, "sku_id", "tm_id", keys=batch.rows)
         lines = keep_first(self.counted, branded.select(*self.counted.columns), ["id"], batch=batch)
         update_totals(self.windows, lines, self._measure, batch.token)
         lines.apply()

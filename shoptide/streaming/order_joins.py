@@ -181,7 +181,7 @@ class WindowJoinJob(StreamJob):
 
     def _meetings(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
         orders = self._in_slots(orders, "id").selectExpr("slot", "order_status", "seq AS order_seq")
-        lines = self._in_slots(lines.where("order_id IS NOT NULL"), "order_id")
+        lines = self._in_slots(lines.where("order_id IS NOT NULL").distinct(), "order_id")
         return lookup(lines, first_per_key(orders, ["slot"], ["order_seq"]), "slot", "inner").selectExpr(
             "slot.*", "id AS order_detail_id", "order_status", "sku_num", "order_seq", "seq AS line_seq"
         )
