@@ -2,27 +2,33 @@
 
 A body is parsed once into a ``variant``. Fields are then read one by one, so a field of the wrong
 type becomes null without harming its neighbours. ``doc`` names a variant column and ``path`` is a
-JSON path such as ``$.common.mid``.
+JSON path such as ``$.id``.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from shoptide.frames import with_columns_once
 from shoptide.functions.times import DATE_PATTERN
 from shoptide.schemas import MONEY
 
+# Where ``with_document`` puts the parsed text. Moving it to the top would cost as much as parsing it again.
+BODY = "$[0]"
 
-def with_document(messages: DataFrame, text: str = "body") -> DataFrame:
-    """Add ``doc``: the parsed text, or null unless it is exactly one well-formed JSON object."""
-    # Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
-    # array [text, its hash]; the hash comes second only if the text was a single value.
-    pair = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
-    is_single = f"{_as('_pair', '$[1]', 'bigint')} = xxhash64({text})"
-    doc = f"if({is_single} AND {_as('_pair', '$[0]', 'struct<>')} IS NOT NULL, variant_get(_pair, '$[0]'), NULL)"
-    # Filters cannot be pushed below a generator, which keeps each of them from parsing again.
-    parsed = messages.selectExpr("*", f"explode_outer(array({pair})) AS _pair")
-    return parsed.selectExpr(*messages.columns, f"explode_outer(array({doc})) AS doc")
+
+def with_document(messages: DataFrame) -> DataFrame:
+    """Add ``doc``, which holds the parsed ``body`` at the path ``BODY``.
+
+    It is null unless the body is exactly one well-formed JSON object.
+    """
+    # Spark's parser ignores whatever follows the first value. The body is therefore parsed as the
+    # array [body, its hash]; the hash comes second only if the body was a single value.
+    pair = "try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"
+    is_single = F.expr(f"{_as('_pair', '$[1]', 'bigint')} = xxhash64(body)")
+    parsed = with_columns_once(messages, {"_pair": F.expr(pair)})
+    doc = F.when(is_single & is_object("_pair", BODY), F.col("_pair"))
+    return with_columns_once(parsed, {"doc": doc}).drop("_pair")
 
 
 def may_hold_text(text: str, word: str) -> Column:

@@ -4,7 +4,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.operators.frames import no_rows
+from shoptide.frames import no_rows
 from shoptide.operators.joins import lookup
 from shoptide.operators.ordered import top_per_group
 from shoptide.session import materialize, materialize_and_measure
@@ -28,9 +28,9 @@ class Baskets:
         contents = materialize(lines.select("order_id", "sku_id").dropna().distinct())
         sizes = contents.groupBy("order_id").agg(F.count("*").alias("size"))
         is_bulk = F.col("size") > block
-        self.count, bulk_count = sizes.agg(F.count("*"), F.count_if(is_bulk)).first()
+        self.count, self.has_bulk = sizes.agg(F.count("*"), F.count_if(is_bulk) > 0).first()
         # Where there are no bulk baskets, saying so lets the optimizer drop all work on them.
-        bulk_sizes = materialize(sizes.where(is_bulk)) if bulk_count else sizes.limit(0)
+        bulk_sizes = materialize(sizes.where(is_bulk)) if self.has_bulk else sizes.limit(0)
         self.contents = contents
         self.bulk = lookup(contents, bulk_sizes, "order_id", "inner")
         self.regular = (

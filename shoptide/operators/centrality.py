@@ -13,8 +13,8 @@ power iteration needs. The form of Chronopoulos and Gear (1989) takes one query
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptide.frames import union_all
 from shoptide.operators.baskets import Baskets
-from shoptide.operators.frames import union_all
 from shoptide.operators.joins import BYTES_PER_FIELD, broadcast_within, lookup
 from shoptide.session import cached, materialize_and_measure
 
@@ -39,7 +39,7 @@ def centrality(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-7)
         state, (articles,) = materialize_and_measure(start, "count(*)")
         previous_energy, step, total = float("inf"), 1.0, 1.0
         while articles:
-            product = _with_image(state, regular, baskets.bulk, damping, articles)
+            product = _with_image(state, regular, baskets, damping, articles)
             state, (energy, curve, error, total) = materialize_and_measure(product, *_MEASURES)
             if error <= tolerance:
                 break
@@ -49,16 +49,17 @@ def centrality(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-7)
     return state.select("sku_id", (F.col("y") * F.col("weight") / total).alias("score"))
 
 
-def _with_image(state: DataFrame, regular: DataFrame, bulk: DataFrame, damping: float, articles: int) -> DataFrame:
+def _with_image(state: DataFrame, regular: DataFrame, baskets: Baskets, damping: float, articles: int) -> DataFrame:
     """Add the scaled residual ``guess`` and its ``image``, the left side of the equations for ``y = guess``."""
     guess = "residual / weight AS guess"
     guesses = broadcast_within(state.selectExpr("sku_id", guess), 2 * BYTES_PER_FIELD * articles)
     basket_sum = F.sum("guess").over(Window.partitionBy("order_id")).alias("received")
-    from_regular = lookup(regular, guesses, "sku_id").select("sku_id", basket_sum)
-    bulk_sums = lookup(bulk, guesses, "sku_id").groupBy("order_id").agg(F.sum("guess").alias("received"))
-    from_bulk = lookup(bulk, bulk_sums, "order_id").select("sku_id", "received")
+    terms = [state.select("sku_id", *_STATE), lookup(regular, guesses, "sku_id").select("sku_id", basket_sum)]
+    if baskets.has_bulk:
+        sums = lookup(baskets.bulk, guesses, "sku_id").groupBy("order_id").agg(F.sum("guess").alias("received"))
+        terms.append(lookup(baskets.bulk, sums, "order_id").select("sku_id", "received"))
     return (
-        union_all([state.select("sku_id", *_STATE), from_regular, from_bulk])
+        union_all(terms)
         .groupBy("sku_id")
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in (*_STATE, "received")))
         .selectExpr("*", guess)

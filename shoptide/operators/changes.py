@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.frames import with_columns_once
 from shoptide.functions.json_fields import (
+    BODY,
     identifier_at,
     is_filled_object,
     is_object,
@@ -20,7 +22,6 @@ from shoptide.functions.json_fields import (
     whole_number_at,
     with_document,
 )
-from shoptide.operators.frames import with_columns_once
 from shoptide.schemas import ENVELOPE, OBJECT_FEED, SOURCE_TABLES, key_of, names_of, struct_of
 
 # The change types that are passed on, as each feed spells them.
@@ -30,20 +31,20 @@ ROUTED_ARRAY_TYPES = ("INSERT",)
 
 def classify_changes(records: DataFrame) -> DataFrame:
     """Add each record's ``source_table``, ``op`` and row ``images``, and the ``outcome`` of routing it."""
-    is_single = F.col("origin") == OBJECT_FEED
-    single = F.when(is_filled_object("doc", "$.data"), F.expr("array(variant_get(doc, '$.data'))"))
+    is_single, data = F.col("origin") == OBJECT_FEED, f"{BODY}.data"
+    single = F.when(is_filled_object("doc", data), F.array(F.variant_get("doc", data, "variant")))
     parts = {
-        "source_table": string_at("doc", "$.table"),
-        "op": string_at("doc", "$.type"),
-        "images": F.when(is_single, single).otherwise(F.try_variant_get("doc", "$.data", "array<variant>")),
+        "source_table": string_at("doc", f"{BODY}.table"),
+        "op": string_at("doc", f"{BODY}.type"),
+        "images": F.when(is_single, single).otherwise(F.try_variant_get("doc", data, "array<variant>")),
     }
-    op = F.col("op")
+    op, has_object = F.col("op"), F.expr("array_max(try_cast(images AS array<struct<>>)) IS NOT NULL")
     passed_on = F.when(is_single, op.isin(*ROUTED_OBJECT_TYPES)).otherwise(op.isin(*ROUTED_ARRAY_TYPES))
     outcome = (
         F.when(F.isnull("doc"), "bad_json")
         .when(F.expr("coalesce(source_table, '') = ''"), "no_table")
         .when(op.isNull() | ~passed_on, "type_dropped")
-        .when(F.expr("array_max(try_cast(images AS array<struct<>>)) IS NOT NULL"), "routed")
+        .when(has_object, "routed")
         .otherwise("no_data")
     )
     return with_columns_once(with_document(records), parts).withColumn("outcome", outcome).drop("doc")
@@ -86,7 +87,8 @@ def deliveries(classified: DataFrame) -> DataFrame:
 
 def typed_rows(messages: DataFrame, table: str) -> DataFrame:
     """A source table's routed messages as typed rows, without those that lack a key."""
-    rows = with_fields(with_document(messages, "payload"), table).where(F.isnotnull(key_of(table)))
+    images = with_columns_once(messages, {"doc": F.try_parse_json("payload")})
+    rows = with_fields(images, table).where(F.isnotnull(key_of(table)))
     return rows.select(*names_of(ENVELOPE), *names_of(SOURCE_TABLES[table]))
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.functions.json_fields import is_object, string_at, whole_number_at, with_document
+from shoptide.frames import with_columns_once
+from shoptide.functions.json_fields import BODY, is_object, string_at, whole_number_at, with_document
 from shoptide.functions.times import date_of, hour_of, is_plausible
-from shoptide.operators.frames import with_columns_once
 from shoptide.operators.versions import first_per_key
 
 # The fields of a log's `common` object: device, user, area, install channel and app version.
@@ -14,7 +14,7 @@ COMMON_FIELDS = ("mid", "uid", "ar", "ch", "vc")
 
 def route_logs(logs: DataFrame) -> DataFrame:
     """Add the parsed ``doc`` and a ``topic``: 'start' for launches, 'event' or 'rejected'."""
-    topic = F.when(F.isnull("doc"), "rejected").when(is_object("doc", "$.start"), "start").otherwise("event")
+    topic = F.when(F.isnull("doc"), "rejected").when(is_object("doc", f"{BODY}.start"), "start").otherwise("event")
     return with_document(logs).withColumn("topic", topic)
 
 
@@ -23,8 +23,8 @@ def parse_logs(logs: DataFrame, **more_fields: Column) -> DataFrame:
 
     ``more_fields`` are further columns to read from the parsed ``doc``.
     """
-    fields = {name: string_at("doc", f"$.common.{name}") for name in COMMON_FIELDS}
-    fields |= {"ts": whole_number_at("doc", "$.ts"), **more_fields}
+    fields = {name: string_at("doc", f"{BODY}.common.{name}") for name in COMMON_FIELDS}
+    fields |= {"ts": whole_number_at("doc", f"{BODY}.ts"), **more_fields}
     status = (
         "CASE WHEN kind IS NULL THEN 'bad_json' WHEN mid IS NULL THEN 'no_device' "
         "WHEN ts IS NULL THEN 'bad_time' ELSE 'ok' END AS status"

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.frames import union_all
 from shoptide.functions.json_fields import whole_number_at
 from shoptide.functions.times import midnight
 from shoptide.operators.changes import changes_to, classify_changes, fit_status, routed_images, with_fields
-from shoptide.operators.frames import union_all
 from shoptide.schemas import ARRAY_FEED, FEED_ORIGINS, OBJECT_FEED
 from shoptide.session import warehouse_or_scratch
 from shoptide.sources.inputs import read_feed, read_table

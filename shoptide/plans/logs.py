@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.functions.json_fields import string_at, whole_number_at
+from shoptide.functions.json_fields import BODY, string_at, whole_number_at
 from shoptide.functions.times import date_of
 from shoptide.operators.logs import COMMON_FIELDS, parse_logs, route_logs
 from shoptide.session import warehouse_or_scratch
@@ -76,7 +76,10 @@ def page_traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A view is a usable event log that names its page. Missing and negative stays are not averaged.
     """
-    page = {"page_id": string_at("doc", "$.page.page_id"), "stay_ms": whole_number_at("doc", "$.page.stay_ms")}
+    page = {
+        "page_id": string_at("doc", f"{BODY}.page.page_id"),
+        "stay_ms": whole_number_at("doc", f"{BODY}.page.stay_ms"),
+    }
     return (
         parse_logs(read_table(spark, data_dir, "app_log"), **page)
         .where("status = 'ok' AND kind = 'event' AND page_id IS NOT NULL")

@@ -99,7 +99,11 @@ def feed_to_order_wide(
 
 
 def warehouse_live_run(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, as_of: date | str = AS_OF, every: str = "1 second"
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    as_of: date | str = AS_OF,
+    every: str = "250 milliseconds",
 ) -> DataFrame:
     """Run all order jobs side by side on both feeds until these run dry, and return the wide table.
 

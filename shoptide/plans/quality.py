@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.frames import union_all
 from shoptide.functions.money import total
 from shoptide.functions.times import utc_date
 from shoptide.operators.as_of import as_of_join
-from shoptide.operators.frames import union_all
 from shoptide.operators.joins import lookup
 from shoptide.operators.versions import first_per_key
 from shoptide.operators.wide import created_together

@@ -6,8 +6,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.frames import no_rows
 from shoptide.functions.times import utc_date
-from shoptide.operators.frames import no_rows
 from shoptide.sources.files import Folder
 
 _SCHEMA = "seq bigint, body string, archive_date date, load string"

@@ -8,7 +8,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.operators.frames import no_rows
+from shoptide.frames import no_rows
 from shoptide.operators.joins import having_keys, restrict
 from shoptide.operators.versions import latest_per_key
 from shoptide.schemas import names_of, struct_of

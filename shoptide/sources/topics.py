@@ -8,7 +8,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.operators.frames import no_rows, union_all
+from shoptide.frames import no_rows, union_all
 from shoptide.schemas import ENVELOPE, POSITION, names_of, with_position
 from shoptide.session import cached, configure, together
 from shoptide.sources.files import Folder

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.frames import union_all
 from shoptide.functions.times import instant
-from shoptide.operators.frames import union_all
 from shoptide.schemas import MONEY
 from shoptide.session import together
 from shoptide.sources.keyed import KeyedTable

@@ -5,10 +5,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.frames import union_all
 from shoptide.functions.people import gender_name
 from shoptide.functions.times import instant
 from shoptide.operators.as_of import as_of_join
-from shoptide.operators.frames import union_all
 from shoptide.operators.joins import lookup
 from shoptide.operators.versions import latest_per_key
 from shoptide.schemas import key_of

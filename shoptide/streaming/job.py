@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptide.operators.frames import union_all
+from shoptide.frames import union_all
 from shoptide.session import cached, configure, warehouse_or_scratch
 from shoptide.sources.inputs import read_stream
 from shoptide.sources.keyed import KeyedTable

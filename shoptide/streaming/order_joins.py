@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.frames import union_all
 from shoptide.functions.money import line_value
-from shoptide.operators.frames import union_all
 from shoptide.operators.hot_keys import HotKeys
 from shoptide.operators.joins import lookup
 from shoptide.operators.split import EXPIRY_SECONDS, split_as_handled

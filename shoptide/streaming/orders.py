@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.frames import union_all
 from shoptide.functions.times import utc_clock, utc_date
 from shoptide.operators.first_orders import buyer_status, flag_first_orders
-from shoptide.operators.frames import union_all
 from shoptide.operators.joins import restrict
 from shoptide.operators.versions import latest_per_key
 from shoptide.schemas import MONEY, POSITION, SOURCE_TABLES, names_of, with_position

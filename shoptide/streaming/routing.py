@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.frames import union_all
 from shoptide.operators.changes import classify_changes, deliveries
-from shoptide.operators.frames import union_all
 from shoptide.schemas import FEED_ORIGINS, POSITION, with_position
 from shoptide.session import together
 from shoptide.sources.inputs import read_table

@@ -13,7 +13,7 @@ from tests.support import evaluate, frame, rows_of
 def read_values(spark, reader, cases: dict) -> dict:
     """What a field reader makes of each JSON value."""
     bodies = frame(spark, "text string, body string", [(text, f'{{"v": {text}}}') for text in cases])
-    return dict(rows_of(json_fields.with_document(bodies).select("text", reader("doc", "$.v"))))
+    return dict(rows_of(json_fields.with_document(bodies).select("text", reader("doc", f"{json_fields.BODY}.v"))))
 
 
 def test_only_one_well_formed_object_is_a_document(spark):
