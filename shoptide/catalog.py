@@ -26,6 +26,7 @@ from shoptide.streaming.buyers import FirstArrivalJob
 from shoptide.streaming.chains import Chain, LogChain, OrderChain
 from shoptide.streaming.collector import LogCollector
 from shoptide.streaming.dimensions import ArticleJob, BrandJob, CategoryJob, ProductJob, ProvinceJob, UserJob
+from shoptide.streaming.export import KafkaExport
 from shoptide.streaming.job import StreamJob
 from shoptide.streaming.lines import BrandSalesJob, LineEnricher
 from shoptide.streaming.order_joins import ArrivalSplitJob, WideOrderJob, WindowJoinJob
@@ -74,6 +75,7 @@ _JOB_CLASSES = (
     ArrivalSplitJob,
     BrandSalesJob,
     UnpaidAlertJob,
+    KafkaExport,
 )
 
 # Every public function of a query module is a query.

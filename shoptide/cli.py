@@ -18,7 +18,10 @@ from shoptide.sources.kafka import read_kafka
 from shoptide.sources.keyed import superseded_folders
 from shoptide.streaming.activity import FirstLaunchJob
 from shoptide.streaming.chains import Chain
-from shoptide.streaming.job import PRINTED_ROWS, finish
+from shoptide.streaming.collector import LogCollector
+from shoptide.streaming.job import PRINTED_ROWS, StreamJob, finish
+from shoptide.streaming.progress import ProgressLog
+from shoptide.streaming.routing import ChangeRouter
 
 # Parameters that the command line fills in itself; all others become options.
 _BUILT_IN = ("spark", "data_dir")
@@ -42,7 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = _add_target(jobs, name, job, required=["warehouse"])
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument("--input", help="folder in which the input tables land")
-        if not issubclass(job, Chain):
+        if job in (LogCollector, ChangeRouter):
             source.add_argument("--kafka", metavar="SERVERS", help="read each input from the Kafka topic of its name")
         command.add_argument("--checkpoint", help="folder of the saved position (default: inside the warehouse)")
         command.add_argument("--every", help="keep running, with a batch this often, such as '3 seconds'")
@@ -66,17 +69,12 @@ def build_parser() -> argparse.ArgumentParser:
 def run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job or a chain of jobs, from where it last stopped."""
     job = JOBS[args.name](spark, **_options(JOBS[args.name], args))
-    if not isinstance(job, Chain):
-        if args.kafka:
-            streams = [read_kafka(spark, args.kafka, name) for name in job.inputs]
-        else:
-            streams = job.open(args.input, args.files_per_batch)
-        finish(job.start(*streams, checkpoint=args.checkpoint, every=args.every))
-    elif args.every:
-        with job.live(args.input, args.every, args.checkpoint, args.files_per_batch) as running:
-            finish(*running)
-    else:
-        job.run(args.input, args.checkpoint, args.files_per_batch)
+    progress = ProgressLog()
+    spark.streams.addListener(progress)
+    try:
+        (_run_chain if isinstance(job, Chain) else _run_single)(job, args)
+    finally:
+        spark.streams.removeListener(progress)
 
 
 def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -105,6 +103,22 @@ def print_superseded(spark: SparkSession, args: argparse.Namespace) -> None:
         print(folder)
 
 
+def _run_single(job: StreamJob, args: argparse.Namespace) -> None:
+    if args.input is None:
+        streams = [read_kafka(job.spark, args.kafka, name) for name in job.inputs]
+    else:
+        streams = job.open(args.input, args.files_per_batch)
+    finish(job.start(*streams, checkpoint=args.checkpoint, every=args.every))
+
+
+def _run_chain(chain: Chain, args: argparse.Namespace) -> None:
+    if args.every is None:
+        chain.run(args.input, args.checkpoint, args.files_per_batch)
+    else:
+        with chain.live(args.input, args.every, args.checkpoint, args.files_per_batch) as queries:
+            finish(*queries)
+
+
 def _add_command(commands, name: str, run: Callable) -> argparse.ArgumentParser:
     command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
     command.set_defaults(run=run)

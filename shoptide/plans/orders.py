@@ -1,5 +1,6 @@
 """The order flow: enrichment, first orders, the wide table and the split of paid amounts."""
 
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from shoptide.operators.wide import LINE_RENAMES, wide_rows
 from shoptide.plans import records
 from shoptide.plans.records import AS_OF, REPORT_DAY
 from shoptide.schemas import SOURCE_TABLES
-from shoptide.session import materialize, together, warehouse_or_scratch
+from shoptide.session import cached, materialize, together, warehouse_or_scratch
 from shoptide.sources.inputs import read_table
 from shoptide.sources.jdbc import DatabaseTable, embedded_database
 from shoptide.sources.topics import Arrivals, Topic
@@ -125,18 +126,19 @@ def order_wide_database_append(
     The totals are read back from the database, and a repeated load adds no second copy of a line.
     Without a ``url``, a local session tries the load out on a database inside its own process.
     """
-    target = DatabaseTable(spark, url or embedded_database(spark), table)
-    target.append_once(materialize(order_wide_backfill(spark, data_dir)), "order_detail_id")
-    return (
-        target.read("order_detail_id")
-        .groupBy("dt")
-        .agg(
-            F.count("*").alias("lines"),
-            F.countDistinct("order_id").alias("orders"),
-            total("final_detail_amount").alias("amount"),
-            F.expr("coalesce(sum(length(sku_name)), 0) AS sku_name_chars"),
+    with nullcontext(url) if url else embedded_database(spark) as database:
+        target = DatabaseTable(spark, database, table)
+        with cached(order_wide_backfill(spark, data_dir)) as rows:
+            target.append_once(rows, "order_detail_id")
+        days = target.read("order_detail_id").groupBy("dt")
+        return materialize(
+            days.agg(
+                F.count("*").alias("lines"),
+                F.countDistinct("order_id").alias("orders"),
+                total("final_detail_amount").alias("amount"),
+                F.expr("coalesce(sum(length(sku_name)), 0) AS sku_name_chars"),
+            )
         )
-    )
 
 
 def first_order_users(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shoptide.session import configure
 
 MAX_PARTITIONS = 4096
+MAX_TOPIC_LENGTH = 249
 
 
 def source_options(
@@ -39,8 +40,12 @@ def read_kafka(
     return as_raw_messages(reader.load())
 
 
-def write_kafka(messages: DataFrame, servers: str, topic: str | None = None) -> None:
-    """Send a batch of ``value`` and optional ``key`` to ``topic``, or to each row's own ``topic``."""
-    records = messages.withColumn("topic", F.lit(topic)) if topic else messages
+def write_kafka(records: DataFrame, servers: str) -> None:
+    """Send a batch of ``value``, with optional ``key`` and ``headers``, to each row's own ``topic``.
+
+    It returns once every record has been acknowledged. Characters that Kafka does not allow in a
+    topic's name become underscores, so one odd table name cannot stop a job.
+    """
+    topic = F.substring(F.regexp_replace("topic", "[^a-zA-Z0-9._-]", "_"), 1, MAX_TOPIC_LENGTH)
     options = {"kafka.bootstrap.servers": servers, "kafka.enable.idempotence": "true"}
-    records.write.format("kafka").options(**options).save()
+    records.withColumn("topic", topic).write.format("kafka").options(**options).save()

@@ -49,7 +49,7 @@ class KeyedTable:
     DataFrame keeps showing the table as it was when it was made, and the cost of a write follows
     the batch and not the table. Nothing is ever overwritten or removed.
 
-    ``partition_by`` must be part of ``key``. Null is a key value like any other.
+    ``partition_by`` must be part of ``key`` and never null. In other key columns, null is a value like any other.
     """
 
     def __init__(
@@ -74,8 +74,10 @@ class KeyedTable:
         if not newer:
             return rows
         # The oldest commit holds most of the table and is already unique, so it is not regrouped.
-        changed = self._scan(*newer).select(F.struct(*self.key).alias("_key"))
-        kept = rows.join(changed, F.struct(*self.key) == F.col("_key"), "left_anti")
+        changed = self._scan(*newer).selectExpr(*(f"{name} AS _changed_{name}" for name in self.key))
+        # Plain equality lets a reader's filter on the partitions prune the changes too.
+        same = (f"{name} {'=' if name in self.partition_by else '<=>'} _changed_{name}" for name in self.key)
+        kept = rows.join(changed, F.expr(" AND ".join(same)), "left_anti")
         return kept.unionByName(self._current(self._scan(*newer)))
 
     def matching(self, keys: DataFrame) -> DataFrame:

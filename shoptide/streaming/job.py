@@ -98,6 +98,7 @@ class StreamJob(ABC):
         writer = (
             self.prepare(union_all(tagged) if several else streams[0])
             .writeStream.foreachBatch(handle)
+            .queryName(f"{self.name} in {self.warehouse}")
             .outputMode(self.output_mode)
             .option("checkpointLocation", str(checkpoint or f"{self.warehouse}/positions/{self.name}"))
         )

@@ -19,6 +19,7 @@ from shoptide.operators.versions import first_per_key
 from shoptide.operators.wide import LINE_HALF, LINE_RENAMES, ORDER_HALF, WIDE_ROW, wide_rows
 from shoptide.schemas import ENVELOPE, MONEY, POSITION, TOTAL
 from shoptide.session import together
+from shoptide.sources.jdbc import DatabaseTable
 from shoptide.sources.keyed import KeyedTable
 from shoptide.sources.topics import Arrivals, Topic
 from shoptide.streaming.job import Batch, StreamJob
@@ -47,9 +48,13 @@ class OrderLineJob(StreamJob):
         rows = self.derive(orders.preview(stored_orders), all_lines, HotKeys(all_lines, "order_id"))
         # Only stored orders can have output rows, and they tell under which day to look, if there are days.
         places = stored_orders.select(*(name for name in self.output.key if name in self.orders.columns))
-        self.output.replace(self.output.matching(places), rows)
+        self.write(batch, self.output.matching(places), rows)
         together(self.spark, orders.apply, lines.apply)
 
+    def write(self, batch: Batch, old: DataFrame, new: DataFrame) -> None:
+        """Put the ``new`` rows of the touched orders in place of their ``old`` ones."""
+        self.output.replace(old, new)
+
     def read(self) -> DataFrame:
         return self.output.read()
 
@@ -59,12 +64,18 @@ class WideOrderJob(OrderLineJob):
 
     The input is the warehouse in which the two enrichment jobs publish. A line that arrives after
     others of its order may change their shares; their rows are then corrected in the same step.
+
+    Given a JDBC ``url``, each new line is also appended once to that database's ``table``. Being
+    append-only, this copy does not get the corrections.
     """
 
     name = "wide-orders"
 
-    def __init__(self, spark: SparkSession, warehouse: str | None = None):
+    def __init__(
+        self, spark: SparkSession, warehouse: str | None = None, url: str | None = None, table: str = "order_wide"
+    ):
         super().__init__(spark, warehouse)
+        self.database = DatabaseTable(spark, url, table) if url else None
         state = f"{self.warehouse}/state/{self.name}"
         pair = ["order_id", "order_detail_id"]
         self.orders = KeyedTable(spark, f"{state}/orders", f"{ORDER_HALF}, revision int, {ENVELOPE}", ["order_id"])
@@ -88,6 +99,11 @@ class WideOrderJob(OrderLineJob):
     def derive(self, orders: DataFrame, lines: DataFrame, huge_orders: HotKeys) -> DataFrame:
         return wide_rows(orders, lines, huge_orders)
 
+    def write(self, batch: Batch, old: DataFrame, new: DataFrame) -> None:
+        if self.database:
+            self.database.append_once(batch.cache(new), "order_detail_id")
+        super().write(batch, old, new)
+
 
 class ArrivalSplitJob(OrderLineJob):
     """Split paid amounts in the order in which lines arrive, with running sums that expire when idle.

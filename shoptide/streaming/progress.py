@@ -1,0 +1,23 @@
+"""A line in the log for every finished batch."""
+
+import logging
+
+from pyspark.sql.streaming import StreamingQueryListener
+
+_log = logging.getLogger(__name__)
+
+
+class ProgressLog(StreamingQueryListener):
+    """Logs when each job starts or fails, and the positions that each of its batches covered."""
+
+    def onQueryStarted(self, event) -> None:
+        _log.info("%s: started", event.name)
+
+    def onQueryProgress(self, event) -> None:
+        batch = event.progress
+        positions = ", ".join(f"{source.startOffset} to {source.endOffset}" for source in batch.sources)
+        _log.info("%s: batch %d took %d ms for %s", batch.name, batch.batchId, batch.batchDuration, positions)
+
+    def onQueryTerminated(self, event) -> None:
+        if event.exception:
+            _log.error("query %s failed: %s", event.id, event.exception)

@@ -27,6 +27,7 @@ class ChangeRouter(StreamJob):
     """
 
     name = "route-changes"
+    inputs = BOTH_FEEDS
 
     def __init__(self, spark: SparkSession, warehouse: str | None = None, feeds: Sequence[str] = BOTH_FEEDS):
         if not feeds or not set(feeds) <= set(BOTH_FEEDS):

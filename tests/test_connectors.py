@@ -7,15 +7,21 @@ import pytest
 
 from shoptide.sources.jdbc import DatabaseTable, embedded_database
 from shoptide.sources.kafka import as_raw_messages, source_options
-from tests.support import at, frame, rows_of
+from shoptide.streaming import export
+from shoptide.streaming.collector import LogCollector
+from shoptide.streaming.lines import LineEnricher
+from shoptide.streaming.order_joins import WideOrderJob
+from shoptide.streaming.orders import OrderEnricher
+from tests.support import NOON, at, frame, land, rows_of
 
 LINE = "id bigint, name string, amount decimal(16,2)"
 LINES = [(1, "晴岚 😀" * 20_000, Decimal("0.01")), (2, None, None), (2**62, "", Decimal("99999999999999.99"))]
 
 
 @pytest.fixture
-def table(spark) -> DatabaseTable:
-    return DatabaseTable(spark, embedded_database(spark), "lines")
+def table(spark):
+    with embedded_database(spark) as url:
+        yield DatabaseTable(spark, url, "lines")
 
 
 def test_a_load_that_is_run_again_adds_only_what_is_missing(spark, table):
@@ -43,6 +49,17 @@ def test_a_failed_write_is_reported(spark, table):
         table.append_once(frame(spark, "id bigint, colour string", [(7, "red")]), "id")
 
 
+def test_the_wide_job_appends_each_line_to_the_database_once(spark, table, tmp_path):
+    source, warehouse = tmp_path / "input", str(tmp_path / "warehouse")
+    land(source, "order_info", [{"id": 1, "create_time": NOON}])
+    OrderEnricher(spark, warehouse).run(source)
+    for line_id in (10, 11):
+        land(source, "order_detail", [{"id": line_id, "order_id": 1, "create_time": NOON}])
+        LineEnricher(spark, warehouse).run(source)
+        WideOrderJob(spark, warehouse, table.url, table.name).run(warehouse)
+    assert rows_of(table.read().select("order_id", "order_detail_id")) == [(1, 10), (1, 11)]
+
+
 def test_small_lookups(spark, table):
     table.append(frame(spark, LINE, LINES))
     assert (table.exists("id = 2"), table.exists("id = 3")) == (True, False)
@@ -60,3 +77,18 @@ def test_kafka_positions_are_unique_and_rise_within_a_partition(spark):
     records = [(0, 0, at(0), b"a"), (1, 0, at(1), "晴".encode()), (0, 1, at(2), None)]
     messages = as_raw_messages(frame(spark, "partition int, offset bigint, timestamp timestamp, value binary", records))
     assert rows_of(messages) == [(0, at(0), "a"), (1, at(1), "晴"), (4096, at(2), None)]
+
+
+def test_the_export_sends_each_published_message_once(spark, tmp_path, monkeypatch):
+    source, warehouse, sent = tmp_path / "input", str(tmp_path / "warehouse"), []
+    monkeypatch.setattr(export, "write_kafka", lambda records, servers: sent.extend(records.collect()))
+    land(source, "app_log", [{"body": '{"start": {}}'}, {"body": "[]"}])
+    land(source, "order_detail", [{"id": 10, "order_id": 1, "create_time": NOON}])
+    LogCollector(spark, warehouse).run(source)
+    LineEnricher(spark, warehouse).run(source)
+    for _ in range(2):
+        export.KafkaExport(spark, warehouse).run(warehouse)
+    line, log = sorted(sent)
+    assert tuple(log) == ("log_start", None, '{"start": {}}', [("position", b"0:1:0")])
+    assert (line.topic, line.key) == ("dwd_order_detail", "1")
+    assert json.loads(line.value).items() >= {"id": 10, "create_time": "2024-03-01 12:00:00", "tm_id": None}.items()

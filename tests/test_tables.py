@@ -1,5 +1,7 @@
 """Keyed tables, topics and the log archive under failures, repeats and odd keys. Odd texts are made up."""
 
+import os
+import re
 from datetime import date
 from pathlib import Path
 from random import Random
@@ -72,6 +74,18 @@ def test_a_lookup_in_a_large_table_is_pushed_down_to_days_and_ranges(strained_sp
     assert "GreaterThanOrEqual(id,3), LessThanOrEqual(id,5)" in plan
 
 
+def test_reading_one_day_prunes_every_commit(spark, tmp_path, capsys):
+    schema, day = "dt date, id bigint", date(2024, 3, 1)
+    table = KeyedTable(spark, os.path.relpath(tmp_path), schema, ["dt", "id"], ["dt"])
+    for key in (None, None, 1):
+        table.upsert(frame(spark, schema, [(day, key), (date(2024, 3, 2), key)]))
+    one_day = table.read().where(F.col("dt") == day)
+    one_day.explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(re.findall("PartitionFilters: .*2024-03-01", plan)) == plan.count("ReadSchema") == 3
+    assert rows_of(one_day) == [(day, None), (day, 1)]
+
+
 def test_storing_a_day_again_replaces_only_that_day(spark, tmp_path):
     schema, first, second = "dt date, id bigint", date(2024, 3, 1), date(2024, 3, 2)
     store_days(frame(spark, schema, [(first, 1), (second, 1), (second, 2)]), str(tmp_path), ["dt", "id"])
