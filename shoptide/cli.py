@@ -20,7 +20,6 @@ from shoptide.streaming.activity import FirstLaunchJob
 from shoptide.streaming.chains import Chain
 from shoptide.streaming.collector import LogCollector
 from shoptide.streaming.job import PRINTED_ROWS, StreamJob, finish
-from shoptide.streaming.progress import ProgressLog
 from shoptide.streaming.routing import ChangeRouter
 
 # Parameters that the command line fills in itself; all others become options.
@@ -59,7 +58,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = _add_command(commands, "dashboard", print_dashboard)
     command.add_argument("--warehouse", required=True, help="folder of the stored tables")
-    command.add_argument("--day", required=True, type=as_date, help="the day, as yyyy-MM-dd")
+    command.add_argument("--day", required=True, type=_day, help="the day, as yyyy-MM-dd")
 
     command = _add_command(commands, "superseded", print_superseded)
     command.add_argument("table", help="folder of a keyed table")
@@ -69,12 +68,10 @@ def build_parser() -> argparse.ArgumentParser:
 def run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job or a chain of jobs, from where it last stopped."""
     job = JOBS[args.name](spark, **_options(JOBS[args.name], args))
-    progress = ProgressLog()
-    spark.streams.addListener(progress)
-    try:
-        (_run_chain if isinstance(job, Chain) else _run_single)(job, args)
-    finally:
-        spark.streams.removeListener(progress)
+    if isinstance(job, Chain):
+        _run_chain(job, args)
+    else:
+        _run_single(job, args)
 
 
 def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -151,10 +148,17 @@ def _option_syntax(annotation: object) -> dict:
     if get_origin(annotation) is Sequence:
         return {"nargs": "+"}
     accepted = get_args(annotation) or (annotation,)
-    readers = {date: as_date, int: int, float: float}
+    readers = {date: _day, int: int, float: float}
     return {"type": next((reader for kind, reader in readers.items() if kind in accepted), str)}
 
 
+def _day(text: str) -> date:
+    try:
+        return as_date(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a real date written as yyyy-MM-dd") from error
+
+
 def _parameters(target: Callable) -> list[inspect.Parameter]:
     return [parameter for name, parameter in inspect.signature(target).parameters.items() if name not in _BUILT_IN]
 

@@ -1,7 +1,12 @@
 """Recommend what buyers with the same favourite articles bought, and best sellers where that says too little.
 
-Every purchase is learned from, but it is linked only to its buyer's few favourites and not to all
-their other purchases. The work is therefore linear in the purchases, a reseller's included.
+The model describes a buyer by a few favourite articles, and a favourite by the articles that its
+fans buy most. Every purchase is learned from, but is linked only to its buyer's favourites, so the
+work is linear in the purchases, a reseller's included.
+
+An article's score for a buyer is its popularity plus what their favourites add. The ranking by that
+score is exact over the whole catalogue: articles to which no favourite adds go by popularity alone,
+and those are fetched as deep as each buyer needs.
 """
 
 from pyspark.sql import DataFrame
@@ -11,6 +16,7 @@ from shoptide.operators.joins import lookup
 from shoptide.operators.ordered import sum_before, top_per_group
 from shoptide.session import materialize
 
+# The size of the model: favourites per buyer, and articles per favourite.
 FAVOURITES = 5
 NEIGHBOURS = 20
 # An article's fans count as if this many more had bought nothing, which damps chance findings.
@@ -50,7 +56,7 @@ def hit_rate(advice: DataFrame, discoveries: DataFrame) -> dict:
 
 
 def _by_taste(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
-    """How much of their spending the fans of each buyer's favourites gave to an article."""
+    """How much of their purchases the fans of each buyer's favourites gave to an article."""
     reach = purchases.groupBy("sku_id").agg(F.count("*").alias("reach"))
     preference = [F.desc("times"), F.desc("reach"), "sku_id"]
     ranked = top_per_group(lookup(purchases, reach, "sku_id"), ["user_id"], preference, FAVOURITES)

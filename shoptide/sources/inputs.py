@@ -1,10 +1,15 @@
 """The input tables: ``<folder>/<name>.parquet``, each a single file or a folder of files."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from shoptide.schemas import FEED_ORIGINS, INPUTS, with_position
 from shoptide.session import configure
+from shoptide.sources.files import Folder
+
+_log = logging.getLogger(__name__)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,7 +23,12 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream that picks up files as they land."""
+    """A table as a stream that picks up files as they land. The folder must exist; the table may come later."""
+    inputs = Folder(spark, folder)
+    if not inputs.has(f"{name}.parquet"):
+        if not inputs.has(""):
+            raise FileNotFoundError(f"the input folder {folder} does not exist")
+        _log.warning("%s holds no table %s yet", folder, name)
     # A file stream refuses the path of a single file but takes a pattern that matches it.
     return stream_reader(spark, INPUTS[name], files_per_batch).parquet(f"{folder}/{{{name}.parquet}}")
 

@@ -80,13 +80,17 @@ class KeyedTable:
         kept = rows.join(changed, F.expr(" AND ".join(same)), "left_anti")
         return kept.unionByName(self._current(self._scan(*newer)))
 
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows that equal a row of ``keys``, which has some or all of the key columns."""
+    def matching(self, keys: DataFrame, partitions: Column | None = None) -> DataFrame:
+        """The current rows that equal a row of ``keys``, which has some or all of the key columns.
+
+        A condition on the ``partitions`` narrows the search further.
+        """
         self._within_key(keys.columns)
         commits = commits_in(self.folder)
         if not commits:
             return no_rows(self.spark, self.schema)
-        rows = (having_keys if self._is_small(commits) else restrict)(self._history(commits), keys)
+        stored = self._history(commits) if partitions is None else self._history(commits).where(partitions)
+        rows = having_keys(stored, keys) if self._is_small(commits) else restrict(stored, keys)
         return self._current(rows) if len(commits) > 1 else rows.select(*self.columns)
 
     def covering(self, keys: DataFrame) -> DataFrame:

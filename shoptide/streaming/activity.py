@@ -5,9 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.functions.times import hour_of, interval_start, minute_of, second_of, utc_date, utc_text
+from shoptide.functions.times import date_of, hour_of, interval_start, minute_of, second_of, utc_date, utc_text
 from shoptide.operators.logs import COMMON_FIELDS, invalid_launches, parse_logs, valid_launches
-from shoptide.operators.sessions import SPAN, merge_spans, spans_of
+from shoptide.operators.sessions import IDLE_MS, SPAN, merge_spans, spans_of
 from shoptide.schemas import ENVELOPE, POSITION, names_of, with_position
 from shoptide.session import together
 from shoptide.sources.keyed import KeyedTable
@@ -173,7 +173,8 @@ class SessionJob(StreamJob):
     """Keep each device's visits, which are separated by more than 30 idle minutes.
 
     New logs are merged with the device's stored visits, not with its earlier logs. So a log counts
-    however late it comes, and may join two visits into one.
+    however late it comes, and may join two visits into one. Visits are stored under the day on which
+    they end, and a batch reads only as far back as its oldest log can reach.
     """
 
     name = "sessions"
@@ -181,18 +182,29 @@ class SessionJob(StreamJob):
 
     def __init__(self, spark: SparkSession, warehouse: str | None = None):
         super().__init__(spark, warehouse)
-        self.sessions = KeyedTable(spark, f"{self.warehouse}/dws/session", SPAN, ["mid", "start_ts"])
+        schema, key = f"{SPAN}, end_date date", ["end_date", "mid", "start_ts"]
+        self.sessions = KeyedTable(spark, f"{self.warehouse}/dws/session", schema, key, ["end_date"])
         self.counted = Topic(spark, f"{self.warehouse}/state/{self.name}")
 
     def process(self, batch: Batch) -> None:
         usable = parse_logs(batch.rows).where("status = 'ok'")
         logs = batch.cache(usable.select("seq", "received_at", "mid", "ts", "kind").distinct())
         arrivals = Arrivals.of(logs)
+        if arrivals is None:
+            return
         fresh = self.counted.unseen(logs, arrivals)
         if not self.sessions.has_applied(batch.token):
-            before = batch.stored(self.sessions, logs.select("mid"))
-            self.sessions.replace(before, merge_spans(before.unionByName(spans_of(fresh))), batch.token)
+            before = self._within_reach(logs, batch)
+            after = merge_spans(before.drop("end_date").unionByName(spans_of(fresh)))
+            self.sessions.replace(before, after.withColumn("end_date", date_of("end_ts")), batch.token)
         self.counted.append(fresh, arrivals)
 
     def read(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().drop("end_date")
+
+    def _within_reach(self, logs: DataFrame, batch: Batch) -> DataFrame:
+        """The stored visits that these logs might extend."""
+        if self.sessions.is_new():
+            return self.sessions.read()
+        (first_day,) = logs.agg(F.min(date_of(f"(ts - {IDLE_MS})"))).first()
+        return batch.cache(self.sessions.matching(logs.select("mid"), F.col("end_date") >= first_day))

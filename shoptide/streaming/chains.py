@@ -76,8 +76,9 @@ class Chain(ABC):
         files_per_batch: int | None,
         every: str | None,
     ) -> StreamingQuery:
-        position = f"{checkpoint}/{job.name}" if checkpoint else None
-        query = job.start(*self.open(job, source, files_per_batch), checkpoint=position, every=every)
+        # A job reads other streams in a chain than it does alone, so the two must not share a position.
+        positions = checkpoint or f"{self.warehouse}/positions/{self.name}"
+        query = job.start(*self.open(job, source, files_per_batch), checkpoint=f"{positions}/{job.name}", every=every)
         running.callback(query.stop)
         return query
 

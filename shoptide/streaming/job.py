@@ -1,5 +1,6 @@
 """What all streaming jobs share: opening their inputs, running micro-batches and saving positions."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from contextlib import ExitStack
@@ -14,6 +15,8 @@ from shoptide.session import cached, configure, warehouse_or_scratch
 from shoptide.sources.inputs import read_stream
 from shoptide.sources.keyed import KeyedTable
 
+_log = logging.getLogger(__name__)
+
 # How many rows of each batch a job prints when asked to echo its output.
 PRINTED_ROWS = 100
 
@@ -111,11 +114,28 @@ class StreamJob(ABC):
 
 
 def finish(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If any fails, the rest are stopped and its error is raised."""
-    running = list(queries)
+    """Wait until all queries have ended, logging each batch and the positions that it covered.
+
+    If a query fails, the rest are stopped and its error is raised.
+    """
+    running, logged = list(queries), dict.fromkeys(queries, -1)
     try:
         while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+            for query in list(running):
+                if query.awaitTermination(1):
+                    running.remove(query)
+                if _log.isEnabledFor(logging.INFO):
+                    logged[query] = _log_batches(query, after=logged[query])
     finally:
         for query in running:
             query.stop()
+
+
+def _log_batches(query: StreamingQuery, after: int) -> int:
+    """Log the batches numbered above ``after``, and return the highest number logged."""
+    for batch in query.recentProgress:
+        if batch.batchId > after and "addBatch" in batch.durationMs:
+            positions = ", ".join(f"{source.startOffset} to {source.endOffset}" for source in batch.sources)
+            _log.info("%s: batch %d took %d ms for %s", batch.name, batch.batchId, batch.batchDuration, positions)
+            after = batch.batchId
+    return after

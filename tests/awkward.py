@@ -14,7 +14,7 @@ MIDNIGHT = datetime(2024, 3, 1, tzinfo=UTC)
 HAND_OVER = datetime(2024, 3, 16, tzinfo=UTC)
 BIG_ID = 2**63 - 1
 
-DEVICES = ["", "d1", "D1", "d1 ", "设备", "￿", "😀", *(f"d{number}" for number in range(2, 14))]
+DEVICES = ["", "d1", "D1", "d1 ", "设备", "\uffff", "😀", *(f"d{number}" for number in range(2, 14))]
 USERS = [*range(1, 25), 0, -3, BIG_ID]
 ARTICLES = [*range(1, 16), BIG_ID - 1]
 TEXTS = ["", " padded ", "plain", 'quote " and \\', "晴岚 😀", "two\nlines", "null", "7", "a,b", "long " * 400]

@@ -25,6 +25,23 @@ def test_a_job_resumes_from_its_checkpoint_and_feeds_the_dashboard(spark, tmp_pa
     assert answer["hours"] == {"today": {"12": 1, "13": 1}, "yesterday": {"12": 1}}
 
 
+def test_a_chain_continues_the_table_of_a_job_that_ran_alone(spark, tmp_path, capsys, caplog):
+    source, warehouse = tmp_path / "input", tmp_path / "warehouse"
+    logs = [json.dumps({"common": {"mid": mid}, "start": {}, "ts": NOON_MS - 1}) for mid in ("a", "b")]
+    land(source, "start_log", [{"mid": "a", "ts": NOON_MS}])
+    land(source, "app_log", [{"body": log} for log in logs])
+    for name in ("first-launches", "log-chain", "first-launches"):
+        run("job", name, "--input", source, "--warehouse", warehouse)
+    run("dashboard", "--warehouse", warehouse, "--day", "2024-03-01")
+    assert json.loads(capsys.readouterr().out)["hours"]["today"] == {"11": 1, "12": 1}
+    assert sum("batch 0 took" in message for message in caplog.messages) == 3
+
+
+def test_a_mistyped_input_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        run("job", "dim-user", "--input", tmp_path / "missing", "--warehouse", tmp_path / "warehouse")
+
+
 def test_a_query_takes_its_parameters_as_options(spark, awkward, tmp_path):
     options = ["--word", "AND", "--condition", "lang = 'EN'", "--offset", 1, "--page-size", 2]
     run("query", "doc_search_page", "--input", awkward, "--output", tmp_path / "page", *options)

@@ -4,6 +4,7 @@ All messages, broken ones included, are made up for the tests.
 """
 
 import json
+import logging
 from datetime import date
 from decimal import Decimal
 
@@ -17,7 +18,7 @@ from shoptide.plans.records import AS_OF
 from shoptide.sources.archive import LogArchive
 from shoptide.sources.inputs import read_table
 from shoptide.sources.topics import Topic
-from shoptide.streaming.activity import ArrivalDayJob, DayCloseJob, FirstLaunchJob
+from shoptide.streaming.activity import ArrivalDayJob, DayCloseJob, FirstLaunchJob, NewDeviceMonitor, SessionJob
 from shoptide.streaming.alerts import UnpaidAlertJob
 from shoptide.streaming.chains import LogChain, OrderChain
 from shoptide.streaming.dimensions import ArticleJob, UserJob
@@ -33,6 +34,7 @@ DAY, DAY_MS = 86_400, 86_400_000
 
 @pytest.fixture
 def source(spark, tmp_path):
+    (tmp_path / "input").mkdir()
     return tmp_path / "input"
 
 
@@ -88,6 +90,24 @@ def test_a_launch_that_arrives_at_midnight_is_late(spark, source, warehouse):
     assert rows_of(job.late.read().select("mid")) == [("late",)]
 
 
+def test_the_monitor_logs_its_counts_while_it_runs(spark, source, warehouse, caplog):
+    land(source, "start_log", [{"mid": mid, "ts": NOON_MS} for mid in "abca"])
+    with caplog.at_level(logging.INFO, "shoptide.streaming.activity"):
+        NewDeviceMonitor(spark, warehouse).run(source)
+    assert [message for message in caplog.messages if "became active" in message] == [
+        "2024-03-01 12:00:00 UTC: 2 devices became active",
+        "2024-03-01 12:00:03 UTC: 1 devices became active",
+    ]
+
+
+def test_a_late_log_joins_two_visits_across_midnight(spark, source, warehouse):
+    midnight, idle = NOON_MS + DAY_MS // 2, 1_800_000
+    for times in ([NOON_MS - DAY_MS, midnight - 1, midnight - 1 + 2 * idle], [midnight - 1 + idle]):
+        land(source, "app_log", [launch_log("a", ts) for ts in times])
+        job = SessionJob(spark, warehouse).run(source)
+    assert rows_of(job.read().select("start_ts", "logs")) == [(NOON_MS - DAY_MS, 1), (midnight - 1, 3)]
+
+
 def test_arrival_days_survive_a_restart_and_expire(spark, source, warehouse):
     job = ArrivalDayJob(spark, warehouse, lateness="1 hour")
     for launches in ([("a", "first", 0)], [("a", "again", 5), ("b", "first", 6)], [("a", "next day", DAY)]):

@@ -122,7 +122,7 @@ def test_topic_names_from_the_data_stay_inside_their_folder(spark, tmp_path):
 
 
 def test_the_archive_returns_every_body_unchanged(spark, tmp_path):
-    bodies = ["", " ", "a\nb\r\nc\r", " \x00﻿", '"quoted" \\n', "晴岚 😀", "same", "same", None]
+    bodies = ["", " ", "a\nb\r\nc\r", "\u2028\x00\ufeff", '"quoted" \\n', "晴岚 😀", "same", "same", None]
     archive = LogArchive(spark, str(tmp_path))
     archive.append(frame(spark, MESSAGE, [(seq, at(0), body) for seq, body in enumerate(bodies)]), "first")
     assert [body for _, body, _ in rows_of(archive.read())] == bodies
