@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import signal
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import get_args, get_origin
@@ -68,6 +69,9 @@ def build_parser() -> argparse.ArgumentParser:
 def run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job or a chain of jobs, from where it last stopped."""
     job = JOBS[args.name](spark, **_options(JOBS[args.name], args))
+    if args.every:
+        # A job may be stopped at any point, so Ctrl-C simply ends the process.
+        signal.signal(signal.SIGINT, signal.SIG_DFL)
     if isinstance(job, Chain):
         _run_chain(job, args)
     else:
