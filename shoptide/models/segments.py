@@ -30,7 +30,8 @@ class SegmentModel:
         if not any(scaling.scales):
             return scaling
         points = buyers.select(array_to_vector(F.array(*scaling._point())).alias("features"))
-        centres = KMeans(k=count, seed=SEED, maxIter=50, tol=0.02).fit(points).clusterCenters()
+        # The default solver fails where there are fewer distinct points than segments.
+        centres = KMeans(k=count, seed=SEED, maxIter=50, tol=0.02, solver="row").fit(points).clusterCenters()
         by_spending = sorted(centres, key=lambda centre: centre[FEATURES.index("amount")])
         return replace(scaling, centres=[centre.tolist() for centre in by_spending])
 

@@ -108,7 +108,9 @@ def fit_status(names: Sequence[str], required: Sequence[str]) -> Column:
 
 def _elements(classified: DataFrame) -> DataFrame:
     carried = ("origin", "seq", "received_at", "source_table", "op", "outcome", "body")
-    return classified.selectExpr(*carried, "posexplode_outer(images) AS (pos, doc)").fillna(0, ["pos"])
+    # A statement may hold any number of rows, so its text is not copied onto each of them.
+    lean = classified.withColumn("body", F.expr("if(size(images) > 1, NULL, body)"))
+    return lean.selectExpr(*carried, "posexplode_outer(images) AS (pos, doc)").fillna(0, ["pos"])
 
 
 def _lacks_key() -> Column:

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoptide.frames import union_all
 from shoptide.functions.money import total, total_units
 from shoptide.functions.times import MS_PER_HOUR, as_date, day_label, hour_of, utc_date
 from shoptide.operators.as_of import timeline_join
@@ -54,7 +55,7 @@ def category_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     counts in every group in which it has a line, so ``orders`` does not add up as amounts do.
     """
     lines = with_dimension(records.lines(spark, data_dir), data_dir, "sku_info", "sku_id", "category3_id")
-    return (
+    totals = (
         with_dimension(lines, data_dir, "base_category3", "category3_id", "category2_id")
         .rollup("category2_id", "category3_id")
         .agg(
@@ -63,7 +64,12 @@ def category_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             total_units().alias("units"),
             total("line_value").alias("amount"),
         )
-        .select("grain", "category2_id", "category3_id", "orders", "units", "amount")
+    )
+    # Spark's rollup of no lines has no rows, but the report always has its grand total.
+    return (
+        union_all([totals, spark.sql("SELECT 'all' AS grain, 0L AS orders, 0L AS units")])
+        .groupBy("grain", "category2_id", "category3_id")
+        .agg(F.sum("orders").alias("orders"), F.sum("units").alias("units"), total("amount").alias("amount"))
     )
 
 

@@ -132,6 +132,13 @@ def test_the_router_quarantines_broken_bodies_and_rows_without_a_key(spark, sour
     assert rows_of(quarantined) == [(3, "no_key", '{"id":"n/a"}'), (4, "bad_json", "[1]"), (5, "bad_json", None)]
 
 
+def test_one_statement_may_insert_very_many_rows(spark, source, warehouse):
+    rows = [{"id": str(number), "sku_name": "x" * 50} for number in range(100_000)]
+    land(source, "change_feed_array", [{"body": json.dumps({"table": "order_detail", "type": "INSERT", "data": rows})}])
+    routed = ChangeRouter(spark, warehouse, ["change_feed_array"]).run(source).read()
+    assert routed.where("row_id = string(pos)").count() == len(rows)
+
+
 @pytest.mark.parametrize("position, first_seq, records", [(1, 2, 2), (None, 1001, 1)])
 def test_routing_resumes_after_a_position_or_at_the_end(spark, source, warehouse, position, first_seq, records):
     land(source, "change_feed_object", [insert("t", id=1), insert("t", id=2)])

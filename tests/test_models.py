@@ -13,7 +13,7 @@ from shoptide.models.segments import SegmentModel
 from shoptide.plans import predictions
 from shoptide.plans.customers_sql import CUSTOMER_VALUE_SUMMARY
 from shoptide.plans.records_sql import DATED_ORDERS, FIRST_LAUNCHES, LINES_WITH_ORDER, REPORT_DAY, utc_date
-from tests.support import assert_matches_sql, duck, rows_of
+from tests.support import NOON, assert_matches_sql, duck, land, rows_of
 
 
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
@@ -50,6 +50,14 @@ def test_segments_are_tight_and_the_stored_model_repeats_them(spark, data_dir, t
     assert rows_of(model.assign(result.drop("segment"))) == rows_of(result)
 
 
+@pytest.mark.parametrize("users, segments", [([1, 2], 1), ([1, 2, 3, 3], 2)])
+def test_fewer_kinds_of_buyer_than_segments(spark, tmp_path, users, segments):
+    land(tmp_path, "order_info", [{"id": n, "user_id": user, "create_time": NOON} for n, user in enumerate(users)])
+    labels = dict(rows_of(predictions.customer_segments(spark, str(tmp_path)).select("user_id", "segment")))
+    assert labels[1] == labels[2]
+    assert set(labels.values()) == set(range(segments))
+
+
 def test_repeat_purchase_outcomes(spark, data_dir):
     result = predictions.repeat_purchase_model(spark, str(data_dir))
     sql = f"""

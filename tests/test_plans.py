@@ -10,8 +10,8 @@ from shoptide.catalog import QUERIES
 from shoptide.schemas import INPUTS
 from tests.support import land
 
-# These report on fixed days or hours, and so have rows even when nothing happened.
-FIXED_ROWS = {"dau_realtime_total": 2, "dau_hourly_forecast": 168}
+# These have totals or fixed hours, and so have rows even when nothing happened.
+FIXED_ROWS = {"category_sales_totals": 1, "dau_realtime_total": 2, "dau_hourly_forecast": 168}
 UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|Window .*\n.*Sort .*\n.*SinglePartition"
 READ_ONLY = [name for name, query in QUERIES.items() if not {"warehouse", "url"} & {*signature(query).parameters}]
 
