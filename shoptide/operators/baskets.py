@@ -4,8 +4,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.frames import no_rows
-from shoptide.operators.joins import lookup
+from shoptide.frames import no_rows, union_all
+from shoptide.operators.bulk_baskets import BulkBaskets
+from shoptide.operators.joins import broadcast_if_small, lookup
 from shoptide.operators.ordered import top_per_group
 from shoptide.session import materialize, materialize_and_measure
 
@@ -16,76 +17,57 @@ class Baskets:
     """Exact co-purchase statistics for baskets of any size.
 
     ``regular`` holds one row per basket of up to ``block`` articles, so each of its lines meets a
-    bounded number of partners, and these meetings are counted before they are shuffled.
-
-    ``bulk`` holds the larger baskets, one row per article. Such a basket is never in one row or one
-    task, and no article is paired off within its own largest bulk basket, its anchor. What the anchor
-    adds to an article's partners follows from its size and from membership tests. So an order that
-    holds the whole catalogue costs as much as its lines, and not their square.
+    bounded number of partners, and these meetings are counted before they are shuffled. Larger
+    baskets count just the same, through ``bulk``, which is None where there are none.
     """
 
     def __init__(self, lines: DataFrame, block: int = BLOCK_ARTICLES):
-        contents = materialize(lines.select("order_id", "sku_id").dropna().distinct())
-        sizes = contents.groupBy("order_id").agg(F.count("*").alias("size"))
+        self._contents = regular = materialize(lines.select("order_id", "sku_id").dropna().distinct())
+        sizes = self._contents.groupBy("order_id").agg(F.count("*").alias("size"))
         is_bulk = F.col("size") > block
-        self.count, self.has_bulk = sizes.agg(F.count("*"), F.count_if(is_bulk) > 0).first()
-        # Where there are no bulk baskets, saying so lets the optimizer drop all work on them.
-        bulk_sizes = materialize(sizes.where(is_bulk)) if self.has_bulk else sizes.limit(0)
-        self.contents = contents
-        self.bulk = lookup(contents, bulk_sizes, "order_id", "inner")
-        self.regular = (
-            lookup(contents, bulk_sizes, "order_id", "left_anti")
-            .groupBy("order_id")
-            .agg(F.collect_list("sku_id").alias("articles"))
-            .where("size(articles) > 1")
-        )
-        self._block = block
+        self._count, bulk_count = sizes.agg(F.count("*"), F.count_if(is_bulk)).first()
+        self.bulk: BulkBaskets | None = None
+        if bulk_count:
+            bulk_sizes = broadcast_if_small(sizes.where(is_bulk))
+            self.bulk = BulkBaskets(lookup(self._contents, bulk_sizes, "order_id", "inner"), bulk_count, block)
+            regular = lookup(self._contents, bulk_sizes, "order_id", "left_anti")
+        baskets = regular.groupBy("order_id").agg(F.collect_list("sku_id").alias("articles"))
+        self.regular = baskets.where("size(articles) > 1")
 
     def top_partners(self, count: int = 5) -> DataFrame:
         """Each article's ``count`` most frequent partners that share at least two baskets with it."""
-        articles = self.contents.groupBy("sku_id").agg(F.count("*").cast("double").alias("baskets"))
-        pairs = self._pairs().selectExpr("sku_id", "other_sku_id", "outside + int(in_anchor) AS together")
+        pairs = self._regular_pairs()
+        if self.bulk:
+            # A partner without a regular basket can only place if it is among the best in bulk baskets.
+            pairs = (
+                self.bulk.with_shared(pairs)
+                .selectExpr("sku_id", "other_sku_id", "together + shared AS together")
+                .unionByName(self.bulk.best_partners(count))
+                .groupBy("sku_id", "other_sku_id")
+                .agg(F.max("together").alias("together"))
+            )
         top = top_per_group(pairs.where("together >= 2"), ["sku_id"], [F.desc("together"), "other_sku_id"], count)
+        articles = self._contents.groupBy("sku_id").agg(F.count("*").cast("double").alias("baskets"))
         top = lookup(lookup(top, articles, "sku_id"), articles.toDF("other_sku_id", "other_baskets"), "other_sku_id")
-        lift = F.expr("together / (baskets * other_baskets)") * self.count
+        lift = F.expr("together / (baskets * other_baskets)") * self._count
         return top.select("sku_id", "place", "other_sku_id", "together", lift.alias("lift"))
 
     def partner_counts(self) -> DataFrame:
         """For each article with any, the number of ``partners`` that share a basket with it."""
-        inside = self._anchors().selectExpr("sku_id", "anchor.size - 1 AS partners")
-        outside = self._pairs().where("NOT in_anchor").selectExpr("sku_id", "1 AS partners")
-        return inside.union(outside).groupBy("sku_id").agg(F.sum("partners").alias("partners"))
-
-    def _anchors(self) -> DataFrame:
-        return self.bulk.groupBy("sku_id").agg(F.max(F.struct("size", "order_id")).alias("anchor"))
-
-    def _pairs(self) -> DataFrame:
-        """The partners that each article meets ``outside`` its anchor, how often, and if also ``in_anchor``."""
-        pairs = (
+        pairs = self._regular_pairs().withColumn("partners", F.lit(1))
+        if self.bulk:
+            pairs = union_all([self.bulk.with_shared(pairs).where("shared = 0"), self.bulk.partner_counts()])
+        return pairs.groupBy("sku_id").agg(F.sum("partners").alias("partners"))
+
+    def _regular_pairs(self) -> DataFrame:
+        """In how many regular baskets two articles are ``together``."""
+        return (
             self.regular.selectExpr("explode(articles) AS sku_id", "articles")
-            .unionByName(self._bulk_visits())
             .selectExpr("sku_id", "explode(articles) AS other_sku_id")
             .where("sku_id <> other_sku_id")
             .groupBy("sku_id", "other_sku_id")
-            .agg(F.count("*").alias("outside"))
-        )
-        anchored = lookup(pairs, self._anchors(), "sku_id")
-        asked = anchored.selectExpr("*", "struct(anchor.order_id, other_sku_id AS sku_id) AS member")
-        members = self.bulk.selectExpr("struct(order_id, sku_id) AS member", "true AS in_anchor")
-        return lookup(asked, members, "member").fillna(False).select(*pairs.columns, "in_anchor")
-
-    def _bulk_visits(self) -> DataFrame:
-        """Each article beside the ``articles`` of its bulk baskets other than the anchor, a block at a time."""
-        members = self.bulk.withColumn("blocks", F.expr(f"(size - 1) div {self._block} + 1"))
-        block = F.expr("struct(order_id, pmod(xxhash64(sku_id), blocks) AS number) AS block")
-        blocks = members.groupBy(block).agg(F.collect_list("sku_id").alias("articles"))
-        visits = (
-            lookup(members, self._anchors(), "sku_id", "inner")
-            .where("order_id <> anchor.order_id")
-            .selectExpr("*", "explode(sequence(0, blocks - 1)) AS number")
-            .selectExpr("sku_id", "struct(order_id, number) AS block")
+            .agg(F.count("*").alias("together"))
         )
-        return lookup(visits, blocks, "block", "inner").drop("block")
 
 
 def frequent_sets(lines: DataFrame, item: str, min_baskets: int, min_per_mille: int) -> DataFrame:

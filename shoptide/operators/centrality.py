@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shoptide.frames import union_all
 from shoptide.operators.baskets import Baskets
+from shoptide.operators.bulk_baskets import BulkBaskets
 from shoptide.operators.joins import BYTES_PER_FIELD, broadcast_within, lookup
 from shoptide.session import cached, materialize_and_measure
 
@@ -27,11 +28,12 @@ def centrality(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-7)
 
     The passes stop once the residual proves every score right to the relative ``tolerance``.
     """
+    bulk = baskets.bulk
     members = baskets.regular.selectExpr("order_id", "explode(articles) AS sku_id", "size(articles) AS size")
     # Cached in the order of their baskets, the members are neither shuffled nor sorted again in a pass.
     with cached(members.repartition("order_id").sortWithinPartitions("order_id")) as regular:
         start = (
-            regular.unionByName(baskets.bulk)
+            (regular.unionByName(bulk.members) if bulk else regular)
             .groupBy("sku_id")
             .agg(F.expr("double(sum(size - 1)) AS weight"), F.expr("double(count(*)) AS baskets"))
             .selectExpr("*", "0D AS y", "1D AS residual", "0D AS direction", "0D AS effect")
@@ -39,7 +41,7 @@ def centrality(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-7)
         state, (articles,) = materialize_and_measure(start, "count(*)")
         previous_energy, step, total = float("inf"), 1.0, 1.0
         while articles:
-            product = _with_image(state, regular, baskets, damping, articles)
+            product = _with_image(state, regular, bulk, damping, articles)
             state, (energy, curve, error, total) = materialize_and_measure(product, *_MEASURES)
             if error <= tolerance:
                 break
@@ -49,15 +51,18 @@ def centrality(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-7)
     return state.select("sku_id", (F.col("y") * F.col("weight") / total).alias("score"))
 
 
-def _with_image(state: DataFrame, regular: DataFrame, baskets: Baskets, damping: float, articles: int) -> DataFrame:
+def _with_image(
+    state: DataFrame, regular: DataFrame, bulk: BulkBaskets | None, damping: float, articles: int
+) -> DataFrame:
     """Add the scaled residual ``guess`` and its ``image``, the left side of the equations for ``y = guess``."""
     guess = "residual / weight AS guess"
     guesses = broadcast_within(state.selectExpr("sku_id", guess), 2 * BYTES_PER_FIELD * articles)
     basket_sum = F.sum("guess").over(Window.partitionBy("order_id")).alias("received")
     terms = [state.select("sku_id", *_STATE), lookup(regular, guesses, "sku_id").select("sku_id", basket_sum)]
-    if baskets.has_bulk:
-        sums = lookup(baskets.bulk, guesses, "sku_id").groupBy("order_id").agg(F.sum("guess").alias("received"))
-        terms.append(lookup(baskets.bulk, sums, "order_id").select("sku_id", "received"))
+    if bulk:
+        sums = lookup(bulk.members, guesses, "sku_id").groupBy("order_id").agg(F.sum("guess").alias("received"))
+        sums = broadcast_within(sums, 2 * BYTES_PER_FIELD * bulk.count)
+        terms.append(lookup(bulk.members, sums, "order_id").select("sku_id", "received"))
     return (
         union_all(terms)
         .groupBy("sku_id")

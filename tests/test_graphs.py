@@ -89,14 +89,26 @@ def test_copurchase_rank(spark, data_dir):
     assert rows_of(sku_copurchase_rank(spark, str(data_dir))) == expected_ranks(baskets_of(lines))
 
 
-def test_bulk_baskets_count_like_any_other(spark):
-    dice = Random(3)
-    sizes = [40, 25, 25, 9, 5, *dice.choices([1, 2, 3, 4], k=40)]
-    lines = [(order, article) for order, size in enumerate(sizes) for article in dice.sample(range(45), size)]
-    lines += [lines[0], (None, 1), (1, None), (99, 99)]
-    baskets = Baskets(frame(spark, "order_id bigint, sku_id bigint", lines), block=4)
-    assert rows_of(baskets.top_partners(3)) == expected_top_partners(baskets_of(lines), 3)
-    assert rows_of(baskets.partner_counts().join(centrality(baskets), "sku_id")) == expected_ranks(baskets_of(lines))
+@pytest.mark.parametrize("bulk_sizes", [[40, 25, 25, 9, 5], [44, 42], [30]])
+def test_bulk_baskets_count_like_any_other(spark, side_by_side, bulk_sizes):
+    def check(bulk_sizes):
+        dice = Random(3)
+        sizes = [*bulk_sizes, *dice.choices([1, 2, 3, 4], k=40)]
+        lines = [(order, article) for order, size in enumerate(sizes) for article in dice.sample(range(45), size)]
+        lines += [lines[0], (None, 1), (1, None), (99, 99)]
+        baskets, plain = Baskets(frame(spark, "order_id bigint, sku_id bigint", lines), block=4), baskets_of(lines)
+        assert rows_of(baskets.top_partners(3)) == expected_top_partners(plain, 3)
+        assert rows_of(baskets.partner_counts().join(centrality(baskets), "sku_id")) == expected_ranks(plain)
+
+    side_by_side(check)
+
+
+def test_orders_that_hold_the_whole_catalogue_are_not_paired_off(spark):
+    articles = 50_000
+    baskets = Baskets(spark.range(3 * articles).selectExpr("id % 3 AS order_id", "id div 3 AS sku_id"))
+    assert rows_of(baskets.partner_counts().groupBy("partners").count()) == [(articles - 1, articles)]
+    best = baskets.top_partners(1).groupBy("other_sku_id", "together").count()
+    assert rows_of(best) == [(0, 3, articles - 1), (1, 3, 1)]
 
 
 def test_frequent_category_sets(spark, data_dir):
