@@ -72,7 +72,9 @@ class ArrivalDayJob(StreamJob):
         super().__init__(spark, warehouse)
         texts = ", ".join(f"{name} string" for name in COMMON_FIELDS)
         schema, key = f"arrival_date date, {texts}, ts bigint", ["arrival_date", "mid"]
-        self.table = KeyedTable(spark, f"{self.warehouse}/dwd/arrival_day_launch", schema, key, ["arrival_date"])
+        # Sorted by day but without day folders: Spark cannot rebalance a stateful batch, so every task
+        # would write a small file into each of them.
+        self.table = KeyedTable(spark, f"{self.warehouse}/dwd/arrival_day_launch", schema, key)
         self._lateness = lateness
 
     def prepare(self, stream: DataFrame) -> DataFrame:
