@@ -12,6 +12,19 @@ class Folder:
         self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
         self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def address(self) -> str:
+        """The folder's full path, with its file system."""
+        return self._files.makeQualified(self._at("")).toString()
+
+    def write(self, name: str, content: bytes) -> None:
+        """Store a small file that does not exist yet."""
+        stream = self._files.create(self._at(name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def create(self, name: str) -> None:
         """Make an empty subfolder."""
         self._files.mkdirs(self._at(name))
@@ -28,8 +41,7 @@ class Folder:
         # The paths cross into Python as one text, "{a,b}", since calls per path would take seconds for a long list.
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        root = self._files.makeQualified(self._at("")).toString()
-        return sorted(listing[1:-1].replace(f"{root}/", "").split(","))
+        return sorted(listing[1:-1].replace(f"{self.address}/", "").split(","))
 
     def size(self, name: str) -> int:
         """The bytes stored under a name."""
