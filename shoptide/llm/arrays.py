@@ -30,3 +30,26 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values *= _MULTIPLIERS[1]
     values ^= values >> np.uint64(31)
     return values
+
+
+def run_starts(ordered: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    starts = np.ones(len(ordered), bool)
+    starts[1:] = ordered[1:] != ordered[:-1]
+    return starts
+
+
+def merge_links(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Update ``roots``, the greatest node that each node is connected to, with links from ``left`` to ``right``."""
+    while len(left):
+        left, right = roots[left], roots[right]
+        apart = left != right
+        left, right = np.minimum(left, right)[apart], np.maximum(left, right)[apart]
+        np.maximum.at(roots, left, right)
+        while not np.array_equal(further := roots[roots], roots):
+            roots[:] = further
+
+
+def logistic(margins: np.ndarray) -> np.ndarray:
+    """The probabilities for some log-odds, without overflow."""
+    return 0.5 + 0.5 * np.tanh(margins / 2)

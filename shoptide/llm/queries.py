@@ -4,16 +4,20 @@ Every query takes a session and the folder of the tables. Where an operator's ou
 as token ids or payloads, the query gives a digest of it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.llm.extraction import extract_main_text
 from shoptide.llm.line_rules import assess_documents
 from shoptide.llm.mixing import cycling_weights, plan_mix
 from shoptide.llm.packing import cut_into_pieces, pack_pieces
+from shoptide.llm.pii import BASE_KINDS, train_span_classifier
+from shoptide.llm.quality_model import train_quality_model
 from shoptide.llm.tables import read_corpus_table
+from shoptide.llm.text_dedup import find_near_duplicates
 from shoptide.llm.token_files import read_token_files, write_token_files
 from shoptide.llm.tokenizer import Vocabulary
+from shoptide.llm.vector_dedup import find_similar_vectors
 from shoptide.llm.warc import read_archives, write_archives
 from shoptide.session import warehouse_or_scratch
 
@@ -21,6 +25,7 @@ SOURCE_WEIGHTS = (1, 2, 3)
 WINDOW = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+MIN_QUALITY_SCORE = 0.7
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +62,38 @@ def token_file_contents(spark: SparkSession, data_dir: str, output: str | None =
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being of good quality, and whether that is high enough (``predicted``).
+
+    A fixed quarter of the ids is ``held_out``: their labels are never learned from, so they can test the model.
+    """
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    scores = train_quality_model(documents, labels.where(~held_out)).score(documents)
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: its base spans counted by kind and hashed, and all ``spans`` as text."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    documents = read_corpus_table(spark, data_dir, "documents")
+    found, base = train_span_classifier(documents).find(documents), F.filter("spans", lambda span: span.base)
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    return found.select("doc_id", *map(counted, BASE_KINDS), digest, listed(F.col("spans")).alias("spans"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of links at a cosine of 0.95 or more, and its group."""
+    return find_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts of words, symbols and repeats, and whether it is ``kept`` after cleaning its lines."""
     verdicts = assess_documents(read_corpus_table(spark, data_dir, "documents"))
@@ -68,3 +105,8 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
     folder = warehouse_or_scratch(spark, output)
     write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
     return read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of copies, linked where three quarters of their five-word shingles are shared."""
+    return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"))

@@ -1,5 +1,6 @@
 """The words of texts. A word is a run of anything but ASCII white space."""
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from shoptide.llm.arrays import bounds_of
+from shoptide.llm.arrays import bounds_of, ranges, run_starts, scramble
 
 
 class Words(NamedTuple):
@@ -32,3 +33,31 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
     values = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxh3_64_intdigest, values), np.uint64, len(strings))
+
+
+def ngram_hashes(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every ``width`` consecutive word hashes, and the bounds of each text's.
+
+    A text with fewer words has its whole sequence as one n-gram, and a text without words has none.
+    """
+    lengths = np.diff(bounds)
+    counts = np.where(lengths >= width, lengths - width + 1, lengths > 0)
+    starts = bounds[:-1] + np.arange(len(lengths)) * width
+    size = len(hashes) + len(lengths) * width
+    spaced = np.zeros(size + width, np.uint64)
+    spaced[ranges(starts, lengths)] = hashes
+    combined = spaced[:size]
+    for shift in range(1, width):
+        combined = scramble(combined) + spaced[shift : shift + size]
+    return combined[ranges(starts, counts)], bounds_of(counts)
+
+
+def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-gram hashes of each text, with A to Z in lower case, sorted; and the bounds of each text's."""
+    words = split_words(pc.ascii_lower(texts))
+    shingles, bounds = ngram_hashes(hash_strings(words.vocabulary)[words.codes], words.bounds, width)
+    for start, end in pairwise(bounds.tolist()):
+        shingles[start:end].sort()
+    distinct = run_starts(shingles)
+    distinct[bounds[bounds < len(shingles)]] = True
+    return shingles[distinct], bounds_of(distinct)[bounds]
