@@ -3,6 +3,7 @@
 Everything is a built-in expression on one row, so a corpus is cleaned in one scan without a shuffle.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -50,7 +51,8 @@ NAVIGATION_CAPTIONS = (
 )
 
 _SENTENCE_END = r"""[.!?…:;。！？؟।]["'”’»)\]]*+\s*+\z"""
-_MENU_SEPARATOR = r"(?<!\S)[|>»›·•/](?!\S)"
+_COPYRIGHT = r"\A\s*+(?:©|[Cc]opyright (?:©|\([Cc]\)|\d))"
+_MENU_SEPARATOR = r"[|>»›·•/](?<!\S.)(?!\S)"
 
 
 @dataclass(frozen=True)
@@ -104,13 +106,14 @@ def failed_rule(line: Column, rules: Rules) -> Column:
     def too_many(pattern: str, always: int, per_word: float) -> Column:
         return let(_count(line, pattern), lambda count: (count > always) & (count > per_word * _count(line, WORD)))
 
-    caption = line.rlike(rf"(?iu)\A\W*+(?:{_any_of(rules.navigation_captions)})\W*+\z")
-    phrase = line.rlike(rf"(?iu)\A\s*+(?:©|copyright (?:©|\(c\)|\d))|{_any_of(rules.boilerplate_phrases)}")
+    caption = line.rlike(rf"\A(?iu)\W*+(?:{_any_of(rules.navigation_captions)})\W*+\z")
+    phrases = F.lit([phrase.lower() for phrase in rules.boilerplate_phrases]).cast("array<string>")
+    has_phrase = let(F.lower(line), lambda lowered: F.exists(phrases, lambda phrase: lowered.contains(phrase)))
     long_enough = line.rlike(rf"\A(?:\s*+\S++){{{rules.min_open_line_words}}}")
     fragment = ~long_enough & line.rlike(WORD) & ~line.rlike(_SENTENCE_END)
     return (
         F.when(caption | too_many(_MENU_SEPARATOR, 1, rules.max_separators_per_word), "navigation")
-        .when((F.length(line) <= rules.max_boilerplate_chars) & phrase, "boilerplate")
+        .when((F.length(line) <= rules.max_boilerplate_chars) & (has_phrase | line.rlike(_COPYRIGHT)), "boilerplate")
         .when(fragment | too_many(r"[!?#*$%&|<>=~^]{2,}", 2, rules.max_mark_runs_per_word), "punctuation")
     )
 
@@ -152,24 +155,36 @@ def _measures(text: Column, lines: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Sorting the windows brings equal ones together."""
+    """How many words lie in a window that occurs twice or more. Only windows with equal hashes are compared."""
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, i - 1)["window"], F.get(ordered, i + 1)["window"])
+    def window(start: Column) -> Column:
+        return F.slice(words, start + 1, REPEAT_WINDOW)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled_out(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.array_join(window(start), " ").alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         added = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(added, F.lit(0), lambda total, count: total + count)
 
-    def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, i: F.struct(window.alias("window"), i.alias("start")))
-        return F.when(_surplus(windows) == 0, 0).otherwise(let(let(F.sort_array(numbered), repeated_starts), covered))
+    def count(hashes: Column) -> Column:
+        hashes_and_starts = F.transform(hashes, lambda hashed, start: F.shiftleft(hashed, 32) + start)
+        suspects = _with_twins(hashes_and_starts, lambda packed: F.shiftright(packed, 32))
+        repeated = _with_twins(F.transform(suspects, spelled_out), lambda entry: entry["window"])
+        return F.when(_surplus(hashes) == 0, 0).otherwise(let(F.sort_array(repeated["start"]), covered))
 
-    window_at_each_word = rf"\G(?=(\S++(?: \S++){{{REPEAT_WINDOW - 1}}}))\S++ "
-    return let(F.regexp_extract_all(F.concat_ws(" ", words), F.lit(window_at_each_word), 1), count)
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
+    return let(F.transform(first_words, lambda _, start: F.xxhash64(window(start))), count)
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key another one has too. Sorting the entries must bring equal keys together."""
+
+    def keep(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, i: key(entry).isin(*(key(F.get(ordered, i + by)) for by in (-1, 1))))
+
+    return let(F.sort_array(entries), keep)
 
 
 def _surplus(values: Column) -> Column:
