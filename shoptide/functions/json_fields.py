@@ -3,8 +3,14 @@
 A body is parsed once into a ``variant``. Fields are then read one by one, so a field of the wrong
 type becomes null without harming its neighbours. ``doc`` names a variant column and ``path`` is a
 JSON path such as ``$.id``.
+
+A variant would round very long numbers and those with an exponent, and lose half a surrogate pair.
+The rare texts that hold any are rewritten before parsing: such a number becomes an array of one marked
+string, and such an escape becomes marked text. The readers here and ``as_json`` undo that.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -16,6 +22,42 @@ from shoptide.schemas import MONEY
 # Where ``with_document`` puts the parsed text. Moving it to the top would cost as much as parsing it again.
 BODY = "$[0]"
 
+# The marks are drawn at random, so that no input can hold them. They never reach storage.
+_NUMBER_MARK, _ESCAPE_MARK = (f"z{uuid.uuid4().hex}" for _ in range(2))
+_MAY_BE_FRAGILE = r"[0-9](?:[eE][-+0-9]|[0-9.]{17}|(?<=-0)(?![0-9]))|\\u[dD]"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+(?![-+.\w])"
+_FRAGILE_NUMBER = rf"(?=[-0-9.]{{20}}|9[0-9]{{18}}|[-0-9.]*+[eE]|-0(?![.0-9])){_NUMBER}"
+_UP_TO_FRAGILE_NUMBER = (
+    rf'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|(?!{_FRAGILE_NUMBER})[-+.\w]++|[^-+.\w"]++)*+)({_FRAGILE_NUMBER})'
+)
+_HIGH, _LOW = "[dD][89abAB][0-9a-fA-F]{2}", "[dD][c-fC-F][0-9a-fA-F]{2}"
+_UP_TO_LONE_SURROGATE = rf"(?s)\G((?:[^\\]++|\\u{_HIGH}\\u{_LOW}|\\(?!u(?:{_HIGH}|{_LOW})).)*+)\\u({_HIGH}|{_LOW})"
+
+# The quick parser gives up on long strings and deep nesting, which a text of this length can have.
+_MAY_EXCEED_LIMITS = 2000
+# The second parser takes strings of any length, and nests as deep as a task's stack safely allows.
+_WIDE_LIMITS = {
+    "maxStringLen": str(2**31 - 1),
+    "maxNestingDepth": "3000",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+
+def parse_json(text: Column) -> Column:
+    """The first JSON value in a text as a variant that loses nothing; null if it is not well-formed."""
+    marked = F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, f'$1["{_NUMBER_MARK}$2"]')
+    marked = F.regexp_replace(marked, _UP_TO_LONE_SURROGATE, f"$1{_ESCAPE_MARK}$2")
+    text = F.when(text.rlike(_MAY_BE_FRAGILE), marked).otherwise(text)
+    large = F.when(F.length(text) > _MAY_EXCEED_LIMITS, F.from_json(text, "variant", _WIDE_LIMITS))
+    return F.coalesce(F.try_parse_json(text), large)
+
+
+def as_json(doc: str) -> Column:
+    """JSON text that parses to the same value as the text from which ``doc`` came."""
+    numbers_restored = F.regexp_replace(F.to_json(doc), rf'\["{_NUMBER_MARK}([^"]*)"\]', "$1")
+    return F.replace(numbers_restored, F.lit(_ESCAPE_MARK), F.lit("\\u"))
+
 
 def with_document(messages: DataFrame) -> DataFrame:
     """Add ``doc``, which holds the parsed ``body`` at the path ``BODY``.
@@ -24,9 +66,10 @@ def with_document(messages: DataFrame) -> DataFrame:
     """
     # Spark's parser ignores whatever follows the first value. The body is therefore parsed as the
     # array [body, its hash]; the hash comes second only if the body was a single value.
-    pair = "try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"
-    is_single = F.expr(f"{_as('_pair', '$[1]', 'bigint')} = xxhash64(body)")
-    parsed = with_columns_once(messages, {"_pair": F.expr(pair)})
+    check = F.pmod(F.xxhash64("body"), F.lit(10**17))
+    pair = parse_json(F.concat(F.lit("["), "body", F.lit(","), check.cast("string"), F.lit("]")))
+    is_single = F.expr(_as("_pair", "$[1]", "bigint")) == check
+    parsed = with_columns_once(messages, {"_pair": pair})
     doc = F.when(is_single & is_object("_pair", BODY), F.col("_pair"))
     return with_columns_once(parsed, {"doc": doc}).drop("_pair")
 
@@ -54,7 +97,7 @@ def is_present(doc: str, path: str) -> Column:
 
 def string_at(doc: str, path: str) -> Column:
     """A JSON string's content. No other JSON type casts to binary, so all others give null."""
-    return F.expr(f"cast({_as(doc, path, 'binary')} AS string)")
+    return F.regexp_replace(F.expr(f"cast({_as(doc, path, 'binary')} AS string)"), f"{_ESCAPE_MARK}....", "\ufffd")
 
 
 def whole_number_at(doc: str, path: str) -> Column:
@@ -64,7 +107,13 @@ def whole_number_at(doc: str, path: str) -> Column:
 
 def money_at(doc: str, path: str) -> Column:
     """An amount, quoted or not, that is exact to the cent."""
-    return F.expr(f"try_cast({_matching(doc, path, '-?[0-9]+([.][0-9]{1,2}0*)?')} AS {MONEY})")
+    plain = F.expr(_matching(doc, path, "-?[0-9]+([.][0-9]{1,2}0*)?"))
+    scaled = F.expr(_matching(doc, path, "-?[0-9]+([.][0-9]+)?[eE][-+]?0*[0-9]{1,4}"))
+    digits, fraction, exponent = (F.regexp_extract(scaled, r"([0-9]+\.?([0-9]*))[eE](.*)", part) for part in (1, 2, 3))
+    digits = F.replace(digits, F.lit("."))
+    significant = F.length(F.rtrim(digits, F.lit("0")))
+    decimals = F.length(fraction) - (F.length(digits) - significant) - exponent.cast("int")
+    return F.coalesce(plain, F.when(significant == 0, "0").when(decimals <= 2, scaled)).try_cast(MONEY)
 
 
 def time_at(doc: str, path: str) -> Column:
@@ -75,7 +124,14 @@ def time_at(doc: str, path: str) -> Column:
 
 def identifier_at(doc: str, path: str) -> Column:
     """An id as text: a string's content or a number's digits."""
-    return F.coalesce(string_at(doc, path), F.expr(_matching(doc, path, "-?[0-9].*")))
+    return F.coalesce(string_at(doc, path), F.expr(_matching(doc, path, "-?[0-9][-+.0-9eE]*")))
+
+
+def whole_literal_at(doc: str, path: str) -> Column:
+    """A number as it was written, if that was without quotes, fraction and exponent."""
+    is_small = F.expr(f"schema_of_variant({_as(doc, path, 'variant')}) = 'BIGINT'")
+    is_marked = F.expr(_as(doc, path, "string")).contains(_NUMBER_MARK)
+    return F.when(is_small | is_marked, F.expr(_matching(doc, path, "-?[0-9]+")))
 
 
 def typed_at(doc: str, path: str, data_type: DataType) -> Column:
@@ -89,4 +145,6 @@ def _as(doc: str, path: str, sql_type: str) -> str:
 
 
 def _matching(doc: str, path: str, pattern: str) -> str:
-    return rf"regexp_substr({_as(doc, path, 'string')}, r'\A{pattern}\z')"
+    """SQL for a value's text, or that of a marked number, if the whole of it matches."""
+    marked = rf'(?<=\A\["{_NUMBER_MARK}){pattern}(?="\]\z)'
+    return rf"regexp_substr({_as(doc, path, 'string')}, r'\A{pattern}\z|{marked}')"

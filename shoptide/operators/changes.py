@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from shoptide.frames import with_columns_once
 from shoptide.functions.json_fields import (
     BODY,
+    as_json,
     identifier_at,
     is_filled_object,
     is_object,
     is_present,
     may_hold_text,
+    parse_json,
     string_at,
     typed_at,
     whole_number_at,
@@ -78,7 +80,7 @@ def deliveries(classified: DataFrame) -> DataFrame:
     message = {
         "topic": F.expr("concat('ods_', source_table)"),
         "row_id": identifier_at("doc", "$.id"),
-        "payload": F.when(is_broken, F.col("body")).otherwise(F.to_json("doc")),
+        "payload": F.when(is_broken, F.col("body")).otherwise(as_json("doc")),
         "reason": F.when(is_broken, "bad_json").when(_lacks_key(), "no_key"),
     }
     messages = _elements(classified).where(is_broken | is_routed).withColumns(message)
@@ -87,7 +89,7 @@ def deliveries(classified: DataFrame) -> DataFrame:
 
 def typed_rows(messages: DataFrame, table: str) -> DataFrame:
     """A source table's routed messages as typed rows, without those that lack a key."""
-    images = with_columns_once(messages, {"doc": F.try_parse_json("payload")})
+    images = with_columns_once(messages, {"doc": parse_json(F.col("payload"))})
     rows = with_fields(images, table).where(F.isnotnull(key_of(table)))
     return rows.select(*names_of(ENVELOPE), *names_of(SOURCE_TABLES[table]))
 

@@ -43,6 +43,12 @@ def test_money_is_exact_to_the_cent(spark):
         "100000000000000": None,
         "1.234": None,
         '"n/a"': None,
+        "1.5E2": Decimal("150.00"),
+        "1.5E7": Decimal("15000000.00"),
+        '"1230e-3"': Decimal("1.23"),
+        "0e-9": Decimal("0.00"),
+        "1e-3": None,
+        "1e400": None,
     }
     assert read_values(spark, json_fields.money_at, cases) == cases
 
