@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-HISTORY_WEEKS = 4
+# A day weighs half as much as one that is so many days more recent.
+HALF_LIFE_DAYS = 28
 WEEKDAYS, HOURS = 7, 24
 # A prior that daily growth lies within about 1%; it matters only where devices are few.
 _TREND_DAMPING = 1 / 0.01**2
@@ -26,20 +27,22 @@ class HourlyForecast:
 
     @classmethod
     def fit(cls, hours: DataFrame, first_day: date) -> Self:
-        """Learn from the ``actual`` devices per ``dt`` and ``hr`` in the four weeks before ``first_day``.
+        """Learn from the ``actual`` devices per ``dt`` and ``hr`` of all days before ``first_day``.
 
-        These are 672 numbers however many logs lie behind them, so the fit itself is done in NumPy.
+        Spark reduces any length of history to weighted sums per weekday and per hour of the week.
         """
-        counts = np.zeros((HISTORY_WEEKS * WEEKDAYS, HOURS))
-        numbered = hours.select(F.datediff("dt", F.lit(first_day)).alias("day"), F.col("hr").cast("int"), "actual")
-        for day, hour, devices in numbered.where(F.col("day").between(-len(counts), -1)).take(counts.size):
-            counts[day, hour] = devices
-        counts = counts.reshape(HISTORY_WEEKS, WEEKDAYS, HOURS)
-        if not counts.any():
+        day = F.datediff("dt", F.lit(first_day))
+        weight = F.col("actual") * F.pow(2.0, day / HALF_LIFE_DAYS)
+        history = hours.where(day < 0).withColumns({"day": day, "weekday": F.pmod(day, WEEKDAYS), "weight": weight})
+        profile = np.zeros((WEEKDAYS, HOURS))
+        for weekday, hour, devices in history.groupBy("weekday", F.col("hr").cast("int")).sum("weight").collect():
+            profile[weekday, hour] = devices
+        if not profile.any():
             return cls(str(first_day), [0.0] * (WEEKDAYS * HOURS), 0.0)
-        levels, growth = _trend(counts.sum(axis=2))
-        week = levels[:, None] * _hour_shares(counts.sum(axis=0))
-        return cls(str(first_day), week.ravel().tolist(), growth)
+        levels, growth = _trend(history)
+        # Sums of floats depend on their order in the last digits, which a rerun must not show.
+        week = (levels[:, None] * _hour_shares(profile)).astype(np.float32)
+        return cls(str(first_day), week.ravel().tolist(), round(growth, 9))
 
     def predict(self, spark: SparkSession, days: int) -> DataFrame:
         """One ``forecast`` per ``dt`` and ``hr`` of the next ``days``."""
@@ -59,18 +62,22 @@ def errors(curve: DataFrame, hours: DataFrame) -> dict:
     return means.first().asDict()
 
 
-def _trend(devices: np.ndarray) -> tuple[np.ndarray, float]:
-    """Each weekday's level at the end of the history, and the daily growth, from devices by week and weekday.
+def _trend(history: DataFrame) -> tuple[np.ndarray, float]:
+    """Each weekday's level at the end of the history, and the daily growth.
 
     The logarithm of a day's devices is fitted by least squares, with one slope and a level per
-    weekday. Days weigh by their devices, so a stray launch from a wrong clock bends nothing.
+    weekday. Days weigh by their devices and recency, so a stray launch from a wrong clock bends nothing.
     """
-    days, logs = np.arange(-devices.size, 0).reshape(devices.shape), np.log(np.maximum(devices, 1))
-    weights = devices / np.maximum(devices.sum(axis=0), 1)
-    mean_day, mean_log = (weights * days).sum(axis=0), (weights * logs).sum(axis=0)
-    spread = (devices * (days - mean_day) ** 2).sum()
-    growth = (devices * (days - mean_day) * (logs - mean_log)).sum() / (spread + _TREND_DAMPING)
-    levels, is_seen = np.exp(mean_log - growth * mean_day), devices.any(axis=0)
+    days = history.groupBy("weekday", "day").agg(F.sum("weight").alias("weight"), F.ln(F.sum("actual")).alias("log"))
+    terms = ("1", "day", "log", "day * day", "day * log")
+    sums = np.zeros((len(terms), WEEKDAYS))
+    for weekday, *values in days.groupBy("weekday").agg(*(F.expr(f"sum(weight * {term})") for term in terms)).collect():
+        sums[:, weekday] = values
+    weights, is_seen = sums[0], sums[0] > 0
+    mean_day, mean_log, mean_square, mean_product = sums[1:] / np.where(is_seen, weights, 1)
+    spread = weights @ (mean_square - mean_day**2)
+    growth = weights @ (mean_product - mean_day * mean_log) / (spread + _TREND_DAMPING)
+    levels = np.exp(mean_log - growth * mean_day)
     return np.where(is_seen, levels, levels[is_seen].mean()), float(growth)
 
 

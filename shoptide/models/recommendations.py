@@ -1,28 +1,30 @@
-"""Recommend what buyers with the same favourite articles bought, and best sellers where that says too little.
+"""Recommend the popular articles of a buyer's tastes, and best sellers where those say too little.
 
-The model describes a buyer by a few favourite articles, and a favourite by the articles that its
-fans buy most. Every purchase is learned from, but is linked only to its buyer's favourites, so the
-work is linear in the purchases, a reseller's included.
+Implicit alternating least squares learns from every purchase which articles go together, and each
+article joins the taste of the best seller that it is closest to. A buyer leans toward a taste by the
+share of all their purchases that lie in it. An article's score is its popularity, raised by that
+leaning. The work is linear in the purchases, a reseller's included.
 
-An article's score for a buyer is its popularity plus what their favourites add. The ranking by that
-score is exact over the whole catalogue: articles to which no favourite adds go by popularity alone,
-and those are fetched as deep as each buyer needs.
+The ranking by that score is exact over the whole catalogue: within a taste, and among the articles
+outside a buyer's tastes, it goes by popularity, and those lists are fetched as deep as each buyer needs.
 """
 
+import numpy as np
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.operators.joins import lookup
-from shoptide.operators.ordered import sum_before, top_per_group
+from shoptide.operators.ordered import SlicedGroups, running_sum, sum_before, top_per_group
 from shoptide.session import materialize
 
-# The size of the model: favourites per buyer, and articles per favourite.
-FAVOURITES = 5
-NEIGHBOURS = 20
-# An article's fans count as if this many more had bought nothing, which damps chance findings.
-SHRINKAGE = 5
-# How much more a buyer's taste weighs than general popularity.
-TASTE_WEIGHT = 2
+# The size of the model: factors per article, and tastes.
+FACTORS = 32
+TASTES = 64
+# How much a buyer's tastes weigh together, compared with general popularity.
+TASTE_WEIGHT = 0.5
+# The list of all articles is kept like one more taste.
+_BEST_SELLERS = -1
 _RANKS_PER_ROW = 1000
 
 
@@ -31,18 +33,22 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
 
     ``purchases`` has one row per ``user_id`` and ``sku_id``, with the number of ``times`` it was bought.
     """
-    buyers = purchases.groupBy("user_id").agg(F.sum("times").alias("bought"), F.count("*").alias("owned"))
     popularity = purchases.groupBy("sku_id").agg((F.count("*") / max(purchases.count(), 1)).alias("popularity"))
-    articles = sum_before(popularity.selectExpr("*", "-popularity AS rarity"), ["rarity", "sku_id"], "1", "rank")
-    candidates = _by_taste(purchases, buyers).unionByName(_best_sellers(articles, buyers, count))
-    unowned = (
-        candidates.groupBy("user_id", "sku_id")
-        .agg(F.sum("taste").alias("taste"))
-        .join(purchases, ["user_id", "sku_id"], "left_anti")
-    )
-    score = TASTE_WEIGHT * F.col("taste") + F.col("popularity")
-    scored = lookup(unowned, articles, "sku_id", "inner").withColumn("score", score)
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "sku_id"], count)
+    in_both_lists = F.explode(F.array("taste", F.lit(_BEST_SELLERS)))
+    articles = materialize(_with_taste(popularity, purchases).withColumn("taste", in_both_lists))
+    lists = SlicedGroups(articles.withColumn("rarity", -F.col("popularity")), "taste", ["rarity", "sku_id"])
+    ranked = lists.preceding(lists.rows, earlier=running_sum("1"))
+    ranked = ranked.selectExpr("struct(taste, coalesce(earlier, 0) AS rank) AS slot", "sku_id", "popularity")
+
+    owned = lookup(purchases, articles, "sku_id", "inner").groupBy("user_id", "taste")
+    leanings = owned.agg(F.sum("times").alias("times"), F.count("*").alias("owned"))
+    leanings = leanings.join(purchases.groupBy("user_id").agg(F.sum("times").alias("bought")), "user_id")
+    leanings = lookup(leanings, articles.groupBy("taste").agg(F.sum("popularity").alias("usual")), "taste", "inner")
+    lift = f"if(taste = {_BEST_SELLERS}, 1, 1 + {TASTE_WEIGHT}D * times / bought / usual) AS lift"
+    candidates = lookup(_slots(leanings.selectExpr("user_id", "taste", "owned", lift), count), ranked, "slot", "inner")
+    scored = candidates.groupBy("user_id", "sku_id").agg(F.max(F.col("lift") * F.col("popularity")).alias("score"))
+    unowned = scored.join(purchases, ["user_id", "sku_id"], "left_anti")
+    best = top_per_group(unowned, ["user_id"], [F.desc("score"), "sku_id"], count)
     return best.select("user_id", "place", "sku_id", "score")
 
 
@@ -55,40 +61,34 @@ def hit_rate(advice: DataFrame, discoveries: DataFrame) -> dict:
     return rate.first().asDict()
 
 
-def _by_taste(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
-    """How much of their purchases the fans of each buyer's favourites gave to an article."""
-    reach = purchases.groupBy("sku_id").agg(F.count("*").alias("reach"))
-    preference = [F.desc("times"), F.desc("reach"), "sku_id"]
-    ranked = top_per_group(lookup(purchases, reach, "sku_id"), ["user_id"], preference, FAVOURITES)
-    tastes = ranked.groupBy("user_id").agg(
-        F.expr("collect_list(struct(sku_id AS favourite, times AS devotion)) AS favourites"),
-        F.sum("times").alias("devotions"),
-    )
-    tastes = materialize(tastes.join(buyers, "user_id"))
-    fans = tastes.selectExpr("user_id", "devotions", "inline(favourites)")
-    following = fans.groupBy("favourite").agg((F.sum("devotion") + SHRINKAGE).alias("following"))
-    links = (
-        lookup(purchases, tastes, "user_id", "inner")
-        .selectExpr("sku_id", "times / bought AS share", "inline(favourites)")
-        .where("sku_id <> favourite")
-        .groupBy("favourite", "sku_id")
-        .agg(F.expr("sum(devotion * share) AS weight"))
-    )
-    nearest = top_per_group(links, ["favourite"], [F.desc("weight"), "sku_id"], NEIGHBOURS)
-    neighbours = nearest.groupBy("favourite").agg(F.collect_list(F.struct("sku_id", "weight")).alias("neighbours"))
-    return (
-        lookup(fans, neighbours.join(following, "favourite"), "favourite", "inner")
-        .selectExpr("user_id", "devotion / devotions / following AS pull", "inline(neighbours)")
-        .selectExpr("user_id", "sku_id", "pull * weight AS taste")
-    )
+def _with_taste(articles: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Add the number of each article's ``taste``."""
+    if purchases.isEmpty():
+        return articles.withColumn("taste", F.lit(0))
+    # The factorization takes only 32-bit ids, so buyers and articles are numbered, the best sellers first.
+    articles = sum_before(articles.selectExpr("*", "-popularity AS rarity"), ["rarity", "sku_id"], "1", "id")
+    buyers = sum_before(purchases.select("user_id").distinct(), ["user_id"], "1", "buyer")
+    numbered = lookup(lookup(purchases, articles, "sku_id", "inner"), buyers, "user_id", "inner")
+    blocks = purchases.sparkSession.sparkContext.defaultParallelism
+    als = ALS(rank=FACTORS, maxIter=6, regParam=1.0, implicitPrefs=True, alpha=5.0, seed=0).setNumBlocks(blocks)
+    als.setParams(userCol="buyer", itemCol="id", ratingCol="times")
+    factors = materialize(als.fit(materialize(numbered.select("buyer", "id", "times"))).itemFactors)
 
+    anchors = np.array([row.features for row in sorted(factors.where(F.col("id") < TASTES).collect())])
+    anchors /= np.maximum(np.linalg.norm(anchors, axis=1, keepdims=True), 1e-30)
+    directions = F.from_json(F.lit(str(anchors.tolist())), "array<array<double>>")
+    closeness = "transform(directions, d -> aggregate(zip_with(d, features, (a, b) -> a * b), 0D, (a, b) -> a + b))"
+    placed = factors.withColumn("directions", directions).selectExpr("id", f"{closeness} AS closeness")
+    tastes = placed.selectExpr("id", "int(array_position(closeness, array_max(closeness))) AS taste")
+    return articles.join(tastes, "id").select("sku_id", "popularity", "taste")
 
-def _best_sellers(articles: DataFrame, buyers: DataFrame, count: int) -> DataFrame:
-    """Enough best sellers for each buyer that ``count`` remain even if they own the very best."""
-    ranks = (
-        buyers.selectExpr("user_id", f"owned + {count - 1} AS last")
+
+def _slots(leanings: DataFrame, count: int) -> DataFrame:
+    """So many ranks of each list that ``count`` articles remain even if the buyer owns the very best."""
+    return (
+        leanings.selectExpr("*", f"owned + {count - 1} AS last")
         .selectExpr("*", f"explode(sequence(0, last, {_RANKS_PER_ROW})) AS first")
         .repartition("user_id", "first")
-        .selectExpr("user_id", f"explode(sequence(first, least(last, first + {_RANKS_PER_ROW - 1}))) AS rank")
+        .selectExpr("*", f"explode(sequence(first, least(last, first + {_RANKS_PER_ROW - 1}))) AS rank")
+        .selectExpr("user_id", "lift", "struct(taste, rank) AS slot")
     )
-    return lookup(ranks, articles, "rank", "inner").selectExpr("user_id", "sku_id", "0D AS taste")

@@ -1,19 +1,21 @@
 """Models beat their naive baselines on held-out days, learn nothing from those days, and are stored."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from shoptide.models.forecast import HourlyForecast
+from shoptide.models.recommendations import recommend
 from shoptide.models.registry import ModelRegistry
 from shoptide.models.segments import SegmentModel
 from shoptide.plans import predictions
 from shoptide.plans.customers_sql import CUSTOMER_VALUE_SUMMARY
 from shoptide.plans.records_sql import DATED_ORDERS, FIRST_LAUNCHES, LINES_WITH_ORDER, REPORT_DAY, utc_date
-from tests.support import NOON, assert_matches_sql, duck, land, rows_of
+from tests.support import NOON, assert_matches_sql, duck, frame, land, rows_of
 
 
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
@@ -126,3 +128,15 @@ def test_forecast_beats_last_week_without_seeing_the_future(spark, samples, tmp_
     assert ModelRegistry(spark, str(tmp_path / "out")).quality("hourly_forecast")["error"] == pytest.approx(error / 168)
     past = copy_without_future(samples / scale, tmp_path, "start_log", "ts < epoch_ms(TIMESTAMP '2024-03-07')")
     assert rows_of(predictions.dau_hourly_forecast(spark, past).drop("actual")) == rows_of(result.drop("actual"))
+
+
+def test_the_forecast_learns_from_days_of_any_age(spark):
+    hours = frame(spark, "dt date, hr string, actual bigint", [(date(2023, 3, 2), "05", 40)])
+    assert HourlyForecast.fit(hours, date(2024, 3, 7)).week[:24] == pytest.approx([0] * 5 + [40] + [0] * 18)
+
+
+def test_a_buyers_least_bought_article_still_shapes_their_advice(spark):
+    pairs = [(10 * n + fan, article, 1) for n in range(100) for fan in range(3) for article in (n, 100 + n)]
+    heavy_buyer = [(-1, article, 2) for article in range(1, 7)] + [(-1, 60, 1)]
+    advice = recommend(frame(spark, "user_id bigint, sku_id bigint, times bigint", pairs + heavy_buyer), 30)
+    assert (160,) in rows_of(advice.where("user_id = -1").select("sku_id"))
