@@ -2,8 +2,10 @@
 
 import time
 import uuid
+from collections.abc import Collection
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.frames import no_rows
@@ -29,19 +31,28 @@ class LogArchive:
     def append(self, logs: DataFrame, token: str) -> None:
         """Add logs to their days, unless a load with the same ``token`` has already done so."""
         if not self.folder.find(f"_finished/{token}/*"):
-            self._load(logs, _ADDS, token)
+            self._load(_as_lines(logs), F.lit(_ADDS), token)
 
     def replace_days(self, logs: DataFrame) -> None:
-        """Make ``logs`` the whole content of the days on which they arrived."""
-        self._load(logs, _REPLACES, uuid.uuid4().hex)
+        """Make ``logs`` the whole content of the days on which they arrived.
 
-    def read(self) -> DataFrame:
-        """The archived logs: ``seq``, ``body`` and ``archive_date``."""
+        Logs that a day already has are not written again, so its folder holds each log once. Only a day
+        that must lose logs is written anew; its earlier loads then no longer count.
+        """
+        lines = _as_lines(logs)
+        stored = self.read([day for (day,) in lines.select("archive_date").distinct().collect()])
+        shrinking = [day for (day,) in stored.exceptAll(lines).select("archive_date").distinct().collect()]
+        anew = F.col("archive_date").isin(shrinking)
+        added = lines.where(~anew).exceptAll(stored) if stored.inputFiles() else lines
+        self._load(added.union(lines.where(anew)), F.when(anew, _REPLACES).otherwise(_ADDS), uuid.uuid4().hex)
+
+    def read(self, only: Collection[date] | None = None) -> DataFrame:
+        """The archived logs of all days or ``only`` of some: ``seq``, ``body`` and ``archive_date``."""
         finished = {name.rpartition("/")[2] for name in self.folder.find("_finished/*/*")}
         days: dict[str, list[str]] = {}
         for name in self.folder.find("archive_date=*/load=*"):
             day, load = name.split("/load=")
-            if load in finished:
+            if load.partition("-")[0] in finished and (only is None or date.fromisoformat(day[-10:]) in only):
                 if load.endswith(_REPLACES):
                     days.pop(day, None)
                 days.setdefault(day, []).append(f"{self.folder.path}/{name}")
@@ -50,9 +61,13 @@ class LogArchive:
         reader = self.spark.read.schema(_SCHEMA).option("basePath", self.folder.path)
         return reader.json([path for paths in days.values() for path in paths]).drop("load")
 
-    def _load(self, logs: DataFrame, effect: str, token: str) -> None:
-        load = f"{time.time_ns()}-{effect}"
-        lines = logs.select("seq", "body", utc_date("received_at").alias("archive_date"), F.lit(load).alias("load"))
+    def _load(self, lines: DataFrame, effect: Column, token: str) -> None:
+        load = str(time.time_ns())
+        lines = lines.withColumn("load", F.concat_ws("-", F.lit(load), effect))
         writer = lines.hint("rebalance", "archive_date").write.mode("append")
         writer.partitionBy("archive_date", "load").json(self.folder.path)
         self.folder.create(f"_finished/{token}/{load}")
+
+
+def _as_lines(logs: DataFrame) -> DataFrame:
+    return logs.select("seq", "body", utc_date("received_at").alias("archive_date"))
