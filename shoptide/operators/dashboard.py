@@ -9,6 +9,7 @@ from shoptide.functions.times import as_date, day_label
 
 # Captions of the two dashboard tiles: daily active devices and new devices.
 ACTIVE_CAPTION, NEW_CAPTION = "新增日活", "新增设备"
+_TILES = f"stack(2, 'dau', '{ACTIVE_CAPTION}', dau, 'new_mid', '{NEW_CAPTION}', new) AS (id, name, value)"
 
 
 def day_totals(launches: DataFrame, day: date | str) -> DataFrame:
@@ -17,8 +18,13 @@ def day_totals(launches: DataFrame, day: date | str) -> DataFrame:
     so_far = launches.where(F.col("dt") <= day)
     devices = so_far.groupBy("mid").agg(F.min("dt").alias("first"), F.max("dt").alias("last"))
     counts = devices.agg(F.count_if(F.col("last") == day).alias("dau"), F.count_if(F.col("first") == day).alias("new"))
-    tiles = f"stack(2, 'dau', '{ACTIVE_CAPTION}', dau, 'new_mid', '{NEW_CAPTION}', new) AS (id, name, value)"
-    return counts.selectExpr(tiles)
+    return counts.selectExpr(_TILES)
+
+
+def stored_day_totals(active: DataFrame, new: DataFrame) -> DataFrame:
+    """Like ``day_totals``, given a row for each of the day's active devices and for each of its new ones."""
+    rows = active.select(F.lit(False).alias("is_new")).union(new.select(F.lit(True)))
+    return rows.selectExpr("count_if(NOT is_new) AS dau", "count_if(is_new) AS new").selectExpr(_TILES)
 
 
 def hourly_comparison(first_launches: DataFrame, day: date | str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.functions.times import instant
 from shoptide.session import materialize_and_measure
 
 BROADCAST_BYTES = 64 * 2**20
@@ -36,7 +35,7 @@ def broadcast_within(table: DataFrame, size: int) -> DataFrame:
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute a table once, measuring it on the way, and mark it for broadcast if it fits."""
-    stored, (size,) = materialize_and_measure(table, _total_bytes(table))
+    stored, (size,) = materialize_and_measure(table, total_bytes(table))
     return broadcast_within(stored, size)
 
 
@@ -52,38 +51,8 @@ def having_keys(rows: DataFrame, keys: DataFrame, size: int | None = None) -> Da
     return lookup(rows.select("*", key), wanted, "_wanted", "left_semi").drop("_wanted")
 
 
-def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Like ``having_keys``, for a few keys against a large stored table.
-
-    The keys are measured first. Their days and ranges become filters that skip folders and row
-    groups, and if they are small they are broadcast, so the table is not shuffled.
-    """
-    ranged = {name: kind for name, kind in keys.dtypes if kind != "string"}
-    measures = (_extent(name, kind) for name, kind in ranged.items())
-    size, *extents = keys.distinct().selectExpr(_total_bytes(keys), *measures).first()
-    if not size:
-        return rows.limit(0)
-    for (name, kind), extent in zip(ranged.items(), extents, strict=True):
-        within = _within(name, kind, extent)
-        rows = rows.where(within | F.isnull(name) if extent.has_null else within)
-    return having_keys(rows, keys, size)
-
-
-def _total_bytes(table: DataFrame) -> str:
+def total_bytes(table: DataFrame) -> str:
     """An SQL aggregate of a table's size in memory. Text and nested values count with their length as text."""
     varying = [name for name, kind in table.dtypes if kind == "string" or "<" in kind]
     texts = [f"coalesce(octet_length(string({name})), 0)" for name in varying]
     return f"coalesce(sum({' + '.join([str(BYTES_PER_FIELD * len(table.columns)), *texts])}), 0)"
-
-
-def _extent(name: str, kind: str) -> str:
-    """SQL that sums up a key column: its days, of which the calendar has few, or else its range."""
-    value = f"unix_micros({name})" if kind == "timestamp" else name
-    bounds = f"collect_set({name})" if kind == "date" else f"array(min({value}), max({value}))"
-    return f"struct({bounds} AS bounds, any({name} IS NULL) AS has_null)"
-
-
-def _within(name: str, kind: str, extent: Row) -> Column:
-    if kind == "date":
-        return F.col(name).isin(extent.bounds)
-    return F.col(name).between(*(instant(end) if kind == "timestamp" else end for end in extent.bounds))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shoptide.functions.times import MS_PER_DAY, MS_PER_MINUTE, as_date, midnight_millis, utc_date
 from shoptide.operators.components import identity_groups
 from shoptide.operators.dashboard import day_totals, hourly_comparison
+from shoptide.operators.joins import lookup
 from shoptide.operators.logs import first_launches, parse_logs
 from shoptide.plans import records
 from shoptide.plans.records import REPORT_DAY
@@ -31,15 +32,22 @@ def dau_first_launch_table(spark: SparkSession, data_dir: str, warehouse: str |
     return FirstLaunchJob(spark, warehouse).run(data_dir).read()
 
 
-def stream_dau_by_arrival_day(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, lateness: str = "1 day"
-) -> DataFrame:
-    """Keep each device's first launch under the day on which it arrived, with state that expires.
+def stream_new_device_table(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Keep every device under its first active day, so that the dashboard reads its totals from one stored day.
+
+    One row per ``mid``, with that day's first launch. A late launch from an earlier day moves the device there.
+    """
+    devices = FirstLaunchJob(spark, warehouse).run(data_dir).new_devices.read()
+    return devices.select("mid", "dt", "uid", "ar", "ch", "vc", "ts")
+
+
+def stream_dau_by_arrival_day(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Keep each device's first launch under the day on which it arrived.
 
     One row per ``arrival_date`` and ``mid``. A past day never changes, at the price that launches
     from offline phones count late; ``late_launch_report`` shows how many those are.
     """
-    return ArrivalDayJob(spark, warehouse, lateness).run(data_dir).read()
+    return ArrivalDayJob(spark, warehouse).run(data_dir).read()
 
 
 def dau_new_per_interval(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -72,21 +80,31 @@ def dau_merge_raw_logs(spark: SparkSession, data_dir: str, warehouse: str | None
     return job.table.read().selectExpr("dt", "mid", "ch", "ts", f"if(origin = {HISTORY}, 'stored', 'new') AS origin")
 
 
-def dau_realtime_total(spark: SparkSession, data_dir: str, day: date | str = REPORT_DAY) -> DataFrame:
+def dau_realtime_total(
+    spark: SparkSession, data_dir: str, day: date | str = REPORT_DAY, warehouse: str | None = None
+) -> DataFrame:
     """The dashboard's totals for one day: active devices, and those never seen on an earlier day.
 
-    Always two rows, 'dau' and 'new_mid', with 0 for a day without launches.
+    Always two rows, 'dau' and 'new_mid', with 0 for a day without launches. Given a ``warehouse``, only
+    launches that it lacks are read, and one stored day is counted. Without one, all history is scanned.
     """
+    if warehouse:
+        return FirstLaunchJob(spark, warehouse).run(data_dir).totals(day)
     # A filter on `ts` itself reaches the files; one on the derived day would not.
     so_far = records.launches(spark, data_dir).where(F.col("ts") < midnight_millis(day) + MS_PER_DAY)
     return day_totals(so_far, day)
 
 
-def dau_realtime_hour(spark: SparkSession, data_dir: str, day: date | str = REPORT_DAY) -> DataFrame:
+def dau_realtime_hour(
+    spark: SparkSession, data_dir: str, day: date | str = REPORT_DAY, warehouse: str | None = None
+) -> DataFrame:
     """The dashboard's curve: devices becoming active in each hour of a day and of the day before.
 
-    One row per ``day_label``, 'today' or 'yesterday', and hour that has any.
+    One row per ``day_label``, 'today' or 'yesterday', and hour that has any. Given a ``warehouse``, only
+    launches that it lacks are read, and two stored days are counted.
     """
+    if warehouse:
+        return FirstLaunchJob(spark, warehouse).run(data_dir).hours(day)
     start = midnight_millis(as_date(day) - timedelta(1))
     both_days = records.launches(spark, data_dir).where(F.col("ts").between(start, start + 2 * MS_PER_DAY - 1))
     return hourly_comparison(first_launches(both_days), day)
@@ -227,23 +245,41 @@ def late_launch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def app_version_health(spark: SparkSession, data_dir: str, slow_ms: int = 3000) -> DataFrame:
+def app_version_health(spark: SparkSession, data_dir: str, slow_ms: int = 3000, max_origins: int = 5) -> DataFrame:
     """How well each app version starts, per day, to catch a bad release while it is rolling out.
 
-    ``restarts`` counts a device's launches beyond the first within one minute, the mark of a crashing
-    app. ``slow_launches`` took more than ``slow_ms`` to load; negative load times are ignored.
+    A launch that is sent again counts once. ``restarts`` are launches at most a minute after the same
+    device's previous one of that version, the mark of a crashing app. ``slow_launches`` took more than
+    ``slow_ms`` to load; negative load times are ignored.
+
+    A device id that reports more than ``max_origins`` pairs of area and channel in a day is shared by
+    many phones. Its launches of that day count as ``shared_launches`` and never as restarts.
     """
-    loading = "if(start_info.loading_ms >= 0, start_info.loading_ms, NULL) AS loading_ms"
+    loading = F.expr("if(start_info.loading_ms >= 0, start_info.loading_ms, NULL)")
+    launches = records.launches(spark, data_dir).drop("seq", "received_at").distinct()
+    origins = launches.groupBy("dt", "mid").agg(F.countDistinct(F.struct("ar", "ch")).alias("origins"))
+    shared = origins.where(F.col("origins") > max_origins).select(F.struct("dt", "mid").alias("device_day"), "origins")
+    # Launches are reduced to minutes first, so the calendar bounds a device's window.
+    minutes = launches.groupBy("dt", "vc", "mid", F.expr(f"ts div {MS_PER_MINUTE} AS minute")).agg(
+        F.count("*").alias("launches"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count_if(loading > slow_ms).alias("slow"),
+        F.count(loading).alias("timed"),
+        F.sum(loading).alias("loading_ms"),
+    )
+    gap = F.col("first_ts") - F.lag("last_ts").over(Window.partitionBy("mid", "vc").orderBy("minute"))
+    restarts = F.col("launches") - F.when(gap <= MS_PER_MINUTE, 0).otherwise(1)
+    minutes = minutes.withColumns({"restarts": restarts, "device_day": F.struct("dt", "mid")})
     return (
-        records.launches(spark, data_dir)
-        .selectExpr("seq", "dt", "vc", "mid", f"ts div {MS_PER_MINUTE} AS minute", loading)
-        .distinct()
+        lookup(minutes, shared, "device_day")
         .groupBy("dt", "vc")
         .agg(
-            F.count("*").alias("launches"),
-            (F.count("*") - F.countDistinct("mid", "minute")).alias("restarts"),
-            F.count_if(F.col("loading_ms") > slow_ms).alias("slow_launches"),
-            F.avg("loading_ms").alias("avg_loading_ms"),
+            F.sum("launches").alias("launches"),
+            F.expr("sum(if(origins IS NULL, restarts, 0)) AS restarts"),
+            F.expr("sum(if(origins IS NULL, 0, launches)) AS shared_launches"),
+            F.sum("slow").alias("slow_launches"),
+            F.expr("try_divide(sum(loading_ms), sum(timed)) AS avg_loading_ms"),
         )
     )
 

@@ -1,7 +1,7 @@
 """The daily-active queries in DuckDB SQL."""
 
 from shoptide.plans.logs_sql import RAW_FIRST_LAUNCHES
-from shoptide.plans.records_sql import DATED_ORDERS, FIRST_LAUNCHES, LAUNCHES, REPORT_DAY, first_versions, utc_date
+from shoptide.plans.records_sql import DATED_ORDERS, FIRST_LAUNCHES, LAUNCHES, REPORT_DAY, utc_date
 
 _FIRST_DAYS = f"(SELECT mid, min(dt) AS first_dt FROM {LAUNCHES} GROUP BY mid)"
 
@@ -10,6 +10,10 @@ SELECT dt, mid, uid, ar, ch, vc, hr, strftime(epoch_ms(ts), '%M') AS min, strfti
 FROM {FIRST_LAUNCHES}
 """
 
+STREAM_NEW_DEVICE_TABLE = f"""
+SELECT mid, dt, uid, ar, ch, vc, ts FROM {LAUNCHES} QUALIFY row_number() OVER (PARTITION BY mid ORDER BY dt, seq) = 1
+"""
+
 STREAM_DAU_BY_ARRIVAL_DAY = f"""
 SELECT {utc_date("received_at")} AS arrival_date, mid, uid, ar, ch, vc, ts FROM {LAUNCHES}
 QUALIFY row_number() OVER (PARTITION BY arrival_date, mid ORDER BY seq) = 1
@@ -96,9 +100,14 @@ FROM (SELECT dt, {utc_date("received_at")} AS arrival_date FROM {FIRST_LAUNCHES}
 """
 
 APP_VERSION_HEALTH = f"""
-SELECT dt, vc, count(*) AS launches, count(*) FILTER (place > 1) AS restarts,
+SELECT dt, vc, count(*) AS launches, count(*) FILTER (gap <= 60000 AND origins <= 5) AS restarts,
+    count(*) FILTER (origins > 5) AS shared_launches,
     count(*) FILTER (start_info.loading_ms > 3000) AS slow_launches,
     avg(start_info.loading_ms) FILTER (start_info.loading_ms >= 0) AS avg_loading_ms
-FROM (SELECT *, row_number() OVER (PARTITION BY vc, mid, ts // 60000) AS place FROM {first_versions(LAUNCHES, "seq")})
+FROM (
+    SELECT *, ts - lag(ts) OVER (PARTITION BY mid, vc ORDER BY ts) AS gap,
+        count(DISTINCT (ar, ch)) OVER (PARTITION BY dt, mid) AS origins
+    FROM (SELECT DISTINCT * EXCLUDE (seq, received_at) FROM {LAUNCHES})
+)
 GROUP BY dt, vc
 """

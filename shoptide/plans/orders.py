@@ -1,5 +1,6 @@
 """The order flow: enrichment, first orders, the wide table and the split of paid amounts."""
 
+from collections.abc import Mapping
 from contextlib import nullcontext
 from datetime import date
 
@@ -119,15 +120,20 @@ def warehouse_live_run(
 
 
 def order_wide_database_append(
-    spark: SparkSession, data_dir: str, url: str | None = None, table: str = "order_wide"
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    table: str = "order_wide",
+    properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Load the wide rows into the ``table`` of the JDBC database at ``url``, and confirm per day what arrived.
 
     The totals are read back from the database, and a repeated load adds no second copy of a line.
+    ``properties`` go to the connection, such as user, driver or isolationLevel.
     Without a ``url``, a local session tries the load out on a database inside its own process.
     """
     with nullcontext(url) if url else embedded_database(spark) as database:
-        target = DatabaseTable(spark, database, table)
+        target = DatabaseTable(spark, database, table, properties or {})
         with cached(order_wide_backfill(spark, data_dir)) as rows:
             target.append_once(rows, "order_detail_id")
         days = target.read("order_detail_id").groupBy("dt")

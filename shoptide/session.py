@@ -20,11 +20,6 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streaming state lives on disk and not in the heap, and a batch uploads only its changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A JSON object that repeats a key is well-formed; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -73,6 +68,11 @@ def warehouse_or_scratch(spark: SparkSession, warehouse: str | None) -> str:
     return str(warehouse or f"{_shared_folder(spark).rstrip('/')}/shoptide-{uuid.uuid4().hex}")
 
 
+def own_warehouse(spark: SparkSession, warehouse: str | None, name: str) -> str:
+    """A part of the warehouse for a query whose copy of a dimension must not reach the other jobs."""
+    return f"{warehouse_or_scratch(spark, warehouse)}/own/{name}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they outlive any executor."""
     context = rows.sparkSession.sparkContext

@@ -1,5 +1,8 @@
 """The few file-system calls that tables need, on any file system that Hadoop supports."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -19,11 +22,19 @@ class Folder:
 
     def write(self, name: str, content: bytes) -> None:
         """Store a small file that does not exist yet."""
-        stream = self._files.create(self._at(name), False)
-        try:
+        with closing(self._files.create(self._at(name), False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
+
+    def publish(self, name: str, content: bytes) -> bool:
+        """Store a small file so that it appears whole; False if the name is taken."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self.write(draft, content)
+        return not self.has(name) and self._files.rename(self._at(draft), self._at(name))
+
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._files.open(self._at(name))) as stream:
+            return bytes(stream.readAllBytes())
 
     def create(self, name: str) -> None:
         """Make an empty subfolder."""

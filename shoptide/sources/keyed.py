@@ -1,55 +1,44 @@
 """Upserts on plain Parquet, for clusters without a table format that offers ``MERGE INTO``."""
 
+import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import lru_cache
-from typing import NamedTuple, Self
+from itertools import accumulate
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.frames import no_rows
-from shoptide.operators.joins import having_keys, restrict
+from shoptide.operators.joins import having_keys
+from shoptide.operators.key_sets import KeySet
 from shoptide.operators.versions import latest_per_key
 from shoptide.schemas import names_of, struct_of
 from shoptide.session import configure
 from shoptide.sources.files import Folder
+from shoptide.sources.table_versions import Segment, Version, VersionLog
 
 MAX_COMMITS = 16
-# Compaction leaves a commit alone while it is this many times larger than all newer ones together.
+# Compaction leaves a segment alone while it is this many times larger than all newer ones together.
 SIZE_RATIO = 4
+# A write merges at most so much of a partition; larger segments wait for ``KeyedTable.compact``.
+MAX_MERGE_BYTES = 256 * 2**20
 # Up to this size, reading a table whole is cheaper than working out which parts of it are needed.
 SMALL_TABLE_SETTING = "spark.shoptide.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 8 * 2**20
 
 
-class Commit(NamedTuple):
-    """A folder that holds the effect of the writes numbered ``first`` to ``last``."""
-
-    last: int
-    first: int
-    token: str
-    attempt: str
-
-    @classmethod
-    def parse(cls, folder: str) -> Self:
-        last, first, token, attempt = folder.removeprefix("commit=").split("_")
-        return cls(int(last), int(first), token, attempt)
-
-    @property
-    def folder(self) -> str:
-        return f"commit={self.last:010d}_{self.first:010d}_{self.token}_{self.attempt}"
-
-
 class KeyedTable:
     """A table with one row per key, written by one job and read by any number.
 
-    A write puts only the changed rows into a new folder, which counts once Spark has marked it with
-    ``_SUCCESS``; on reading, the newest folder wins per key. So readers never see half a write, a
+    A write puts only the changed rows into a new folder, which counts once a new version of the table
+    names it; on reading, the newest folder wins per key. So readers never see half a write, a
     DataFrame keeps showing the table as it was when it was made, and the cost of a write follows
-    the batch and not the table. Nothing is ever overwritten or removed.
+    the batch and not the table's size or age. Nothing is ever overwritten or removed.
 
-    ``partition_by`` must be part of ``key`` and never null. In other key columns, null is a value like any other.
+    ``partition_by`` may name a date in ``key`` that is never null. In other key columns, null is an ordinary value.
     """
 
     def __init__(
@@ -61,56 +50,70 @@ class KeyedTable:
         self.columns = names_of(schema)
         self.key = list(key)
         self.partition_by = self._within_key(partition_by)
-        # Commits never change, so a running job lists and measures the large oldest one only once.
+        self._versions = VersionLog(self.folder)
+        # Segments never change, so a running job lists the files of the large old ones only once.
         self._scan = lru_cache(maxsize=4)(self._scan)
-        self._size = lru_cache(maxsize=2 * MAX_COMMITS)(self.folder.size)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        *newer, oldest = commits_in(self.folder) or [None]
-        if oldest is None:
-            return no_rows(self.spark, self.schema)
-        rows = self._scan(oldest).select(*self.columns)
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """A table that has been written before."""
+        layout = VersionLog(Folder(spark, path)).latest().layout
+        if not layout:
+            raise FileNotFoundError(f"{path} holds no keyed table")
+        return cls(spark, path, **layout)
+
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The current rows; of a table stored by day, those of the given ``days`` without touching any other."""
+        oldest, newer = _oldest_and_newer(self._segments(days))
+        rows = self._scan(*oldest).where("NOT _deleted").select(*self.columns)
         if not newer:
             return rows
-        # The oldest commit holds most of the table and is already unique, so it is not regrouped.
+        # The oldest segments hold most of the table and are already unique, so they are not regrouped.
         changed = self._scan(*newer).selectExpr(*(f"{name} AS _changed_{name}" for name in self.key))
         # Plain equality lets a reader's filter on the partitions prune the changes too.
         same = (f"{name} {'=' if name in self.partition_by else '<=>'} _changed_{name}" for name in self.key)
         kept = rows.join(changed, F.expr(" AND ".join(same)), "left_anti")
         return kept.unionByName(self._current(self._scan(*newer)))
 
-    def matching(self, keys: DataFrame, partitions: Column | None = None) -> DataFrame:
+    def matching(self, keys: DataFrame | KeySet, days: Iterable[date] | None = None) -> DataFrame:
         """The current rows that equal a row of ``keys``, which has some or all of the key columns.
 
-        A condition on the ``partitions`` narrows the search further.
+        Of a table stored by day, only the given ``days`` are searched, or else those among the keys.
         """
         self._within_key(keys.columns)
-        commits = commits_in(self.folder)
-        if not commits:
+        segments = self._segments(days)
+        if not segments:
             return no_rows(self.spark, self.schema)
-        stored = self._history(commits) if partitions is None else self._history(commits).where(partitions)
-        rows = having_keys(stored, keys) if self._is_small(commits) else restrict(stored, keys)
-        return self._current(rows) if len(commits) > 1 else rows.select(*self.columns)
+        if isinstance(keys, DataFrame) and self._is_small(segments):
+            rows = having_keys(self._history(segments), keys)
+        else:
+            keys = KeySet(keys) if isinstance(keys, DataFrame) else keys
+            if self.partition_by and self.partition_by[0] in keys.columns:
+                segments = self._on_days(segments, keys.days(self.partition_by[0]))
+            rows = keys.pick(self._history(segments))
+        return self._current(rows) if _oldest_and_newer(segments)[1] else rows.where("NOT _deleted")[self.columns]
 
     def covering(self, keys: DataFrame) -> DataFrame:
         """At least the rows ``matching`` the keys, for a join that picks them out anyway."""
-        return self.read() if self._is_small(commits_in(self.folder)) else self.matching(keys)
+        segments = self._segments()
+        if not self._is_small(segments):
+            return self.matching(keys)
+        return self._current(self._history(segments)) if _oldest_and_newer(segments)[1] else self.read()
 
     def where(self, condition: Column) -> DataFrame:
         """The current rows that meet a selective condition, which is pushed down to the files."""
-        commits = commits_in(self.folder)
-        if self._is_small(commits):
+        segments = self._segments()
+        if self._is_small(segments):
             return self.read().where(condition)
-        return self.matching(self._history(commits).where(condition).select(*self.key)).where(condition)
+        return self.matching(self._history(segments).where(condition).select(*self.key)).where(condition)
 
     def is_new(self) -> bool:
         """Whether the table has never been written."""
-        return not commits_in(self.folder)
+        return not self._versions.latest().number
 
     def has_applied(self, token: str) -> bool:
         """Whether the latest write carried ``token``."""
-        return any(commit.token == token for commit in commits_in(self.folder)[:1])
+        return self._versions.latest().token == token
 
     def upsert(self, rows: DataFrame) -> None:
         """In one step, store ``rows``, one per key, in place of any stored rows with their keys."""
@@ -119,7 +122,7 @@ class KeyedTable:
     def replace(self, old: DataFrame, new: DataFrame, token: str = "") -> None:
         """In one step, remove the stored rows ``old`` and store ``new``; rows in both stay as they are.
 
-        A write that must not be repeated passes a ``token`` of letters, digits and dashes.
+        A write that must not be repeated passes a ``token``.
         """
         if self.is_new():
             self._commit(self._inserts(new), token)
@@ -135,49 +138,83 @@ class KeyedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """In one step, make ``rows`` the whole table."""
-        number = max((commit.last for commit in commits_in(self.folder)), default=0) + 1
-        self._write(self._inserts(rows), number, 1, "")
+        self._write(self._inserts(rows), "", True)
+
+    def compact(self) -> None:
+        """Merge the segments that are too large to be merged in passing. The table's job may keep running."""
+        self._merge(more_than=1, max_bytes=math.inf)
 
     def _commit(self, changes: DataFrame, token: str) -> None:
-        commits = commits_in(self.folder)
-        number = commits[0].last + 1 if commits else 1
-        self._write(changes, number, number, token)
-        if len(commits) >= MAX_COMMITS:
-            self._compact()
-
-    def _compact(self) -> None:
-        commits = commits_in(self.folder)
-        sizes = [self._size(commit.folder) for commit in commits]
-        count = next((n for n in range(2, len(sizes)) if sizes[n] > SIZE_RATIO * sum(sizes[:n])), len(sizes))
-        rows = self._newest(self._scan(*commits[:count]))
-        if count == len(commits):
-            rows = rows.where("NOT _deleted")
+        self._write(changes, token, False)
+        self._merge(more_than=MAX_COMMITS, max_bytes=MAX_MERGE_BYTES)
+
+    def _write(self, rows: DataFrame, token: str, is_whole_table: bool) -> None:
+        written = self._store(rows, f"commit={self._versions.latest().number + 1:010d}")
+        layout = {"schema": self.schema, "key": self.key, "partition_by": self.partition_by}
+
+        def change(version: Version) -> Version:
+            earlier = () if is_whole_table else version.segments
+            return Version(version.number, token, (*earlier, *written), layout)
+
+        self._versions.advance(change)
+
+    def _merge(self, more_than: int, max_bytes: float) -> None:
+        """Merge the newest segments of each partition that has ``more_than`` so many within ``max_bytes``."""
+        partitions = _by_partition(self._segments()[::-1])
+        merging = {segment for segments in partitions for segment in _worth_merging(segments, more_than, max_bytes)}
+        if not merging:
+            return
+        # A deletion must be remembered as long as an older segment may hold its key.
+        oldest, _ = _oldest_and_newer(self._segments())
+        ending = [segment.partition.partition("=")[2] for segment in oldest if segment in merging]
+        partition = F.col(self.partition_by[0]).cast("string") if self.partition_by else F.lit("")
+        rows = self._newest(self._scan(*sorted(merging))).where(~(F.col("_deleted") & partition.isin(ending)))
         if not self.partition_by:
             # With a key range per file, a lookup skips whole files.
             rows = rows.repartitionByRange(*self.key)
-        self._write(rows, commits[0].last, commits[count - 1].first, commits[0].token)
+        filters = {f"parquet.bloom.filter.enabled#{name}": True for name in self.key if name not in self.partition_by}
+        options = filters | {"parquet.bloom.filter.adaptive.enabled": True}
+        merged = self._store(rows, max(merging).commit.partition("_")[0], options)
+
+        def change(version: Version) -> Version:
+            overtaken = not merging <= set(version.segments)
+            return version if overtaken else version._replace(segments=(*set(version.segments) - merging, *merged))
+
+        self._versions.advance(change)
 
-    def _write(self, rows: DataFrame, last: int, first: int, token: str) -> None:
-        commit = Commit(last, first, token, uuid.uuid4().hex[:8])
+    def _store(self, rows: DataFrame, name: str, options: dict | None = None) -> list[Segment]:
+        """Write rows to a new folder whose name starts as given; it is not in force yet."""
+        commit = f"{name}_{uuid.uuid4().hex[:8]}"
         if self.partition_by:
             # Each task then writes to few folders, while a large folder still gets many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.sortWithinPartitions(*dict.fromkeys(self.partition_by + self.key)).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*self.partition_by).parquet(f"{self.folder.path}/{commit.folder}")
-
-    def _scan(self, *commits: Commit) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, commit string")
-        paths = (f"{self.folder.path}/{commit.folder}" for commit in commits)
-        return reader.option("basePath", self.folder.path).parquet(*paths)
-
-    def _history(self, commits: list[Commit]) -> DataFrame:
-        *newer, oldest = commits
-        return self._scan(oldest).unionByName(self._scan(*newer)) if newer else self._scan(oldest)
-
-    def _is_small(self, commits: list[Commit]) -> bool:
+        writer.options(**options or {}).partitionBy(*self.partition_by).parquet(f"{self.folder.path}/{commit}")
+        folders = self.folder.find(f"{commit}/*=*") if self.partition_by else [commit]
+        return [Segment(commit, folder.partition("/")[2], self.folder.size(folder)) for folder in folders]
+
+    def _segments(self, days: Iterable[date] | None = None) -> Sequence[Segment]:
+        segments = self._versions.latest().segments
+        return segments if days is None else self._on_days(segments, days)
+
+    def _on_days(self, segments: Sequence[Segment], days: Iterable[date]) -> Sequence[Segment]:
+        partitions = {f"{self.partition_by[0]}={day}" for day in days}
+        return [segment for segment in segments if segment.partition in partitions]
+
+    def _scan(self, *segments: Segment) -> DataFrame:
+        schema = f"{self.schema}, _deleted boolean, commit string"
+        if not segments:
+            return no_rows(self.spark, schema)
+        paths = (f"{self.folder.path}/{segment.folder}" for segment in segments)
+        return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+
+    def _history(self, segments: Sequence[Segment]) -> DataFrame:
+        oldest, newer = _oldest_and_newer(segments)
+        return self._scan(*oldest).unionByName(self._scan(*newer)) if newer else self._scan(*oldest)
+
+    def _is_small(self, segments: Sequence[Segment]) -> bool:
         limit = int(self.spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
-        return sum(self._size(commit.folder) for commit in commits) <= limit
+        return sum(segment.size for segment in segments) <= limit
 
     def _newest(self, scanned: DataFrame) -> DataFrame:
         return latest_per_key(scanned, self.key, ["commit"]).select(*self.columns, "_deleted")
@@ -197,26 +234,20 @@ class KeyedTable:
         return list(columns)
 
 
-def commits_in(folder: Folder) -> list[Commit]:
-    """The finished commits that make up a table, newest first."""
-    candidates = sorted(map(Commit.parse, folder.find("commit=*")), key=lambda commit: (-commit.last, commit.first))
-    commits: list[Commit] = []
-    for commit in candidates:
-        if (not commits or commit.last < commits[-1].first) and folder.has(f"{commit.folder}/_SUCCESS"):
-            commits.append(commit)
-    return commits
+def commits_in(folder: Folder) -> list[str]:
+    """The folders that make up a table, newest first."""
+    return sorted({segment.commit for segment in VersionLog(folder).latest().segments}, reverse=True)
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders of a table that new readers no longer use, for the storage's own housekeeping.
 
-    Only folders older than the latest write are named, so a write in progress is never among them.
+    A write in progress is never among them, but a compaction in progress can be, so spare the recently changed.
     """
     folder = Folder(spark, path)
     in_force = commits_in(folder)
-    latest = in_force[0].last if in_force else 0
-    unused = set(map(Commit.parse, folder.find("commit=*"))) - set(in_force)
-    return sorted(f"{folder.path}/{commit.folder}" for commit in unused if commit.last < latest)
+    latest = in_force[0].partition("_")[0] if in_force else ""
+    return [f"{folder.path}/{name}" for name in folder.find("commit=*") if name not in in_force and name < latest]
 
 
 def store(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
@@ -231,3 +262,24 @@ def store_days(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
     table = KeyedTable(rows.sparkSession, path, rows.schema.toNullable().toDDL(), key, ["dt"])
     table.replace(table.matching(rows.select("dt")), rows)
     return table.read()
+
+
+def _by_partition(segments: Sequence[Segment]) -> Iterable[list[Segment]]:
+    partitions: dict[str, list[Segment]] = {}
+    for segment in segments:
+        partitions.setdefault(segment.partition, []).append(segment)
+    return partitions.values()
+
+
+def _oldest_and_newer(segments: Sequence[Segment]) -> tuple[list[Segment], list[Segment]]:
+    """Each partition's oldest segment, and all others."""
+    partitions = _by_partition(segments)
+    return [each[0] for each in partitions], [segment for each in partitions for segment in each[1:]]
+
+
+def _worth_merging(newest_first: list[Segment], more_than: int, max_bytes: float) -> list[Segment]:
+    totals = [total for total in accumulate(segment.size for segment in newest_first) if total <= max_bytes]
+    if len(totals) <= more_than:
+        return []
+    much_larger = (n for n in range(2, len(totals)) if newest_first[n].size > SIZE_RATIO * totals[n - 1])
+    return newest_first[: next(much_larger, len(totals))]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.frames import no_rows, union_all
+from shoptide.operators.key_sets import tight_ranges
 from shoptide.schemas import ENVELOPE, POSITION, names_of, with_position
 from shoptide.session import cached, configure, together
 from shoptide.sources.files import Folder
@@ -17,40 +18,50 @@ from shoptide.sources.inputs import stream_reader
 # Topic names come from the data. One that would make a poor folder name is stored under its digest.
 _STREAM_FOLDER = r"if(topic RLIKE r'\A[a-z][a-z0-9_]{0,99}\z', topic, concat('sha-', sha1(topic)))"
 _LAST_SECOND = int(datetime(9999, 12, 31, tzinfo=UTC).timestamp())
+# The lengths of bins in seconds, from four minutes to more than the calendar.
+_BIN_SECONDS = [2**power for power in range(8, 44, 5)]
 
 
 class Arrivals(NamedTuple):
-    """The period in which some messages arrived, in whole epoch seconds with both ends included."""
+    """When some messages arrived, in whole epoch seconds with both ends included."""
 
     first: int
     last: int
+    # The stretches of that time in which they did, if that is known.
+    parts: Sequence[tuple[int, int]] = ()
 
     @classmethod
     def of(cls, messages: DataFrame) -> Self | None:
-        """The period of these messages, or None if there are none."""
-        first, last = messages.selectExpr("unix_seconds(min(received_at))", "unix_seconds(max(received_at))").first()
-        return None if first is None else cls(first, last)
+        """The arrivals of these messages, or None if there are none. One row per occupied hour is fetched."""
+        seconds = messages.selectExpr("unix_seconds(received_at) AS second")
+        hours = seconds.groupBy(F.expr("second div 3600")).agg(F.min("second"), F.max("second"))
+        parts = sorted((first, last) for _, first, last in hours.collect())
+        return cls(parts[0][0], parts[-1][1], tight_ranges(parts, 8)) if parts else None
 
-    @classmethod
-    def since(cls, first: int) -> Self:
-        """The period without an end."""
-        return cls(first, _LAST_SECOND)
+    @property
+    def periods(self) -> Sequence[tuple[int, int]]:
+        return self.parts or [(self.first, self.last)]
 
     def widened(self, seconds: int) -> "Arrivals":
-        return Arrivals(self.first - seconds, self.last + seconds)
+        parts = [(first - seconds, last + seconds) for first, last in self.periods]
+        return Arrivals(self.first - seconds, self.last + seconds, parts)
 
-    def overlaps(self, other: "Arrivals") -> bool:
-        return self.first <= other.last and other.first <= self.last
+    def overlaps(self, start: int, end: int) -> bool:
+        return any(first <= end and start <= last for first, last in self.periods)
 
 
 class Topic:
     """Messages with the given ``columns``, each position stored once.
 
-    Every write makes a folder of its own, ``<day>/<first>_<last>_<id>``, named after the period in
+    Every write makes a folder of its own, ``<bin>/<first>_<last>_<id>``, named after the period in
     which its messages arrived. Copies of a message share their arrival time, so ``unseen`` finds
     them by reading only the folders that overlap the batch, which are usually none or one. That
     makes redelivery, a replayed batch and a half-finished write harmless without any growing state.
 
+    A write's bin is the stretch of time in which its period starts, of the shortest standard length
+    that is longer than the period. So overlapping writes lie in a few bins whose names are known,
+    however old the topic is. A bin's name starts with a day after which none of its messages arrived.
+
     Methods take the ``arrivals`` of their messages, or any period that includes them, so that a job
     measures its batch only once. None stands for an empty batch.
     """
@@ -62,17 +73,28 @@ class Topic:
 
     def read(self) -> DataFrame:
         """All messages so far."""
-        return self._read(self._days())
+        return self._read(self._bins())
 
     def during(self, arrivals: Arrivals | None) -> DataFrame:
         """The stored messages that arrived in a period."""
         if arrivals is None:
             return self._read([])
-        days = (day for day in self._days() if day >= _day_of(arrivals.first))
-        writes = (name for day in days for name in self.folder.find(f"{day}/*_*_*"))
-        stored = self._read([name for name in writes if _arrivals_in(name).overlaps(arrivals)])
-        start, end = f"timestamp_seconds({arrivals.first})", f"timestamp_seconds({arrivals.last + 1})"
-        return stored.where(f"received_at >= {start} AND received_at < {end}")
+        reach = [
+            (length, range(first // length - 1, last // length + 1))
+            for length in _BIN_SECONDS
+            for first, last in arrivals.periods
+        ]
+        if sum(len(numbers) for _, numbers in reach) <= 4 * len(reach):
+            bins = {_bin_name(length, number) for length, numbers in reach for number in numbers}
+        else:
+            bins = {name for name in self._bins() if _is_among(name, reach)}
+        writes = self.folder.find("{" + ",".join(f"{name}/*_*_*" for name in bins) + "}") if bins else []
+        stored = self._read([name for name in writes if arrivals.overlaps(*_period_of(name))])
+        periods = (
+            f"received_at >= timestamp_seconds({first}) AND received_at < timestamp_seconds({last + 1})"
+            for first, last in arrivals.periods
+        )
+        return stored.where(" OR ".join(periods))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The messages as a stream; the topic need not have received anything yet."""
@@ -89,14 +111,16 @@ class Topic:
     def append(self, messages: DataFrame, arrivals: Arrivals | None) -> None:
         """Store messages without looking for earlier copies."""
         if arrivals is not None:
-            name = f"{_day_of(arrivals.last)}/{arrivals.first}_{arrivals.last}_{uuid.uuid4().hex[:8]}"
+            first, last, _ = arrivals
+            length = next(length for length in _BIN_SECONDS if length > last - first)
+            name = f"{_bin_name(length, first // length)}/{first}_{last}_{uuid.uuid4().hex[:8]}"
             self._write(with_position(messages).select(*names_of(self.schema)), f"{self.folder.path}/{name}")
 
     def _write(self, messages: DataFrame, path: str) -> None:
         messages.write.parquet(path)
 
-    def _days(self) -> list[str]:
-        return self.folder.find("????-??-??")
+    def _bins(self) -> list[str]:
+        return self.folder.find("????-??-??_*")
 
     def _read(self, names: list[str]) -> DataFrame:
         if not names:
@@ -158,10 +182,16 @@ def store_validated(rows: DataFrame, fields: Sequence[str], warehouse: str, name
     return union_all([typed.read(), quarantine.read()])
 
 
-def _day_of(seconds: int) -> str:
-    return datetime.fromtimestamp(seconds, UTC).date().isoformat()
+def _bin_name(length: int, number: int) -> str:
+    latest = min(max((number + 2) * length, 0), _LAST_SECOND)
+    return f"{datetime.fromtimestamp(latest, UTC).date()}_{length}_{number}"
+
+
+def _is_among(bin_name: str, reach: list[tuple[int, range]]) -> bool:
+    own_length, number = map(int, bin_name.split("_")[1:])
+    return any(length == own_length and number in numbers for length, numbers in reach)
 
 
-def _arrivals_in(name: str) -> Arrivals:
-    first, last, _ = name.rpartition("/")[2].split("_")
-    return Arrivals(int(first), int(last))
+def _period_of(write: str) -> tuple[int, int]:
+    first, last, _ = write.rpartition("/")[2].split("_")
+    return int(first), int(last)

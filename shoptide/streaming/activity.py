@@ -1,11 +1,23 @@
 """Jobs on app logs: daily active devices and visits."""
 
 import logging
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.functions.times import date_of, hour_of, interval_start, minute_of, second_of, utc_date, utc_text
+from shoptide.functions.times import (
+    MS_PER_DAY,
+    as_date,
+    date_of,
+    hour_of,
+    interval_start,
+    minute_of,
+    second_of,
+    utc_date,
+    utc_text,
+)
+from shoptide.operators.dashboard import hourly_comparison, stored_day_totals
 from shoptide.operators.logs import COMMON_FIELDS, invalid_launches, parse_logs, valid_launches
 from shoptide.operators.sessions import IDLE_MS, SPAN, merge_spans, spans_of
 from shoptide.schemas import ENVELOPE, POSITION, names_of, with_position
@@ -17,6 +29,7 @@ from shoptide.streaming.upserts import Upsert, keep_first, update_totals
 
 _log = logging.getLogger(__name__)
 
+_COMMON = ", ".join(f"{name} string" for name in COMMON_FIELDS)
 _SIGHTING = "dt date, mid string, seq bigint, received_at timestamp, ts bigint"
 
 
@@ -26,6 +39,8 @@ class FirstLaunchJob(StreamJob):
     The first launch to arrive wins. It is filed under the day of its own clock, however late it
     comes, so no watermark is used: one device with a clock years ahead would expire all others.
     Launches without a device or a believable time go to quarantine.
+
+    ``new_devices`` holds each device under its first day only, so the dashboard needs no other day.
     """
 
     name = "first-launches"
@@ -33,9 +48,11 @@ class FirstLaunchJob(StreamJob):
 
     def __init__(self, spark: SparkSession, warehouse: str | None = None):
         super().__init__(spark, warehouse)
-        texts = ", ".join(f"{name} string" for name in (*COMMON_FIELDS, "hr", "min", "sec"))
-        schema = f"dt date, {texts}, ts bigint, {ENVELOPE}"
+        schema = f"dt date, {_COMMON}, hr string, min string, sec string, ts bigint, {ENVELOPE}"
         self.table = KeyedTable(spark, f"{self.warehouse}/dwd/first_launch", schema, ["dt", "mid"], ["dt"])
+        launch = f"dt date, {_COMMON}, ts bigint, {ENVELOPE}"
+        self.new_devices = KeyedTable(spark, f"{self.warehouse}/dwd/new_device", launch, ["dt", "mid"], ["dt"])
+        self._devices = KeyedTable(spark, f"{self.warehouse}/state/{self.name}", launch, ["mid"])
         self.quarantine = Quarantine(spark, self.warehouse, self.name)
 
     def process(self, batch: Batch) -> None:
@@ -46,52 +63,51 @@ class FirstLaunchJob(StreamJob):
         )
 
     def merge(self, start_logs: DataFrame) -> None:
-        """Merge start logs into the table, writing only to days that gain or change a row."""
+        """Merge start logs into the tables, writing only to days that gain, lose or change a row."""
         clock = {"hr": hour_of("ts"), "min": minute_of("ts"), "sec": second_of("ts")}
-        launches = valid_launches(with_position(start_logs)).select("dt", *COMMON_FIELDS, "ts", *names_of(ENVELOPE))
-        keep_first(self.table, launches, ["dt", "mid"], POSITION).apply(lambda rows: rows.withColumns(clock))
+        launches = valid_launches(with_position(start_logs)).select(*self._devices.columns)
+        with Batch([launches]) as batch:
+            daily = keep_first(self.table, launches, ["dt", "mid"], POSITION)
+            ever = keep_first(self._devices, launches, ["mid"], ["dt", *POSITION], batch)
+            together(
+                self.spark,
+                lambda: daily.apply(lambda rows: rows.withColumns(clock)),
+                lambda: ever.mirror(self.new_devices),
+            )
 
     def read(self) -> DataFrame:
         return self.table.read().drop(*names_of(ENVELOPE))
 
+    def totals(self, day: date | str) -> DataFrame:
+        """The dashboard's totals, from that day's stored rows alone."""
+        return stored_day_totals(self.table.read([as_date(day)]), self.new_devices.read([as_date(day)]))
+
+    def hours(self, day: date | str) -> DataFrame:
+        """The dashboard's curves, from the stored rows of that day and the day before."""
+        return hourly_comparison(self.table.read([as_date(day), as_date(day) - timedelta(1)]), day)
+
 
 class ArrivalDayJob(StreamJob):
-    """Keep each device's first launch of each arrival day, remembering only the days that are still open.
+    """Keep each device's first launch of each arrival day.
 
-    This is the light form of ``FirstLaunchJob``. It goes by the collector's clock, which can be
-    trusted, so a watermark is safe: the seen devices live in Spark's state store, expire ``lateness``
-    after their day has ended, and no batch reads the stored table. In return the input must be read
-    in order of arrival; a launch that is read after its day has expired is not counted.
+    It goes by the collector's clock, so a live batch looks only at the current day's stored rows.
+    A file that is read late is merged into its own days, however old they are.
     """
 
     name = "arrival-days"
     inputs = ("start_log",)
-    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, warehouse: str | None = None, lateness: str = "1 day"):
+    def __init__(self, spark: SparkSession, warehouse: str | None = None):
         super().__init__(spark, warehouse)
-        texts = ", ".join(f"{name} string" for name in COMMON_FIELDS)
-        schema, key = f"arrival_date date, {texts}, ts bigint", ["arrival_date", "mid"]
-        # Sorted by day but without day folders: Spark cannot rebalance a stateful batch, so every task
-        # would write a small file into each of them.
-        self.table = KeyedTable(spark, f"{self.warehouse}/dwd/arrival_day_launch", schema, key)
-        self._lateness = lateness
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        values = [name for name in self.table.columns if name not in self.table.key]
-        return (
-            valid_launches(stream)
-            .withWatermark("received_at", self._lateness)
-            .groupBy(F.window("received_at", "1 day"), "mid")
-            .agg(F.min_by(F.struct(*values), "seq").alias("launch"))
-            .select(utc_date("window.start").alias("arrival_date"), "mid", "launch.*")
-        )
+        schema, key = f"arrival_date date, {_COMMON}, ts bigint, seq bigint", ["arrival_date", "mid"]
+        self.table = KeyedTable(spark, f"{self.warehouse}/dwd/arrival_day_launch", schema, key, ["arrival_date"])
 
     def process(self, batch: Batch) -> None:
-        self.table.upsert(batch.rows)
+        launches = valid_launches(batch.rows).withColumn("arrival_date", utc_date("received_at"))
+        keep_first(self.table, launches.select(*self.table.columns), self.table.key).apply()
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("seq")
 
 
 class DeviceCountJob(StreamJob):
@@ -176,11 +192,12 @@ class SessionJob(StreamJob):
 
     New logs are merged with the device's stored visits, not with its earlier logs. So a log counts
     however late it comes, and may join two visits into one. Visits are stored under the day on which
-    they end, and a batch reads only as far back as its oldest log can reach.
+    they end, except the few that last longer than a day, so a batch reads only the days around its logs.
     """
 
     name = "sessions"
     inputs = ("app_log",)
+    _LONG_VISITS = date.max
 
     def __init__(self, spark: SparkSession, warehouse: str | None = None):
         super().__init__(spark, warehouse)
@@ -198,7 +215,9 @@ class SessionJob(StreamJob):
         if not self.sessions.has_applied(batch.token):
             before = self._within_reach(logs, batch)
             after = merge_spans(before.drop("end_date").unionByName(spans_of(fresh)))
-            self.sessions.replace(before, after.withColumn("end_date", date_of("end_ts")), batch.token)
+            is_long = F.col("end_ts") - F.col("start_ts") > MS_PER_DAY
+            end_date = F.when(is_long, self._LONG_VISITS).otherwise(date_of("end_ts"))
+            self.sessions.replace(before, after.withColumn("end_date", end_date), batch.token)
         self.counted.append(fresh, arrivals)
 
     def read(self) -> DataFrame:
@@ -208,5 +227,6 @@ class SessionJob(StreamJob):
         """The stored visits that these logs might extend."""
         if self.sessions.is_new():
             return self.sessions.read()
-        (first_day,) = logs.agg(F.min(date_of(f"(ts - {IDLE_MS})"))).first()
-        return batch.cache(self.sessions.matching(logs.select("mid"), F.col("end_date") >= first_day))
+        reach = F.sequence(date_of(f"(ts - {IDLE_MS})"), date_of(f"(ts + {IDLE_MS + MS_PER_DAY})"))
+        days = [day for (day,) in logs.select(F.explode(reach)).distinct().collect()]
+        return batch.cache(self.sessions.matching(logs.select("mid"), [*days, self._LONG_VISITS]))

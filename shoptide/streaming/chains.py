@@ -1,7 +1,7 @@
 """Whole chains of jobs, from raw messages to finished tables. Every stage saves its own position."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from datetime import date
 from typing import Self
@@ -108,7 +108,8 @@ class LogChain(Chain):
 class OrderChain(Chain):
     """Route raw changes, keep the dimensions, enrich orders and lines, and keep the wide table.
 
-    Each job reads its source table's typed history followed by the table's routed topic.
+    Each job reads its source table's typed history followed by the table's routed topic. Given a JDBC
+    ``url`` and its connection ``properties``, that database's ``table`` is kept equal to the wide table.
     """
 
     name = "order-chain"
@@ -119,10 +120,13 @@ class OrderChain(Chain):
         warehouse: str | None = None,
         as_of: date | str | None = None,
         feeds: Sequence[str] = BOTH_FEEDS,
+        url: str | None = None,
+        table: str = "order_wide",
+        properties: Mapping[str, str] | None = None,
     ):
         super().__init__(spark, warehouse)
         self.router = ChangeRouter(spark, self.warehouse, feeds)
-        self.wide = WideOrderJob(spark, self.warehouse)
+        self.wide = WideOrderJob(spark, self.warehouse, url, table, properties)
         articles = ArticleJob(spark, self.warehouse)
         people = [ProvinceJob(spark, self.warehouse), UserJob(spark, self.warehouse, as_of)]
         self.stages = [

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.frames import union_all
+from shoptide.operators.key_sets import KeySet
 from shoptide.session import cached, configure, warehouse_or_scratch
 from shoptide.sources.inputs import read_stream
 from shoptide.sources.keyed import KeyedTable
@@ -24,7 +25,7 @@ PRINTED_ROWS = 100
 class Batch(ExitStack):
     """One micro-batch: a DataFrame per input, and a ``token`` that is the same when it is replayed."""
 
-    def __init__(self, inputs: Sequence[DataFrame], token: str):
+    def __init__(self, inputs: Sequence[DataFrame], token: str = ""):
         super().__init__()
         self.inputs = list(inputs)
         self.token = token
@@ -39,7 +40,7 @@ class Batch(ExitStack):
         """Keep rows that feed several outputs until the batch ends."""
         return self.enter_context(cached(rows))
 
-    def stored(self, table: KeyedTable, keys: DataFrame) -> DataFrame:
+    def stored(self, table: KeyedTable, keys: DataFrame | KeySet) -> DataFrame:
         """A table's rows that match ``keys``, read from storage once however often the batch uses them."""
         return table.read() if table.is_new() else self.cache(table.matching(keys))
 
@@ -56,8 +57,6 @@ class StreamJob(ABC):
     inputs: tuple[str, ...]
     # The columns used from each input, if not all. Spark cannot prune them once a batch has been handed over.
     used_columns: dict[str, tuple[str, ...]] = {}
-    # What ``prepare`` hands over: 'append' for new rows, 'update' for the changed rows of an aggregate.
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, warehouse: str | None = None):
         self.spark = configure(spark)
@@ -78,10 +77,6 @@ class StreamJob(ABC):
             for name in self.inputs
         ]
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Streaming steps before ``process``, such as an aggregate whose state Spark keeps."""
-        return stream
-
     def start(self, *streams: DataFrame, checkpoint: str | None = None, every: str | None = None) -> StreamingQuery:
         """Start on one stream per input, from the position saved in ``checkpoint``.
 
@@ -99,10 +94,9 @@ class StreamJob(ABC):
         # Several inputs run as one query, so that their positions are saved together.
         tagged = (rows.select(F.struct("*").alias(name)) for name, rows in zip(self.inputs, streams, strict=True))
         writer = (
-            self.prepare(union_all(tagged) if several else streams[0])
+            (union_all(tagged) if several else streams[0])
             .writeStream.foreachBatch(handle)
             .queryName(f"{self.name} in {self.warehouse}")
-            .outputMode(self.output_mode)
             .option("checkpointLocation", str(checkpoint or f"{self.warehouse}/positions/{self.name}"))
         )
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -5,7 +5,7 @@ to lateness or to a stop between its halves.
 """
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from shoptide.frames import union_all
 from shoptide.functions.money import line_value
 from shoptide.operators.hot_keys import HotKeys
 from shoptide.operators.joins import lookup
+from shoptide.operators.key_sets import KeySet
 from shoptide.operators.split import EXPIRY_SECONDS, split_as_handled
 from shoptide.operators.versions import first_per_key
 from shoptide.operators.wide import LINE_HALF, LINE_RENAMES, ORDER_HALF, WIDE_ROW, wide_rows
@@ -42,7 +43,8 @@ class OrderLineJob(StreamJob):
 
     def refresh(self, batch: Batch, orders: Upsert, lines: Upsert) -> None:
         """Write the output rows that a batch adds, changes or removes, and then the batch itself."""
-        touched = union_all(rows.select("order_id") for rows in (orders.new, lines.new, lines.old)).dropna()
+        changed = (orders.new, lines.new, lines.old)
+        touched = KeySet(union_all(rows.select("order_id") for rows in changed).dropna())
         stored_orders, stored_lines = (batch.stored(table, touched) for table in (self.orders, self.lines))
         all_lines = lines.preview(stored_lines).where("order_id IS NOT NULL")
         rows = self.derive(orders.preview(stored_orders), all_lines, HotKeys(all_lines, "order_id"))
@@ -65,17 +67,22 @@ class WideOrderJob(OrderLineJob):
     The input is the warehouse in which the two enrichment jobs publish. A line that arrives after
     others of its order may change their shares; their rows are then corrected in the same step.
 
-    Given a JDBC ``url``, each new line is also appended once to that database's ``table``. Being
-    append-only, this copy does not get the corrections.
+    Given a JDBC ``url`` and its connection ``properties``, that database's ``table`` gets every row and
+    every correction too, each batch in one transaction.
     """
 
     name = "wide-orders"
 
     def __init__(
-        self, spark: SparkSession, warehouse: str | None = None, url: str | None = None, table: str = "order_wide"
+        self,
+        spark: SparkSession,
+        warehouse: str | None = None,
+        url: str | None = None,
+        table: str = "order_wide",
+        properties: Mapping[str, str] | None = None,
     ):
         super().__init__(spark, warehouse)
-        self.database = DatabaseTable(spark, url, table) if url else None
+        self.database = DatabaseTable(spark, url, table, properties or {}) if url else None
         state = f"{self.warehouse}/state/{self.name}"
         pair = ["order_id", "order_detail_id"]
         self.orders = KeyedTable(spark, f"{state}/orders", f"{ORDER_HALF}, revision int, {ENVELOPE}", ["order_id"])
@@ -101,7 +108,7 @@ class WideOrderJob(OrderLineJob):
 
     def write(self, batch: Batch, old: DataFrame, new: DataFrame) -> None:
         if self.database:
-            self.database.append_once(batch.cache(new), "order_detail_id")
+            self.database.replace(batch.cache(old), batch.cache(new), "order_detail_id")
         super().write(batch, old, new)
 
 
@@ -148,8 +155,8 @@ class ArrivalSplitJob(OrderLineJob):
 class WindowJoinJob(StreamJob):
     """Pair orders and lines whose arrivals share a sliding window, and keep each pair's first meeting.
 
-    A batch looks only at the earlier messages that arrived within one window length of it. Orders are
-    reduced to one version per window before the join, so an order with many versions and many lines
+    A batch looks only at the earlier messages that arrived within one window length of its own. Orders
+    are reduced to one version per window before the join, so an order with many versions and many lines
     costs their sum and not their product.
     """
 

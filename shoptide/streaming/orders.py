@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.frames import union_all
 from shoptide.functions.times import utc_clock, utc_date
 from shoptide.operators.first_orders import buyer_status, flag_first_orders
-from shoptide.operators.joins import restrict
+from shoptide.operators.key_sets import KeySet
 from shoptide.operators.versions import latest_per_key
 from shoptide.schemas import MONEY, POSITION, SOURCE_TABLES, names_of, with_position
 from shoptide.session import together
@@ -47,6 +46,9 @@ class OrderEnricher(StreamJob):
         self.status = BuyerStatus(spark, self.warehouse)
         self.published = enriched_orders(spark, self.warehouse)
         self.quarantine = Quarantine(spark, self.warehouse, self.name)
+        # When each order's messages arrived, which is where to find them if their flag must be corrected.
+        arrival = "id bigint, received_at timestamp"
+        self._arrivals = KeyedTable(spark, f"{self.warehouse}/state/{self.name}", arrival, ["id", "received_at"])
         self._echo = echo
 
     def process(self, batch: Batch) -> None:
@@ -60,7 +62,9 @@ class OrderEnricher(StreamJob):
             enriched.show(PRINTED_ROWS, truncate=False)
         together(
             self.spark,
-            lambda: self.published.append(union_all([enriched, *self._corrections(before, after)]), arrivals),
+            lambda: self.published.append(enriched, arrivals),
+            lambda: self._correct_flags(before, after),
+            lambda: self._arrivals.upsert(orders.select(*self._arrivals.columns).distinct()),
             lambda: self.quarantine.reject(messages.where("create_time IS NULL"), "'no_create_time'"),
         )
         self.status.replace(before, after)
@@ -80,19 +84,20 @@ class OrderEnricher(StreamJob):
         parts = {"create_date": utc_date("create_time"), "create_hour": utc_clock("create_time")}
         return orders.withColumns({**parts, "revision": F.lit(0)})
 
-    def _corrections(self, before: DataFrame, after: DataFrame) -> list[DataFrame]:
-        """New revisions of the published messages whose flag a change of status makes wrong, if there are any."""
+    def _correct_flags(self, before: DataFrame, after: DataFrame) -> None:
+        """Publish new revisions of the messages whose flag a change of status makes wrong, reading only those."""
         if self.status.is_new():
-            return []
+            return
         former = before.selectExpr("user_id", "first_order_id AS former_id")
         changed = after.join(former, "user_id").where("first_order_id <> former_id")
-        (since,) = changed.selectExpr("unix_seconds(min(known_since))").first()
-        if since is None:
-            return []
-        published = restrict(self.published.during(Arrivals.since(since)), changed.select("user_id"))
+        rivals = KeySet(changed.selectExpr("explode(array(first_order_id, former_id)) AS id"))
+        arrivals = Arrivals.of(self._arrivals.matching(rivals))
+        if arrivals is None:
+            return
+        published = rivals.pick(self.published.during(arrivals)).join(changed, "user_id", "left_semi")
         current = latest_per_key(published, POSITION, ["revision"]).withColumnRenamed("if_first_order", "was")
         wrong = flag_first_orders(current, changed).where("if_first_order <> was")
-        return [wrong.withColumn("revision", F.col("revision") + 1)]
+        self.published.append(wrong.withColumn("revision", F.col("revision") + 1), arrivals)
 
 
 class OrderIndexJob(StreamJob):
@@ -108,10 +113,12 @@ class OrderIndexJob(StreamJob):
             "create_time timestamp, operate_time timestamp, seq bigint"
         )
         self.index = KeyedTable(spark, f"{self.warehouse}/dwd/order_index", schema, ["dt", "id"], ["dt"])
+        # The same rows by id alone, so that finding an order does not open every day.
+        self._latest = KeyedTable(spark, f"{self.warehouse}/state/{self.name}", schema, ["id"])
 
     def process(self, batch: Batch) -> None:
         versions = batch.rows.where("create_time IS NOT NULL").withColumn("dt", utc_date("create_time"))
-        keep_latest(self.index, versions.select(*self.index.columns), ["id"]).apply()
+        keep_latest(self._latest, versions.select(*self.index.columns), ["id"], batch=batch).mirror(self.index)
 
     def read(self) -> DataFrame:
         return self.index.read().drop("seq")

@@ -27,6 +27,11 @@ class Upsert:
             return self.new
         return stored.join(self.old.select(*self._by), self._by, "left_anti").unionByName(self.new)
 
+    def mirror(self, copy: KeyedTable) -> None:
+        """Store the winners in a ``copy`` of the table under another key, such as one by day, and then in the table."""
+        copy.replace(self.old, self.new)
+        self.apply()
+
     def apply(self, complete: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Store the winners, after ``complete`` has added any derived columns."""
         rows = complete(self.new) if complete else self.new
