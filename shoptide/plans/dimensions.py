@@ -2,6 +2,9 @@
 
 In each table a key's latest message replaces the earlier ones whole, nulls included, and text is
 stored as it came. The ``dim_*`` queries return the stored table.
+
+The queries that merge, delete or refresh rows work on a copy of their own under ``own/``, since their
+rows lack the names or the reference date that the order jobs expect of the shared tables.
 """
 
 from datetime import date
@@ -13,7 +16,7 @@ from shoptide.operators.changes import changes_to, routed_images, row_images, wi
 from shoptide.operators.history import value_periods
 from shoptide.plans.records import AS_OF
 from shoptide.schemas import HISTORY
-from shoptide.session import cached, together, warehouse_or_scratch
+from shoptide.session import cached, own_warehouse, together, warehouse_or_scratch
 from shoptide.sources.inputs import read_feed, read_table
 from shoptide.sources.keyed import store
 from shoptide.sources.topics import Quarantine
@@ -71,7 +74,7 @@ def dim_user_merge_feed(spark: SparkSession, data_dir: str, warehouse: str | Non
     ``action`` is 'kept' where no change came, else 'inserted', 'updated' or 'unchanged'. Deletes are
     ignored, and changes without a usable id go to quarantine.
     """
-    users = UserJob(spark, warehouse).load(data_dir)
+    users = UserJob(spark, own_warehouse(spark, warehouse, "merged_users")).load(data_dir)
     fields = ("user_level", "birthday", "gender")
     before = users.stored().select("id", F.struct(*fields).alias("before"))
     images = routed_images(changes_to("user_info", read_feed(spark, data_dir, "change_feed_object")))
@@ -97,7 +100,7 @@ def sku_snapshot_with_deletes(spark: SparkSession, data_dir: str, warehouse: str
     """
     records = changes_to("sku_info", read_feed(spark, data_dir, "change_feed_array"))
     images = row_images(records.where("op IN ('INSERT', 'UPDATE', 'DELETE')"))
-    articles = ArticleJob(spark, warehouse).load(data_dir)
+    articles = ArticleJob(spark, own_warehouse(spark, warehouse, "article_snapshot")).load(data_dir)
     with cached(with_fields(images, "sku_info").where("id IS NOT NULL").drop("doc", "body")) as changes:
         articles.merge(changes, deleted="op = 'DELETE'")
     origin = f"if(origin = {HISTORY}, 'stored', 'feed') AS origin"
@@ -111,7 +114,7 @@ def user_age_group_refresh(
 
     Only the users who are in another group on ``as_of`` are rewritten, and only they are listed.
     """
-    return UserJob(spark, warehouse).load(data_dir).refresh_age_groups(as_of)
+    return UserJob(spark, own_warehouse(spark, warehouse, "refreshed_users")).load(data_dir).refresh_age_groups(as_of)
 
 
 def sku_price_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -52,6 +52,7 @@ class BrandSalesJob(StreamJob):
     """Keep sales per brand in sliding windows of creation time.
 
     A line counts once, in its first version and under the brand stored when it arrives, however late that is.
+    Brands are looked up in the article table of ``article_warehouse``, by default the job's own.
     """
 
     name = "brand-sales"
@@ -59,12 +60,17 @@ class BrandSalesJob(StreamJob):
     used_columns = {"order_detail": ("id", "seq", "create_time", "sku_id", "order_price", "sku_num")}
 
     def __init__(
-        self, spark: SparkSession, warehouse: str | None = None, length: str = "60 minutes", slide: str = "15 minutes"
+        self,
+        spark: SparkSession,
+        warehouse: str | None = None,
+        length: str = "60 minutes",
+        slide: str = "15 minutes",
+        article_warehouse: str | None = None,
     ):
         super().__init__(spark, warehouse)
         line = f"id bigint, seq bigint, create_time timestamp, tm_id bigint, sku_num bigint, line_value {TOTAL}"
         window = f"window_start timestamp, tm_id bigint, lines bigint, units bigint, amount {TOTAL}"
-        self.articles = ArticleJob(spark, self.warehouse)
+        self.articles = ArticleJob(spark, article_warehouse or self.warehouse)
         self.counted = KeyedTable(spark, f"{self.warehouse}/state/{self.name}", line, ["id"])
         self.windows = KeyedTable(spark, f"{self.warehouse}/ads/brand_sales", window, ["window_start", "tm_id"])
         self._window = F.window("create_time", length, slide)
