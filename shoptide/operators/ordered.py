@@ -15,6 +15,8 @@ from shoptide.operators.hot_keys import Parts
 from shoptide.operators.joins import broadcast_if_small, lookup
 from shoptide.session import materialize
 
+TOP_LIST_ROWS = 10_000
+
 
 class Running(NamedTuple):
     """An associative aggregate of ``value``, in the three forms that slicing needs."""
@@ -113,6 +115,19 @@ def sum_before(rows: DataFrame, order: Sequence[str], value: str, name: str) ->
     return summed.selectExpr(*rows.columns, f"coalesce(_before, 0) AS {name}")
 
 
+def page_of(rows: DataFrame, order: Sequence[str], offset: int, count: int) -> DataFrame:
+    """The ``count`` rows after the first ``offset`` in an order, with their ``place`` counted from 1.
+
+    An early page is a top list, which Spark cuts before the shuffle. A later one is ranked slice by slice.
+    """
+    if offset + count <= TOP_LIST_ROWS:
+        top = rows.orderBy(*order).limit(offset + count)
+        ranked = top.withColumn("place", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)))
+    else:
+        ranked = sum_before(rows, order, "1", "place").withColumn("place", F.col("place") + 1)
+    return ranked.where(F.col("place").between(offset + 1, offset + count))
+
+
 def top_per_group(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered in ``place``.
 

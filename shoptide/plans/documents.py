@@ -1,14 +1,24 @@
-"""Fetch, filter and search documents."""
+"""Store, fetch, filter and search documents."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.words import has_word, highlight
+from shoptide.operators.joins import broadcast_if_small, lookup
+from shoptide.operators.key_sets import KeySet
+from shoptide.operators.ordered import page_of
 from shoptide.session import materialize_and_measure
 from shoptide.sources.inputs import read_table
+from shoptide.streaming.documents import DocumentJob
 
-# A page must end within this many hits. Whoever needs more wants `doc_filter_query`, which has no limit.
-MAX_PAGE_END = 10_000
+
+def doc_store_upsert(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store the object feed's rows as JSON documents by table and id, and read them back.
+
+    One row per ``index_name`` and ``doc_id``. The latest put replaces the others whole, so fields that it
+    lacks are gone. The ids 7 and "7" are one document.
+    """
+    return DocumentJob(spark, warehouse).run(data_dir).read()
 
 
 def doc_lookup(spark: SparkSession, data_dir: str, doc_id: int = 2) -> DataFrame:
@@ -35,17 +45,17 @@ def doc_search_page(
 
     ``highlight`` is the whole text with the word in ``<em>`` tags, and ``total_hits`` counts all pages.
     """
-    if offset < 0 or page_size < 1 or offset + page_size > MAX_PAGE_END:
-        raise ValueError(f"a page must lie within the first {MAX_PAGE_END} hits")
+    if offset < 0 or page_size < 1:
+        raise ValueError("the offset must not be negative, and a page must have room for a hit")
     documents = doc_filter_query(spark, data_dir, condition)
     # Texts are searched once; only the page's own are read again.
     found = documents.where(has_word("text", word)).select("doc_id", "n_chars")
     hits, (total_hits,) = materialize_and_measure(found, "count(*)")
-    page = [row.doc_id for row in hits.orderBy(F.asc_nulls_last("n_chars"), "doc_id").take(offset + page_size)[offset:]]
-    rank = F.array_position(F.lit(page).cast("array<bigint>"), F.col("doc_id")) + offset
-    shown = documents.where(F.col("doc_id").isin(page)).select(
+    page = page_of(hits.withColumn("unsized", F.isnull("n_chars")), ["unsized", "n_chars", "doc_id"], offset, page_size)
+    page = broadcast_if_small(page.select("doc_id", F.col("place").cast("int").alias("hit_rank")))
+    shown = lookup(KeySet(page.select("doc_id")).pick(documents), page, "doc_id", "inner").select(
         "doc_id",
-        rank.cast("int").alias("hit_rank"),
+        "hit_rank",
         "n_chars",
         highlight("text", word).alias("highlight"),
         F.lit(total_hits).cast("bigint").alias("total_hits"),

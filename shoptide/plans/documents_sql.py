@@ -1,4 +1,13 @@
-"""The document queries in DuckDB SQL."""
+"""The document queries in DuckDB SQL. A stored ``document`` is equal as JSON, not as text."""
+
+from shoptide.plans.changes_sql import OBJECT_IMAGES
+
+DOC_STORE_UPSERT = f"""
+SELECT source_table AS index_name, json_extract_string(image, '$.id') AS doc_id, seq,
+    len(list_distinct(json_keys(image)))::INT AS field_count, image::VARCHAR AS document
+FROM {OBJECT_IMAGES} WHERE json_type(image, '$.id') IN ('VARCHAR', 'BIGINT', 'UBIGINT') AND doc_id <> ''
+QUALIFY row_number() OVER (PARTITION BY index_name, doc_id ORDER BY seq DESC) = 1
+"""
 
 DOC_LOOKUP = "SELECT * FROM documents WHERE doc_id = 2"
 
