@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 import signal
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import get_args, get_origin
 
@@ -13,15 +13,16 @@ from pyspark.sql import SparkSession
 
 from shoptide.catalog import JOBS, QUERIES
 from shoptide.functions.times import as_date
-from shoptide.operators.dashboard import day_totals, hourly_comparison
 from shoptide.session import build_session
-from shoptide.sources.kafka import read_kafka
-from shoptide.sources.keyed import superseded_folders
+from shoptide.sources.documents import DocumentStore
+from shoptide.sources.kafka import KafkaSource
+from shoptide.sources.keyed import KeyedTable, superseded_folders
 from shoptide.streaming.activity import FirstLaunchJob
 from shoptide.streaming.chains import Chain
-from shoptide.streaming.collector import LogCollector
+from shoptide.streaming.export import KafkaExport
 from shoptide.streaming.job import PRINTED_ROWS, StreamJob, finish
-from shoptide.streaming.routing import ChangeRouter
+from shoptide.streaming.kafka_inputs import open_from_kafka
+from shoptide.streaming.routing import ResumedRouter
 
 # Parameters that the command line fills in itself; all others become options.
 _BUILT_IN = ("spark", "data_dir")
@@ -37,7 +38,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser, with a subcommand for every job and every query."""
-    parser = argparse.ArgumentParser(prog="shoptide", description=__doc__)
+    epilog = "An argument @FILE stands for the lines of that file, which keeps passwords off the command line."
+    parser = argparse.ArgumentParser(prog="shoptide", description=__doc__, epilog=epilog, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(dest="command", required=True)
 
     jobs = _add_command(commands, "job", run_job).add_subparsers(dest="name", metavar="JOB", required=True)
@@ -45,8 +47,12 @@ def build_parser() -> argparse.ArgumentParser:
         command = _add_target(jobs, name, job, required=["warehouse"])
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument("--input", help="folder in which the input tables land")
-        if job in (LogCollector, ChangeRouter):
-            source.add_argument("--kafka", metavar="SERVERS", help="read each input from the Kafka topic of its name")
+        if issubclass(job, StreamJob) and job not in (KafkaExport, ResumedRouter):
+            source.add_argument("--kafka", metavar="SERVERS", help="read the inputs from Kafka")
+            command.add_argument("--group", help="Kafka consumer group")
+            start = 'where to start without a saved position, as {"topic": {"0": 42}} (default: at the end)'
+            command.add_argument("--offsets", type=json.loads, default={}, help=start)
+            command.add_argument("--records-per-batch", type=int, help="work a Kafka backlog off in such batches")
         command.add_argument("--checkpoint", help="folder of the saved position (default: inside the warehouse)")
         command.add_argument("--every", help="keep running, with a batch this often, such as '3 seconds'")
         command.add_argument("--files-per-batch", type=int, help="work a backlog off in batches of this many files")
@@ -61,8 +67,14 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--warehouse", required=True, help="folder of the stored tables")
     command.add_argument("--day", required=True, type=_day, help="the day, as yyyy-MM-dd")
 
-    command = _add_command(commands, "superseded", print_superseded)
-    command.add_argument("table", help="folder of a keyed table")
+    command = _add_command(commands, "document", put_or_print_document)
+    command.add_argument("index")
+    command.add_argument("id")
+    command.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    command.add_argument("--put", metavar="JSON", help="the document to store")
+
+    for name, run in ("compact", compact_table), ("superseded", print_superseded):
+        _add_command(commands, name, run).add_argument("table", help="folder of a keyed table")
     return parser
 
 
@@ -89,15 +101,29 @@ def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def print_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print a day's totals and hourly curves as JSON, from the stored first launches."""
-    launches = FirstLaunchJob(spark, args.warehouse).read()
+    launches = FirstLaunchJob(spark, args.warehouse)
     curves: dict[str, dict[str, int]] = {"today": {}, "yesterday": {}}
     # Both results are tiny whatever the table's size: two totals, and 24 hours for each of two days.
-    for label, hour, devices in sorted(hourly_comparison(launches, args.day).collect()):
+    for label, hour, devices in sorted(launches.hours(args.day).collect()):
         curves[label][hour] = devices
-    totals = [row.asDict() for row in day_totals(launches, args.day).collect()]
+    totals = [row.asDict() for row in launches.totals(args.day).collect()]
     print(json.dumps({"totals": totals, "hours": curves}, ensure_ascii=False))
 
 
+def put_or_print_document(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store a JSON document under an index and id, or print the stored one."""
+    store = DocumentStore(spark, args.warehouse)
+    if args.put is None:
+        print(store.get(args.index, args.id) or "null")
+    else:
+        store.put(args.index, args.id, args.put)
+
+
+def compact_table(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the large parts of a keyed table, leaving unchanged days alone. Its job may keep running."""
+    KeyedTable.open(spark, args.table).compact()
+
+
 def print_superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders of a keyed table that new readers no longer need."""
     for folder in superseded_folders(spark, args.table):
@@ -106,7 +132,7 @@ def print_superseded(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run_single(job: StreamJob, args: argparse.Namespace) -> None:
     if args.input is None:
-        streams = [read_kafka(job.spark, args.kafka, name) for name in job.inputs]
+        streams = open_from_kafka(job, KafkaSource(args.kafka, args.group, args.offsets, args.records_per_batch))
     else:
         streams = job.open(args.input, args.files_per_batch)
     finish(job.start(*streams, checkpoint=args.checkpoint, every=args.every))
@@ -152,6 +178,8 @@ def _option_syntax(annotation: object) -> dict:
     if get_origin(annotation) is Sequence:
         return {"nargs": "+"}
     accepted = get_args(annotation) or (annotation,)
+    if Mapping in map(get_origin, accepted):
+        return {"type": json.loads, "metavar": "JSON"}
     readers = {date: _day, int: int, float: float}
     return {"type": next((reader for kind, reader in readers.items() if kind in accepted), str)}
 

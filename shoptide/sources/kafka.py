@@ -2,23 +2,48 @@
 
 import json
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.schemas import POSITION
 from shoptide.session import configure
 
-MAX_PARTITIONS = 4096
+# Kafka's own limits on the partitions of a topic and on the length of its name.
+MAX_PARTITIONS = 100_000
 MAX_TOPIC_LENGTH = 249
+_DIGEST_LENGTH = 40
 
 
-def source_options(
-    servers: str, topic: str, group: str | None = None, offsets: Mapping[int, int] | None = None
-) -> dict[str, str]:
-    """Reader options. A job without a saved position starts at ``offsets``, by partition, or at the end."""
-    start = json.dumps({topic: dict(offsets)}) if offsets else "latest"
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": start}
-    return options | ({"kafka.group.id": group} if group else {})
+@dataclass(frozen=True)
+class KafkaSource:
+    """Where and how a job reads Kafka.
+
+    A job without a saved position starts a topic at its ``offsets``, by partition, or else at the end.
+    ``records_per_batch`` paces the work on a backlog.
+    """
+
+    servers: str
+    group: str | None = None
+    offsets: Mapping[str, Mapping[int, int]] = field(default_factory=dict)
+    records_per_batch: int | None = None
+
+    def options(self, topic: str) -> dict[str, str]:
+        """The reader's options for a topic."""
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "kafka.group.id": self.group,
+            "subscribe": topic,
+            "startingOffsets": json.dumps({topic: dict(self.offsets[topic])}) if topic in self.offsets else "latest",
+            "maxOffsetsPerTrigger": self.records_per_batch,
+            "includeHeaders": "true",
+        }
+        return {name: str(value) for name, value in options.items() if value is not None}
+
+    def records(self, spark: SparkSession, topic: str) -> DataFrame:
+        """A topic as a stream of Kafka records."""
+        return configure(spark).readStream.format("kafka").options(**self.options(topic)).load()
 
 
 def as_raw_messages(records: DataFrame) -> DataFrame:
@@ -26,26 +51,49 @@ def as_raw_messages(records: DataFrame) -> DataFrame:
 
     ``seq`` is unique in the topic and rises within a partition, which is all the order Kafka keeps.
     """
-    partition = f"if(partition < {MAX_PARTITIONS}, partition, raise_error('too many Kafka partitions'))"
-    return records.selectExpr(
-        f"offset * {MAX_PARTITIONS} + {partition} AS seq", "timestamp AS received_at", "cast(value AS string) AS body"
+    return _numbered(records).select("seq", "received_at", "body")
+
+
+def as_routed_messages(records: DataFrame, origin: int) -> DataFrame:
+    """Like ``as_raw_messages``, with ``origin`` and ``pos``. A record with ``envelope_headers`` keeps what they say."""
+
+    def header(name: str) -> Column:
+        return F.get(F.filter("headers", lambda header: header.key == name), 0).value.cast("string")
+
+    defaults = {"origin": F.lit(origin), "seq": F.col("seq"), "pos": F.lit(0)}
+    stated = (F.get(F.split(header("position"), ":"), place).try_cast("bigint") for place in range(len(POSITION)))
+    position = (
+        F.coalesce(value, defaults[name]).cast("bigint" if name == "seq" else "int").alias(name)
+        for name, value in zip(POSITION, stated)
     )
+    received_at = F.coalesce(F.timestamp_micros(header("received_at").try_cast("bigint")), "received_at")
+    return _numbered(records).select(*position, received_at.alias("received_at"), "body")
+
+
+def envelope_headers() -> Column:
+    """Headers with a message's ``position``, followed by its ``revision`` if it has one, and its arrival time."""
+    values = {"position": F.concat_ws(":", *POSITION, "revision"), "received_at": F.unix_micros("received_at")}
+    fields = ((F.lit(name), value.cast("string").cast("binary")) for name, value in values.items())
+    return F.array(*(F.struct(name.alias("key"), value.alias("value")) for name, value in fields))
 
 
-def read_kafka(
-    spark: SparkSession, servers: str, topic: str, group: str | None = None, offsets: Mapping[int, int] | None = None
-) -> DataFrame:
-    """A Kafka topic as a stream of raw messages."""
-    reader = configure(spark).readStream.format("kafka").options(**source_options(servers, topic, group, offsets))
-    return as_raw_messages(reader.load())
+def kafka_topic(name: Column) -> Column:
+    """A name that Kafka accepts. One that had to be changed gets a digest, so different names stay different."""
+    legal = F.regexp_replace(name, "[^a-zA-Z0-9._-]", "_")
+    marked = F.concat_ws("-", F.substring(legal, 1, MAX_TOPIC_LENGTH - _DIGEST_LENGTH - 1), F.sha1(name))
+    return F.when((legal == name) & (F.length(name) <= MAX_TOPIC_LENGTH), name).otherwise(marked)
 
 
 def write_kafka(records: DataFrame, servers: str) -> None:
     """Send a batch of ``value``, with optional ``key`` and ``headers``, to each row's own ``topic``.
 
-    It returns once every record has been acknowledged. Characters that Kafka does not allow in a
-    topic's name become underscores, so one odd table name cannot stop a job.
+    It returns once every record has been acknowledged.
     """
-    topic = F.substring(F.regexp_replace("topic", "[^a-zA-Z0-9._-]", "_"), 1, MAX_TOPIC_LENGTH)
     options = {"kafka.bootstrap.servers": servers, "kafka.enable.idempotence": "true"}
-    records.withColumn("topic", topic).write.format("kafka").options(**options).save()
+    records.withColumn("topic", kafka_topic(F.col("topic"))).write.format("kafka").options(**options).save()
+
+
+def _numbered(records: DataFrame) -> DataFrame:
+    return records.selectExpr(
+        "*", f"offset * {MAX_PARTITIONS} + partition AS seq", "timestamp AS received_at", "string(value) AS body"
+    )

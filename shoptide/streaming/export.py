@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from shoptide.frames import union_all
 from shoptide.operators.messages import to_messages
-from shoptide.schemas import POSITION
-from shoptide.sources.kafka import write_kafka
+from shoptide.schemas import ENVELOPE, names_of
+from shoptide.sources.kafka import envelope_headers, write_kafka
 from shoptide.sources.topics import Topic
 from shoptide.streaming.collector import LogCollector
 from shoptide.streaming.job import Batch, StreamJob
@@ -21,7 +21,8 @@ class KafkaExport(StreamJob):
     The input is the warehouse in which they are published. Logs go to ``log_start`` and ``log_event``,
     changes to ``ods_<table>`` keyed by row, and orders and lines to ``dwd_order_info`` and
     ``dwd_order_detail`` keyed by order. Messages of one batch are sent in no particular order, so each
-    has its ``position`` as a header, by which consumers tell copies and stale versions.
+    has its ``position`` as a header, by which consumers tell copies and stale versions. An order's
+    position ends with its revision, so a correction is no copy and sorts after what it corrects.
     """
 
     name = "export-kafka"
@@ -51,12 +52,11 @@ class KafkaExport(StreamJob):
 
 
 def _as_records(logs: DataFrame, changes: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    envelope = names_of(ENVELOPE)
     records = [
-        logs.where("topic <> 'rejected'").selectExpr(*POSITION, "concat('log_', topic) AS topic", "body AS value"),
-        changes.selectExpr(*POSITION, "topic", "row_id AS key", "payload AS value"),
+        logs.where("topic <> 'rejected'").selectExpr(*envelope, "concat('log_', topic) AS topic", "body AS value"),
+        changes.selectExpr(*envelope, "topic", "row_id AS key", "payload AS value"),
         to_messages(orders, "id").withColumn("topic", F.lit("dwd_order_info")),
         to_messages(lines, "order_id").withColumn("topic", F.lit("dwd_order_detail")),
     ]
-    position = f"binary(concat_ws(':', {', '.join(POSITION)}))"
-    headers = f"array(struct('position' AS key, {position} AS value)) AS headers"
-    return union_all(records).selectExpr("topic", "key", "value", headers)
+    return union_all(records).select("topic", "key", "value", envelope_headers().alias("headers"))

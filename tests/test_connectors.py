@@ -4,15 +4,20 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from shoptide.cli import main
 from shoptide.sources.jdbc import DatabaseTable, embedded_database
-from shoptide.sources.kafka import as_raw_messages, source_options
+from shoptide.sources.kafka import KafkaSource, as_raw_messages, kafka_topic
 from shoptide.streaming import export
+from shoptide.streaming.activity import FirstLaunchJob
 from shoptide.streaming.collector import LogCollector
+from shoptide.streaming.dimensions import ProvinceJob
 from shoptide.streaming.lines import LineEnricher
 from shoptide.streaming.order_joins import WideOrderJob
 from shoptide.streaming.orders import OrderEnricher
-from tests.support import NOON, at, frame, land, rows_of
+from shoptide.streaming.routing import ChangeRouter
+from tests.support import NOON, at, evaluate, frame, land, rows_of
 
 LINE = "id bigint, name string, amount decimal(16,2)"
 LINES = [(1, "晴岚 😀" * 20_000, Decimal("0.01")), (2, None, None), (2**62, "", Decimal("99999999999999.99"))]
@@ -60,6 +65,23 @@ def test_the_wide_job_appends_each_line_to_the_database_once(spark, table, tmp_p
     assert rows_of(table.read().select("order_id", "order_detail_id")) == [(1, 10), (1, 11)]
 
 
+def test_the_database_follows_late_lines_and_a_back_dated_order(spark, table, tmp_path):
+    source, warehouse = tmp_path / "input", str(tmp_path / "warehouse")
+    order = {"user_id": 1, "original_total_amount": Decimal(30), "final_total_amount": Decimal("25.50")}
+    line = {"order_id": 1, "sku_num": 1, "create_time": NOON}
+    command = ["job", "order-chain", "--input", str(source), "--warehouse", warehouse, "--url", table.url]
+    command += ["--properties", '{"user": "shop", "isolationLevel": "READ_COMMITTED"}']
+    land(source, "order_info", [order | {"id": 1, "create_time": NOON}])
+    land(source, "order_detail", [line | {"id": 11, "order_price": Decimal(20)}, line | {"id": 12}])
+    main(command)
+    land(source, "order_info", [order | {"id": 2, "create_time": at(-3600)}])
+    land(source, "order_detail", [line | {"id": 10, "order_price": Decimal(10)}, {"id": 12, "seq": 0}])
+    main(command)
+    copy = DatabaseTable(spark, table.url, "shop.order_wide").read()
+    assert rows_of(copy) == rows_of(WideOrderJob(spark, warehouse).read())
+    assert rows_of(copy.select("final_detail_amount", "if_first_order")) == [(8, "0"), (Decimal("17.50"), "0")]
+
+
 def test_small_lookups(spark, table):
     table.append(frame(spark, LINE, LINES))
     assert (table.exists("id = 2"), table.exists("id = 3")) == (True, False)
@@ -67,8 +89,8 @@ def test_small_lookups(spark, table):
 
 
 def test_kafka_starts_at_the_end_unless_given_offsets():
-    assert source_options("broker", "app_log")["startingOffsets"] == "latest"
-    options = source_options("broker", "app_log", "readers", {0: 5, 1: 9})
+    assert KafkaSource("broker").options("app_log")["startingOffsets"] == "latest"
+    options = KafkaSource("broker", "readers", {"app_log": {0: 5, 1: 9}}).options("app_log")
     assert json.loads(options["startingOffsets"]) == {"app_log": {"0": 5, "1": 9}}
     assert options["kafka.group.id"] == "readers"
 
@@ -76,7 +98,7 @@ def test_kafka_starts_at_the_end_unless_given_offsets():
 def test_kafka_positions_are_unique_and_rise_within_a_partition(spark):
     records = [(0, 0, at(0), b"a"), (1, 0, at(1), "晴".encode()), (0, 1, at(2), None)]
     messages = as_raw_messages(frame(spark, "partition int, offset bigint, timestamp timestamp, value binary", records))
-    assert rows_of(messages) == [(0, at(0), "a"), (1, at(1), "晴"), (4096, at(2), None)]
+    assert rows_of(messages) == [(0, at(0), "a"), (1, at(1), "晴"), (100_000, at(2), None)]
 
 
 def test_the_export_sends_each_published_message_once(spark, tmp_path, monkeypatch):
@@ -89,6 +111,50 @@ def test_the_export_sends_each_published_message_once(spark, tmp_path, monkeypat
     for _ in range(2):
         export.KafkaExport(spark, warehouse).run(warehouse)
     line, log = sorted(sent)
-    assert tuple(log) == ("log_start", None, '{"start": {}}', [("position", b"0:1:0")])
+    headers = [("position", b"0:1:0"), ("received_at", b"1709294401000000")]
+    assert tuple(log) == ("log_start", None, '{"start": {}}', headers)
     assert (line.topic, line.key) == ("dwd_order_detail", "1")
     assert json.loads(line.value).items() >= {"id": 10, "create_time": "2024-03-01 12:00:00", "tm_id": None}.items()
+
+
+def test_different_topics_keep_different_kafka_names(spark):
+    names = ["ods_user_info", "ods_订单", "ods_用户", "ods___", "x" * 300, "x" * 301]
+    legal = evaluate(spark, "topic string", [(name,) for name in names], kafka_topic(F.col("topic")))
+    assert legal[0] == names[0] and len(set(legal)) == len(names)
+    assert all(name.isascii() and len(name) <= 249 for name in legal)
+
+
+def test_jobs_read_from_kafka_what_the_export_sends_corrections_included(spark, tmp_path, monkeypatch):
+    source, sender, receiver, broker = (str(tmp_path / name) for name in ("input", "sender", "receiver", "broker"))
+    change = '{"table": "base_province", "type": "update", "data": {"id": 1, "name": "%s"}}'
+    land(tmp_path / "input", "change_feed_object", [{"body": change % name} for name in ("old", "new")])
+    land(tmp_path / "input", "app_log", [{"body": '{"start": {}, "common": {"mid": "a"}, "ts": 1709294400000}'}])
+    land(tmp_path / "input", "order_detail", [{"id": 10, "order_id": 1, "create_time": NOON}])
+    for order_id in (1, 2):
+        land(tmp_path / "input", "order_info", [{"id": order_id, "user_id": 1, "create_time": at(1 - order_id)}])
+        OrderEnricher(spark, sender).run(source)
+    for job in (ChangeRouter, LogCollector, LineEnricher):
+        job(spark, sender).run(source)
+    sent = export.KafkaExport(spark, sender).read()
+    positions = sent.where("topic = 'dwd_order_info' AND key = 1").selectExpr("string(headers[0].value)")
+    assert rows_of(positions) == [("0:1:0:0",), ("0:1:0:1",)]
+
+    # A folder stands in for the broker. All records have the same offset, so only their headers can order them.
+    place = "0 AS partition", "0L AS offset", "now() AS timestamp"
+    records = sent.selectExpr("topic", "binary(value)", "headers", *place)
+    records.write.parquet(broker)
+    asked = {}
+
+    def read_folder(self, spark, topic):
+        asked[topic] = self.options(topic)
+        return spark.readStream.schema(records.schema).parquet(broker).where(F.col("topic") == topic)
+
+    monkeypatch.setattr(KafkaSource, "records", read_folder)
+    options = ["--group", "shop", "--offsets", '{"ods_base_province": {"0": 7}}', "--records-per-batch", "500"]
+    for name in ("dim-province", "first-launches", "wide-orders"):
+        main(["job", name, "--kafka", "broker:9092", "--warehouse", receiver, *options])
+    expected = {"kafka.group.id": "shop", "startingOffsets": options[3], "maxOffsetsPerTrigger": "500"}
+    assert asked["ods_base_province"].items() >= expected.items()
+    assert rows_of(ProvinceJob(spark, receiver).read().select("name")) == [("new",)]
+    assert rows_of(FirstLaunchJob(spark, receiver).read().select("mid")) == [("a",)]
+    assert rows_of(WideOrderJob(spark, receiver).read().select("order_detail_id", "if_first_order")) == [(10, "0")]

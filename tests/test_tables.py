@@ -1,17 +1,23 @@
 """Keyed tables, topics and the log archive under failures, repeats and odd keys. Odd texts are made up."""
 
+import json
 import os
 import re
 from datetime import date
+from itertools import product
 from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from shoptide.cli import main
+from shoptide.operators import key_sets
+from shoptide.operators.key_sets import KeySet
 from shoptide.session import together
 from shoptide.sources import keyed
 from shoptide.sources.archive import LogArchive
+from shoptide.sources.files import Folder
 from shoptide.sources.keyed import KeyedTable, commits_in, store_days, superseded_folders
 from shoptide.sources.topics import Arrivals, Topic, TopicSet
 from tests.support import at, frame, rows_of
@@ -74,6 +80,72 @@ def test_a_lookup_in_a_large_table_is_pushed_down_to_days_and_ranges(strained_sp
     assert "GreaterThanOrEqual(id,3), LessThanOrEqual(id,5)" in plan
 
 
+def test_scattered_keys_read_only_their_own_pages(strained_spark, tmp_path):
+    table = KeyedTable(strained_spark, tmp_path, ROW, ["name"])
+    table.upsert(strained_spark.range(1_000_000).selectExpr("id", "format_string('key %07d', id) AS name"))
+    found = table.matching(frame(strained_spark, "name string", [("key 0000003",), ("key 0999990",), (None,)]))
+    assert sorted(row.id for row in found.collect()) == [3, 999_990]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000
+
+
+@pytest.mark.parametrize("listed", [1, 100])
+def test_few_and_many_keys_pick_the_same_rows(spark, monkeypatch, listed):
+    monkeypatch.setattr(key_sets, "MAX_LISTED_KEYS", listed)
+    schema = "id bigint, name string, time timestamp, dt date"
+    rows = list(product([None, -(2**63), 5], [None, "", "it's\\😀"], [None, at(0.5)], [None, date(2024, 3, 1)]))
+    picked = KeySet(frame(spark, schema, rows[::5])).pick(frame(spark, schema, rows))
+    assert rows_of(picked) == rows_of(frame(spark, schema, rows[::5]))
+
+
+def test_an_old_table_is_found_with_few_probes_and_no_listing(spark, tmp_path, monkeypatch):
+    KeyedTable(spark, tmp_path, ROW, ["id"]).upsert(frame(spark, ROW, [(1, "a")]))
+    (first,) = tmp_path.glob("_versions/*/*.json")
+    for number in range(2, 30_001):
+        (folder := tmp_path / "_versions" / f"{number // 1000:07d}").mkdir(exist_ok=True)
+        (folder / f"{number:010d}.json").hardlink_to(first)
+    probes, has = [], Folder.has
+    monkeypatch.setattr(Folder, "has", lambda self, name: probes.append(name) or has(self, name))
+    monkeypatch.setattr(Folder, "find", None)
+    table = KeyedTable(spark, tmp_path, ROW, ["id"])
+    table.upsert(frame(spark, ROW, [(2, "b")]))
+    assert rows_of(table.read()) == [(1, "a"), (2, "b")] and len(probes) < 40
+
+
+def test_compaction_leaves_untouched_days_and_large_segments_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_COMMITS", 2)
+    monkeypatch.setattr(keyed, "MAX_MERGE_BYTES", 20_000)
+    schema, closed, current = "dt date, id bigint", date(2024, 3, 1), date(2024, 3, 2)
+    table = KeyedTable(spark, tmp_path, schema, ["dt", "id"], ["dt"])
+    table.upsert(frame(spark, schema, [(closed, 0), *((current, key) for key in range(10_000))]))
+    loaded = set(table.read().inputFiles())
+    for key in range(3):
+        table.replace(frame(spark, schema, [(current, key)]), frame(spark, schema, []))
+    assert len(commits_in(table.folder)) == 2 and loaded < set(table.read().inputFiles())
+    main(["compact", str(tmp_path)])
+    assert loaded & set(table.read().inputFiles()) == set(table.read([closed]).inputFiles())
+    assert rows_of(table.read()) == [(closed, 0), *((current, key) for key in range(3, 10_000))]
+
+
+def test_a_write_during_compaction_is_kept(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, tmp_path, ROW, ["id"])
+    for name in ("first", "second"):
+        table.upsert(frame(spark, ROW, [(1, name), (2, name)]))
+    compactor = KeyedTable.open(spark, str(tmp_path))
+    store, meanwhile = compactor._store, frame(spark, ROW, [(2, "new")])
+    monkeypatch.setattr(compactor, "_store", lambda *args: table.upsert(meanwhile) or store(*args))
+    compactor.compact()
+    assert rows_of(table.read()) == [(1, "second"), (2, "new")] and len(commits_in(table.folder)) == 2
+
+
+def test_one_old_message_does_not_open_the_writes_in_between(spark, tmp_path):
+    topic = Topic(spark, tmp_path, "body string")
+    for day in range(0, 50, 10):
+        publish(topic, [(day, at(day * DAY), "x")])
+    nearby = topic.during(Arrivals.of(frame(spark, MESSAGE, [(0, at(0), "x"), (40, at(40 * DAY), "x")])))
+    assert rows_of(nearby.select("seq")) == [(0,), (40,)] and len(nearby.inputFiles()) == 2
+
+
 def test_reading_one_day_prunes_every_commit(spark, tmp_path, capsys):
     schema, day = "dt date, id bigint", date(2024, 3, 1)
     table = KeyedTable(spark, os.path.relpath(tmp_path), schema, ["dt", "id"], ["dt"])
@@ -139,3 +211,11 @@ def test_archived_days_are_added_to_once_and_replaced_whole_or_not_at_all(spark,
     with pytest.raises(Exception, match="lost"):
         archive.replace_days(failing_halfway(frame(spark, MESSAGE, [(5, at(0), "half"), (6, at(0), "poison")]), "body"))
     assert [body for _, body, _ in rows_of(archive.read())] == ["kept", "new", "added"]
+
+
+def test_a_plain_read_of_a_day_that_was_written_again_finds_each_log_once(spark, tmp_path):
+    logs = [(1, at(0), "same"), (2, at(1), "same"), (3, at(2), "late")]
+    for count in (2, 2, 3):
+        LogArchive(spark, str(tmp_path)).replace_days(frame(spark, MESSAGE, logs[:count]))
+    files = tmp_path.glob("archive/app_log/archive_date=2024-03-01/*/part-*")
+    assert sorted(json.loads(line)["seq"] for path in files for line in path.read_text().splitlines()) == [1, 2, 3]
