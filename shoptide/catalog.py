@@ -17,15 +17,18 @@ from shoptide.plans import (
     orders,
     predictions,
     quality,
+    recovery,
     sales,
 )
 from shoptide.streaming.activity import ArrivalDayJob, DayCloseJob, FirstLaunchJob, NewDeviceMonitor, SessionJob
 from shoptide.streaming.alerts import UnpaidAlertJob
+from shoptide.streaming.articles import ArticleActivityJob
 from shoptide.streaming.at_arrival import ArticleAtArrivalJob, OrderAtArrivalJob
 from shoptide.streaming.buyers import FirstArrivalJob
 from shoptide.streaming.chains import Chain, LogChain, OrderChain
 from shoptide.streaming.collector import LogCollector
 from shoptide.streaming.dimensions import ArticleJob, BrandJob, CategoryJob, ProductJob, ProvinceJob, UserJob
+from shoptide.streaming.documents import DocumentJob
 from shoptide.streaming.export import KafkaExport
 from shoptide.streaming.job import StreamJob
 from shoptide.streaming.lines import BrandSalesJob, LineEnricher
@@ -37,6 +40,7 @@ _QUERY_MODULES = (
     logs,
     activity,
     changes,
+    recovery,
     dimensions,
     orders,
     sales,
@@ -74,7 +78,9 @@ _JOB_CLASSES = (
     WindowJoinJob,
     ArrivalSplitJob,
     BrandSalesJob,
+    ArticleActivityJob,
     UnpaidAlertJob,
+    DocumentJob,
     KafkaExport,
 )
 

@@ -13,9 +13,10 @@ from shoptide.operators.first_orders import buyer_status, flag_first_orders
 from shoptide.operators.ordered import top_per_group
 from shoptide.plans import records
 from shoptide.plans.records import AS_OF, REPORT_DAY, with_dimension
-from shoptide.session import warehouse_or_scratch
+from shoptide.session import own_warehouse, warehouse_or_scratch
 from shoptide.sources.inputs import read_table
 from shoptide.sources.keyed import store_days
+from shoptide.streaming.articles import ArticleActivityJob
 from shoptide.streaming.lines import BrandSalesJob
 
 # The statuses that an order can reach after 'unpaid'.
@@ -43,11 +44,19 @@ def stream_brand_sales_windows(spark: SparkSession, data_dir: str, warehouse: st
 
     One row per ``window_start`` and brand, at the prices charged. Each line is in four windows.
     """
-    job = BrandSalesJob(spark, warehouse)
+    job = BrandSalesJob(spark, warehouse, article_warehouse=own_warehouse(spark, warehouse, "brand_sales"))
     job.articles.load(data_dir)
     return job.run(data_dir).read()
 
 
+def stream_sku_activity_daily(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Keep each article's daily funnel: views of its page, viewing devices, cart additions, order lines and comments.
+
+    One row per ``dt`` and ``sku_id`` with any of these. A row that is inserted twice counts as its first insert says.
+    """
+    return ArticleActivityJob(spark, warehouse).run(data_dir).read()
+
+
 def category_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per category, with subtotals per parent category and a grand total.
 

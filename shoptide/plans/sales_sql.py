@@ -8,14 +8,18 @@ from shoptide.plans.records_sql import (
     DATED_ORDERS,
     LINES,
     LINES_WITH_ORDER,
+    PLAUSIBLE,
     PRODUCTS,
     PROVINCES,
     REPORT_DAY,
     WHOLE_UNIT_SHARE,
+    documents,
     split_line_by_line,
+    string_at,
     total,
     utc,
     utc_date,
+    whole_number_at,
 )
 
 _UNITS = "coalesce(sum(sku_num), 0)::BIGINT AS units"
@@ -101,3 +105,26 @@ FROM {DATED_ORDERS} o LEFT JOIN start_log l
     AND l.ts::HUGEINT * 1000 BETWEEN epoch_us(create_time) - 86400000000 AND epoch_us(create_time)
 QUALIFY row_number() OVER (PARTITION BY o.id ORDER BY ts DESC, l.seq DESC) = 1
 """
+
+STREAM_SKU_ACTIVITY_DAILY = f"""
+WITH events AS (
+    SELECT 'view' AS kind, seq AS id, seq, {whole_number_at("doc", "ts")}::HUGEINT AS millis,
+        {whole_number_at("doc", "page.item")} AS sku_id, {string_at("doc", "common.mid")} AS mid
+    FROM {documents("app_log")}
+    WHERE json_type(doc, '$.start') IS DISTINCT FROM 'OBJECT' AND {string_at("doc", "page.page_id")} = 'detail'
+    UNION ALL
+    SELECT 'table ' || {string_at("doc", "table")}, {whole_number_at("doc", "data.id")}, seq,
+        {whole_number_at("doc", "ts")}::HUGEINT * 1000, {whole_number_at("doc", "data.sku_id")}, NULL
+    FROM {documents("change_feed_object")} WHERE {string_at("doc", "type")} = 'insert'
+), counted AS (
+    SELECT * FROM events
+    WHERE millis {PLAUSIBLE} AND id IS NOT NULL AND sku_id IS NOT NULL
+        AND kind IN ('view', 'table cart_info', 'table order_detail', 'table comment_info')
+    QUALIFY row_number() OVER (PARTITION BY kind, id ORDER BY seq) = 1
+)
+SELECT epoch_ms(millis::BIGINT)::DATE AS dt, sku_id, count(*) FILTER (kind = 'view') AS views,
+    count(DISTINCT mid) AS viewers, count(*) FILTER (kind = 'table cart_info') AS cart_adds,
+    count(*) FILTER (kind = 'table order_detail') AS order_lines,
+    count(*) FILTER (kind = 'table comment_info') AS comments
+FROM counted GROUP BY ALL
+"""

@@ -30,14 +30,15 @@ SOURCE_TABLES = {
     "base_category3": "id bigint, name string, category2_id bigint",
 }
 
+RAW_TABLES = ("app_log", "change_feed_object", "change_feed_array")
+
 _PAYLOADS = SOURCE_TABLES | {
     "start_log": (
         "mid string, uid string, ar string, ch string, vc string, "
         "start_info struct<entry string, loading_ms int>, ts bigint"
     ),
-    "app_log": "body string",
-    "change_feed_object": "body string",
-    "change_feed_array": "body string",
+    **{name: "body string" for name in RAW_TABLES},
+    **{f"{name}_repair": "source_seq bigint, body string" for name in RAW_TABLES},
 }
 
 INPUTS = {name: f"seq bigint, received_at timestamp, {payload}" for name, payload in _PAYLOADS.items()}

@@ -10,6 +10,8 @@ from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from random import Random
 
+from shoptide.schemas import RAW_TABLES
+
 MIDNIGHT = datetime(2024, 3, 1, tzinfo=UTC)
 HAND_OVER = datetime(2024, 3, 16, tzinfo=UTC)
 BIG_ID = 2**63 - 1
@@ -71,7 +73,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "change_feed_object": [_change(dice, *change, as_array=False) for change in changes],
         "change_feed_array": [_change(dice, *change, as_array=True) for change in changes],
     }
-    return {name: dice.delivered(rows) for name, rows in tables.items()} | {"documents": _documents(dice)}
+    tables = {name: dice.delivered(rows) for name, rows in tables.items()} | {"documents": _documents(dice)}
+    return tables | {f"{name}_repair": dice.delivered(_repairs(dice, tables[name])) for name in RAW_TABLES}
 
 
 def _shop(dice: Dice, first_id: int) -> dict[str, list[dict]]:
@@ -147,6 +150,7 @@ def _log_body(dice: Dice) -> str | None:
     launch = _launch(dice)
     common = {name: dice.choice([launch[name]] * 15 + [7, True, ["d1"]]) for name in ("mid", "uid", "ar", "ch", "vc")}
     page = {"page_id": dice.pick(["home", "detail", "", 3]), "stay_ms": dice.pick([0, 1500, "2500", "n/a", -4])}
+    page["item"] = launch["uid"]
     log = {
         "common": dice.choice([common] * 12 + [None, "d1", [common]]),
         "ts": dice.choice([launch["ts"]] * 10 + [str(launch["ts"]), "n/a", 1_709_251_200_000.5, True]),
@@ -172,6 +176,7 @@ def _change(dice: Dice, table: str, row: dict, as_array: bool) -> dict:
     record = {
         "table": dice.choice([table] * 40 + [table.upper(), "../odd=name%", "表" * 120, "", None, 5]),
         "type": op,
+        "ts": int(row["received_at"].timestamp()),
         "data": dice.choice([data] * 30 + [None, {}, [], [None], "text", image if as_array else [image]]),
     }
     return message | {"body": _json(dice, record).replace("_info", "_inf\\u006f", dice.choice([0] * 9 + [1]))}
@@ -190,6 +195,12 @@ def _image(dice: Dice, row: dict, as_text: bool) -> dict:
     return image
 
 
+def _repairs(dice: Dice, originals: list[dict]) -> list[dict]:
+    broken = [row["seq"] for row in originals if row["body"] in BROKEN_BODIES]
+    targets = [dice.pick([*broken, *broken, dice.choice(originals)["seq"], BIG_ID]) for _ in range(40)]
+    return [{"received_at": dice.moment(), "source_seq": seq, "body": dice.choice(originals)["body"]} for seq in targets]
+
+
 def _json(dice: Dice, value: dict) -> str:
     return json.dumps(value, ensure_ascii=dice.random() < 0.3, indent=dice.choice([None, None, None, 1]))
 

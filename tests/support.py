@@ -110,7 +110,7 @@ def _roughly(value):
 
 def _ordered(rows, columns: list[str]) -> list[tuple]:
     def plain(name, value):
-        if name == "payload":
+        if name in ("payload", "document"):
             return json.dumps(json.loads(value, parse_int=_number, parse_float=_number), sort_keys=True)
         return value.replace(tzinfo=value.tzinfo or UTC).astimezone(UTC) if isinstance(value, datetime) else value
 

@@ -16,15 +16,16 @@ from shoptide.plans import dimensions, orders
 from shoptide.plans.orders_sql import FEED_TO_ORDER_WIDE
 from shoptide.plans.records import AS_OF
 from shoptide.sources.archive import LogArchive
+from shoptide.sources.documents import DocumentStore
 from shoptide.sources.inputs import read_table
 from shoptide.sources.topics import Topic
 from shoptide.streaming.activity import ArrivalDayJob, DayCloseJob, FirstLaunchJob, NewDeviceMonitor, SessionJob
 from shoptide.streaming.alerts import UnpaidAlertJob
 from shoptide.streaming.chains import LogChain, OrderChain
 from shoptide.streaming.dimensions import ArticleJob, UserJob
-from shoptide.streaming.job import finish
 from shoptide.streaming.lines import LineEnricher
 from shoptide.streaming.orders import OrderEnricher
+from shoptide.streaming.replay import QuarantineReplay
 from shoptide.streaming.routing import ChangeRouter, ResumedRouter
 from tests.awkward import awkward_tables
 from tests.support import NOON, NOON_MS, assert_matches_sql, at, land, rows_of, sql_of
@@ -108,15 +109,84 @@ def test_a_late_log_joins_two_visits_across_midnight(spark, source, warehouse):
     assert rows_of(job.read().select("start_ts", "logs")) == [(NOON_MS - DAY_MS, 1), (midnight - 1, 3)]
 
 
-def test_arrival_days_survive_a_restart_and_expire(spark, source, warehouse):
-    job = ArrivalDayJob(spark, warehouse, lateness="1 hour")
-    for launches in ([("a", "first", 0)], [("a", "again", 5), ("b", "first", 6)], [("a", "next day", DAY)]):
+def test_a_late_log_finds_a_visit_that_ended_days_later(spark, source, warehouse):
+    for times in ([NOON_MS + step * 1_800_000 for step in range(200)], [NOON_MS + 1]):
+        land(source, "app_log", [launch_log("a", ts) for ts in times])
+        job = SessionJob(spark, warehouse).run(source)
+    assert rows_of(job.read().select("start_ts", "logs")) == [(NOON_MS, 201)]
+
+
+def test_arrival_days_survive_a_restart_and_count_a_file_that_is_read_late(spark, source, warehouse):
+    files = [("a", "first", 0)], [("a", "again", 5)], [("a", "next month", 30 * DAY)], [("b", "first", 6)]
+    for launches in files:
         rows = [{"mid": mid, "ch": ch, "ts": NOON_MS, "received_at": at(time)} for mid, ch, time in launches]
         land(source, "start_log", rows)
-        query = job.start(*job.open(source))
-        finish(query)
-    assert rows_of(job.read().select("mid", "ch")) == [("a", "first"), ("a", "next day"), ("b", "first")]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+        job = ArrivalDayJob(spark, warehouse).run(source)
+    assert rows_of(job.read().select("mid", "ch")) == [("a", "first"), ("a", "next month"), ("b", "first")]
+
+
+def test_the_dashboard_reads_only_its_own_stored_days(spark, source, warehouse):
+    for launches in [("a", 0), ("b", 0), ("c", -1), ("c", 5)], [("a", -9)]:
+        land(source, "start_log", [{"mid": mid, "ts": NOON_MS + days * DAY_MS} for mid, days in launches])
+        totals = QUERIES["dau_realtime_total"](spark, source, warehouse=warehouse)
+    hours = QUERIES["dau_realtime_hour"](spark, source, warehouse=warehouse)
+    assert rows_of(totals.select("id", "value")) == [("dau", 2), ("new_mid", 1)]
+    assert rows_of(hours) == [("today", "12", 2), ("yesterday", "12", 1)]
+    assert {name.split("/")[-2] for name in totals.inputFiles()} == {"dt=2024-03-01"}
+    assert {name.split("/")[-2] for name in hours.inputFiles()} == {"dt=2024-03-01", "dt=2024-02-29"}
+
+
+def test_rare_values_and_huge_bodies_pass_both_feeds_unchanged(spark, source, warehouse):
+    digits = "1234567890" * 4
+    values = ["1e400", f"0.{digits}1", "9" * 1500, '"a\\ud83db"', f'"{"x" * 21_000_000}"', "[" * 1100 + "]" * 1100]
+    images = [f'{{"id":{digits},"v":{value}}}' for value in values]
+    for feed, op, data in ("change_feed_object", "insert", "{}"), ("change_feed_array", "INSERT", "[{}]"):
+        land(source, feed, [{"body": f'{{"table":"t","type":"{op}","data":{data.format(row)}}}'} for row in images])
+    routed = ChangeRouter(spark, warehouse).run(source).read().orderBy("origin", "seq").collect()
+    assert [(row.row_id, row.payload == image) for row, image in zip(routed, images * 2)] == [(digits, True)] * 12
+
+
+def test_documents_are_put_and_fetched_by_index_and_id(spark, source, warehouse):
+    ids = ["7", '"7"', "7.0", "7e0", "-0", "9" * 30, '""', "true"]
+    bodies = [f'{{"table": "t", "type": "update", "data": {{"id": {doc_id}, "a": null}}}}' for doc_id in ids]
+    land(source, "change_feed_object", [{"body": body} for body in bodies])
+    stored = QUERIES["doc_store_upsert"](spark, source, warehouse).select("doc_id", "seq", "field_count")
+    assert rows_of(stored) == [("-0", 5, 2), ("7", 2, 2), ("9" * 30, 6, 2)]
+    store = DocumentStore(spark, warehouse)
+    store.put("t", 7, {"cast": [{"name": "晴"}]})
+    store.put("new index", "it's", '{"x": 1e400}')
+    keys = ("t", "7"), ("new index", "it's"), ("T", "7")
+    assert [store.get(*key) for key in keys] == ['{"cast":[{"name":"晴"}]}', '{"x":1e400}', None]
+    with pytest.raises(ValueError):
+        store.put("t", 8, "[]")
+
+
+def test_a_replay_releases_only_the_repaired_originals(spark, source, warehouse):
+    land(source, "app_log", [{"body": "{oops"}, {"body": None}, launch_log("a")])
+    repairs = [(1, "{"), (1, '{"start": {}}'), (1, "{}"), (3, "{}"), (9, "{}")]
+    land(source, "app_log_repair", [{"source_seq": seq, "body": body} for seq, body in repairs])
+    for name in ("change_feed_object", "change_feed_array", "change_feed_object_repair", "change_feed_array_repair"):
+        land(source, name, [])
+    assert [row[3:] for row in rows_of(QUERIES["quarantine_replay"](spark, source, warehouse))] == [
+        ("still_broken", None, 0, None),
+        ("replayed", "start", 1, 2),
+        ("duplicate", None, 0, None),
+        ("already_handled", None, 0, None),
+        ("unknown", None, 0, None),
+    ]
+    assert rows_of(QuarantineReplay(spark, "app_log", warehouse, warehouse).held().select("seq")) == [(2,)]
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_queries_that_share_a_warehouse_leave_each_other_right(spark, awkward, tmp_path, side_by_side, step):
+    names = ["stream_brand_sales_windows", "sku_snapshot_with_deletes", "dim_user_merge_feed", "user_age_group_refresh"]
+    shared = ["dim_sku", "dim_user", "order_detail_enrich", "order_wide"]
+
+    def check(step):
+        for name in [*(names + shared)[::step], *shared[:2]]:
+            assert_matches_sql(QUERIES[name](spark, str(awkward), str(tmp_path / str(step))), awkward, sql_of(name))
+
+    side_by_side(check)
 
 
 def test_the_router_quarantines_broken_bodies_and_rows_without_a_key(spark, source, warehouse):
@@ -185,13 +255,13 @@ def test_a_stale_version_does_not_bring_a_deleted_article_back(spark, source, wa
     land(source, "sku_info", [{"id": 1}, {"id": 2}])
     land(source, "change_feed_array", [{"body": json.dumps(delete)}])
     dimensions.sku_snapshot_with_deletes(spark, source, warehouse)
-    assert rows_of(ArticleJob(spark, warehouse).run(source).read().select("id")) == [(2,)]
+    assert rows_of(ArticleJob(spark, f"{warehouse}/own/article_snapshot").run(source).read().select("id")) == [(2,)]
 
 
 def test_refreshing_age_groups_rewrites_the_stored_users_once(spark, source, warehouse):
     land(source, "user_info", [{"id": 1, "birthday": "2004-09-01"}, {"id": 2, "birthday": "1970-01-01"}, {"id": 3}])
     assert [row[0] for row in rows_of(dimensions.user_age_group_refresh(spark, source, warehouse))] == [1]
-    stored = UserJob(spark, warehouse).read().select("id", "age_group")
+    stored = UserJob(spark, f"{warehouse}/own/refreshed_users").read().select("id", "age_group")
     assert rows_of(stored) == [(1, FROM_20_TO_30), (2, OVER_30), (3, None)]
     assert dimensions.user_age_group_refresh(spark, source, warehouse).isEmpty()
 

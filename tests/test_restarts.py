@@ -14,7 +14,7 @@ from shoptide.catalog import QUERIES
 from shoptide.sources.archive import LogArchive
 from shoptide.sources.keyed import KeyedTable
 from shoptide.sources.topics import Topic
-from tests.awkward import awkward_tables
+from tests.awkward import HAND_OVER, awkward_tables
 from tests.support import assert_matches_sql, land, sql_of
 
 PARTS = 3
@@ -22,6 +22,9 @@ ORDER_STREAMS = ["order_info", "order_detail"]
 # The tables that each query reads as streams; all others are complete from the start.
 STREAMS = {
     "order_wide": ORDER_STREAMS,
+    "feed_to_order_wide": ORDER_STREAMS,
+    "quarantine_replay": ["app_log", "change_feed_object", "change_feed_array"],
+    "stream_sku_activity_daily": ["app_log", "change_feed_object"],
     "stream_dim_sku_at_arrival": ["sku_info", "spu_info", "base_trademark", "base_category3"],
     "stream_order_lookup_at_arrival": ["order_info", "user_info", "base_province"],
     "stream_order_split_expiry": ORDER_STREAMS,
@@ -36,11 +39,15 @@ STREAMS = {
     "log_to_dau_report": ["app_log"],
     "stream_device_sessions": ["app_log"],
     "dau_first_launch_table": ["start_log"],
+    "stream_new_device_table": ["start_log"],
+    "stream_dau_by_arrival_day": ["start_log"],
     "dau_new_per_interval": ["start_log"],
     "stream_dau_day_close": ["start_log"],
     "cdc_route_object_feed": ["change_feed_object"],
     "cdc_route_array_feed": ["change_feed_array"],
     "cdc_merge_both_feeds": ["change_feed_object", "change_feed_array"],
+    "stream_resume_from_position": ["change_feed_object"],
+    "doc_store_upsert": ["change_feed_object"],
     "dim_trademark": ["base_trademark"],
     "dim_user": ["user_info"],
     "dim_sku": ["sku_info"],
@@ -103,6 +110,10 @@ def test_batch_cuts_and_crashes_change_nothing(strained_spark, saboteur, tmp_pat
         for table in tables.keys() - STREAMS[name]:
             land(source, table, tables[table])
         land_part(0)
+        if name == "stream_resume_from_position":
+            # The position is taken over in the first run, so all that the other system handled must have landed.
+            handled = [row for row in tables["change_feed_object"] if row["received_at"] < HAND_OVER]
+            land(source, "change_feed_object", handled)
         run()
         land_part(1)
         if not name.startswith("dim_"):
