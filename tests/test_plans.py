@@ -1,10 +1,10 @@
 """Properties that every query must have: it copes with empty tables, and its plan has no step that cannot scale."""
 
 import re
-from inspect import signature
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shoptide.catalog import QUERIES
 from shoptide.schemas import INPUTS
@@ -13,7 +13,6 @@ from tests.support import land
 # These have totals or fixed hours, and so have rows even when nothing happened.
 FIXED_ROWS = {"category_sales_totals": 1, "dau_realtime_total": 2, "dau_hourly_forecast": 168}
 UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|Window .*\n.*Sort .*\n.*SinglePartition"
-READ_ONLY = [name for name, query in QUERIES.items() if not {"warehouse", "url"} & {*signature(query).parameters}]
 
 
 def plan_of(result) -> str:
@@ -36,8 +35,26 @@ def test_empty_tables(spark, empty, side_by_side, name):
     side_by_side(check)
 
 
-@pytest.mark.parametrize("name", READ_ONLY)
-def test_no_cross_join_global_window_or_python_step(spark, samples, side_by_side, name):
+@pytest.fixture(scope="module")
+def checked_writes(spark):
+    """Checks the plan behind every Parquet write and checkpoint, which a query's result does not show."""
+
+    def checking(method, rows_of):
+        def checked(target, *args, **options):
+            assert not re.search(UNSCALABLE, plan_of(rows_of(target).select("*")))
+            return method(target, *args, **options)
+
+        return checked
+
+    frames = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "checkpoint", checking(frames.checkpoint, lambda rows: rows))
+        patch.setattr(DataFrameWriter, "parquet", checking(DataFrameWriter.parquet, lambda writer: writer._df))
+        yield
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_cross_join_global_window_or_python_step(spark, samples, checked_writes, side_by_side, name):
     def check(name):
         assert not re.search(UNSCALABLE, plan_of(QUERIES[name](spark, str(samples / "sf0.001"))))
 
