@@ -3,8 +3,8 @@
 Patterns propose candidate spans, and regex, gazetteer and context labelers vote on them. Spark counts
 how often each combination of votes and traits occurs in the whole corpus; the number of combinations
 is bounded by the labelers, not by the data. From these counts, expectation-maximization estimates the
-labelers' reliabilities, and its probabilities train a logistic span classifier. That is applied as a
-built-in expression, so executors run no Python and no text is shuffled.
+labelers' reliabilities, and the labels that follow train a logistic span classifier. That is applied as
+a built-in expression, so executors run no Python and no text is shuffled.
 """
 
 from dataclasses import dataclass
@@ -38,7 +38,8 @@ class SpanClassifier:
 
         A span has its ``kind``, its ``start`` and exclusive ``end`` in code points, and ``base``. Base spans
         are the emails, IP addresses, card and phone numbers that pass their formal check. They always
-        stay, and those of different kinds may overlap. The classifier adds spans that overlap no other.
+        stay, and those of different kinds may overlap. The classifier adds spans that overlap no other;
+        the kind of one that fails its check ends in ``_like``.
 
         A null or empty text has no spans. Rows are handled one by one, so repeated rows stay repeated
         and null ids pass through. Other columns are ignored.
@@ -63,8 +64,9 @@ class SpanClassifier:
 
         def sortable(span: Column) -> Column:
             rank = F.array_position(F.lit([kind.name for kind in KINDS]), span["kind"])
-            fields = {name: span[name] for name in ("start", "end", "kind")} | {"rank": rank, "base": is_base(span)}
-            return F.struct(*(fields[name].alias(name) for name in ("start", "rank", "end", "kind", "base")))
+            kind = F.when(~span["checked"], F.concat(span["kind"], F.lit("_like"))).otherwise(span["kind"])
+            fields = {"start": span["start"], "rank": rank, "end": span["end"], "kind": kind, "base": is_base(span)}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
 
         least_margin = float(np.log(self.min_probability / (1 - self.min_probability)))
         accepted = F.filter(find_candidates(text), lambda span: is_base(span) | (self._margin(span) >= least_margin))
@@ -93,7 +95,8 @@ def train_span_classifier(documents: DataFrame) -> SpanClassifier:
     present = np.array([[trait in pattern.traits for trait in traits] for pattern in patterns], float)
     features = np.hstack([votes, present.reshape(len(patterns), len(traits))])
     prior = np.concatenate([np.log(reliabilities / (1 - reliabilities)), np.zeros(len(traits))])
-    weights = fit_logistic(features, positive, counts, prior).tolist()
+    # A case weighs by how sure the labelers are, so the clear cases teach the traits that decide the unclear ones.
+    weights = fit_logistic(features, positive > 0.5, counts * np.abs(2 * positive - 1), prior).tolist()
     names = [labeler.__name__ for labeler in LABELERS]
     return SpanClassifier(
         dict(zip(names, reliabilities.tolist())), weights[: len(names)], dict(zip(traits, weights[len(names) :]))

@@ -80,7 +80,8 @@ KINDS = (
     ),
     Kind(
         "local_phone",
-        r"(?<![0-9])(?:(?:\([0-9]{3}\) ?|[0-9]{3}[-. ])[0-9]{3}[-. ][0-9]{4}|0[1-9](?:[-./ ]?[0-9]){7,10})(?![0-9])",
+        r"(?=[(0-9])(?<![0-9][-. ]?)"
+        r"(?:(?:\([0-9]{3}\) ?|[0-9]{3}[-. ])[0-9]{3}[-. ][0-9]{4}|0[1-9](?:[-./ ]?[0-9]){7,10})(?![0-9])",
         "[0-9]",
     ),
     Kind(

@@ -11,9 +11,9 @@ from shoptide.llm.pii_candidates import digits_of
 GIVEN_NAMES = (
     "Alice Ana Andreas Andrew Anna Anne Antonio Barbara Bob Camille Carlos Carmen Charles Claire Daniel David Elena"
     " Elizabeth Emily Emma Francisco George Hannah Hans Isabel Jacques James Jane Javier Jean Jennifer Jessica John"
-    " José Joseph Juan Julia Jürgen Karen Klaus Laura Linda Lisa Louis Lucas Lucía Luis Lukas Manuel Maria María Marie"
-    " Mark Mary Matthew Michael Miguel Monika Nathalie Nicolas Oliver Olivia Patricia Paul Pedro Peter Philippe Pierre"
-    " Richard Robert Sabine Sarah Sofia Sophie Stefan Susan Thomas Ursula William Wolfgang"
+    " José Joseph Juan Julia Jürgen Karen Klaus Laura Linda Lisa Louis Lucas Lucía Luis Lukas Manuel Maria María"
+    " Marie Mark Mary Matthew Michael Miguel Monika Nathalie Nicolas Oliver Olivia Patricia Paul Pedro Peter"
+    " Philippe Pierre Richard Robert Sabine Sarah Sofia Sophie Stefan Susan Thomas Ursula William Wolfgang"
 ).split()
 # Words that end the names of institutions, places and works.
 PUBLIC_WORDS = (
@@ -24,7 +24,7 @@ PUBLIC_WORDS = (
 _USUAL_LAYOUTS = {
     "email": r"\.[A-Za-z]{2,}$",
     "ip": r"^(?:(?:0|[1-9][0-9]{0,2})(?:\.|$)){4}$",
-    "card": r"^[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})$",
+    "card": r"^[0-9]{4}([ -]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}[ -][0-9]{5})$",
     "phone": r"^\+[0-9]{1,3}(?:[ .-]\(?[0-9]{1,4}\)?){1,4}[ .-][0-9]{2,8}$",
     "local_phone": r"^(?:\([0-9]{3}\) ?[0-9]{3}-|[0-9]{3}([-.])[0-9]{3}\1)[0-9]{4}$",
     "address": r"^[1-9]",
@@ -65,8 +65,9 @@ _FEWEST_DIGITS = {"card": 12, "phone": 8}
 
 
 def formal_check(span: Column) -> Column:
-    """The span passes or fails its kind's checksum or range check."""
-    return F.when(span["checked"], 1).when(~span["checked"], -1).otherwise(0)
+    """The span passes or fails its kind's check. A card number with a slip in it still gives the rest away."""
+    mistyped = (span["kind"] == "card") & (usual_layout(span) + counter_cue(span) > 0)
+    return F.when(span["checked"], 1).when(~span["checked"] & ~mistyped, -1).otherwise(0)
 
 
 def usual_layout(span: Column) -> Column:
@@ -109,9 +110,8 @@ def counter_cue(span: Column) -> Column:
 
 def unannounced(span: Column) -> Column:
     """Nothing speaks for a span whose form alone says little: capitalized words, a date or some digits."""
-    vague = span["kind"].isin("name", "birth_date", "card") & ~span["checked"].eqNullSafe(True)
-    vague |= (span["kind"] == "local_phone") & (usual_layout(span) == 0)
-    return -(vague & (cue_before(span) + known_part(span) == 0)).cast("int")
+    vague = span["kind"].isin("name", "birth_date", "card", "local_phone") & ~span["checked"].eqNullSafe(True)
+    return -(vague & (usual_layout(span) + cue_before(span) + known_part(span) == 0)).cast("int")
 
 
 REGEX_LABELERS = (formal_check, usual_layout, implausible_digits, part_of_a_code)

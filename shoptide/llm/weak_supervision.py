@@ -29,7 +29,7 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.nd
 
 
 def fit_logistic(features: np.ndarray, targets: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Weights of a logistic regression on probabilities as ``targets``, drawn toward ``prior``, by Newton's method."""
+    """Weights of a logistic regression on counted cases, drawn toward ``prior``, by Newton's method."""
     weights = prior.astype(float)
     for _ in range(_MAX_PASSES):
         predicted = logistic(features @ weights)

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from shoptide.llm.pii import train_span_classifier
+from shoptide.llm.pii import BASE_KINDS, train_span_classifier
 from shoptide.llm.queries import personal_data_spans
 from shoptide.llm.weak_supervision import estimate_reliabilities
 from tests.llm.support import ODD_TEXTS, documents_of, plan_of, prose, records_of, sample_table, with_clashes
@@ -19,6 +19,7 @@ MASKED = {
     "Card 4111 1111 1111 1111 from 203.0.113.9, not 203.0.113.999": "Card [CARD] from [IP], not 203.0.113.999",
     "Call +1 (212) 555-0100 or (212) 555-0199.": "Call [PHONE] or [LOCAL_PHONE].",
     "Mail 4111111111111111@pay.example today": "Mail [EMAIL] today",
+    "My card is 4111-1111-1111-1121.": "My card is [CARD_LIKE].",
     "Ask Maria Lindqvist or Dr. Orvo Teppel.": "Ask [NAME] or Dr. [NAME].",
     "She was born on 1990-04-01 and lives at 12 Elm Tree Road.": "She was born on [BIRTH_DATE] and lives at [ADDRESS].",
     "SSN 219-09-9999, IBAN DE89 3704 0044 0532 0130 00.": "SSN [SOCIAL_SECURITY], IBAN [BANK_ACCOUNT].",
@@ -47,7 +48,9 @@ def base_spans(text: str | None) -> list[tuple]:
         digits = re.sub("[^0-9]", "", value)
         if kind == "ip":
             return max(map(int, value.split("."))) <= 255
-        return {"card": 12 <= len(digits) <= 19 and passes_luhn(digits), "phone": 9 <= len(digits) <= 15}.get(kind, True)
+        if kind == "card":
+            return 12 <= len(digits) <= 19 and passes_luhn(digits)
+        return kind == "email" or 9 <= len(digits) <= 15
 
     matches = ((kind, match) for kind, pattern in patterns.items() for match in re.finditer(pattern, text or ""))
     return sorted(((kind, *match.span()) for kind, match in matches if valid(kind, match[0])), key=lambda span: span[1])
@@ -60,7 +63,8 @@ def classifier(spark):
 
 def test_base_spans_equal_the_plain_patterns_and_additions_overlap_nothing(spark, classifier):
     draw = random.Random(0)
-    pieces = [*"a_@..-+ (😀\n", "0", "7", "25", "256", "007", "1.2.", "b@c.d", "4111111111111111", "+49 30", "212-555-0100"]
+    pieces = [*"a_@..-+ (😀\n", "0", "7", "25", "256", "007", "1.2.", "b@c.d"]
+    pieces += ["4111111111111111", "+49 30", "212-555-0100"]
     texts = [*ODD_TEXTS, *MASKED] + ["".join(draw.choices(pieces, k=draw.randint(1, 40))) for _ in range(1500)]
     for row in records_of(classifier.find(documents_of(spark, texts))):
         base = [(span["kind"], span["start"], span["end"]) for span in row["spans"] if span["base"]]
@@ -82,7 +86,8 @@ def test_masking_replaces_personal_data_and_leaves_the_rest(spark, classifier):
 
 def test_very_long_texts_take_neither_the_stack_nor_quadratic_time(spark, classifier):
     unchanged = ["1" * 300_000, "1 " * 150_000, "a" * 300_000 + "@", "+1" + " " * 300_000, "0." + "0" * 300_000]
-    texts = {text: text for text in unchanged} | {"a@b" + ".c" * 100_000: "[EMAIL]", "é a@b.cd" * 9000: "é [EMAIL]" * 9000}
+    texts = {text: text for text in unchanged}
+    texts |= {"a@b" + ".c" * 100_000: "[EMAIL]", "é a@b.cd" * 9000: "é [EMAIL]" * 9000}
     result = records_of(classifier.mask(documents_of(spark, list(texts))))
     assert [row["text"] for row in sorted(result, key=lambda row: row["doc_id"])] == list(texts.values())
 
@@ -90,14 +95,23 @@ def test_very_long_texts_take_neither_the_stack_nor_quadratic_time(spark, classi
 def test_reliabilities_are_recovered_without_labels():
     random_numbers, truth = np.random.default_rng(0), np.array([0.95, 0.9, 0.8, 0.65])
     labels = random_numbers.choice([-1, 1], size=(50_000, 1))
-    votes = np.where(random_numbers.random((50_000, 4)) < truth, labels, -labels) * (random_numbers.random((50_000, 4)) < 0.7)
+    is_right, is_voting = random_numbers.random((50_000, 4)) < truth, random_numbers.random((50_000, 4)) < 0.7
+    votes = np.where(is_right, labels, -labels) * is_voting
     assert estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True))[0] == pytest.approx(truth, abs=0.02)
 
 
+def test_the_classifier_decides_a_span_on_which_all_labelers_abstain(spark):
+    documents = documents_of(spark, ["ann at example dot test", *["bob at example dot org"] * 30])
+    with_examples, alone = (train_span_classifier(rows) for rows in (documents, documents.limit(1)))
+    assert with_examples.mask(documents.limit(1)).first().text == "[SPELLED_EMAIL]"
+    assert not any(alone.trait_weights.values())
+
+
 def test_a_classifier_from_an_empty_table_goes_by_the_votes(spark):
     classifier = train_span_classifier(documents_of(spark, []))
     assert classifier.find(documents_of(spark, [])).isEmpty()
-    assert classifier.mask(documents_of(spark, ["Dear Anna Berg of Old Bridge"])).first().text == "Dear [NAME] of Old Bridge"
+    masked = classifier.mask(documents_of(spark, ["Dear Anna Berg of Old Bridge"]))
+    assert masked.first().text == "Dear [NAME] of Old Bridge"
 
 
 def test_the_sample_report_is_exact_and_needs_neither_python_nor_a_shuffle(spark, samples):
@@ -108,5 +122,7 @@ def test_the_sample_report_is_exact_and_needs_neither_python_nor_a_shuffle(spark
         row, spans = rows[document["doc_id"]], base_spans(document["text"])
         listed = [":".join(map(str, span)) for span in spans]
         assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone"))
-        assert row["spans"] == ",".join(listed)
+        assert Counter({kind: row[f"n_{kind}"] for kind in BASE_KINDS}) == Counter(kind for kind, *_ in spans)
+        numbers = (match.span() for match in re.finditer(r"(?<![0-9] )\b[0-9]{16}\b(?! [0-9])", document["text"]))
+        mistyped = {f"card_like:{start}:{end}" for start, end in numbers if ("card", start, end) not in spans}
+        assert set(row["spans"].split(",")) - {""} == {*listed, *mistyped}
