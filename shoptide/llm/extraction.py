@@ -29,6 +29,7 @@ _CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Classes such as "has-sidebar" or "tag-cookies" describe an element's surroundings or topic.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*|\S*\d[a-z]\S*")
 _MAX_BYLINE_CHARS = 60
+_MIN_OPENING_CHARS = 100
 _MAX_LINK_SHARE = 0.5
 # An anonymous neighbour of the densest subtree continues the article if it has this share of its density sum.
 _PEER_SHARE = 0.5
@@ -62,16 +63,15 @@ def main_blocks(html: str) -> list[str]:
         return []
     density = {node: composite_density(node, body) for node in nodes}
     density_sum = {node: sum(density[child] for child in node.children) for node in nodes}
-    core = max(_likely_region(nodes).walk(), key=density_sum.get)
+    core = _core(nodes, density_sum)
     threshold = min(density[node] for node in core.lineage())
 
     parts = {_enclosing_article(core)}
     for step in core.lineage()[:-1]:
-        parts.update(
-            other
-            for other in step.parent.children
-            if other is not step and density[other] >= threshold and _continues(step, other, density_sum)
-        )
+        for other in step.parent.children:
+            is_substantial = density_sum[other] >= _PEER_SHARE * density_sum[core]
+            if other is not step and density[other] >= threshold and _continues(step, other, is_substantial):
+                parts.add(other)
     link_lists = {node for node in nodes if density[node] < threshold and _is_link_list(node)}
     chosen = {node for part in parts for node in part.walk(skipping=link_lists)}
     texts = [node for node in nodes if node.tag == TEXT]
@@ -104,7 +104,7 @@ def _without_furniture(body: Node) -> list[Node]:
             child
             for child in node.children
             if (child in wrappers and 2 * child.chars > body.chars)
-            or not (child in posts or _is_furniture(child, node in in_article))
+            or not (child in posts or _is_furniture(child, node in in_article or _holds_only_a_title(child)))
         ]
     return _counted(body)
 
@@ -134,26 +134,45 @@ def _is_furniture(node: Node, in_article: bool) -> bool:
     return site_header or node.attributes.get("role") in FURNITURE_ROLES or not words.isdisjoint(FURNITURE_WORDS)
 
 
+def _holds_only_a_title(node: Node) -> bool:
+    """Unlike the site's own header, that of an article lies below the top level and has no links."""
+    return node.parent.tag != "body" and not node.link_tags and any(child.tag == "h1" for child in node.children)
+
+
 def _reader_posts(node: Node) -> set[Node]:
     """The children that form a thread: two or more of one kind, each of them opened by a short byline."""
 
     def has_byline(post: Node) -> bool:
-        opening = post.children[0] if len(post.children) > 1 else None
-        return bool(opening) and opening.tag in (TEXT, "div") and 0 < opening.chars <= _MAX_BYLINE_CHARS
+        if len(post.children) < 2 or post.children[1].tag in ("ol", "ul"):
+            return False
+        return post.children[0].tag in (TEXT, "div") and 0 < post.children[0].chars <= _MAX_BYLINE_CHARS
 
     kinds = defaultdict(list)
     for child in node.children:
-        if child.tag in ("article", "div"):
+        if child.tag in ("article", "div", "li"):
             kinds[_kind(child)].append(child)
     return {post for posts in kinds.values() if len(posts) > 1 and all(map(has_byline, posts)) for post in posts}
 
 
-def _likely_region(nodes: list[Node]) -> Node:
-    """Where to look for the core: the article around the headline, else the main element, else the body."""
+def _core(nodes: list[Node], density_sum: dict[Node, float]) -> Node:
+    """The node of greatest density sum in the article around the headline, else the main element, else the body.
+
+    A series of boxes away from the headline, such as teasers or comments, yields to paragraphs that stand with it.
+    """
     headline = next((node for node in reversed(nodes) if node.tag == "h1"), None)
-    around = [node for node in headline.lineage() if node.tag == "article"] if headline else []
-    regions = around + [node for node in nodes if node.tag == "main" or node.attributes.get("role") == "main"]
-    return next((region for region in regions if region.chars), nodes[0])
+    around = headline.lineage() if headline else []
+    regions = [node for node in around if node.tag == "article"]
+    regions += [node for node in nodes if node.tag == "main" or node.attributes.get("role") == "main"]
+    core = max(next((region for region in regions if region.chars), nodes[0]).walk(), key=density_sum.get)
+    if headline and core not in around and _chars_in(headline.parent, ("p",)) >= _MIN_OPENING_CHARS:
+        boxes = core if len(core.children) > 1 or core.parent in around else core.parent
+        if 2 * _chars_in(boxes, ("article", "div", "li")) > boxes.chars:
+            return headline.parent
+    return core
+
+
+def _chars_in(node: Node, tags: tuple[str, ...]) -> int:
+    return sum(child.chars for child in node.children if child.tag in tags)
 
 
 def _enclosing_article(core: Node) -> Node:
@@ -163,14 +182,13 @@ def _enclosing_article(core: Node) -> Node:
     return next((node for node in lineage if node.tag == "article"), None) or next(holders)
 
 
-def _continues(part: Node, other: Node, density_sum: dict[Node, float]) -> bool:
+def _continues(part: Node, other: Node, is_substantial: bool) -> bool:
     """Whether ``other`` is a further section of the article that its sibling ``part`` is or holds."""
     if part.tag == "section" and other.tag == "p":
         return True
     if _kind(part) != _kind(other) or part.tag in ("article", "td", "tr"):
         return False
-    named = part.tag == "section" or "class" in part.attributes
-    return named or density_sum[other] >= _PEER_SHARE * max(map(density_sum.get, part.walk()))
+    return is_substantial or part.tag == "section" or "class" in part.attributes
 
 
 def _is_link_list(node: Node) -> bool:

@@ -172,4 +172,4 @@ def _decode(source: str) -> str:
         return unescape(source)
     except ValueError:
         # Python refuses to read a number with thousands of digits; no character has such a number.
-        return unescape(re.sub(r"&#\d{100,};?", "�", source))
+        return unescape(re.sub(r"&#\d{100,};?", "\ufffd", source))

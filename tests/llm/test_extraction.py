@@ -15,7 +15,7 @@ from shoptide.llm.queries import page_main_text
 from tests.llm.support import prose, records_of, sample_table, with_clashes
 from tests.support import frame
 
-A, B, C, D, NOTICE, REMARK = (" ".join(prose(seed, 45).split()) for seed in range(6))
+A, B, C, NOTICE, REMARK = (" ".join(prose(seed, 45).split()) for seed in range(5))
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8))
 BODY = f"<p>{A}</p><p>{B}</p><p>{C}</p>"
 THREAD = f'<div class="k9"><span>reader</span><p>{REMARK} {REMARK}</p></div>' * 6
@@ -28,7 +28,9 @@ LAYOUTS = {
     "meaningless names": f'<div class="k1"><ul>{LINKS}</ul></div><div class="k2">{NOTICE}</div><div class="k3">'
     f'<div class="k4"><h1>Title</h1>{BODY}</div><div class="k8">{THREAD}</div></div><div class="k5">{NOTICE}</div>',
     "no names": f"<div><ul>{LINKS}</ul></div><div><h1>Title</h1>{BODY}<ul>{LINKS}</ul></div><div>{NOTICE}</div>",
-    "table": f"<table><tr><td>Site<tr><td><ul>{LINKS}</ul><td><h1>Title</h1>{A}<br><br>{B}<br>{C}<tr><td>{NOTICE}</table>",
+    "table": f"<table><tr><td>Site<tr><td><ul>{LINKS}</ul><td><h1>Title</h1>{A}<br><br>{B}<br>{C}<tr><td>{NOTICE}",
+    "long unsigned comments": f"<div><h1>Title</h1>{BODY}</div><ol>{f'<li><p>{REMARK} {REMARK}</p></li>' * 9}</ol>",
+    "header of a post": f"<header><h1>Site</h1></header><div><header><h1>Title</h1></header>{BODY}</div>",
     "sections": f'<ul>{LINKS}</ul><div><h1>Title</h1><div class="part"><p>{A}</p></div><div><a href="/">Buy</a></div>'
     f'<div class="part"><p>{B}</p><p>{C}</p></div></div>',
     "all in a form": f"<form><ul>{LINKS}</ul><div><h1>Title</h1>{BODY}</div></form>",
@@ -48,7 +50,7 @@ def test_only_the_article_is_extracted(layout):
         ("<p>un<b>bro</b>ken &amp;lt; &#x1F600;\n\t&eacute; a < b</p>", ["unbroken &lt; 😀 é a < b"]),
         ('<script>let a = "</p><p>x";</SCRIPT ><style>p{}</style><!-- <p>y --><p title="a>b">z', ["z"]),
         ('<p>a<span hidden>b<span>c</span>d</span> e</p><div style="display: none">f</div>', ["a", "e"]),
-        (f'<article><p>{A} <a href="/">see</a>.<h2>Ok</h2><ul><li>x<li>y</ul></article>', [f"{A} see.", "Ok", "x", "y"]),
+        (f'<article><p>{A} <a href="/">see</a>.<h2>Ok</h2><ul><li>x<li>y</ul>', [f"{A} see.", "Ok", "x", "y"]),
         (f"<nav>{LINKS}</nav><footer>{NOTICE}</footer>", []),
         ("plain text", ["plain text"]),
     ],
@@ -59,11 +61,14 @@ def test_markup_is_read_as_a_browser_would(page, blocks):
 
 
 def test_density_follows_the_published_formula():
-    body, node = Node("body", None, chars=1000, link_chars=100), Node("p", None, chars=200, link_chars=40, tags=4, link_tags=2)
+    body = Node("body", None, chars=1000, link_chars=100)
+    node = Node("p", None, chars=200, link_chars=40, tags=4, link_tags=2)
     assert composite_density(node, body) == pytest.approx(50 * math.log(5 * 2) / math.log(math.log(50 + 20 + math.e)))
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<div>x<h1>", "<section><p>x", "<", "<a ", "<!--", "<p a='", "</b>", "&#1111"])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "<div>x<h1>", "<section><p>x", "<", "<a ", "<!--", "<p a='", "</b>", "&#1111"]
+)
 def test_very_deep_or_broken_pages_end(piece):
     main_blocks(piece * 30_000 + "&#" + "1" * 9000)
 
@@ -87,4 +92,4 @@ def test_the_sample_pages_give_exactly_their_article_element(spark, samples):
     for page in sample_table(samples / "sf0.01", "pages"):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
-        assert found[page["page_id"]] == {"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)}
+        assert list(found[page["page_id"]].values()) == [page["page_id"], page["url"], text, len(text)]
