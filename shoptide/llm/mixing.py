@@ -32,7 +32,8 @@ def cycling_weights(*weights: float) -> Weighting:
 
     def weigh(sources: DataFrame) -> DataFrame:
         ranked = sum_before(sources.withColumn("unnamed", F.isnull("source")), ["unnamed", "source"], "1", "rank")
-        return ranked.select("source", "source_size", F.lit(list(weights))[F.col("rank") % len(weights)].alias("weight"))
+        weight = F.lit(list(weights))[F.col("rank") % len(weights)]
+        return ranked.select("source", "source_size", weight.alias("weight"))
 
     return weigh
 

@@ -55,9 +55,9 @@ def packed_pieces(spark: SparkSession, data_dir: str, documents: DataFrame | Non
     return pack_pieces(digests, WINDOW)
 
 
-def token_file_contents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write all documents as token files to ``output``, read them back, and give each one's place and checksum."""
-    folder = warehouse_or_scratch(spark, output)
+def token_file_contents(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
+    """Write all documents as token files to ``files``, read them back, and give each one's place and checksum."""
+    folder = warehouse_or_scratch(spark, files)
     write_token_files(read_corpus_table(spark, data_dir, "documents"), folder, Vocabulary.named(TOKENIZER_FILE, END_ID))
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -100,9 +100,9 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.withColumn("failed_rules", F.array_join("failed_rules", ",")).drop("cleaned")
 
 
-def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write all pages as web archives to ``output``, read them back, and describe each record."""
-    folder = warehouse_or_scratch(spark, output)
+def archived_pages(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
+    """Write all pages as web archives to ``files``, read them back, and describe each record."""
+    folder = warehouse_or_scratch(spark, files)
     write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
     return read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 

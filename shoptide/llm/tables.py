@@ -4,13 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptide.session import configure
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-    "labels": "doc_id bigint, quality int, toxic int",
-}
-
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """All rows of a table, with the columns and types that its files have."""

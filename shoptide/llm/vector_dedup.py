@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.llm.arrays import bounds_of, merge_links, owners_of, ranges, run_starts
+from shoptide.llm.arrays import bounds_of, merge_links, owners_of, ranges
 from shoptide.llm.groups import name_groups, relabel
 from shoptide.llm.multi_index import MultiIndex, unit_length
 from shoptide.llm.tasks import Columns, map_groups, map_slices

@@ -13,7 +13,7 @@ from shoptide.llm.tokenizer import Vocabulary
 from tests.support import frame
 
 DOCUMENT = "doc_id bigint, text string, source string"
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "a b c\x1fd\x00e", "É é 😀 中文 İ ß", "\n\nx\r\n\nx\r\n"]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "a\u00a0b\u2028c\x1fd\x00e", "É é 😀 中文 İ ß", "\n\nx\r\n\nx\r\n"]
 # Names that the operators use for their own columns.
 CLASHING = (
     "base block bucket cells component_id copies count digest document epoch fingerprint identity ids kept label"

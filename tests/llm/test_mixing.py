@@ -7,7 +7,7 @@ import pytest
 from shoptide.llm.mixing import cycling_weights, named_weights, plan_mix
 from shoptide.llm.queries import source_mix
 from tests.llm.support import DOCUMENT, ODD_TEXTS, documents_of, records_of, sample_table, with_clashes, words_of
-from tests.support import frame
+from tests.support import frame, rows_of
 
 # By code point the sources are "B", "a", "b", "é", null, and so weigh 1, 2, 3, 1, 2.
 DOCUMENTS_PER_SOURCE = {"B": 300, "a": 5, "b": 50, "é": 100, None: 45}
@@ -16,7 +16,8 @@ DOCUMENTS_PER_SOURCE = {"B": 300, "a": 5, "b": 50, "é": 100, None: 45}
 @pytest.fixture(scope="module")
 def corpus(strained_spark):
     sources = [source for source, count in DOCUMENTS_PER_SOURCE.items() for _ in range(count)]
-    return with_clashes(frame(strained_spark, DOCUMENT, [(n, "word " * 10, source) for n, source in enumerate(sources)]))
+    rows = [(number, "word " * 10, source) for number, source in enumerate(sources)]
+    return with_clashes(frame(strained_spark, DOCUMENT, rows))
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +48,7 @@ def test_the_queue_is_sorted_by_finish_time_and_fair_at_every_point(mix):
 def test_applying_repeats_whole_rows_as_queued_however_the_table_is_partitioned(mix, corpus):
     applied = plan_mix(corpus.repartition(7), cycling_weights(1, 2, 3)).apply(corpus)
     assert applied.columns == corpus.columns
-    assert Counter(row["doc_id"] for row in records_of(applied)) == Counter(row["doc_id"] for row in records_of(mix.queue))
+    assert rows_of(applied.select("doc_id")) == rows_of(mix.queue.select("doc_id"))
 
 
 def test_odd_rows_and_named_weights(spark):

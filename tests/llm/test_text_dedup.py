@@ -49,7 +49,7 @@ def test_registers_merge_to_those_of_the_union():
     assert np.array_equal(sketch.merge(one, rest), whole) and one.all() and not empty.any()
 
 
-@pytest.mark.parametrize(("own", "shared", "other"), [(0, 3, 1), (100, 600, 100), (0, 50, 450), (200, 0, 200), (0, 9, 0)])
+@pytest.mark.parametrize("own, shared, other", [(0, 3, 1), (100, 600, 100), (0, 50, 450), (200, 0, 200), (0, 9, 0)])
 def test_the_likelihood_estimate_is_unbiased_and_as_sharp_as_counting(own, shared, other):
     elements = np.random.default_rng(1).integers(2**63, size=(200, own + shared + other)).astype(np.uint64)
     sketch, sets = SetSketch(320), (elements[:, : own + shared], elements[:, own:])
@@ -63,7 +63,8 @@ def test_the_likelihood_estimate_is_unbiased_and_as_sharp_as_counting(own, share
 def test_groups_equal_brute_force_around_the_threshold(strained_spark, monkeypatch):
     monkeypatch.setattr(text_dedup, "BLOCK_SHINGLES", 20_000)
     draw, words, passage = random.Random(0), words_of(prose(1, 600)), prose(2, 80)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "é é 😀 中文 İ ß", prose(3, 40_000), edited(prose(3, 40_000), 500, draw)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "é é 😀 中文 İ ß"]
+    texts += [prose(3, 40_000), edited(prose(3, 40_000), 500, draw)]
     # A loose cluster, a long chain, a common passage, and pairs exactly at and just below the threshold.
     texts += [edited(prose(4, 150), draw.randint(2, 7), draw) for _ in range(150)]
     texts += [" ".join(words[start : start + 100]) for start in range(0, 500, 12)]
@@ -75,8 +76,8 @@ def test_groups_equal_brute_force_around_the_threshold(strained_spark, monkeypat
 
 def test_exactly_one_row_of_a_group_stays_whatever_the_ids(spark):
     a, b, c = (prose(seed, 100) for seed in range(3))
-    rows = [(5, a, "x"), (5, a, "x"), (None, a + " end", "x"), (9, a, "x"), (9, b, "x"), (None, c, None), (1, None, "x")]
-    documents = with_clashes(frame(spark, DOCUMENT, [*rows, (1, None, "x")]))
+    rows = [(5, a, "x"), (5, a, "x"), (None, a + " end", "x"), (9, a, "x"), (9, b, "x"), (None, c, None)]
+    documents = with_clashes(frame(spark, DOCUMENT, rows + [(1, None, "x")] * 2))
     staying = drop_near_duplicates(documents)
     assert staying.dtypes == documents.dtypes
     expected = {(5, a): 1, (9, b): 1, (None, c): 1, (1, None): 2}

@@ -17,10 +17,19 @@ from shoptide.llm.packing import cut_into_pieces, pack_pieces, padded_sequences
 from shoptide.llm.queries import END_ID, WINDOW, packed_pieces, token_file_contents
 from shoptide.llm.rans import FrequencyTable
 from shoptide.llm.token_files import read_token_files, write_token_files
-from tests.llm.support import DOCUMENT, ODD_TEXTS, documents_of, prose, records_of, sample_table, vocabulary, with_clashes
+from tests.llm.support import (
+    DOCUMENT,
+    ODD_TEXTS,
+    documents_of,
+    prose,
+    records_of,
+    sample_table,
+    vocabulary,
+    with_clashes,
+)
 from tests.support import frame
 
-FRAGMENTS = [*"aZ's.,!#<|>1 \t\n\x0b\x1f\x85  ̌ÉΣİ😀", "J", "'S", "'ll", "<|endoftext|>", "<|Endoftext|>"]
+FRAGMENTS = [*"aZ's.,!#<|>1 \t\n\x0b\x1f\x85\u00a0\u2028\u030cÉΣİ😀", "J", "'S", "'ll", "<|endoftext|>", "<|Endoftext|>"]
 
 
 def library_ids(texts: list[str | None], path: str | None = None) -> list[bytes]:
@@ -83,14 +92,15 @@ def test_packed_sequences_give_back_every_row(spark):
     rows += [(None, "no id", None), *[(50, prose(1, 9), None)] * 40]
     pieces = cut_into_pieces(with_clashes(frame(spark, DOCUMENT, rows)), vocabulary(), 64)
     packed = pack_pieces(with_clashes(pieces), 64, pool_size=16)
-    pieces, sequences = records_of(packed), {row["sequence_id"]: row for row in records_of(padded_sequences(packed, 64, 7))}
-    assert_gapless(pieces, 64)
-    found = Counter(
-        (piece["doc_id"], piece["start"], sequences[piece["sequence_id"]]["ids"][4 * piece["offset"] :][: 4 * piece["length"]])
-        for piece in pieces
-    )
-    whole = zip(rows, library_ids([text for _, text, _ in rows]))
-    assert found == Counter((row[0], at // 4, ids[at : at + 256]) for row, ids in whole for at in range(0, len(ids), 256))
+    sequences = {row["sequence_id"]: row for row in records_of(padded_sequences(packed, 64, 7))}
+    assert_gapless(pieces := records_of(packed), 64)
+    found, expected = Counter(), Counter()
+    for piece in pieces:
+        from_offset = sequences[piece["sequence_id"]]["ids"][4 * piece["offset"] :]
+        found[piece["doc_id"], piece["start"], from_offset[: 4 * piece["length"]]] += 1
+    for row, ids in zip(rows, library_ids([text for _, text, _ in rows])):
+        expected.update((row[0], at // 4, ids[at : at + 256]) for at in range(0, len(ids), 256))
+    assert found == expected
     for sequence in sequences.values():
         padding = np.frombuffer(sequence["ids"], "<u4")[sequence["length"] :].tolist()
         assert padding == ([] if sequence["length"].bit_count() == 1 else [7] * (64 - sequence["length"]))

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 import zstandard
 
-from shoptide.llm.queries import archived_pages
+from shoptide.llm.__main__ import main
 from shoptide.llm.warc import read_archives, write_archives
 from tests.llm.support import prose, records_of, sample_table, with_clashes
 from tests.support import frame
@@ -45,8 +45,10 @@ def test_odd_pages_round_trip(spark, tmp_path):
 
 
 def test_small_payloads_can_be_stored_every_time(spark, tmp_path):
-    write_archives(frame(spark, PAGE, [(n, "u", "abc"[: 2 + n // 2]) for n in range(4)]), str(tmp_path), min_revisit_bytes=3)
-    assert [row["refers_to"] for row in records_of(read_archives(spark, str(tmp_path)).orderBy("page_id"))] == [None] * 3 + [2]
+    pages = frame(spark, PAGE, [(0, "u", "ab"), (1, "u", "ab"), (2, "u", "abc"), (3, "u", "abc")])
+    write_archives(pages, str(tmp_path), min_revisit_bytes=3)
+    records = records_of(read_archives(spark, str(tmp_path)).orderBy("page_id"))
+    assert [record["refers_to"] for record in records] == [None, None, None, 2]
 
 
 def test_each_record_is_a_frame_that_needs_only_the_leading_dictionary(spark, samples, tmp_path):
@@ -79,9 +81,11 @@ def test_an_empty_table_gives_no_records(spark, tmp_path):
     assert read_archives(spark, str(tmp_path)).isEmpty()
 
 
-def test_the_sample_pages_are_described_from_their_archives(spark, samples):
-    pages = sample_table(samples / "sf0.001", "pages")
-    result = records_of(archived_pages(spark, str(samples / "sf0.001")))
+def test_the_sample_pages_are_described_from_their_archives(spark, samples, tmp_path):
+    pages, files, report = sample_table(samples / "sf0.001", "pages"), tmp_path / "files", tmp_path / "report"
+    main(["archived_pages", "--input", str(samples / "sf0.001"), "--files", str(files), "--output", str(report)])
+    result = pq.read_table(report).to_pylist()
+    assert list(files.glob("*.warc.zst"))
     assert {row["page_id"]: row["payload_digest"] for row in result} == {
         page["page_id"]: digest_of(page["html"].encode()) for page in pages
     }
