@@ -198,7 +198,7 @@ def _image(dice: Dice, row: dict, as_text: bool) -> dict:
 def _repairs(dice: Dice, originals: list[dict]) -> list[dict]:
     broken = [row["seq"] for row in originals if row["body"] in BROKEN_BODIES]
     targets = [dice.pick([*broken, *broken, dice.choice(originals)["seq"], BIG_ID]) for _ in range(40)]
-    return [{"received_at": dice.moment(), "source_seq": seq, "body": dice.choice(originals)["body"]} for seq in targets]
+    return [dict(received_at=dice.moment(), source_seq=seq, body=dice.choice(originals)["body"]) for seq in targets]
 
 
 def _json(dice: Dice, value: dict) -> str:
