@@ -2,8 +2,9 @@
 
 Equal vectors become one node. Each node lives in one cell of the index and visits the cells within
 its reach, where the exact cosine decides. Cells in the same part of a grid row form a district, so a
-vector is sent once for all the cells that it visits there. A crowded district is cut into tiles of
-bounded size. Tasks return link counts and a spanning forest, never the pairs themselves.
+vector is sent once for all the cells that it visits there. A large district is cut into tiles of
+bounded size, and the members of a crowd are linked without meeting at all. Tasks return link counts and
+a spanning forest, never the pairs themselves.
 """
 
 import math
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.llm.arrays import bounds_of, merge_links, owners_of, ranges
+from shoptide.llm.crowds import NO_CROWD, Crowds
 from shoptide.llm.groups import name_groups, relabel
 from shoptide.llm.multi_index import MultiIndex, unit_length
 from shoptide.llm.tasks import Columns, map_groups, map_slices
@@ -59,10 +61,10 @@ def find_similar_vectors(embeddings: DataFrame, search: Search = Search()) -> Da
     distinct = rows.where("digest IS NOT NULL").groupBy("digest")
     distinct = distinct.agg(F.any_value("vector").alias("vector"), F.count("*").alias("copies"))
     nodes = materialize_as_table(distinct.withColumn("node", F.monotonically_increasing_id()))
-    index = _fit_index(nodes, search)
+    located = materialize_as_table(_located(nodes, search))
     compare = partial(_compare_tile, min_cosine=search.min_cosine)
-    found = map_groups(_tiles(nodes, index), "tile", compare, "node bigint, links bigint, root bigint")
-    found = materialize_as_table(found)
+    found = map_groups(_tiles(located), "tile", compare, "node bigint, links bigint, root bigint")
+    found = materialize_as_table(found.unionByName(_links_within_crowds(located)))
 
     linked = lookup(nodes.drop("vector"), found.groupBy("node").agg(F.sum("links").alias("links")), "node")
     linked = linked.selectExpr("digest", "node AS label", "coalesce(links, 0) + copies - 1 AS n_links")
@@ -99,34 +101,56 @@ def _digested(embeddings: DataFrame) -> DataFrame:
     return embeddings.select("vec_id", F.col("embedding").alias("vector"), F.when(usable, digest).alias("digest"))
 
 
-def _fit_index(nodes: DataFrame, search: Search) -> MultiIndex:
+def _located(nodes: DataFrame, search: Search) -> DataFrame:
+    """Fit the index, and add each node's ``cells``, its ``crowd`` and the other ``nearby_crowds``."""
     sample = nodes.orderBy("digest").limit(search.sample_size).select("vector").toArrow()["vector"].combine_chunks()
     if not len(sample):
         sample = pa.array([[1.0]])
+    length = pc.mode(sample.value_lengths())[0]["mode"].as_py()
+    sample = unit_length(_matrix(sample, length))
     codes = min(math.isqrt(nodes.count() // search.cell_size), search.sample_size // 8)
-    usual_length = pc.mode(sample.value_lengths())[0]["mode"].as_py()
-    vectors = unit_length(_matrix(sample, usual_length))
-    return MultiIndex.fit(vectors, max(codes, 1), search.min_cosine, search.target_recall)
-
-
-def _tiles(nodes: DataFrame, index: MultiIndex) -> DataFrame:
-    """Each node with its ``cells``, as a resident of its own district and as a visitor of all that it reaches."""
+    index = MultiIndex.fit(sample, max(codes, 1), search.min_cosine, search.target_recall)
+    crowds = Crowds.find(sample, search.min_cosine)
 
     def locate(batch: pa.RecordBatch) -> Columns:
-        length = index.row_codes.shape[1] + index.column_codes.shape[1]
-        cells, bounds = index.traverse(unit_length(_matrix(batch["vector"], length)))
-        return [*batch.columns, pa.LargeListArray.from_arrays(bounds, cells)]
-
-    def district_of(cell: Column) -> Column:
-        first_cell = cell - cell % len(index.column_codes) % _CELLS_PER_DISTRICT
-        return F.xxhash64(F.size("vector"), first_cell)
-
-    nodes = nodes.select("node", "copies", "vector")
-    located = materialize_as_table(map_slices(nodes, locate, f"{nodes.schema.toDDL()}, cells array<bigint>"))
-    residents = located.withColumn("district", district_of(F.col("cells")[0]))
-    visitors = located.withColumn("district", F.explode(F.array_distinct(F.transform("cells", district_of))))
-    home_and_here = F.filter("cells", lambda cell, i: (i == 0) | (district_of(cell) == F.col("district")))
-    return _cut_into_tiles(residents, visitors.withColumn("cells", home_and_here))
+        vectors, is_usual = unit_length(_matrix(batch["vector"], length)), np.equal(batch["length"], length)
+        cells, bounds = index.traverse(vectors)
+        rows, columns = np.divmod(cells, len(index.column_codes))
+        crowd, nearby = crowds.place(vectors)
+        return [
+            *batch.columns,
+            pa.LargeListArray.from_arrays(bounds, rows << 32 | columns),
+            np.where(is_usual, crowd, NO_CROWD),
+            pa.LargeListArray.from_arrays(bounds_of(nearby.sum(axis=1)), nearby.nonzero()[1]),
+        ]
+
+    nodes = nodes.select("node", "copies", "vector", F.size("vector").alias("length"))
+    added = "cells array<bigint>, crowd bigint, nearby_crowds array<bigint>"
+    return map_slices(nodes, locate, f"{nodes.schema.toDDL()}, {added}")
+
+
+def _links_within_crowds(located: DataFrame) -> DataFrame:
+    members = located.where(F.col("crowd") != NO_CROWD)
+    crowds = broadcast_if_small(members.groupBy("crowd").agg(F.sum("copies").alias("all"), F.min("node").alias("root")))
+    return lookup(members, crowds, "crowd").select("node", (F.col("all") - F.col("copies")).alias("links"), "root")
+
+
+def _tiles(located: DataFrame) -> DataFrame:
+    """Each node as a resident of its own district and a visitor of all that it reaches. A crowd has its own."""
+
+    def part_of(cell: Column) -> Column:
+        return cell - cell % _CELLS_PER_DISTRICT
+
+    def in_districts(rows: DataFrame) -> DataFrame:
+        return rows.select("node", "copies", "vector", "cells", F.xxhash64("length", "part", "crowd").alias("district"))
+
+    residents = located.withColumn("part", part_of(F.col("cells")[0]))
+    visitors = (
+        located.withColumn("part", F.explode(F.array_distinct(F.transform("cells", part_of))))
+        .withColumn("crowd", F.explode(F.array_append("nearby_crowds", NO_CROWD)))
+        .withColumn("cells", F.filter("cells", lambda cell, i: (i == 0) | (part_of(cell) == F.col("part"))))
+    )
+    return _cut_into_tiles(in_districts(residents), in_districts(visitors))
 
 
 def _cut_into_tiles(residents: DataFrame, visitors: DataFrame) -> DataFrame:

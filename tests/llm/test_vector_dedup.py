@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from shoptide.llm import vector_dedup
+from shoptide.llm import crowds, vector_dedup
 from shoptide.llm.multi_index import MultiIndex, unit_length
 from shoptide.llm.queries import similar_vectors
 from shoptide.llm.vector_dedup import Search, find_similar_vectors, measure_recall
@@ -47,15 +47,27 @@ def test_recall_at_the_threshold_is_high_and_nothing_below_it_links(spark):
     assert measure_recall(embeddings, result, every=3) == pytest.approx(found[::3].sum() / true[::3].sum())
 
 
-def test_a_crowded_cell_is_counted_exactly_across_tiles(strained_spark, monkeypatch):
+@pytest.mark.parametrize("centres", [0, 256])
+def test_a_crowded_cell_is_counted_exactly_across_tiles(strained_spark, monkeypatch, centres):
+    monkeypatch.setattr(crowds, "_MAX_CENTRES", centres)
     monkeypatch.setattr(vector_dedup, "BLOCK_VALUES", 1500)
     random = np.random.default_rng(2)
     seeds = unit_length(random.normal(size=(200, 32)))
-    vectors = random.permutation(np.concatenate([seeds, seeds[[0] * 50], turned(seeds[[0] * 200], 0.995, random) * 3]))
+    crowd, fringe = turned(seeds[[0] * 200], 0.995, random), turned(seeds[[0] * 10], 0.985, random)
+    vectors = random.permutation(np.concatenate([seeds, seeds[[0] * 50], crowd * 3, fringe]))
     embeddings = with_clashes(frame(strained_spark, EMBEDDING, list(enumerate(vectors.tolist()))))
     assert rows_of(find_similar_vectors(embeddings)) == brute_force(vectors)
 
 
+def test_crowd_members_are_all_linked_and_distant_vectors_to_none_of_them():
+    vectors = unit_length(np.random.default_rng(3).normal(size=(3000, 3)))
+    own, nearby = crowds.Crowds.find(vectors, 0.95).place(vectors)
+    assert own.max() > 5
+    for number in range(own.max() + 1):
+        cosines = vectors @ vectors[own == number].T
+        assert (cosines[own == number] >= 0.95).all() and (cosines[(own != number) & ~nearby[:, number]] < 0.95).all()
+
+
 def test_odd_vectors_link_with_nothing_and_odd_ids_count_as_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]] * 2
     rows = [(20, [3.0, 4.0]), (20, [3.0, 4.0]), (None, [3e200, 4e200]), (21, [3e-200, 4e-200]), (22, [3.0, 4.0, 0.0])]
