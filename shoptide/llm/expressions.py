@@ -18,6 +18,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def decodable(name: str) -> Column:
+    """A text column with any broken UTF-8 replaced by U+FFFD, so that Python can read it."""
+    return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
+
+
 def words_of(text: Column | str) -> Column:
     """A text's words: its runs of anything but ASCII white space. Null has none."""
     # Splitting at one plain character takes half the time of matching a pattern.

@@ -8,13 +8,17 @@ itself marks as such is set aside first.
 import math
 import re
 from collections import defaultdict
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shoptide.llm.expressions import decodable
 from shoptide.llm.html_tree import HEADINGS, TEXT, Node, parse
 from shoptide.llm.tasks import Columns, map_slices
 
+ARTICLE = "page_id bigint, url string, text string"
+
 # Elements, roles, and words in a class or id that mark something other than the article.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav object select svg template".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
@@ -27,7 +31,7 @@ FURNITURE_WORDS = frozenset(
 
 _CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Classes such as "has-sidebar" or "tag-cookies" describe an element's surroundings or topic.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*|\S*\d[a-z]\S*")
+_DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*|(?<!\S)\S*\d[a-z]\S*")
 _MAX_BYLINE_CHARS = 60
 _MIN_OPENING_CHARS = 100
 _MAX_LINK_SHARE = 0.5
@@ -47,7 +51,7 @@ def extract_main_text(pages: DataFrame, separator: str = "\n") -> DataFrame:
         texts = [separator.join(main_blocks(html or "")) for html in batch["html"].to_pylist()]
         return [batch["page_id"], batch["url"], texts]
 
-    return map_slices(pages.select("page_id", "url", "html"), extract, "page_id bigint, url string, text string")
+    return map_slices(pages.select("page_id", "url", decodable("html")), extract, ARTICLE)
 
 
 def main_blocks(html: str) -> list[str]:
@@ -176,10 +180,12 @@ def _chars_in(node: Node, tags: tuple[str, ...]) -> int:
 
 
 def _enclosing_article(core: Node) -> Node:
-    """The article element around the core or, without one, the nearest element that can hold a whole article."""
+    """The article element around the core, else one with headline and paragraphs, else the nearest container."""
     lineage = core.lineage()
-    holders = (node for node in lineage if node.tag in ("body", "center", "div", "main", "section", "td"))
-    return next((node for node in lineage if node.tag == "article"), None) or next(holders)
+    articles = (node for node in lineage if node.tag == "article")
+    headed = (node for node in lineage[:-1] if _chars_in(node, ("h1",)) and _chars_in(node, ("p",)))
+    containers = (node for node in lineage if node.tag in ("body", "center", "div", "main", "section", "td"))
+    return next(chain(articles, headed, containers))
 
 
 def _continues(part: Node, other: Node, is_substantial: bool) -> bool:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from shoptide.llm.arrays import bounds_of, owners_of, ranges
 from shoptide.llm.differencing import fill_windows
+from shoptide.llm.expressions import decodable
 from shoptide.llm.tasks import Columns, binary_rows, map_groups, map_slices
 from shoptide.llm.tokenizer import TOKEN, Vocabulary
 from shoptide.session import materialize_as_table
@@ -34,7 +35,7 @@ def cut_into_pieces(documents: DataFrame, vocabulary: Vocabulary, window: int) -
         cuts = np.append(bounds[owners] + starts, len(ids))
         return [batch["doc_id"].take(owners), starts, np.diff(cuts), sizes[owners], binary_rows(ids, cuts)]
 
-    return map_slices(documents.select("doc_id", F.col("text").cast("string")), cut, PIECE)
+    return map_slices(documents.select("doc_id", decodable("text")), cut, PIECE)
 
 
 def pack_pieces(pieces: DataFrame, window: int, pool_size: int = 2048) -> DataFrame:

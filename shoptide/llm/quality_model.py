@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.llm.arrays import logistic
+from shoptide.llm.expressions import decodable
 from shoptide.llm.ngram_features import ngram_features
 from shoptide.llm.tasks import Columns, map_groups, map_slices
 from shoptide.operators.joins import broadcast_if_small, lookup
@@ -64,7 +65,7 @@ class QualityModel:
             rows, features, values = ngram_features(batch["text"], len(weights.value).bit_length() - 1)
             return [batch["doc_id"], logistic(np.bincount(rows, values * weights.value[features], len(batch)))]
 
-        texts = documents.select("doc_id", F.col("text").cast("string"))
+        texts = documents.select("doc_id", decodable("text"))
         return map_slices(texts, score, "doc_id bigint, score double")
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -86,7 +87,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, training: Train
     """
     targets = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg(F.avg("quality").alias("target"))
     chosen = broadcast_if_small(targets.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples))
-    examples = lookup(documents.select("doc_id", F.col("text").cast("string")), chosen, "doc_id", "inner")
+    examples = lookup(documents.select("doc_id", decodable("text")), chosen, "doc_id", "inner")
     examples = materialize_as_table(examples.groupBy("doc_id", "target").agg(F.min("text").alias("text")))
     count, size = examples.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     shards = max(1, min(count, (size + count * _BYTES_PER_EXAMPLE) // SHARD_BYTES + 1))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from shoptide.llm.expressions import decodable
 from shoptide.llm.groups import name_groups, relabel, roots_of
 from shoptide.llm.setsketch import REGISTER
 from shoptide.llm.tasks import Columns, binary_rows, map_many_groups, map_slices
@@ -97,7 +98,7 @@ def _sketched(documents: DataFrame, similarity: Similarity) -> DataFrame:
         return [batch["identity"], np.diff(bounds), digests, rows]
 
     schema = "identity struct<doc_id bigint, hash bigint>, n_shingles bigint, digest binary, registers binary"
-    sketches = map_slices(documents.select(_identity(), F.col("text").cast("string")), sketch, schema)
+    sketches = map_slices(documents.select(_identity(), decodable("text")), sketch, schema)
     rows = materialize_as_table(sketches.withColumn("row", F.monotonically_increasing_id()))
     sets = rows.groupBy("digest").agg(F.min("row").alias("first_row"), F.count("*").alias("copies"))
     rows = lookup(rows, broadcast_if_small(sets.where("copies > 1").drop("copies")), "digest")

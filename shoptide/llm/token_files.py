@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.llm.arrays import bounds_of
+from shoptide.llm.expressions import decodable
 from shoptide.llm.rans import FrequencyTable
 from shoptide.llm.storage import open_file, published_file, unused_folder
 from shoptide.llm.tasks import Columns, binary_rows, bundles, map_partitions
@@ -68,7 +69,7 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: Vocabulary,
             yield _write_file(folder, f"tokens-{TaskContext.get().partitionId():07d}-{number:05d}.rans", blocks)
 
     order = ["doc_id", F.xxhash64("text")]
-    texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    texts = documents.select(F.col("doc_id").cast("bigint"), decodable("text"))
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     blocks = materialize(map_partitions(ordered, write, _BLOCK_ROW))
     sum_before(blocks, ["file", "position"], "n_tokens", "start").write.parquet(f"{folder}/index.parquet")

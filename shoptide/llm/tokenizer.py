@@ -82,7 +82,7 @@ class _WordEncoder(dict):
         if word.isalpha() and word.islower():
             ids = [token.id for token in self._model.tokenize(word.decode())]
         else:
-            ids = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
+            ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
         self[word] = packed = array("I", ids).tobytes()
         return packed
 

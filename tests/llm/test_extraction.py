@@ -33,6 +33,7 @@ LAYOUTS = {
     "header of a post": f"<header><h1>Site</h1></header><div><header><h1>Title</h1></header>{BODY}</div>",
     "sections": f'<ul>{LINKS}</ul><div><h1>Title</h1><div class="part"><p>{A}</p></div><div><a href="/">Buy</a></div>'
     f'<div class="part"><p>{B}</p><p>{C}</p></div></div>',
+    "box inside": f"<div><h1>Title</h1><div><p>{A}</p><p>{B}</p></div><p><i></i><i></i>{C}</p></div><ul>{LINKS}</ul>",
     "all in a form": f"<form><ul>{LINKS}</ul><div><h1>Title</h1>{BODY}</div></form>",
     "menu left open": f"<nav><ul>{LINKS}</ul><article><h1>Title<p>{A}<p>{B}<p>{C}",
 }

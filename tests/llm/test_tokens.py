@@ -168,3 +168,9 @@ def test_an_empty_table_gives_no_pieces_and_no_tokens(spark, tmp_path):
     assert pack_pieces(cut_into_pieces(empty, vocabulary(), 8), 8).isEmpty()
     write_token_files(empty, str(tmp_path), vocabulary())
     assert read_token_files(spark, str(tmp_path)).isEmpty()
+
+
+def test_broken_utf8_is_tokenized_as_the_replacement_character(spark):
+    # The bytes are broken on purpose.
+    documents = spark.sql("SELECT 1L AS doc_id, string(X'61FF62') AS text")
+    assert [cut_into_pieces(documents, vocabulary(), 64).first().ids] == library_ids(["a\ufffdb"])
