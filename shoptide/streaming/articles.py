@@ -62,7 +62,7 @@ def _additions(changes: DataFrame) -> DataFrame:
     }
     inserts = with_columns_once(with_document(changes), fields).dropna(subset=list(fields))
     inserts = inserts.where((F.col("op") == "insert") & is_plausible("ts"))
-    return inserts.select("counter", "id", "seq", date_of("ts").alias("dt"), "sku_id")
+    return inserts.select("counter", "id", F.lit("").alias("viewer"), "seq", date_of("ts").alias("dt"), "sku_id")
 
 
 def _measure(facts: DataFrame) -> DataFrame:
