@@ -12,10 +12,10 @@ from shoptide.functions.times import midnight, utc_date
 from shoptide.operators.first_orders import buyer_status, flag_first_orders
 from shoptide.operators.messages import from_messages, to_messages
 from shoptide.operators.versions import first_per_key
-from shoptide.operators.wide import LINE_RENAMES, wide_rows
+from shoptide.operators.wide import LINE_RENAMES, WIDE_ROW, wide_rows
 from shoptide.plans import records
 from shoptide.plans.records import AS_OF, REPORT_DAY
-from shoptide.schemas import SOURCE_TABLES
+from shoptide.schemas import SOURCE_TABLES, names_of
 from shoptide.session import cached, materialize, together, warehouse_or_scratch
 from shoptide.sources.inputs import read_table
 from shoptide.sources.jdbc import DatabaseTable, embedded_database
@@ -80,11 +80,9 @@ def order_wide_backfill(spark: SparkSession, data_dir: str, as_of: date | str =
     orders = records.with_customer_group(orders, data_dir, as_of)
     orders = records.with_dimension(orders, data_dir, "base_province", "province_id", *province)
     lines = first_per_key(read_table(spark, data_dir, "order_detail")).withColumnsRenamed(LINE_RENAMES)
-    return wide_rows(
-        orders.withColumns({"order_id": F.col("id"), "dt": utc_date("create_time")}),
-        records.with_article(lines, data_dir),
-        records.huge_orders(spark, data_dir),
-    )
+    orders = orders.withColumns({"order_id": F.col("id"), "dt": utc_date("create_time")})
+    rows = wide_rows(orders, lines, records.huge_orders(spark, data_dir))
+    return records.with_article(rows, data_dir).select(*names_of(WIDE_ROW))
 
 
 def feed_to_order_wide(
