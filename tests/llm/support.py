@@ -62,7 +62,3 @@ def smallest_reachable(count: int, links: list[tuple[int, int]]) -> list[int]:
         for a, b in unequal:
             labels[a] = labels[b] = min(labels[a], labels[b])
     return labels
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from shoptide.llm.line_rules import Rules, assess_documents, clean_documents, failed_rule
 from shoptide.llm.queries import line_quality
-from tests.llm.support import ODD_TEXTS, documents_of, plan_of, prose, records_of, sample_table, with_clashes, words_of
-from tests.support import evaluate, frame
+from tests.llm.support import ODD_TEXTS, documents_of, prose, records_of, sample_table, with_clashes, words_of
+from tests.support import evaluate, frame, plan_of
 
 LINES = {
     "A short sentence.": None,

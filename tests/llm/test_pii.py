@@ -11,8 +11,8 @@ import pytest
 from shoptide.llm.pii import BASE_KINDS, train_span_classifier
 from shoptide.llm.queries import personal_data_spans
 from shoptide.llm.weak_supervision import estimate_reliabilities
-from tests.llm.support import ODD_TEXTS, documents_of, plan_of, prose, records_of, sample_table, with_clashes
-from tests.support import frame
+from tests.llm.support import ODD_TEXTS, documents_of, prose, records_of, sample_table, with_clashes
+from tests.support import frame, plan_of
 
 MASKED = {
     "😀 Write to ann.b@mail.example.com.": "😀 Write to [EMAIL].",
