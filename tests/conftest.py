@@ -6,12 +6,13 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shoptide.operators.hot_keys import GROUP_LIMIT_SETTING
 from shoptide.session import build_session, configure
 from shoptide.sources.keyed import SMALL_TABLE_SETTING
 from tests.awkward import awkward_tables
-from tests.support import land
+from tests.support import assert_scalable, land
 
 
 @pytest.fixture(scope="session")
@@ -63,6 +64,24 @@ def data_dir(request, samples, awkward) -> Path:
     return samples / "sf0.01" if request.param == "sample" else awkward
 
 
+@pytest.fixture(scope="module")
+def checked_writes(spark):
+    """Checks the plan behind every Parquet write and checkpoint, which a query's result does not show."""
+
+    def checking(method, rows_of):
+        def checked(target, *args, **options):
+            assert_scalable(rows_of(target))
+            return method(target, *args, **options)
+
+        return checked
+
+    frames = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "checkpoint", checking(frames.checkpoint, lambda rows: rows))
+        patch.setattr(DataFrameWriter, "parquet", checking(DataFrameWriter.parquet, lambda writer: writer._df))
+        yield
+
+
 @pytest.fixture(scope="session")
 def started_cases():
     """The threads of ``side_by_side``, and the outcome of each case that has been handed to them."""

@@ -3,6 +3,7 @@
 import importlib
 import importlib.util
 import json
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -21,6 +22,7 @@ from shoptide.schemas import INPUTS, struct_of
 NOON = datetime(2024, 3, 1, 12, tzinfo=UTC)
 NOON_MS = int(NOON.timestamp()) * 1000
 
+_UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|Window .*\n.*Sort .*\n.*SinglePartition"
 _SPARK_TYPES = {"varchar": "string", "integer": "int"}
 
 
@@ -85,6 +87,16 @@ def assert_matches_sql(result: DataFrame, data_dir: Path, sql: str) -> None:
     assert not extra and not missing, f"extra: {list(extra)[:3]}; missing: {list(missing)[:3]}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    """The plan has no cross join, window over all rows or Python step."""
+    assert not re.search(_UNSCALABLE, plan_of(rows.select("*")))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]):
     """Change session settings for a while."""

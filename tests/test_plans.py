@@ -4,19 +4,13 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from shoptide.catalog import QUERIES
 from shoptide.schemas import INPUTS
-from tests.support import land
+from tests.support import assert_scalable, land, sql_of
 
 # These have totals or fixed hours, and so have rows even when nothing happened.
 FIXED_ROWS = {"category_sales_totals": 1, "dau_realtime_total": 2, "dau_hourly_forecast": 168}
-UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|Window .*\n.*Sort .*\n.*SinglePartition"
-
-
-def plan_of(result) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.fixture(scope="module")
@@ -35,30 +29,10 @@ def test_empty_tables(spark, empty, side_by_side, name):
     side_by_side(check)
 
 
-@pytest.fixture(scope="module")
-def checked_writes(spark):
-    """Checks the plan behind every Parquet write and checkpoint, which a query's result does not show."""
-
-    def checking(method, rows_of):
-        def checked(target, *args, **options):
-            assert not re.search(UNSCALABLE, plan_of(rows_of(target).select("*")))
-            return method(target, *args, **options)
-
-        return checked
-
-    frames = type(spark.range(0))
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(frames, "checkpoint", checking(frames.checkpoint, lambda rows: rows))
-        patch.setattr(DataFrameWriter, "parquet", checking(DataFrameWriter.parquet, lambda writer: writer._df))
-        yield
-
-
-@pytest.mark.parametrize("name", QUERIES)
+# The plans of the other queries are checked while they are compared with their SQL.
+@pytest.mark.parametrize("name", [name for name in QUERIES if not sql_of(name)])
 def test_no_cross_join_global_window_or_python_step(spark, samples, checked_writes, side_by_side, name):
-    def check(name):
-        assert not re.search(UNSCALABLE, plan_of(QUERIES[name](spark, str(samples / "sf0.001"))))
-
-    side_by_side(check)
+    side_by_side(lambda name: assert_scalable(QUERIES[name](spark, str(samples / "sf0.001"))))
 
 
 @pytest.mark.parametrize(

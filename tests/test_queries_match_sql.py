@@ -3,15 +3,19 @@
 import pytest
 
 from shoptide.catalog import QUERIES
-from tests.support import assert_matches_sql, sql_of
+from tests.support import assert_matches_sql, assert_scalable, sql_of
 
 RESTATED = [name for name in QUERIES if sql_of(name)]
 
 
 @pytest.mark.parametrize("name", RESTATED)
-def test_on_sample_tables(spark, samples, side_by_side, name):
-    data_dir = samples / "sf0.01"
-    side_by_side(lambda name: assert_matches_sql(QUERIES[name](spark, str(data_dir)), data_dir, sql_of(name)))
+def test_on_sample_tables(spark, samples, checked_writes, side_by_side, name):
+    def check(name):
+        result = QUERIES[name](spark, str(samples / "sf0.01"))
+        assert_scalable(result)
+        assert_matches_sql(result, samples / "sf0.01", sql_of(name))
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("name", RESTATED)
