@@ -1,15 +1,19 @@
 """Multiway number partitioning by the largest differencing method of Karmarkar and Karp."""
 
 import heapq
+from random import Random
 
 import numpy as np
 
-# The count of windows rises by at least this share, which keeps the attempts few.
-_LEAST_RISE = 0.003
+# A window's load and the numbers of its items.
+Window = tuple[int, list[int]]
 
+# The window count rises when so many passes in a row have each removed less than a tenth of the excess.
+_PATIENCE = 4
 
-def partition_evenly(lengths: list[int], count: int) -> list[tuple[int, list[int]]]:
-    """Divide items among at most ``count`` windows of nearly equal load. Gives each window's load and item numbers.
+
+def partition_evenly(lengths: list[int], count: int) -> list[Window]:
+    """Divide items among at most ``count`` windows of nearly equal load.
 
     Every item starts as a partial partition with one filled window. The two partial partitions with
     the widest spread between fullest and emptiest window are then merged, the fullest windows of one
@@ -42,15 +46,38 @@ def partition_evenly(lengths: list[int], count: int) -> list[tuple[int, list[int
 def fill_windows(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     """The item numbers in each of few windows, none loaded beyond ``capacity``.
 
-    The count of windows starts at its lower bound. Whenever an even partition exceeds the capacity,
-    the count rises by as many windows as the excess would fill.
+    The count of windows starts at its lower bound. Differencing evens them out to about the size of the
+    smallest items, so some exceed the capacity. Each of those then shares its items anew with a window
+    that has room. Whenever that no longer helps, the count rises by as many windows as the excess would fill.
     """
     if lengths.max(initial=0) > capacity:
         raise ValueError(f"an item of length {lengths.max()} cannot fit a window of {capacity}")
     count = max(1, -(-int(lengths.sum()) // capacity), int((2 * lengths > capacity).sum()))
-    while True:
-        windows = partition_evenly(lengths.tolist(), count)
-        excess = sum(load - capacity for load, _ in windows if load > capacity)
-        if not excess:
-            return [items for _, items in windows]
-        count += max(-(-excess // capacity), int(count * _LEAST_RISE))
+    lengths, random = lengths.tolist(), Random(0)
+    windows, excess, futile_passes = partition_evenly(lengths, count), sum(lengths), 0
+    while overfull := [place for place, (load, _) in enumerate(windows) if load > capacity]:
+        excess, before = sum(windows[place][0] - capacity for place in overfull), excess
+        futile_passes = futile_passes % _PATIENCE + 1 if excess > 0.9 * before else 0
+        if futile_passes == _PATIENCE:
+            windows += [(0, [])] * -(-excess // capacity)
+        roomy = [place for place, (load, _) in enumerate(windows) if load < capacity]
+        roomy.sort(key=lambda place: (windows[place][0] - capacity) * random.random())
+        for heavy, light in zip(random.sample(overfull, len(overfull)), roomy):
+            windows[light], windows[heavy] = _divide(windows[heavy][1] + windows[light][1], lengths, capacity)
+    return [items for _, items in windows if items]
+
+
+def _divide(items: list[int], lengths: list[int], capacity: int) -> tuple[Window, Window]:
+    """The fullest window that some of the items make, and the rest. Bit ``n`` of a number marks a possible load."""
+    loads, within_capacity = [1], (2 << capacity) - 1
+    for item in items:
+        loads.append((loads[-1] | loads[-1] << lengths[item]) & within_capacity)
+    fullest = missing = loads.pop().bit_length() - 1
+    chosen, rest = [], []
+    for item in reversed(items):
+        if loads.pop() >> missing & 1:
+            rest.append(item)
+        else:
+            chosen.append(item)
+            missing -= lengths[item]
+    return (fullest, chosen), (sum(lengths[item] for item in rest), rest)

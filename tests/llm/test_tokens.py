@@ -81,6 +81,11 @@ def test_windows_hold_each_item_once_within_capacity(lengths):
     assert all(sum(lengths[item] for item in window) <= 50 for window in windows)
 
 
+def test_a_pool_of_long_items_leaves_little_padding():
+    lengths = np.random.default_rng(0).lognormal(6.4, 0.9, 2048).astype(int) % 2047 + 1
+    assert lengths.sum() > 0.985 * 2048 * len(fill_windows(lengths, 2048))
+
+
 def test_the_window_count_rises_when_an_even_split_does_not_fit():
     assert len(fill_windows(np.array([4] * 5), 10)) == 3
     with pytest.raises(ValueError):
@@ -111,7 +116,7 @@ def test_the_sample_corpus_is_packed_with_little_padding(spark, samples):
     ids = dict(zip((row["doc_id"] for row in documents), library_ids([row["text"] for row in documents])))
     pieces = records_of(packed_pieces(spark, str(samples / "sf0.001")))
     lengths = assert_gapless(pieces, WINDOW)
-    assert 4 * sum(lengths) == sum(map(len, ids.values())) and sum(lengths) > 0.94 * WINDOW * len(lengths)
+    assert 4 * sum(lengths) == sum(map(len, ids.values())) and sum(lengths) > 0.97 * WINDOW * len(lengths)
     for piece in pieces:
         assert piece["ids_crc32"] == zlib.crc32(ids[piece["doc_id"]][4 * piece["start"] :][: 4 * piece["length"]])
         assert 4 * piece["doc_tokens"] == len(ids[piece["doc_id"]])
