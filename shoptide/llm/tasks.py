@@ -18,6 +18,8 @@ from shoptide.session import warehouse_or_scratch
 from shoptide.sources.files import Folder
 
 SLICE_BYTES = 4 * 2**20
+# Unless the session's owner has set it, Spark is asked for batches that need no cutting.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -33,6 +35,8 @@ def map_partitions(
     The function yields lists of columns in the order of ``schema``.
     """
     _supply_library(rows.sparkSession)
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES * 7 // 8)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(struct)
 

@@ -15,7 +15,10 @@ from shoptide.llm.arrays import bounds_of
 from shoptide.llm.tasks import binary_rows, binary_values
 
 TOKEN = np.dtype("<u4")
-REMEMBERED_WORDS = 800_000
+# The first words that a worker meets are remembered, since the frequent ones turn up early. After many
+# more unknown words it starts afresh, in case the language has changed.
+REMEMBERED_WORDS = 600_000
+_MISSES_PER_MEMORY = 10 * REMEMBERED_WORDS
 
 _OTHER, _SPACE, _MARK, _SMALL, _CAPITAL = range(5)
 _PROBE = f" One two,  THREE's\tfour.\n\nCafé\r\nsix\x0b7\x0c8 \u0301e unheardofword{string.punctuation}x "
@@ -60,7 +63,7 @@ class _WordEncoder(dict):
 
     def __init__(self, tokenizer: Tokenizer, special_tokens: list[str]):
         super().__init__()
-        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._tokenizer, self._model, self._misses = tokenizer, tokenizer.model, 0
         marks = set(string.punctuation).difference(*special_tokens)
         kinds = np.full(256, _OTHER, np.uint8)
         members = {_SPACE: string.whitespace, _MARK: marks, _SMALL: string.ascii_lowercase}
@@ -69,9 +72,6 @@ class _WordEncoder(dict):
         self._kinds = kinds.tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        # The words seen last go first, since the frequent ones turn up early.
-        while len(self) > REMEMBERED_WORDS:
-            self.popitem()
         words, bounds = self._split(texts)
         coded = words.dictionary_encode()
         distinct = list(map(self.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)))
@@ -83,7 +83,11 @@ class _WordEncoder(dict):
             ids = [token.id for token in self._model.tokenize(word.decode())]
         else:
             ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self[word] = packed = array("I", ids).tobytes()
+        packed, self._misses = array("I", ids).tobytes(), (self._misses + 1) % _MISSES_PER_MEMORY
+        if not self._misses:
+            self.clear()
+        if len(self) < REMEMBERED_WORDS:
+            self[word] = packed
         return packed
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
