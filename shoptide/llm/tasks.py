@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from shoptide.session import warehouse_or_scratch
 from shoptide.sources.files import Folder
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 # Unless the session's owner has set it, Spark is asked for batches that need no cutting.
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 

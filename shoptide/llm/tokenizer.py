@@ -17,7 +17,7 @@ from shoptide.llm.tasks import binary_rows, binary_values
 TOKEN = np.dtype("<u4")
 # The first words that a worker meets are remembered, since the frequent ones turn up early. After many
 # more unknown words it starts afresh, in case the language has changed.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 340_000
 _MISSES_PER_MEMORY = 10 * REMEMBERED_WORDS
 
 _OTHER, _SPACE, _MARK, _SMALL, _CAPITAL = range(5)
