@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.words import has_word, highlight
-from shoptide.operators.joins import broadcast_if_small, lookup
+from shoptide.operators.joins import BYTES_PER_FIELD, broadcast_within, lookup
 from shoptide.operators.key_sets import KeySet
 from shoptide.operators.ordered import page_of
 from shoptide.session import materialize_and_measure
@@ -52,7 +52,8 @@ def doc_search_page(
     found = documents.where(has_word("text", word)).select("doc_id", "n_chars")
     hits, (total_hits,) = materialize_and_measure(found, "count(*)")
     page = page_of(hits.withColumn("unsized", F.isnull("n_chars")), ["unsized", "n_chars", "doc_id"], offset, page_size)
-    page = broadcast_if_small(page.select("doc_id", F.col("place").cast("int").alias("hit_rank")))
+    page = page.select("doc_id", F.col("place").cast("int").alias("hit_rank"))
+    page = broadcast_within(page, page_size * len(page.columns) * BYTES_PER_FIELD)
     shown = lookup(KeySet(page.select("doc_id")).pick(documents), page, "doc_id", "inner").select(
         "doc_id",
         "hit_rank",

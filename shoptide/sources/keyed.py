@@ -95,10 +95,7 @@ class KeyedTable:
 
     def covering(self, keys: DataFrame) -> DataFrame:
         """At least the rows ``matching`` the keys, for a join that picks them out anyway."""
-        segments = self._segments()
-        if not self._is_small(segments):
-            return self.matching(keys)
-        return self._current(self._history(segments)) if _oldest_and_newer(segments)[1] else self.read()
+        return self.read() if self._is_small(self._segments()) else self.matching(keys)
 
     def where(self, condition: Column) -> DataFrame:
         """The current rows that meet a selective condition, which is pushed down to the files."""
