@@ -31,6 +31,7 @@ from shoptide.session import materialize_as_table
 BLOCK_VALUES = 2**21
 _CELLS_PER_DISTRICT = 256
 _COSINES_PER_STEP = 2**20
+_ROLES = ("resident", "visitor")
 
 
 @dataclass(frozen=True)
@@ -58,13 +59,10 @@ def find_similar_vectors(embeddings: DataFrame, search: Search = Search()) -> Da
     rows, and other columns are ignored.
     """
     rows = _digested(embeddings)
-    distinct = rows.where("digest IS NOT NULL").groupBy("digest")
-    distinct = distinct.agg(F.any_value("vector").alias("vector"), F.count("*").alias("copies"))
-    nodes = materialize_as_table(distinct.withColumn("node", F.monotonically_increasing_id()))
-    located = materialize_as_table(_located(nodes, search))
+    nodes = materialize_as_table(_located_nodes(rows.where("digest IS NOT NULL"), search))
     compare = partial(_compare_tile, min_cosine=search.min_cosine)
-    found = map_groups(_tiles(located), "tile", compare, "node bigint, links bigint, root bigint")
-    found = materialize_as_table(found.unionByName(_links_within_crowds(located)))
+    found = map_groups(_tiles(nodes), "tile", compare, "node bigint, links bigint, root bigint")
+    found = materialize_as_table(found.unionByName(_links_within_crowds(nodes)))
 
     linked = lookup(nodes.drop("vector"), found.groupBy("node").agg(F.sum("links").alias("links")), "node")
     linked = linked.selectExpr("digest", "node AS label", "coalesce(links, 0) + copies - 1 AS n_links")
@@ -80,14 +78,14 @@ def measure_recall(embeddings: DataFrame, found: DataFrame, search: Search = Sea
     """
 
     def count_links(tile: pa.RecordBatch) -> Columns:
-        vectors, resident = _matrix(tile["vector"]), tile["resident"].to_numpy(zero_copy_only=False)
-        pairs = _close_pairs(vectors, np.flatnonzero(~resident), np.flatnonzero(resident), search.min_cosine)
+        residents, visitors = map(np.flatnonzero, _roles(tile))
+        pairs = _close_pairs(_matrix(tile["vector"]), visitors, residents, search.min_cosine)
         return [[sum(len(left) for left, _ in pairs)]]
 
-    asking = F.col("vec_id") % every == 0
+    asking = (F.col("vec_id") % every).eqNullSafe(0)
     rows = _digested(embeddings).where("digest IS NOT NULL")
     rows = rows.select("vec_id", "vector", F.col("vec_id").alias("node"), F.size("vector").alias("district"))
-    tiles = _cut_into_tiles(rows, rows.where(asking))
+    tiles = _cut_into_tiles(rows.withColumns({"resident": F.lit(True), "visitor": asking}))
     pairs = map_groups(tiles, "tile", count_links, "links bigint").agg(F.sum("links")).first()[0] or 0
     true_links = pairs - rows.where(asking).count()
     return (found.where(asking).agg(F.sum("n_links")).first()[0] or 0) / true_links if true_links else 1.0
@@ -101,14 +99,19 @@ def _digested(embeddings: DataFrame) -> DataFrame:
     return embeddings.select("vec_id", F.col("embedding").alias("vector"), F.when(usable, digest).alias("digest"))
 
 
-def _located(nodes: DataFrame, search: Search) -> DataFrame:
-    """Fit the index, and add each node's ``cells``, its ``crowd`` and the other ``nearby_crowds``."""
-    sample = nodes.orderBy("digest").limit(search.sample_size).select("vector").toArrow()["vector"].combine_chunks()
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("digest").agg(F.any_value("vector").alias("vector"), F.count("*").alias("copies"))
+
+
+def _located_nodes(rows: DataFrame, search: Search) -> DataFrame:
+    """Fit the index, and give each distinct vector a ``node``, its ``cells``, its ``crowd`` and ``nearby_crowds``."""
+    drawn = rows.orderBy(F.xxhash64("digest", "vec_id")).limit(search.sample_size)
+    sample = _distinct(drawn).orderBy("digest").select("vector").toArrow()["vector"].combine_chunks()
     if not len(sample):
         sample = pa.array([[1.0]])
     length = pc.mode(sample.value_lengths())[0]["mode"].as_py()
     sample = unit_length(_matrix(sample, length))
-    codes = min(math.isqrt(nodes.count() // search.cell_size), search.sample_size // 8)
+    codes = min(math.isqrt(_distinct(rows).count() // search.cell_size), search.sample_size // 8)
     index = MultiIndex.fit(sample, max(codes, 1), search.min_cosine, search.target_recall)
     crowds = Crowds.find(sample, search.min_cosine)
 
@@ -124,7 +127,7 @@ def _located(nodes: DataFrame, search: Search) -> DataFrame:
             pa.LargeListArray.from_arrays(bounds_of(nearby.sum(axis=1)), nearby.nonzero()[1]),
         ]
 
-    nodes = nodes.select("node", "copies", "vector", F.size("vector").alias("length"))
+    nodes = _distinct(rows).withColumns({"node": F.monotonically_increasing_id(), "length": F.size("vector")})
     added = "cells array<bigint>, crowd bigint, nearby_crowds array<bigint>"
     return map_slices(nodes, locate, f"{nodes.schema.toDDL()}, {added}")
 
@@ -141,37 +144,49 @@ def _tiles(located: DataFrame) -> DataFrame:
     def part_of(cell: Column) -> Column:
         return cell - cell % _CELLS_PER_DISTRICT
 
-    def in_districts(rows: DataFrame) -> DataFrame:
-        return rows.select("node", "copies", "vector", "cells", F.xxhash64("length", "part", "crowd").alias("district"))
-
-    residents = located.withColumn("part", part_of(F.col("cells")[0]))
-    visitors = (
+    part, host, crowd = F.col("part"), F.col("host"), F.col("crowd")
+    resident = (part == part_of(F.col("cells")[0])) & (host == crowd)
+    stays = (
         located.withColumn("part", F.explode(F.array_distinct(F.transform("cells", part_of))))
-        .withColumn("crowd", F.explode(F.array_append("nearby_crowds", NO_CROWD)))
-        .withColumn("cells", F.filter("cells", lambda cell, i: (i == 0) | (part_of(cell) == F.col("part"))))
+        .withColumn("host", F.explode(F.array_union("nearby_crowds", F.array(crowd, F.lit(NO_CROWD)))))
+        .withColumns({"resident": resident, "visitor": (host != crowd) | (host == NO_CROWD)})
+        .where("resident OR visitor")
+        .withColumn("cells", F.filter("cells", lambda cell, i: F.col("resident") | (i == 0) | (part_of(cell) == part)))
+        .withColumn("district", F.xxhash64("length", part, host))
     )
-    return _cut_into_tiles(in_districts(residents), in_districts(visitors))
+    return _cut_into_tiles(stays.select("node", "copies", "vector", "cells", "district", "resident", "visitor"))
+
+
+def _cut_into_tiles(rows: DataFrame) -> DataFrame:
+    """Copy rows into tiles so that each ``visitor`` meets each ``resident`` of its ``district`` exactly once.
 
+    Each role has its own blocks. A row with both roles is sent only once to the tile of its two blocks.
+    """
+
+    def own_block(role: str) -> Column:
+        return F.when(F.col(role), F.pmod(F.xxhash64("node"), F.col(f"{role}_blocks")))
+
+    def all_blocks(role: str) -> Column:
+        return F.sequence(F.lit(0), F.col(f"{role}_blocks") - 1)
 
-def _cut_into_tiles(residents: DataFrame, visitors: DataFrame) -> DataFrame:
-    """Copy rows into tiles so that each visitor meets each resident of its ``district`` exactly once."""
-    rows = residents.withColumn("resident", F.lit(True)).unionByName(visitors.withColumn("resident", F.lit(False)))
-    resident = F.col("resident")
+    sizes = {role: F.sum(F.when(F.col(role), F.size("vector"))) for role in _ROLES}
     blocks = rows.groupBy("district").agg(
-        F.ceil(F.sum(F.when(resident, F.size("vector"))) / BLOCK_VALUES).alias("resident_blocks"),
-        F.ceil(F.sum(F.when(~resident, F.size("vector"))) / BLOCK_VALUES).alias("visitor_blocks"),
+        *(F.ceil(size / BLOCK_VALUES).alias(f"{role}_blocks") for role, size in sizes.items())
     )
-    own = F.pmod(F.xxhash64("node"), F.when(resident, F.col("resident_blocks")).otherwise(F.col("visitor_blocks")))
-    others = F.sequence(F.lit(0), F.when(resident, F.col("visitor_blocks")).otherwise(F.col("resident_blocks")) - 1)
+    # A district's tiles are numbered row by row: a row for each block of residents, a column for each of visitors.
+    width, number = F.col("visitor_blocks"), F.col("number")
+    hosting = F.transform(all_blocks("visitor"), lambda column: own_block("resident") * width + column)
+    visiting = F.transform(all_blocks("resident"), lambda row: row * width + own_block("visitor"))
     meetings = lookup(rows, broadcast_if_small(blocks.dropna()), "district", "inner")
-    meetings = meetings.withColumn("other", F.explode(others))
-    tile = F.when(resident, F.xxhash64("district", own, "other")).otherwise(F.xxhash64("district", "other", own))
-    return meetings.select(*rows.drop("district").columns, tile.alias("tile"))
+    meetings = meetings.withColumn("number", F.explode(F.array_compact(F.array_union(hosting, visiting))))
+    in_tile = {"resident": F.floor(number / width), "visitor": number % width}
+    meetings = meetings.withColumns({role: own_block(role).eqNullSafe(block) for role, block in in_tile.items()})
+    return meetings.select(*rows.drop("district").columns, F.xxhash64("district", number).alias("tile"))
 
 
 def _compare_tile(tile: pa.RecordBatch, min_cosine: float) -> Columns:
     """For each node that gains links in a tile: how many rows they lead to, and one node of its group there."""
-    vectors, resident = _matrix(tile["vector"]), tile["resident"].to_numpy(zero_copy_only=False)
+    vectors, (resident, visitor) = _matrix(tile["vector"]), _roles(tile)
     nodes, node_of = np.unique(tile["node"].to_numpy(), return_inverse=True)
     copies, counts = tile["copies"].to_numpy(), tile["cells"].value_lengths().to_numpy()
     cells, cell_of = np.unique(tile["cells"].flatten().to_numpy(), return_inverse=True)
@@ -181,7 +196,7 @@ def _compare_tile(tile: pa.RecordBatch, min_cosine: float) -> Columns:
     for cell in np.unique(homes[resident]):
         callers = visits[slice(*np.searchsorted(visits, [cell * len(tile), (cell + 1) * len(tile)]))] % len(tile)
         hosts = np.flatnonzero(resident & (homes == cell))
-        for left, right in _close_pairs(vectors, callers[~resident[callers]], hosts, min_cosine):
+        for left, right in _close_pairs(vectors, callers[visitor[callers]], hosts, min_cosine):
             # Two nodes that visit each other's cells meet twice; the visit of the lower one counts.
             return_visits = homes[left] * len(tile) + right
             mutual = visits.take(np.searchsorted(visits, return_visits), mode="clip") == return_visits
@@ -193,6 +208,11 @@ def _compare_tile(tile: pa.RecordBatch, min_cosine: float) -> Columns:
     return [nodes[links > 0], links[links > 0], nodes[roots[links > 0]]]
 
 
+def _roles(tile: pa.RecordBatch) -> list[np.ndarray]:
+    """Whether each row is a resident, and whether it is a visitor."""
+    return [tile[role].to_numpy(zero_copy_only=False) for role in _ROLES]
+
+
 def _close_pairs(
     vectors: np.ndarray, left: np.ndarray, right: np.ndarray, min_cosine: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
