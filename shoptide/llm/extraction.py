@@ -7,14 +7,14 @@ itself marks as such is set aside first.
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shoptide.llm.expressions import decodable
-from shoptide.llm.html_tree import HEADINGS, TEXT, Node, parse
+from shoptide.llm.html_tree import CONTAINERS, HEADINGS, TEXT, Node, parse
 from shoptide.llm.tasks import Columns, map_slices
 
 ARTICLE = "page_id bigint, url string, text string"
@@ -22,19 +22,27 @@ ARTICLE = "page_id bigint, url string, text string"
 # Elements, roles, and words in a class or id that mark something other than the article.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav object select svg template".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie"
-    " cookies copyright disclaimer discussion foot footer gdpr masthead menu modal nav navbar navigation newsletter"
-    " notice pager pagination popup promo recommended related replies reply share sharing sidebar signup social"
-    " sponsor sponsored subscribe toolbar topbar widget".split()
+COMMENT_WORDS = frozenset("comment comments discussion replies reply".split())
+FURNITURE_WORDS = COMMENT_WORDS | frozenset(
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs consent cookie cookies copyright"
+    " disclaimer foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup"
+    " promo recommended related share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar"
+    " widget".split()
 )
 
 _CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Classes such as "has-sidebar" or "tag-cookies" describe an element's surroundings or topic.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*|(?<!\S)\S*\d[a-z]\S*")
+# Classes such as "has-sidebar", "tag-cookies" or "comments-open" describe an element's surroundings, topic or state.
+_DESCRIPTIVE_CLASS = re.compile(
+    r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*"
+    r"|(?<!\S)\S*\d[a-z]\S*"
+    r"|comments[-_](?:closed|disabled|enabled|open)"
+)
+_SENTENCE_ENDS = tuple(".!?…。！？")
 _MAX_BYLINE_CHARS = 60
 _MIN_OPENING_CHARS = 100
 _MAX_LINK_SHARE = 0.5
+# An element with all headings and this share of the characters is the frame of the page, whatever its name.
+_FRAME_SHARE = 0.9
 # An anonymous neighbour of the densest subtree continues the article if it has this share of its density sum.
 _PEER_SHARE = 0.5
 
@@ -61,7 +69,7 @@ def main_blocks(html: str) -> list[str]:
     density on the path from there to the body is the threshold: neighbours must reach it to join
     the article, and parts inside it that are mostly links must reach it to stay.
     """
-    body = parse(html)
+    body = parse(html, is_box=_is_marked_as_furniture)
     nodes = _without_furniture(body)
     if not body.chars:
         return []
@@ -94,25 +102,46 @@ def composite_density(node: Node, body: Node) -> float:
 def _without_furniture(body: Node) -> list[Node]:
     """Cut menus, notices, comments and the like out of the tree, and give the remaining nodes with their counts."""
     nodes = _counted(body)
-    # An element with a misleading name, or one left open, may wrap the article itself.
-    wrappers, in_article = set(), set()
+    wrappers, in_article = _wrappers(nodes), set()
     for node in nodes:
         if node.tag in ("article", "main") or node.parent in in_article:
             in_article.add(node)
-    for node in reversed(nodes):
-        if node in wrappers or node.tag in ("h1", "main"):
-            wrappers.add(node.parent)
+    headed = _count_below(nodes, {"h1", "main"})
     for node in nodes:
-        posts = _reader_posts(node) - wrappers if len(node.children) > 1 else ()
+        posts = {post for post in _reader_posts(node) if not headed[post]} if len(node.children) > 1 else ()
         node.children = [
             child
             for child in node.children
-            if (child in wrappers and 2 * child.chars > body.chars)
+            if child in wrappers
             or not (child in posts or _is_furniture(child, node in in_article or _holds_only_a_title(child)))
         ]
     return _counted(body)
 
 
+def _wrappers(nodes: list[Node]) -> set[Node]:
+    """The elements that may hold the article although they have a misleading name or were left open."""
+    body = nodes[0]
+    headed, titled = _count_below(nodes, {"h1", "main"}), _count_below(nodes, HEADINGS | {"article", "main"})
+    around_first = set(next((node for node in nodes if node.tag in ("h1", "main")), body).lineage())
+
+    def wraps(node: Node) -> bool:
+        if _name_words(node.attributes) & COMMENT_WORDS:
+            return node in around_first
+        is_frame = titled[node] == titled[body] > 0 and node.chars >= _FRAME_SHARE * body.chars
+        return headed[node] > 0 or (is_frame and (node.tag == "form" or node.tag in CONTAINERS))
+
+    return {node for node in nodes if 2 * node.chars > body.chars and wraps(node)}
+
+
+def _count_below(nodes: list[Node], tags: set[str] | frozenset[str]) -> Counter[Node]:
+    """How many elements with one of ``tags`` each node holds."""
+    counts: Counter[Node] = Counter()
+    for node in reversed(nodes):
+        if node.tag in tags or node in counts:
+            counts[node.parent] += counts[node] + (node.tag in tags)
+    return counts
+
+
 def _counted(body: Node) -> list[Node]:
     """All nodes in page order, with the counts of texts added up in the elements above them."""
     nodes = body.walk()
@@ -130,12 +159,21 @@ def _counted(body: Node) -> list[Node]:
 def _is_furniture(node: Node, in_article: bool) -> bool:
     if node.tag in FURNITURE_TAGS:
         return node.tag != "header" or not in_article
-    if not node.attributes or node.tag in HEADINGS:
+    if not node.attributes or node.tag in HEADINGS or "main" in (node.tag, node.attributes.get("role")):
         return False
-    names = _DESCRIPTIVE_CLASS.sub("", f"{node.attributes.get('class', '')} {node.attributes.get('id', '')}")
-    words = {word.lower() for word in _CLASS_WORD.findall(names)}
+    return _is_marked_as_furniture(node.attributes, in_article)
+
+
+def _is_marked_as_furniture(attributes: dict[str, str], in_article: bool = True) -> bool:
+    words = _name_words(attributes)
     site_header = "header" in words and not in_article and words.isdisjoint(("article", "entry", "post"))
-    return site_header or node.attributes.get("role") in FURNITURE_ROLES or not words.isdisjoint(FURNITURE_WORDS)
+    return site_header or attributes.get("role") in FURNITURE_ROLES or not words.isdisjoint(FURNITURE_WORDS)
+
+
+def _name_words(attributes: dict[str, str]) -> set[str]:
+    """The words in an element's class and id that say what it is."""
+    names = _DESCRIPTIVE_CLASS.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+    return {word.lower() for word in _CLASS_WORD.findall(names)}
 
 
 def _holds_only_a_title(node: Node) -> bool:
@@ -144,18 +182,26 @@ def _holds_only_a_title(node: Node) -> bool:
 
 
 def _reader_posts(node: Node) -> set[Node]:
-    """The children that form a thread: two or more of one kind, each of them opened by a short byline."""
+    """The children that form a thread: two or more of one kind, each of them opened by a short byline.
+
+    Plain items of an article's own list are none, and neither are boxes that are all the text under a headline.
+    """
 
     def has_byline(post: Node) -> bool:
         if len(post.children) < 2 or post.children[1].tag in ("ol", "ul"):
             return False
+        if post.tag == "li" and in_article and all(child.tag == TEXT for child in post.children):
+            return False
         return post.children[0].tag in (TEXT, "div") and 0 < post.children[0].chars <= _MAX_BYLINE_CHARS
 
-    kinds = defaultdict(list)
+    kinds, in_article = defaultdict(list), node.parent is not None and node.parent.tag == "article"
     for child in node.children:
         if child.tag in ("article", "div", "li"):
             kinds[_kind(child)].append(child)
-    return {post for posts in kinds.values() if len(posts) > 1 and all(map(has_byline, posts)) for post in posts}
+    thread = {post for posts in kinds.values() if len(posts) > 1 and all(map(has_byline, posts)) for post in posts}
+    if thread and 0 < _chars_in(node, ("h1",)) == node.chars - sum(post.chars for post in thread):
+        return set()
+    return thread
 
 
 def _core(nodes: list[Node], density_sum: dict[Node, float]) -> Node:
@@ -184,7 +230,7 @@ def _enclosing_article(core: Node) -> Node:
     lineage = core.lineage()
     articles = (node for node in lineage if node.tag == "article")
     headed = (node for node in lineage[:-1] if _chars_in(node, ("h1",)) and _chars_in(node, ("p",)))
-    containers = (node for node in lineage if node.tag in ("body", "center", "div", "main", "section", "td"))
+    containers = (node for node in lineage if node.tag in CONTAINERS)
     return next(chain(articles, headed, containers))
 
 
@@ -198,7 +244,11 @@ def _continues(part: Node, other: Node, is_substantial: bool) -> bool:
 
 
 def _is_link_list(node: Node) -> bool:
-    return node.link_chars > _MAX_LINK_SHARE * node.chars and node.tag != TEXT and node.tag not in HEADINGS
+    """Whether an element is mostly links, unless it is a heading or a sentence around a link."""
+    if node.link_chars <= _MAX_LINK_SHARE * node.chars or node.tag == TEXT or node.tag in HEADINGS:
+        return False
+    has_own_words = node.tag == "p" and node.chars - node.link_chars > 3 * node.link_tags
+    return not (has_own_words and node.children[-1].text.endswith(_SENTENCE_ENDS))
 
 
 def _lead_in(texts: list[Node], chosen: set[Node]) -> list[Node]:

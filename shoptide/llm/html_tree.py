@@ -2,11 +2,13 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from html import unescape
 
 TEXT = "#text"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+CONTAINERS = frozenset("article body center div main section td".split())
 
 # Classes of elements in the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -72,9 +74,12 @@ class Node:
         return nodes
 
 
-def parse(html: str) -> Node:
-    """The body of a page without scripts, styles, comments and hidden elements; only its texts have counts yet."""
-    builder, position = _TreeBuilder(), 0
+def parse(html: str, is_box: Callable[[dict[str, str]], bool]) -> Node:
+    """The body of a page without scripts, styles, comments and hidden elements; only its texts have counts yet.
+
+    An inline element that stands between blocks becomes a node too if ``is_box`` accepts its attributes.
+    """
+    builder, position = _TreeBuilder(is_box), 0
     while markup := _MARKUP.search(html, position):
         builder.add_text(html[position : markup.start()])
         closing, tag, attributes = markup.groups()
@@ -93,7 +98,8 @@ def parse(html: str) -> Node:
 
 
 class _TreeBuilder:
-    def __init__(self):
+    def __init__(self, is_box: Callable[[dict[str, str]], bool]):
+        self._is_box = is_box
         self.body = self._current = Node("body", None)
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -101,7 +107,7 @@ class _TreeBuilder:
         self._link_chars = self._tags = self._link_tags = 0
 
     def add_text(self, source: str) -> None:
-        if source:
+        if source and (self._pieces or not source.isspace()):
             self._pieces.append(text := _decode(source))
             if self._in_link:
                 self._link_chars += len(" ".join(text.split()))
@@ -113,7 +119,7 @@ class _TreeBuilder:
             self.end_text()
         elif tag in _VOID or (source.endswith("/") and tag in _INSIDE_PARAGRAPHS):
             self._tags += 1
-        elif tag in _INLINE and not hidden and not self._open[tag]:
+        elif tag in _INLINE and not hidden and not self._open[tag] and not self._starts_box(attributes):
             self._tags += 1
             if tag == "a":
                 self._in_link = "href" in attributes
@@ -143,6 +149,9 @@ class _TreeBuilder:
         self._pieces = []
         self._link_chars = self._tags = self._link_tags = 0
 
+    def _starts_box(self, attributes: dict[str, str]) -> bool:
+        return bool(attributes) and not self._pieces and self._current.tag in CONTAINERS and self._is_box(attributes)
+
     def _open_element(self, tag: str, attributes: dict[str, str], hidden: bool) -> None:
         self.end_text()
         if self._current.tag == "p" and tag not in _INLINE and tag not in _INSIDE_PARAGRAPHS:

@@ -36,6 +36,14 @@ LAYOUTS = {
     "box inside": f"<div><h1>Title</h1><div><p>{A}</p><p>{B}</p></div><p><i></i><i></i>{C}</p></div><ul>{LINKS}</ul>",
     "all in a form": f"<form><ul>{LINKS}</ul><div><h1>Title</h1>{BODY}</div></form>",
     "menu left open": f"<nav><ul>{LINKS}</ul><article><h1>Title<p>{A}<p>{B}<p>{C}",
+    "form without a headline": f"<form><ul>{LINKS}</ul><div><h2>Title</h2>{BODY}</div></form>",
+    "frame named after its sidebar": f'<div class="layout sidebar-right"><ul>{LINKS}</ul>'
+    f"<article><h2>Title</h2>{BODY}</article><aside>{NOTICE}</aside></div>",
+    "main named after its sidebar": f'<ul>{LINKS}</ul><main class="content-sidebar"><h2>Title</h2>{BODY}</main>',
+    "open for comments": f'<aside>{NOTICE}</aside><article class="post comments-open"><h2>Title</h2>{BODY}</article>',
+    "comments with a headline": f'<div><h1>Title</h1>{BODY}</div><div id="comments"><h1>Talk</h1><p>{REMARK * 9}</div>',
+    "inline boxes": f'<article><h1>Title</h1><p>{A}</p> <span class="advert">Buy <span>now</span></span><p>{B}</p>'
+    f'<a class="share-button" href="/">Share</a><p>{C}</p></article>',
 }
 
 
@@ -61,6 +69,20 @@ def test_markup_is_read_as_a_browser_would(page, blocks):
     assert main_blocks(page) == blocks
 
 
+@pytest.mark.parametrize(
+    ("article", "blocks"),
+    [
+        (f'<p>{A}<p>See <a href="/">the whole report</a>.<p>{B}', [A, "See the whole report.", B]),
+        (f"<div><div>One</div><p>{A}</div><div><div>Two</div><p>{B}</div>", ["One", A, "Two", B]),
+        (f"<p>{A}<ul><li>One<br>{B}<li>Two<br>{C}</ul>", [A, "One", B, "Two", C]),
+        (f'<p>{A}<pre><span class="comment"># why</span> x</pre>', [A, "# why x"]),
+    ],
+    ids=["sentence around a link", "captioned sections", "captioned items", "comment in code"],
+)
+def test_parts_of_an_article_that_resemble_furniture_stay(article, blocks):
+    assert main_blocks(f"<ul>{LINKS}</ul><article><h1>Title</h1>{article}</article>") == ["Title", *blocks]
+
+
 def test_density_follows_the_published_formula():
     body = Node("body", None, chars=1000, link_chars=100)
     node = Node("p", None, chars=200, link_chars=40, tags=4, link_tags=2)
