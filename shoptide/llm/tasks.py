@@ -41,7 +41,7 @@ def map_partitions(
     fields = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(part for batch in batches for part in _slices(batch)):
+        for columns in function(_all_slices(batches)):
             arrays = [_as_array(column, field.type) for column, field in zip(columns, fields, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, schema=fields)
 
@@ -113,6 +113,13 @@ def _as_array(column: pa.Array | np.ndarray | list, kind: pa.DataType) -> pa.Arr
     return column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
 
 
+def _all_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from _slices(batch)
+        # Arrow keeps freed memory for itself, where neither numpy nor the worker's next task could use it.
+        pa.default_memory_pool().release_unused()
+
+
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     if batch.num_rows > 1 and batch.nbytes > SLICE_BYTES:
         yield from _slices(batch[: batch.num_rows // 2])

@@ -9,6 +9,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from shoptide.llm.arrays import bounds_of
@@ -54,16 +55,17 @@ class _TextEncoder:
         return ids, bounds_of(np.array([len(encoding) for encoding in encodings]))
 
 
-class _WordEncoder(dict):
-    """Sends only unseen words through the tokenizer, and maps the words that it has seen to their ids.
+class _WordEncoder:
+    """Sends only unseen words through the tokenizer, and remembers the ids of the words that it has seen.
 
     That is several times faster. It gives the same ids if the tokenizer discards white space, ignores
-    case, and parts letters from the punctuation after them.
+    case, and parts letters from the punctuation after them. Words and ids are held as two Arrow columns,
+    which take far less memory than Python objects.
     """
 
     def __init__(self, tokenizer: Tokenizer, special_tokens: list[str]):
-        super().__init__()
-        self._tokenizer, self._model, self._misses = tokenizer, tokenizer.model, 0
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._forget()
         marks = set(string.punctuation).difference(*special_tokens)
         kinds = np.full(256, _OTHER, np.uint8)
         members = {_SPACE: string.whitespace, _MARK: marks, _SMALL: string.ascii_lowercase}
@@ -74,21 +76,38 @@ class _WordEncoder(dict):
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, bounds = self._split(texts)
         coded = words.dictionary_encode()
-        distinct = list(map(self.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)))
-        ids, word_bounds = binary_values(pa.array(distinct, pa.large_binary()).take(coded.indices), np.uint32)
+        ids, word_bounds = binary_values(self._ids_of(coded.dictionary).take(coded.indices), np.uint32)
         return ids, word_bounds[bounds]
 
-    def __missing__(self, word: bytes) -> bytes:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each of some distinct words."""
+        places = pc.index_in(self._words, words)
+        seen = places.drop_null().to_numpy()
+        unseen = np.delete(np.arange(len(words)), seen)
+        new_words = words.take(unseen)
+        new_ids = pa.array(map(self._tokenize, new_words.to_numpy(zero_copy_only=False)), pa.large_binary())
+        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), new_ids])
+        self._remember(new_words, new_ids)
+        return ids.take(np.argsort(np.concatenate([seen, unseen])))
+
+    def _tokenize(self, word: bytes) -> bytes:
         if word.isalpha() and word.islower():
             ids = [token.id for token in self._model.tokenize(word.decode())]
         else:
             ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        packed, self._misses = array("I", ids).tobytes(), (self._misses + 1) % _MISSES_PER_MEMORY
-        if not self._misses:
-            self.clear()
-        if len(self) < REMEMBERED_WORDS:
-            self[word] = packed
-        return packed
+        return array("I", ids).tobytes()
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        self._misses += len(words)
+        if self._misses >= _MISSES_PER_MEMORY:
+            self._forget()
+        if room := REMEMBERED_WORDS - len(self._words):
+            self._words = pa.concat_arrays([self._words, words[:room]])
+            self._ids = pa.concat_arrays([self._ids, ids[:room]])
+
+    def _forget(self) -> None:
+        self._words = self._ids = pa.array([], pa.large_binary())
+        self._misses = 0
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All words, without initial capitals and apart from the marks after them, and the bounds of each text's."""

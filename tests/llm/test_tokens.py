@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from shoptide.llm import tokenizer
 from shoptide.llm.differencing import fill_windows, partition_evenly
 from shoptide.llm.packing import cut_into_pieces, pack_pieces, padded_sequences
 from shoptide.llm.queries import END_ID, WINDOW, packed_pieces, token_file_contents
@@ -57,6 +58,14 @@ def test_ids_equal_those_of_the_library_on_tricky_texts(name):
     assert [ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:])] == library_ids(texts, vocabulary(name).path)
 
 
+def test_ids_stay_right_while_the_remembered_words_fill_up_and_are_forgotten(monkeypatch):
+    monkeypatch.setattr(tokenizer, "REMEMBERED_WORDS", 120)
+    monkeypatch.setattr(tokenizer, "_MISSES_PER_MEMORY", 400)
+    tokenizer._encoder.cache_clear()
+    texts = [f"{prose(number % 3, 40)} {prose(number, 40)}" for number in range(30)]
+    assert [vocabulary().encode(pa.array([text]))[0].tobytes() for text in texts] == library_ids(texts)
+
+
 @pytest.mark.parametrize("texts", [[], [None], ["", " "]])
 def test_texts_without_words_have_only_the_end_id(texts):
     assert vocabulary().encode(pa.array(texts, pa.string()))[0].tolist() == [END_ID] * len(texts)
