@@ -25,7 +25,8 @@ class Baskets:
         self._contents = regular = materialize(lines.select("order_id", "sku_id").dropna().distinct())
         sizes = self._contents.groupBy("order_id").agg(F.count("*").alias("size"))
         is_bulk = F.col("size") > block
-        self._count, bulk_count = sizes.agg(F.count("*"), F.count_if(is_bulk)).first()
+        counts = sizes.agg(F.count("*"), F.count_if(is_bulk), F.expr("coalesce(sum(size), 0)"))
+        self._count, bulk_count, self.line_count = counts.first()
         self.bulk: BulkBaskets | None = None
         if bulk_count:
             bulk_sizes = broadcast_if_small(sizes.where(is_bulk))

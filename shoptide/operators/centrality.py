@@ -8,6 +8,9 @@ An article's ``weight`` is its number of meetings with partners in baskets. In t
 and the sum over partners is the sum of the article's baskets less its own part in them. The system
 is symmetric and positive definite, so conjugate gradients solve it in a quarter of the passes that
 power iteration needs. The form of Chronopoulos and Gear (1989) takes one query per pass.
+
+The baskets are dealt into shards that stay where they are. A pass sends an article's value once to each
+shard that holds it, however many baskets want it there. The values are never gathered in one place.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -19,7 +22,11 @@ from shoptide.operators.bulk_baskets import BulkBaskets
 from shoptide.operators.joins import BYTES_PER_FIELD, broadcast_within, lookup
 from shoptide.session import cached, materialize_and_measure
 
+# A task holds the values of its shard's articles in memory, so shards are added before they outgrow this.
+SHARD_LINES = 1_000_000
+
 _STATE = ("weight", "baskets", "y", "residual", "direction", "effect")
+_GUESS = "residual / weight AS guess"
 _MEASURES = ("sum(residual * guess)", "sum(image * guess)", "max(abs(residual))", "sum(y * weight)")
 
 
@@ -28,12 +35,18 @@ def centrality(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-7)
 
     The passes stop once the residual proves every score right to the relative ``tolerance``.
     """
-    bulk = baskets.bulk
-    members = baskets.regular.selectExpr("order_id", "explode(articles) AS sku_id", "size(articles) AS size")
+    bulk, cores = baskets.bulk, baskets.regular.sparkSession.sparkContext.defaultParallelism
+    shards = cores * (baskets.line_count // (cores * SHARD_LINES) + 1)
+    shard = f"int(pmod(xxhash64(order_id), {shards})) AS shard"
+    dealt = baskets.regular.selectExpr("*", shard).repartitionById(shards, "shard")
+    members = dealt.selectExpr("shard", "order_id", "explode(articles) AS sku_id", "size(articles) AS size")
     # Cached in the order of their baskets, the members are neither shuffled nor sorted again in a pass.
-    with cached(members.repartition("order_id").sortWithinPartitions("order_id")) as regular:
+    with (
+        cached(members.sortWithinPartitions("shard", "order_id")) as regular,
+        cached(_routes(regular, shards)) as routes,
+    ):
         start = (
-            (regular.unionByName(bulk.members) if bulk else regular)
+            (union_all([regular, bulk.members]) if bulk else regular)
             .groupBy("sku_id")
             .agg(F.expr("double(sum(size - 1)) AS weight"), F.expr("double(count(*)) AS baskets"))
             .selectExpr("*", "0D AS y", "1D AS residual", "0D AS direction", "0D AS effect")
@@ -41,7 +54,9 @@ def centrality(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-7)
         state, (articles,) = materialize_and_measure(start, "count(*)")
         previous_energy, step, total = float("inf"), 1.0, 1.0
         while articles:
-            product = _with_image(state, regular, bulk, damping, articles)
+            guesses = state.selectExpr("sku_id", _GUESS)
+            sums = [_regular_sums(guesses, regular, routes, shards), *([_bulk_sums(guesses, bulk)] if bulk else [])]
+            product = _with_image(state, sums, damping)
             state, (energy, curve, error, total) = materialize_and_measure(product, *_MEASURES)
             if error <= tolerance:
                 break
@@ -51,23 +66,35 @@ def centrality(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-7)
     return state.select("sku_id", (F.col("y") * F.col("weight") / total).alias("score"))
 
 
-def _with_image(
-    state: DataFrame, regular: DataFrame, bulk: BulkBaskets | None, damping: float, articles: int
-) -> DataFrame:
+def _routes(members: DataFrame, shards: int) -> DataFrame:
+    """The ``shards`` that hold each article, laid out for a join by ``sku_id``."""
+    routes = members.groupBy("sku_id").agg(F.collect_set("shard").alias("shards"))
+    return routes.repartition(shards, "sku_id").sortWithinPartitions("sku_id")
+
+
+def _regular_sums(guesses: DataFrame, members: DataFrame, routes: DataFrame, shards: int) -> DataFrame:
+    """For each member of a regular basket, the sum of the basket's guesses as ``received``."""
+    # Without the hints Spark would broadcast small sides, and so collect them again in every pass.
+    sent = routes.join(guesses.hint("merge"), "sku_id").selectExpr("explode(shards) AS shard", "sku_id", "guess")
+    valued = members.join(sent.repartitionById(shards, "shard").hint("shuffle_hash"), ["shard", "sku_id"])
+    return valued.select("sku_id", F.sum("guess").over(Window.partitionBy("shard", "order_id")).alias("received"))
+
+
+def _bulk_sums(guesses: DataFrame, bulk: BulkBaskets) -> DataFrame:
+    """Like ``_regular_sums``, for baskets that may be too large for one task."""
+    valued = lookup(bulk.members, guesses.hint("merge"), "sku_id")
+    sums = valued.groupBy("order_id").agg(F.sum("guess").alias("received"))
+    sums = broadcast_within(sums, 2 * BYTES_PER_FIELD * bulk.count)
+    return lookup(bulk.members, sums, "order_id").select("sku_id", "received")
+
+
+def _with_image(state: DataFrame, sums: list[DataFrame], damping: float) -> DataFrame:
     """Add the scaled residual ``guess`` and its ``image``, the left side of the equations for ``y = guess``."""
-    guess = "residual / weight AS guess"
-    guesses = broadcast_within(state.selectExpr("sku_id", guess), 2 * BYTES_PER_FIELD * articles)
-    basket_sum = F.sum("guess").over(Window.partitionBy("order_id")).alias("received")
-    terms = [state.select("sku_id", *_STATE), lookup(regular, guesses, "sku_id").select("sku_id", basket_sum)]
-    if bulk:
-        sums = lookup(bulk.members, guesses, "sku_id").groupBy("order_id").agg(F.sum("guess").alias("received"))
-        sums = broadcast_within(sums, 2 * BYTES_PER_FIELD * bulk.count)
-        terms.append(lookup(bulk.members, sums, "order_id").select("sku_id", "received"))
     return (
-        union_all(terms)
+        union_all([state.select("sku_id", *_STATE), *sums])
         .groupBy("sku_id")
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in (*_STATE, "received")))
-        .selectExpr("*", guess)
+        .selectExpr("*", _GUESS)
         .selectExpr("sku_id", *_STATE, "guess", f"residual - {damping!r}D * (received - baskets * guess) AS image")
     )
 

@@ -1,5 +1,6 @@
 """Identity groups and basket statistics, against brute force in plain Python."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 from random import Random
@@ -13,7 +14,7 @@ from shoptide.operators.components import connected_components
 from shoptide.plans.activity import device_user_identity_groups
 from shoptide.plans.baskets import frequent_category_sets, sku_copurchase_rank
 from shoptide.plans.records_sql import ARTICLES, LINES
-from tests.support import duck, frame, rows_of
+from tests.support import duck, frame, plan_of, rows_of
 
 
 def expected_groups(sightings: list[tuple]) -> list[tuple]:
@@ -103,6 +104,26 @@ def test_bulk_baskets_count_like_any_other(spark, side_by_side, bulk_sizes):
     side_by_side(check)
 
 
+@pytest.mark.parametrize("block", [3, 128])
+def test_ranking_does_not_broadcast_the_articles_in_its_passes(spark, monkeypatch, block):
+    contents = [[1, 2], [2, 3], [1, 2, 3, 4], [4, 5], [6]]
+    lines = [(order, article) for order, articles in enumerate(contents) for article in articles]
+    baskets = Baskets(frame(spark, "order_id bigint, sku_id bigint", lines), block)
+    frames, plans = type(baskets.regular), []
+    checkpoint = frames.checkpoint
+
+    def recorded(rows):
+        stored = checkpoint(rows)
+        plans.append(plan_of(rows))
+        return stored
+
+    monkeypatch.setattr(frames, "checkpoint", recorded)
+    scores = rows_of(centrality(baskets))
+    assert scores == [(article, score) for article, _, score in expected_ranks(baskets_of(lines))]
+    assert len(plans) > 2
+    assert not re.findall(r"BroadcastHashJoin \[[^]]*sku_id", "".join(plans))
+
+
 def test_orders_that_hold_the_whole_catalogue_are_not_paired_off(spark):
     articles = 50_000
     baskets = Baskets(spark.range(3 * articles).selectExpr("id % 3 AS order_id", "id div 3 AS sku_id"))
