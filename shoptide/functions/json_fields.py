@@ -24,7 +24,11 @@ BODY = "$[0]"
 
 # The marks are drawn at random, so that no input can hold them. They never reach storage.
 _NUMBER_MARK, _ESCAPE_MARK = (f"z{uuid.uuid4().hex}" for _ in range(2))
-_MAY_BE_FRAGILE = r"[0-9](?:[eE][-+0-9]|[0-9.]{17}|(?<=-0)(?![0-9]))|\\u[dD]"
+# Every text meets this test. It steps once over plain text, short numbers and harmless escapes, and matches if
+# anything is left. Java tests listed digits faster than a range.
+_DIGITS = "0123456789"
+_SHORT_NUMBER = rf"[{_DIGITS}.]{{1,17}}+(?![{_DIGITS}.]|[eE][-+0-9])(?<!-0)"
+_MAY_BE_FRAGILE = rf"\A(?:[^{_DIGITS}\\]+|{_SHORT_NUMBER}|\\(?!u[dD]))*+(?!\z)"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+(?![-+.\w])"
 _FRAGILE_NUMBER = rf"(?=[-0-9.]{{20}}|9[0-9]{{18}}|[-0-9.]*+[eE]|-0(?![.0-9])){_NUMBER}"
 _UP_TO_FRAGILE_NUMBER = (

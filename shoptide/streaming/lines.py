@@ -37,9 +37,11 @@ class LineEnricher(StreamJob):
         self._echo = echo
 
     def process(self, batch: Batch) -> None:
-        arrivals = Arrivals.of(batch.rows)
-        lines = self.published.unseen(batch.rows.distinct(), arrivals)
-        enriched = self.articles.enrich(lines, "sku_id", *names_of(_ARTICLE), keys=batch.rows)
+        # Routed lines are parsed from JSON, which every pass over an uncached batch would do again.
+        messages = batch.cache(batch.rows.distinct())
+        arrivals = Arrivals.of(messages)
+        lines = self.published.unseen(messages, arrivals)
+        enriched = self.articles.enrich(lines, "sku_id", *names_of(_ARTICLE), keys=messages)
         if self._echo:
             enriched.show(PRINTED_ROWS, truncate=False)
         self.published.append(enriched, arrivals)

@@ -34,6 +34,14 @@ def test_whole_numbers_use_all_64_bits(spark):
     assert read_values(spark, json_fields.whole_number_at, cases) == cases
 
 
+def test_fragile_values_survive_behind_any_number_of_plain_ones(spark):
+    plain = '12345678901234567,-0.5,"a\\n1.e",' * 20_000
+    texts = [f"[{plain}{value}]" for value in ("1", "1e400", "-0", "0." + "1" * 40, "9" * 40, '"\\ud800"')]
+    parsed = frame(spark, "text string", [(text,) for text in texts])
+    parsed = parsed.withColumn("doc", json_fields.parse_json(F.col("text")))
+    assert parsed.where(json_fields.as_json("doc") == F.col("text")).count() == len(texts)
+
+
 def test_money_is_exact_to_the_cent(spark):
     cases = {
         "12": Decimal("12.00"),

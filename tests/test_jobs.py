@@ -311,6 +311,17 @@ def test_the_order_chain_gives_the_same_rows_in_small_batches(spark, source, war
     assert_matches_sql(chain.read().join(history, "order_detail_id", "left_anti"), source, FEED_TO_ORDER_WIDE)
 
 
+def test_the_line_enricher_reads_a_batch_once(strained_spark, source, warehouse):
+    land(source, "sku_info", [{"id": 1, "tm_id": 7}])
+    land(source, "order_detail", [{"id": 1, "sku_id": 1}, {"seq": 1, "id": 1, "sku_id": 1}, {"id": 2}])
+    job = LineEnricher(strained_spark, warehouse)
+    job.articles.load(source)
+    query = job.start(*job.open(source))
+    query.awaitTermination()
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 3
+    assert rows_of(job.read().select("id", "tm_id")) == [(1, 7), (2, None)]
+
+
 def test_a_live_run_ends_with_the_keys_and_amounts_of_a_staged_one(spark, samples):
     data_dir = str(samples / "sf0.001")
     fixed = ["order_detail_id", "order_id", "user_id", "sku_id", "final_detail_amount", "if_first_order"]
