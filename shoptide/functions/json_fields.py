@@ -39,7 +39,7 @@ _UP_TO_LONE_SURROGATE = rf"(?s)\G((?:[^\\]++|\\u{_HIGH}\\u{_LOW}|\\(?!u(?:{_HIGH
 
 # The quick parser gives up on long strings and deep nesting, which a text of this length can have.
 _MAY_EXCEED_LIMITS = 2000
-# The second parser takes strings of any length, and nests as deep as a task's stack safely allows.
+# The second parser takes strings of any length, and nests as deep as the stack set in ``build_session`` allows.
 _WIDE_LIMITS = {
     "maxStringLen": str(2**31 - 1),
     "maxNestingDepth": "3000",

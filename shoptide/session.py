@@ -41,6 +41,8 @@ def build_session(name: str, master: str | None = None, settings: dict | None =
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A chain of jobs runs several hundred generated classes again in every batch.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Spark recurses once per level of JSON. Java's usual stack ends at about 1,000 of the 3,000 that are accepted.
+        "spark.driver.defaultJavaOptions": "-Xss16m",
         "spark.ui.enabled": "false",
     }
     builder = SparkSession.builder.appName(name).config(map=defaults | (settings or {}))

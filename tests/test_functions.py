@@ -42,6 +42,13 @@ def test_fragile_values_survive_behind_any_number_of_plain_ones(spark):
     assert parsed.where(json_fields.as_json("doc") == F.col("text")).count() == len(texts)
 
 
+def test_the_deepest_nesting_that_is_parsed_is_also_written_back(spark):
+    brackets = ("[", "]"), ('{"a":', "}")
+    texts = [(f"{left * depth}1{right * depth}",) for depth in (3000, 3001) for left, right in brackets]
+    parsed = frame(spark, "text string", texts).repartition(1).withColumn("doc", json_fields.parse_json(F.col("text")))
+    assert rows_of(parsed.select(json_fields.as_json("doc").alias("text"))) == [(None,), (None,), *texts[:2]]
+
+
 def test_money_is_exact_to_the_cent(spark):
     cases = {
         "12": Decimal("12.00"),
